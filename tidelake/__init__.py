@@ -4,16 +4,18 @@ from tidelake.lakehouse import Lakehouse
 from tidelake.plans.job import Job
 from tidelake.session import build_session
 from tidelake.sources.definitions import LOYALTY, Definitions
-from tidelake.streaming.bronze import BronzeTask
-from tidelake.streaming.silver import SilverTask
+from tidelake.streaming.bronze import BronzeMode, BronzeTask
+from tidelake.streaming.silver import SilverMode, SilverTask
 from tidelake.tables.table import Table
 
 __all__ = [
     "LOYALTY",
+    "BronzeMode",
     "BronzeTask",
     "Definitions",
     "Job",
     "Lakehouse",
+    "SilverMode",
     "SilverTask",
     "Table",
     "build_session",

@@ -26,7 +26,7 @@ class KeyCollisionError(TidelakeError):
 
 
 class LostProgressError(TidelakeError):
-    """A stream without its checkpoint would count rows that its table already holds."""
+    """A stream without its checkpoint would apply input that its table already holds."""
 
 
 class IncompleteErasureError(TidelakeError):

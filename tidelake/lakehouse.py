@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tidelake.files import FileStore
 from tidelake.sources.definitions import LOYALTY, Definitions
 from tidelake.tables.table import Table
 
@@ -29,6 +30,22 @@ class Lakehouse:
     def silver(self, table: str) -> Table:
         return self._table(f"silver/{table}")
 
+    def tables(self) -> dict[str, Table]:
+        """The tables that exist, as ``bronze_<table>`` and ``silver_<table>``."""
+        files = FileStore(self.spark, self.root)
+        found = {
+            f"{layer}_{name}": self._table(f"{layer}/{name}")
+            for layer in ("bronze", "silver")
+            for name in files.subfolders(f"{self.root}/{layer}")
+        }
+        return {name: table for name, table in found.items() if table.exists()}
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL with the current version of every table as a temporary view."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
     def snapshot_folder(self, table: str) -> str:
         return self._filled(self.snapshots, table)
 

@@ -16,8 +16,8 @@ def frequent_sets(
 ) -> DataFrame:
     """Every set of two or more items in at least ``min_baskets`` and ``min_share`` of the baskets.
 
-    Returns the sorted ``items``, ``n_baskets`` and ``support``. A basket is a set, gathered map-side
-    first, so it is no larger than the catalogue however many rows it has.
+    Returns the sorted ``items``, ``n_baskets`` and ``support``. A basket is a set, gathered
+    map-side first, so it is no larger than the catalogue however many rows it has.
     """
     baskets = checkpointed(
         rows.where(all_present(basket, item))

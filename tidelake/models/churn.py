@@ -36,16 +36,14 @@ def churn_probabilities(
     else:
         # With one outcome or none there is nothing to tell customers apart by.
         probability = F.lit((n_churned + 1) / (n_past + 2))
-    return present.select(
-        customer, "recency_days", "churned", F.round(probability, DECIMALS).alias("churn_probability")
-    )
+    score = F.round(probability, DECIMALS).alias("churn_probability")
+    return present.select(customer, "recency_days", "churned", score)
 
 
 def _profiles(
     activity: DataFrame, customer: str, time: str, cutoffs: list[date], horizon_days: int
 ) -> DataFrame:
     """Per customer and cutoff: features of the days before it, and the outcome after it."""
-    days = activity.where(all_present(customer, time)).groupBy(customer, F.to_date(time).alias("_day"))
     age, before = F.col("_age"), F.col("_age") > 0
     measures = [
         F.min(F.when(before, age)),
@@ -55,7 +53,9 @@ def _profiles(
         *(F.count_if(age.between(1, span)) for span in RECENT_DAYS),
     ]
     return (
-        days.count()
+        activity.where(all_present(customer, time))
+        .groupBy(customer, F.to_date(time).alias("_day"))
+        .count()
         .withColumn("_cutoff", F.explode(F.lit(cutoffs)))
         .withColumn("_age", F.datediff("_cutoff", "_day"))
         .groupBy(customer, "_cutoff")

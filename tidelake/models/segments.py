@@ -31,10 +31,9 @@ def with_segments(rows: DataFrame, measures: Sequence[str], n_segments: int) ->
     if not any(scale.spread for scale in scales):
         return rows.withColumn("segment", F.lit(0))
 
-    axes = {
-        f"_axis_{name}": _standardised(F.log1p(name), scale) for name, scale in zip(measures, scales)
-    }
-    cell = [_standardised(_snapped(F.log1p(name), one), one) for name, one in zip(measures, scales)]
+    scaled = list(zip(map(F.log1p, measures), scales))
+    axes = {f"_axis_{at}": _standardised(value, scale) for at, (value, scale) in enumerate(scaled)}
+    cell = [_standardised(_snapped(value, scale), scale) for value, scale in scaled]
     grid = rows.groupBy(F.array(*cell).alias("features")).agg(F.count("*").alias("weight"))
     positions = rows.withColumns(axes)
     centres = _settled(positions, list(axes), _best_start(grid, n_segments))
@@ -63,7 +62,8 @@ def _best_start(grid: DataFrame, n_segments: int) -> Centres:
     with cached(in_order.withColumn("features", array_to_vector(F.col("features")))) as cells:
 
         def fit(seed: int) -> tuple[float, Centres]:
-            model = KMeans(k=n_segments, seed=seed, weightCol="weight", maxIter=40, tol=0.01).fit(cells)
+            k_means = KMeans(k=n_segments, seed=seed, weightCol="weight", maxIter=40, tol=0.01)
+            model = k_means.fit(cells)
             return model.summary.trainingCost, sorted(map(tuple, model.clusterCenters()))
 
         return min(in_parallel(grid.sparkSession, fit, range(STARTS)))[1]
@@ -94,5 +94,5 @@ def _nearest(axes: Sequence[str], centres: Centres) -> Column:
         " + ".join(f"pow({axis} - ({float(value)!r}D), 2)" for axis, value in zip(axes, centre))
         for centre in centres
     )
-    ranked = ", ".join(f"struct({far} AS far, {place} AS place)" for place, far in enumerate(distances))
+    ranked = ", ".join(f"struct({far} AS far, {at} AS place)" for at, far in enumerate(distances))
     return F.expr(f"array_min(array({ranked})).place")

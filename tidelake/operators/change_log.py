@@ -93,7 +93,7 @@ class ChangeLog:
         )
 
     def stale(self) -> DataFrame:
-        """Updates and deletes that count although an earlier batch was newer (``newest_before``)."""
+        """Updates and deletes that count although earlier batches reached ``newest_before``."""
         return (
             self.winners()
             .where(all_present(*self._key) & has_known_op())

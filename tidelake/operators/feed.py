@@ -133,5 +133,40 @@ def commit_summaries(feeds: DataFrame, table: str) -> DataFrame:
     return commits.withColumn("n_rows_after", F.sum(growth).over(so_far))
 
 
+def integrity_by_commit(feed: DataFrame, key: Names, fields: Sequence[str]) -> DataFrame:
+    """Per commit, the images that cannot be right, because some were lost or delivered twice.
+
+    ``n_unpaired`` counts the pre- and post-images without a counterpart of their key, and
+    ``n_removed_absent`` the images that remove a row which the table does not hold.
+    """
+    is_update = F.col(CHANGE_TYPE).isin(PREIMAGE, POSTIMAGE)
+    rows = feed.groupBy(*fields, COMMIT_VERSION).agg(
+        F.count("*").alias("n_images"),
+        F.count_if(image_weight() == 0).alias("n_unknown_type"),
+        F.sum(image_weight()).alias("_growth"),
+        F.sum(F.when(is_update, image_weight()).otherwise(0)).alias("_excess"),
+    )
+    # After that aggregate a distinct row occurs once per commit, however many copies it has.
+    in_order = Window.partitionBy(*fields).orderBy(COMMIT_VERSION)
+    shortfall = F.greatest(-F.min("_held").over(in_order), F.lit(0))
+    earlier_shortfall = F.lag("_shortfall", default=0).over(in_order)
+    keys = (
+        rows.withColumn("_held", F.sum("_growth").over(in_order))
+        .withColumn("_shortfall", shortfall)
+        .withColumn("n_removed_absent", F.col("_shortfall") - earlier_shortfall)
+        .groupBy(*as_names(key), COMMIT_VERSION)
+        .agg(
+            *_sums("n_images", "n_unknown_type", "n_removed_absent"),
+            F.abs(F.sum("_excess")).alias("n_unpaired"),
+        )
+    )
+    counts = _sums("n_images", "n_unknown_type", "n_unpaired", "n_removed_absent")
+    return keys.groupBy(COMMIT_VERSION).agg(*counts)
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
 def _sequence(feed: DataFrame) -> list[str]:
     return [FEED_SEQ] if FEED_SEQ in feed.columns else []

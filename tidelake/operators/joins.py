@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tidelake.functions.columns import Names, all_present, as_names, quoted
 
 
-def lookup(rows: DataFrame, entries: DataFrame, key: Names, how: str = "left") -> DataFrame:
-    """Join possibly skewed ``rows`` to the ``entries`` of their key; null keys never match.
+def lookup(
+    rows: DataFrame, entries: DataFrame, key: Names, how: str = "left", nulls_match: bool = False
+) -> DataFrame:
+    """Join possibly skewed ``rows`` to the ``entries`` of their key.
 
     Adaptive execution splits a hot partition only if both sides of the join come straight out of
     a shuffle. ``entries`` is usually an aggregate on the key, whose partitioning a plain equi-join
@@ -18,7 +20,9 @@ def lookup(rows: DataFrame, entries: DataFrame, key: Names, how: str = "left") -
     and so keeps the join splittable. Spark broadcasts ``entries`` instead if it finds them small.
     """
     renamed = {name: f"_entry_{place}" for place, name in enumerate(as_names(key))}
-    entries = entries.where(all_present(*renamed)).withColumnsRenamed(renamed)
+    if not nulls_match:
+        entries = entries.where(all_present(*renamed))
+    entries = entries.withColumnsRenamed(renamed)
     match = " AND ".join(f"{quoted(name)} <=> {other}" for name, other in renamed.items())
     return rows.join(entries, F.expr(match), how).drop(*renamed.values())
 

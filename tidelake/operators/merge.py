@@ -1,6 +1,6 @@
-"""MERGE as two joins: one finds the rows that changes hit, the other the changes that hit none.
+"""MERGE as plain joins, giving either the merged rows or the row changes of the merge.
 
-A single full outer join would be shorter, but Spark can neither broadcast nor split it.
+A full outer join would be shorter, but Spark can neither broadcast it nor split its hot keys.
 """
 
 from collections.abc import Mapping, Sequence
@@ -44,22 +44,36 @@ class MergeRules:
         return assigned.get(column.lower(), f"change.{quoted(column)}")
 
 
-def change_file_rules(key: Names, guard_by: str | None = None) -> MergeRules:
+def change_file_rules(
+    key: Names, guard_by: str | None = None, watched: Sequence[str] = ()
+) -> MergeRules:
     """D deletes, U overwrites, and I or U adds an absent key. I never overwrites.
 
     With ``guard_by``, a change spares the rows whose value in that column is later than its own.
+    With ``watched`` columns, an update spares the rows in which it would change none of them.
     """
     in_time = ALWAYS
     if guard_by:
         in_time = f"(stored.{quoted(guard_by)} > change.{quoted(guard_by)}) IS NOT TRUE"
+    matters = f"{_row('stored', watched)} <> {_row('change', watched)}" if watched else ALWAYS
     return MergeRules(
         key,
         delete_when=f"change.{OP} = 'D' AND {in_time}",
-        update_when=f"change.{OP} = 'U' AND {in_time}",
+        update_when=f"change.{OP} = 'U' AND {in_time} AND {matters}",
         insert_when=f"change.{OP} IN ('I', 'U')",
     )
 
 
+def last_writer_rules(key: Names, order: Sequence[str]) -> MergeRules:
+    """Store each key's greatest change by ``order``, whatever its op; null keys are one key.
+
+    A delete stays as a row with op D, for readers to leave out. That is what keeps an older
+    change from bringing the key back, so batches can be cut and ordered in any way.
+    """
+    newer = f"{_row('change', order)} > {_row('stored', order)}"
+    return MergeRules(key, update_when=newer, insert_when=ALWAYS, nulls_match=True)
+
+
 def upsert_rules(key: Names) -> MergeRules:
     """D deletes; I and U alike leave exactly one row for the key."""
     writes = f"change.{OP} IN ('I', 'U')"
@@ -124,73 +138,90 @@ def apply_changes(target: DataFrame, changes: DataFrame, rules: MergeRules) -> D
     Columns that only the changes have are ignored.
     """
     changes = changes.withColumn("_hit", F.lit(True))
-    pairs = target.alias("stored").join(changes.alias("change"), _hits(rules), "left")
+    pairs = target.alias("stored").join(changes.alias("change"), _splittable_match(rules), "left")
     removed = f"_hit AND (({rules.delete_when}) OR ({rules.replace_when}))"
     updated = f"_hit AND ({rules.update_when})"
-    kept = pairs.where(f"({removed}) IS NOT TRUE").selectExpr(
-        *_values(target.columns, updated, rules)
-    )
+    values = [
+        f"IF({updated}, {rules.new_value(name)}, stored.{quoted(name)}) AS {quoted(name)}"
+        for name in target.columns
+    ]
+    kept = pairs.where(f"({removed}) IS NOT TRUE").selectExpr(*values)
     return kept.union(_added(target, changes, rules).selectExpr(*map(quoted, target.columns)))
 
 
 def row_changes(
-    target: DataFrame, changes: DataFrame, rules: MergeRules, carry: Sequence[str] = ()
+    target: DataFrame,
+    changes: DataFrame,
+    rules: MergeRules,
+    carry: Sequence[str] = (),
+    fits_one_task: bool = False,
 ) -> DataFrame:
     """The change feed of the same merge: one image for each row that leaves or enters ``target``.
 
     ``carry`` names bookkeeping columns of the target that the changes lack; added rows get nulls.
+
+    One join finds the rows that changes hit and another the changes that hit none, so that a key
+    with very many stored rows can be split. If the whole target ``fits_one_task`` there is no such
+    key, and a single left join does both.
     """
     columns = without(target.columns, carry)
-    image_types = f"""
-        CASE WHEN {rules.delete_when} THEN array('{DELETE}')
-             WHEN {rules.replace_when} THEN array('{PREIMAGE}')
-             ELSE array('{PREIMAGE}', '{POSTIMAGE}') END"""
-    touched = (
-        target.alias("stored")
-        .join(changes.alias("change"), _hits(rules))
-        .where(f"({rules.delete_when}) OR ({rules.replace_when}) OR ({rules.update_when})")
-        .selectExpr("*", f"explode({image_types}) AS _image")
-        .selectExpr(
-            *_values(columns, f"_image = '{POSTIMAGE}'", rules),
-            f"_image AS {CHANGE_TYPE}",
-            *(f"stored.{quoted(name)}" for name in carry),
-        )
-    )
+    stored = target.selectExpr("*", "true AS _present").alias("stored")
+    if fits_one_task and rules.replace_when == NEVER:
+        pairs = changes.alias("change").join(stored, _match(rules), "left")
+        return _images(pairs, columns, carry, rules)
+    pairs = stored.join(changes.alias("change"), _splittable_match(rules))
     added = _added(target, changes, rules).selectExpr(
         *map(quoted, columns), f"IF(_present, '{POSTIMAGE}', '{INSERT}') AS {CHANGE_TYPE}"
     )
-    return touched.unionByName(added, allowMissingColumns=True)
+    return _images(pairs, columns, carry, rules).unionByName(added, allowMissingColumns=True)
 
 
-def _values(columns: Sequence[str], updated: str, rules: MergeRules) -> list[str]:
-    return [
-        f"IF({updated}, {rules.new_value(name)}, stored.{quoted(name)}) AS {quoted(name)}"
+def _images(
+    pairs: DataFrame, columns: Sequence[str], carry: Sequence[str], rules: MergeRules
+) -> DataFrame:
+    """The images that each change yields together with the stored row it meets, if any."""
+    image_types = f"""
+        CASE WHEN _present IS NULL THEN IF({rules.insert_when}, array('{INSERT}'), NULL)
+             WHEN {rules.delete_when} THEN array('{DELETE}')
+             WHEN {rules.replace_when} THEN array('{PREIMAGE}')
+             WHEN {rules.update_when} THEN array('{PREIMAGE}', '{POSTIMAGE}') END"""
+    values = [
+        f"""CASE _image WHEN '{INSERT}' THEN change.{quoted(name)}
+                        WHEN '{POSTIMAGE}' THEN {rules.new_value(name)}
+                        ELSE stored.{quoted(name)} END AS {quoted(name)}"""
         for name in columns
     ]
-
-
-def _same_key(rules: MergeRules, comparison: str) -> str:
-    names = map(quoted, as_names(rules.key))
-    return " AND ".join(f"stored.{name} {comparison} change.{name}" for name in names)
-
-
-def _hits(rules: MergeRules) -> Column:
-    """Pair rows by a null-safe key, so that a key with many stored rows is split like a lookup."""
-    condition = _same_key(rules, "<=>")
-    if not rules.nulls_match:
-        names = map(quoted, as_names(rules.key))
-        condition += "".join(f" AND stored.{name} IS NOT NULL" for name in names)
-    return F.expr(condition)
+    return pairs.selectExpr("*", f"explode({image_types}) AS _image").selectExpr(
+        *values, f"_image AS {CHANGE_TYPE}", *(f"stored.{quoted(name)}" for name in carry)
+    )
 
 
 def _added(target: DataFrame, changes: DataFrame, rules: MergeRules) -> DataFrame:
     """The changes that become a row of their own; ``_present`` marks those that replace others."""
     keys = target.selectExpr(*map(quoted, as_names(rules.key))).distinct()
-    keys = keys.withColumn("_present", F.lit(True))
-    match = F.expr(_same_key(rules, "<=>" if rules.nulls_match else "="))
     return (
         changes.alias("change")
-        .join(keys.alias("stored"), match, "left")
+        .join(keys.selectExpr("*", "true AS _present").alias("stored"), _match(rules), "left")
         .where(f"IF(_present, {rules.replace_when}, {rules.insert_when})")
         .selectExpr("change.*", "_present")
     )
+
+
+def _row(side: str, columns: Sequence[str]) -> str:
+    """Columns as one value. In comparisons its nulls are equal, and less than anything else."""
+    return f"struct({', '.join(f'{side}.{quoted(name)}' for name in columns)})"
+
+
+def _match(rules: MergeRules) -> Column:
+    equals = "<=>" if rules.nulls_match else "="
+    return _for_all_key_columns(rules, f"stored.{{name}} {equals} change.{{name}}")
+
+
+def _splittable_match(rules: MergeRules) -> Column:
+    """The same pairs by a null-safe comparison, for the reason given at ``joins.lookup``."""
+    filled = ALWAYS if rules.nulls_match else "stored.{name} IS NOT NULL"
+    return _for_all_key_columns(rules, f"stored.{{name}} <=> change.{{name}} AND {filled}")
+
+
+def _for_all_key_columns(rules: MergeRules, condition: str) -> Column:
+    return F.expr(" AND ".join(condition.format(name=quoted(one)) for one in as_names(rules.key)))

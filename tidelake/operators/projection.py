@@ -11,61 +11,70 @@ from tidelake.errors import DefinitionError
 from tidelake.functions.changes import FEED_METADATA, FEED_SEQ
 from tidelake.functions.columns import Names, all_present, as_names, quoted, without
 
-SELECTED = "_selected"
-
 _STRING = r"'(?:\\.|[^'\\])*'"
 _COMMENT = r"--[^\n]*|(?s:/\*.*?\*/)"
+_ALIAS_AND_FILTER = r"""(?:\s+(?:AS\s+)?
+    (?!(?:WHERE|ORDER|JOIN|INNER|LEFT)\b)(?P<alias>\w+))?(?:\s+WHERE\b(?P<condition>.*))?"""
 
 
 @dataclass(frozen=True)
 class Projection:
-    """A row-wise query, ``SELECT ... FROM <source> [WHERE ...]``, cut open at its table."""
+    """A row-wise query, ``SELECT ... FROM <source> [alias] [WHERE ...]``, cut open at its table."""
 
-    before: str
+    select: str
     source: str
-    after: str
+    alias: str
+    condition: str
+    rest: str
 
     @classmethod
     def over_one_of(cls, text: str, tables: Collection[str]) -> "Projection":
         """Find which of the known ``tables`` the query reads; a catalog prefix is ignored."""
         code = re.sub(f"({_STRING})|{_COMMENT}", r"\1 ", text).strip().removesuffix(";")
         names = {name.lower(): name for name in tables}
-        table = rf"(?:`?\w+`?\.)*`?(?P<name>{'|'.join(map(re.escape, names))})\b`?"
-        mention = rf"\bFROM\s+(?P<table>{table})(?P<alias>\s+(?!(?:WHERE|ORDER)\b)\w)?"
-        found = [one for one in re.finditer(f"(?i){_STRING}|{mention}", code) if one["name"]]
+        table = rf"\bFROM\s+(?:`?\w+`?\.)*`?(?P<name>{'|'.join(map(re.escape, names))})\b`?"
+        found = [one for one in re.finditer(f"(?i){_STRING}|{table}", code) if one["name"]]
         if len(found) != 1 or not code.lower().startswith("select"):
-            raise DefinitionError(f"a query must select from exactly one of {list(tables)}:\n{text}")
-        source, (start, end) = names[found[0]["name"].lower()], found[0].span("table")
-        alias = "" if found[0]["alias"] else f" AS {quoted(source)}"
-        return cls(code[:start], source, alias + code[end:])
+            raise DefinitionError(f"a query must select from one of {list(tables)}, once:\n{text}")
+        source, before, after = found[0]["name"], code[: found[0].start()], code[found[0].end() :]
+        tail = re.match(_ALIAS_AND_FILTER, after, re.IGNORECASE | re.DOTALL | re.VERBOSE)
+        return cls(
+            select=before,
+            source=names[source.lower()],
+            alias=tail["alias"] or source,
+            condition=tail["condition"] or "true",
+            rest=after[tail.end() :],
+        )
 
-    def run(
-        self, rows: DataFrame, carry: Sequence[str] = (), keep_rejected: bool = False
-    ) -> DataFrame:
+    def run(self, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Evaluate the query with ``rows`` in place of its table.
 
-        Each row stands in for the table in a lateral subquery, which Catalyst reduces to a plain
-        projection. That is how the ``carry`` columns get past a query that does not select them.
-        With ``keep_rejected``, rows that fail the query's filter are returned too, as nulls, and
-        ``_selected`` is true for the others.
+        To get the ``carry`` columns past a query that does not select them, each row stands in for
+        the table in a lateral subquery, which Catalyst reduces to a plain projection.
         """
-        fields = map(quoted, without(rows.columns, [*carry, *FEED_METADATA, FEED_SEQ]))
-        one_row = ", ".join(f"_input.{name} AS {name}" for name in fields)
-        query = f"{self.before}(SELECT {one_row}){self.after}"
-        result = rows.sparkSession.sql(
-            f"""
-            SELECT {", ".join(["_output.*", *(f"_input.{quoted(name)}" for name in carry)])}
-            FROM {{rows}} AS _input {"LEFT" if keep_rejected else "INNER"} JOIN LATERAL (
-                SELECT *, true AS {SELECTED} FROM ({query.replace("{", "{{").replace("}", "}}")})
-            ) AS _output""",
-            rows=rows,
-        )
-        return result if keep_rejected else result.drop(SELECTED)
+        names = map(quoted, without(rows.columns, [*carry, *FEED_METADATA, FEED_SEQ]))
+        fields = ", ".join(f"_input.{name} AS {name}" for name in names)
+        if carry:
+            carried = ", ".join(f"_input.{quoted(name)}" for name in carry)
+            per_row = self._reading(f"SELECT {fields}")
+            text = f"SELECT _output.*, {carried} FROM {{rows}} _input, LATERAL ({per_row}) _output"
+        else:
+            text = self._reading(f"SELECT {fields} FROM {{rows}} _input")
+        return rows.sparkSession.sql(text, rows=rows.alias(self.alias).where(self.condition))
 
     def run_on_feed(self, feed: DataFrame) -> DataFrame:
         """Evaluate the query on every image, followed by the image's change metadata."""
         return self.run(feed, carry=FEED_METADATA)
 
+    def rejected(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that the query's filter leaves out."""
+        return rows.alias(self.alias).where(f"({self.condition}) IS NOT TRUE")
+
+    def _reading(self, subquery: str) -> str:
+        """The query on ``subquery``, as a template for ``spark.sql``."""
+        select, rest = (re.sub("[{}]", r"\g<0>\g<0>", part) for part in (self.select, self.rest))
+        return f"{select} FROM ({subquery}) AS {quoted(self.alias)}{rest}"
+
 
 def key_collisions(rows: DataFrame, key: Names, bronze_key: str) -> DataFrame:
     """Keys shared by several of ``rows``, which hold one row per value of ``bronze_key``."""

@@ -103,5 +103,6 @@ def _carried_into_slices(
     return (
         both_edges.withColumn("_carried", F.struct(*totals))
         .where(at_start)
-        .select(F.col("_slice").alias("_into_slice"), F.col(group).alias("_first_group"), "_carried")
+        .select("_slice", group, "_carried")
+        .toDF("_into_slice", "_first_group", "_carried")
     )

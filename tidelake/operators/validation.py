@@ -51,9 +51,9 @@ def judge_change_lines(lines: DataFrame, schemas: Schemas, separator: str = ",")
 
     def first_unreadable(schema: StructType) -> Column:
         unreadable = [
-            F.when((_value(at) != "") & typed_value(_value(at), field.dataType).isNull(), field.name)
-            for at, field in enumerate(schema)
-            if not isinstance(field.dataType, StringType)
+            F.when((_value(at) != "") & typed_value(_value(at), one.dataType).isNull(), one.name)
+            for at, one in enumerate(schema)
+            if not isinstance(one.dataType, StringType)
         ]
         return F.lower(F.coalesce(*unreadable, F.lit(None)))
 

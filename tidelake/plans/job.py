@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from enum import StrEnum
 
@@ -76,6 +77,16 @@ class Job:
                     raise DefinitionError(f"{task.name} does not read {chain.bronze.table}")
         return cls(chains)
 
+    @property
+    def tasks(self) -> list[Task]:
+        return [task for chain in self.chains for task in chain.tasks]
+
+    def task(self, name: str) -> Task:
+        by_name = {task.name: task for task in self.tasks}
+        if name not in by_name:
+            raise DefinitionError(f"the job has no {name}, only {', '.join(by_name)}")
+        return by_name[name]
+
     def chain(self, bronze_table: str) -> Chain:
         for chain in self.chains:
             if chain.bronze.table == bronze_table:
@@ -86,6 +97,15 @@ class Job:
         """The same job with some parameters of every bronze task changed."""
         return Job([replace(one, bronze=replace(one.bronze, **settings)) for one in self.chains])
 
+    def with_silver_settings(self, **settings) -> "Job":
+        """The same job with some parameters of every silver task changed."""
+        return Job(
+            [
+                replace(chain, silver=[replace(task, **settings) for task in chain.silver])
+                for chain in self.chains
+            ]
+        )
+
     def run(self, lake: Lakehouse) -> list[TaskResult]:
         """Run all chains side by side and report every task; a failure stops only its own chain."""
         by_chain = in_parallel(lake.spark, lambda chain: chain.run(lake), self.chains)
@@ -96,18 +116,17 @@ class Job:
         if errors := [result.error for result in self.run(lake) if result.error]:
             raise ExceptionGroup("ingestion tasks failed", errors)
 
-    def start(self, lake: Lakehouse, every: str) -> list[StreamingQuery]:
-        """Leave all tasks running; the streams are returned with each bronze before its silver."""
-        started: list[StreamingQuery] = []
+    @contextmanager
+    def running(self, lake: Lakehouse, every: str) -> Iterator[list[StreamingQuery]]:
+        """Keep all tasks running during a block, which gets their streams in task order."""
+        streams: list[StreamingQuery] = []
         try:
-            for chain in self.chains:
-                for task in chain.tasks:
-                    started.append(task.run(lake, every))
-        except Exception:
-            for stream in started:
+            for task in self.tasks:
+                streams.append(task.run(lake, every))
+            yield streams
+        finally:
+            for stream in streams:
                 stream.stop()
-            raise
-        return started
 
 
 def _attempt(task: Task, lake: Lakehouse) -> TaskResult:

@@ -125,8 +125,7 @@ BRONZE_SILVER_RECONCILE_SQL = f"""
     SELECT * EXCLUDE (in_bronze),
            count(*) FILTER (in_bronze) AS n_bronze, count(*) FILTER (NOT in_bronze) AS n_silver
     FROM (
-        SELECT *, false AS in_bronze
-        FROM {sql.silver(TRANSACTIONS, sql.feed_first_load(TRANSACTIONS), "_commit_version > 0", "1")}
+        SELECT *, false AS in_bronze FROM {sql.silver_caught_up(TRANSACTIONS)}
         UNION ALL
         SELECT *, true FROM {sql.feed_contents(TRANSACTIONS)})
     GROUP BY ALL HAVING n_bronze <> n_silver"""
@@ -139,7 +138,8 @@ def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORPHAN_CHECK_SQL = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, {sql.KEY[table]} AS row_key, {sql.KEY[parent]} AS parent_key,
+    f"""SELECT '{table}' AS table_name, {sql.KEY[table]} AS row_key,
+               {sql.KEY[parent]} AS parent_key,
                CASE WHEN parent_key IS NULL THEN 'null_reference'
                     WHEN parent_key IN (SELECT {sql.KEY[parent]} FROM {parent}_full)
                         THEN 'parent_deleted'

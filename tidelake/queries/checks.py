@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.errors import KeyCollisionError
+from tidelake.operators.feed import integrity_by_commit
 from tidelake.operators.joins import union_all
 from tidelake.operators.profile import column_profile, key_problems
 from tidelake.operators.validation import header_report
 from tidelake.plans.quarantine import quarantine_change_lines
 from tidelake.queries import sql
-from tidelake.queries.extracts import CUSTOMERS, SOURCE_TABLES, Extracts, key_of
+from tidelake.queries.extracts import CUSTOMERS, SOURCE_TABLES, Extracts, key_of, labelled
 from tidelake.session import shared_folder
 from tidelake.sources.definitions import LOYALTY
 from tidelake.streaming.silver import SilverTask
@@ -78,7 +79,7 @@ def snapshot_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated keys of the three snapshots."""
     extracts = Extracts(spark, data_dir)
     return union_all(
-        _named(table, key_problems(extracts.snapshot(table), key_of(table)))
+        labelled(key_problems(extracts.snapshot(table), key_of(table)), table)
         for table in SOURCE_TABLES
     )
 
@@ -98,7 +99,7 @@ def snapshot_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, range and skew of every column of the three snapshots."""
     extracts = Extracts(spark, data_dir)
     return union_all(
-        _named(table, column_profile(extracts.snapshot(table))) for table in SOURCE_TABLES
+        labelled(column_profile(extracts.snapshot(table)), table) for table in SOURCE_TABLES
     )
 
 
@@ -123,6 +124,40 @@ SNAPSHOT_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
+def feed_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per commit of the three feeds, the images that would lead a follower astray."""
+    extracts = Extracts(spark, data_dir)
+
+    def report(table: str) -> DataFrame:
+        return integrity_by_commit(extracts.feed(table), key_of(table), LOYALTY.fields(table))
+
+    return union_all(labelled(report(table), table) for table in SOURCE_TABLES)
+
+
+FEED_INTEGRITY_CHECK_SQL = "FROM " + sql.for_each_table(
+    f"""WITH images AS (
+            SELECT *, {sql.WEIGHT} AS weight,
+                   sum(weight) OVER (PARTITION BY {{fields}} ORDER BY _commit_version) AS held
+            FROM {{table}}_feed),
+        absent AS (
+            SELECT DISTINCT {{fields}}, _commit_version, greatest(0, least(0, min(held) OVER (
+                PARTITION BY {{fields}} ORDER BY _commit_version
+                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - held) AS n
+            FROM images),
+        unpaired AS (
+            SELECT _commit_version, abs(sum(weight)) AS n FROM images
+            WHERE _change_type LIKE 'update%' GROUP BY _commit_version, {{key}})
+        SELECT '{{table}}' AS table_name, *,
+               (SELECT coalesce(sum(n), 0)::BIGINT FROM unpaired
+                WHERE _commit_version = c._commit_version) AS n_unpaired,
+               (SELECT sum(n)::BIGINT FROM absent
+                WHERE _commit_version = c._commit_version) AS n_removed_absent
+        FROM (SELECT _commit_version, count(*) AS n_images,
+                     count(*) FILTER (weight = 0) AS n_unknown_type
+              FROM images GROUP BY _commit_version) c"""
+)
+
+
 def silver_key_collision_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try a silver merge under tidied customer ids; returns the collisions that make it fail."""
     extracts = Extracts(spark, data_dir)
@@ -145,7 +180,3 @@ SILVER_KEY_COLLISION_CHECK_SQL = """
            min(idcliente) AS first_bronze_key, max(idcliente) AS last_bronze_key
     FROM clientes_feed WHERE _change_type <> 'update_preimage'
     GROUP BY idcustomer HAVING n_bronze_keys > 1"""
-
-
-def _named(table: str, rows: DataFrame) -> DataFrame:
-    return rows.select(F.lit(table).alias("table_name"), "*")

@@ -31,7 +31,7 @@ def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch, about how long customer changes take to arrive: median, 90th and 99th percentile."""
+    """Per batch, about how long customer changes take to arrive: percentiles 50, 90 and 99."""
     changes = Extracts(spark, data_dir).changes(CUSTOMERS)
     lags = changes.withColumn("lag_seconds", seconds_between("dtatualizacao", "arrived_at"))
     return percentiles(lags, "batch_no", "lag_seconds", [50, 90, 99]).select(

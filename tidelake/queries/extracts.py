@@ -1,6 +1,8 @@
 """The loyalty programme's extracts, and fresh lakehouses that receive them as deliveries."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from tidelake.session import in_parallel, shared_folder
 from tidelake.sources.definitions import LOYALTY
 from tidelake.sources.deliveries import Deliveries, write_snapshot_files
 from tidelake.sources.feeds import RecordedFeed
+from tidelake.streaming.silver import SilverTask
 
 CUSTOMERS, TRANSACTIONS, PRODUCT_LINES = "clientes", "transacoes", "transacao_produto"
 SOURCE_TABLES = (CUSTOMERS, TRANSACTIONS, PRODUCT_LINES)
@@ -26,6 +29,17 @@ def key_of(table: str) -> str:
     return CSV_JOB.chain(table).bronze.key
 
 
+def silver_task(table: str, **settings) -> SilverTask:
+    """The job's task that follows a source table, with some of its parameters changed."""
+    [task] = CSV_JOB.chain(table).silver
+    return replace(task, **settings)
+
+
+def labelled(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` with their table's name in front, to be stacked with those of other tables."""
+    return rows.select(F.lit(table).alias("table_name"), "*")
+
+
 @dataclass(frozen=True)
 class Extracts:
     """A folder with the three source tables as typed rows, as CSV lines and as change feeds."""
@@ -87,9 +101,9 @@ class Extracts:
     def as_csv_files(self, *tables: str) -> tuple[Lakehouse, list[Deliveries]]:
         """An empty lakehouse for ``CSV_JOB``, with snapshots in place and changes yet to come."""
         lake = self.new_lakehouse()
-        steps = [(step, name) for step in (self.csv_deliveries, self.csv_snapshot) for name in tables]
-        done = in_parallel(self.spark, lambda step: step[0](lake, step[1]), steps)
-        return lake, done[: len(tables)]
+        writes = [partial(self.csv_deliveries, lake, table) for table in tables]
+        writes += [partial(self.csv_snapshot, lake, table) for table in tables]
+        return lake, in_parallel(self.spark, call, writes)[: len(tables)]
 
     def as_typed_files(self, *tables: str) -> tuple[Lakehouse, list[Deliveries]]:
         """The same for ``TYPED_JOB``, which reads the snapshots where they are."""

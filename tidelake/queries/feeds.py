@@ -91,7 +91,7 @@ TABLE_AS_OF_TIME_SQL = f"""
 
 
 def version_diff_to_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the change files that turn the first load of the product lines into their last state."""
+    """Write the change files that turn the product lines' first load into their last state."""
     feed, fields = Extracts(spark, data_dir).feed(PRODUCT_LINES), LOYALTY.fields(PRODUCT_LINES)
     changes = checkpointed(net_changes(feed, key_of(PRODUCT_LINES), fields, since=0))
     write_change_files(changes, shared_folder(spark, "change-files"))

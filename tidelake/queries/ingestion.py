@@ -15,10 +15,13 @@ from tidelake.queries.extracts import (
     SOURCE_TABLES,
     TRANSACTIONS,
     Extracts,
+    labelled,
+    silver_task,
 )
 from tidelake.sources.deliveries import deliver_in_two_halves, deliver_one_by_one
-from tidelake.sources.file_formats import read_snapshot, stream_change_files
+from tidelake.sources.file_formats import stream_change_files
 from tidelake.streaming.archive import archive_stream
+from tidelake.streaming.silver import SilverMode, SilverTask
 
 POLL_INTERVAL = "100 milliseconds"
 
@@ -28,9 +31,8 @@ def snapshot_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = Extracts(spark, data_dir)
     lake = extracts.new_lakehouse()
     extracts.csv_snapshot(lake, TRANSACTIONS)
-    table, schema = lake.bronze(TRANSACTIONS), lake.definitions.schema(TRANSACTIONS)
-    table.load(read_snapshot(spark, lake.snapshot_folder(TRANSACTIONS), schema))
-    return table.read()
+    CSV_JOB.chain(TRANSACTIONS).bronze.load_snapshot(lake)
+    return lake.bronze(TRANSACTIONS).read()
 
 
 SNAPSHOT_FULL_LOAD_SQL = (
@@ -114,46 +116,41 @@ SILVER_PRODUCT_LINES_INGEST_SQL = (
 
 def ingestion_run_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job after every delivery; returns the keyed rows of all silver tables."""
-    lake, deliveries = Extracts(spark, data_dir).as_csv_files(*SOURCE_TABLES)
-    for _ in deliver_one_by_one(*deliveries):
-        CSV_JOB.run_or_raise(lake)
-    CSV_JOB.run_or_raise(lake)
-    return union_all(
-        lake.silver(task.table)
-        .read()
-        .where(all_present(task.key))
-        .select(F.lit(task.table).alias("table_name"), "*")
-        for chain in CSV_JOB.chains
-        for task in chain.silver
-    )
+    tables = _silver_from_csv(Extracts(spark, data_dir), CSV_JOB)
+    return union_all(rows.where(all_present(task.key)) for task, rows in tables)
 
 
 INGESTION_RUN_ALL_TABLES_SQL = " UNION ALL BY NAME ".join(
     f"""SELECT '{name}' AS table_name, {sql.renamed(table)}
         FROM {sql.bronze_from_csv(table)} WHERE {sql.KEY[table]} IS NOT NULL"""
-    for table, name in zip(SOURCE_TABLES, ["customers", "transactions", "product_transaction"])
+    for table, name in sql.SILVER_TABLE.items()
+)
+
+
+def ingestion_run_mirrored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same runs with silver mirroring bronze, which needs no join and keeps null keys right."""
+    job = CSV_JOB.with_silver_settings(mode=SilverMode.MIRROR)
+    return union_all(rows for _, rows in _silver_from_csv(Extracts(spark, data_dir), job))
+
+
+INGESTION_RUN_MIRRORED_SQL = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS table_name, {sql.renamed(table)} FROM {sql.bronze_from_csv(table)}"
+    for table, name in sql.SILVER_TABLE.items()
 )
 
 
 def continuous_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leave the customer tasks running while files land; returns silver's keyed rows at the end."""
+    """Leave both customer tasks running while files land; returns silver once all have landed."""
     lake, deliveries = Extracts(spark, data_dir).as_csv_files(CUSTOMERS)
-    chain = CSV_JOB.chain(CUSTOMERS)
-    streams = Job([chain]).start(lake, every=POLL_INTERVAL)
-    try:
+    job = Job([CSV_JOB.chain(CUSTOMERS)]).with_silver_settings(mode=SilverMode.MIRROR)
+    with job.running(lake, every=POLL_INTERVAL) as (bronze, silver):
         for _ in deliver_one_by_one(*deliveries):
-            for stream in streams:
-                stream.processAllAvailable()
-    finally:
-        for stream in streams:
-            stream.stop()
-    [task] = chain.silver
-    return lake.silver(task.table).read().where(all_present(task.key))
+            bronze.processAllAvailable()
+        silver.processAllAvailable()
+    return lake.silver("customers").read()
 
 
-CONTINUOUS_INGEST_SQL = f"""
-    SELECT {sql.renamed(CUSTOMERS)}
-    FROM {sql.bronze_from_csv(CUSTOMERS)} WHERE idcliente IS NOT NULL"""
+CONTINUOUS_INGEST_SQL = f"SELECT {sql.renamed(CUSTOMERS)} FROM {sql.bronze_from_csv(CUSTOMERS)}"
 
 
 def _bronze_from_csv(extracts: Extracts, table: str) -> DataFrame:
@@ -167,12 +164,24 @@ def _bronze_from_csv(extracts: Extracts, table: str) -> DataFrame:
 
 
 def _silver_from_feed(extracts: Extracts, table: str) -> DataFrame:
-    """Run a silver task after every upstream commit, and once more with nothing new."""
+    """Run a silver task at the upstream's first load, after its commits, and with nothing new."""
     lake, bronze = extracts.new_lakehouse(), extracts.upstream(table)
-    [task] = CSV_JOB.chain(table).silver
+    task = silver_task(table, mode=SilverMode.MERGE_EACH)
+    task.run(lake, bronze=bronze)
+    bronze.release(*bronze.unreleased())
     task.run(lake, bronze=bronze)
-    for version in bronze.unreleased():
-        bronze.release(version)
-        task.run(lake, bronze=bronze)
     task.run(lake, bronze=bronze)
-    return lake.silver(task.table).read()
+    return task.target(lake).read()
+
+
+def _silver_from_csv(extracts: Extracts, job: Job) -> list[tuple[SilverTask, DataFrame]]:
+    """Run a job after every delivery, and once more with nothing new."""
+    lake, deliveries = extracts.as_csv_files(*SOURCE_TABLES)
+    for _ in deliver_one_by_one(*deliveries):
+        job.run_or_raise(lake)
+    job.run_or_raise(lake)
+    return [
+        (task, labelled(task.target(lake).read(), task.table))
+        for chain in job.chains
+        for task in chain.silver
+    ]

@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidelake.functions.changes import OP, has_known_op
-from tidelake.functions.columns import all_present
+from tidelake.functions.columns import all_present, without
 from tidelake.functions.times import month_start
 from tidelake.operators.change_log import ChangeLog
 from tidelake.operators.joins import union_all
-from tidelake.operators.merge import MergeRules, change_file_rules, soft_delete_rules, upsert_rules
+from tidelake.operators.merge import (
+    MergeRules,
+    change_file_rules,
+    last_writer_rules,
+    soft_delete_rules,
+    upsert_rules,
+)
 from tidelake.queries import sql
 from tidelake.queries.extracts import CUSTOMERS, PRODUCT_LINES, TRANSACTIONS, TYPED_JOB, Extracts
 from tidelake.session import shared_folder
@@ -70,6 +76,47 @@ MERGE_GUARDED_BY_TIME_SQL = "FROM " + sql.bronze(
 )
 
 
+def merge_last_writer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers merged so that the latest write stands, however the changes are batched."""
+    extracts = Extracts(spark, data_dir)
+    log = extracts.change_log(CUSTOMERS)
+    log = replace(log, rows=log.rows.where(all_present(log.key) & has_known_op()))
+    snapshot = extracts.first_load(CUSTOMERS).withColumn(log.sequence, F.lit(None).cast("bigint"))
+    table = _merged(snapshot, log, last_writer_rules(log.key, [log.order_by, log.sequence]))
+    return table.read().where(f"{OP} IS DISTINCT FROM 'D'").drop(log.sequence)
+
+
+_LAST_WRITES = sql.greatest(
+    "(FROM clientes_cdc WHERE idcliente IS NOT NULL AND op IN ('I', 'U', 'D'))",
+    per="idcliente",
+    order=["dtatualizacao", "change_seq"],
+)
+MERGE_LAST_WRITER_WINS_SQL = f"""
+    FROM (SELECT unnest(CASE WHEN c.op IS NULL THEN s
+                             WHEN s.dtatualizacao IS NULL THEN c
+                             WHEN c.dtatualizacao >= s.dtatualizacao THEN c ELSE s END)
+          FROM {sql.first_load(CUSTOMERS)} s
+          FULL JOIN (SELECT {sql.fields(CUSTOMERS)}, op FROM {_LAST_WRITES}) c
+          ON s.idcliente = c.idcliente)
+    WHERE op IS DISTINCT FROM 'D'"""
+
+
+def merge_skip_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers merged without the sign-ins, which change only a time but would fill the feed."""
+    extracts = Extracts(spark, data_dir)
+    snapshot, log = extracts.first_load(CUSTOMERS), extracts.change_log(CUSTOMERS)
+    watched = without(snapshot.columns, [log.key, log.order_by, OP])
+    return _merged(snapshot, log, change_file_rules(log.key, watched=watched)).read()
+
+
+_ANY_DIFFERS = " OR ".join(
+    f"s.{name} IS DISTINCT FROM c.{name}" for name in sql.FIELDS[CUSTOMERS][1:-1]
+)
+MERGE_SKIP_UNCHANGED_SQL = "FROM " + sql.bronze(
+    CUSTOMERS, update=f"c.op = 'U' AND ({_ANY_DIFFERS})"
+)
+
+
 def merge_insert_as_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product lines merged in delivery order, with inserts overwriting, so no change is lost."""
     extracts = Extracts(spark, data_dir)

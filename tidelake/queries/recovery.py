@@ -1,10 +1,9 @@
 """Recovery drills: the ingestion jobs after a stop, a drop, a bad delivery or lost progress."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.functions.changes import COMMIT_TIMESTAMP, COMMIT_VERSION
 from tidelake.functions.columns import all_present
 from tidelake.operators.joins import union_all
 from tidelake.plans.drills import StopPoint, stopping
@@ -16,10 +15,14 @@ from tidelake.queries.extracts import (
     TRANSACTIONS,
     TYPED_JOB,
     Extracts,
+    silver_task,
 )
+from tidelake.sources.definitions import LOYALTY
 from tidelake.sources.deliveries import deliver_one_by_one
-from tidelake.tables.maintenance import restore
-from tidelake.tables.table import ROW_ID, ROW_VERSION
+from tidelake.sources.feeds import RecordedFeed
+from tidelake.streaming.silver import SilverMode
+from tidelake.tables.maintenance import repair, restore
+from tidelake.tables.table import ROW_ID, ROW_VERSION, Table
 
 
 def bronze_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +145,8 @@ def silver_rebuild_after_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver product lines, dropped at bronze's version 3 and recreated with one more column."""
     extracts = Extracts(spark, data_dir)
     lake, bronze = extracts.new_lakehouse(), extracts.upstream(PRODUCT_LINES)
-    task = replace(TYPED_JOB.chain(PRODUCT_LINES).silver[0], skip_opening=True)
-    earlier_task = replace(task, query_file="product_quantities")
+    task = silver_task(PRODUCT_LINES, mode=SilverMode.MERGE_EACH, skip_opening=True)
+    earlier_task = silver_task(PRODUCT_LINES, query_file="product_quantities", skip_opening=True)
     versions = bronze.unreleased()
 
     earlier_task.run(lake, bronze=bronze)
@@ -152,9 +155,8 @@ def silver_rebuild_after_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     task.target(lake).drop()
 
     task.run(lake, bronze=bronze)
-    for version in (version for version in versions if version > 3):
-        bronze.release(version)
-        task.run(lake, bronze=bronze)
+    bronze.release(*(version for version in versions if version > 3))
+    task.run(lake, bronze=bronze)
     return task.target(lake).read().where(all_present(task.key))
 
 
@@ -168,7 +170,7 @@ def silver_resume_without_progress(spark: SparkSession, data_dir: str) -> DataFr
     """Silver transactions after their progress is lost: a new stream only back-fills keys."""
     extracts = Extracts(spark, data_dir)
     lake, bronze = extracts.new_lakehouse(), extracts.upstream(TRANSACTIONS)
-    [task] = TYPED_JOB.chain(TRANSACTIONS).silver
+    task = silver_task(TRANSACTIONS)
     table = task.target(lake)
     loaded = table.load(lake.definitions.query(task.table).run(bronze.read(0)))
     bronze.release(max(bronze.unreleased(), default=1))
@@ -189,16 +191,40 @@ SILVER_RESUME_WITHOUT_PROGRESS_SQL = f"""
 
 def silver_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver customers that fell behind after the first load and take all commits in one merge."""
-    extracts = Extracts(spark, data_dir)
-    lake, bronze = extracts.new_lakehouse(), extracts.upstream(CUSTOMERS)
-    task = replace(TYPED_JOB.chain(CUSTOMERS).silver[0], skip_opening=True)
+    table, _ = _caught_up(Extracts(spark, data_dir), CUSTOMERS)
+    return table.read()
+
+
+SILVER_CATCH_UP_SQL = f"FROM {sql.silver_caught_up(CUSTOMERS)}"
+
+
+def silver_repair_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row changes that make silver transactions equal bronze again after such a catch-up."""
+    table, bronze = _caught_up(Extracts(spark, data_dir), TRANSACTIONS)
+    task = silver_task(TRANSACTIONS)
+    commit = repair(table, LOYALTY.query(task.table).run(bronze.read(bronze.version)), task.key)
+    return table.changes(after=commit.version - 1).drop(COMMIT_VERSION, COMMIT_TIMESTAMP)
+
+
+SILVER_REPAIR_DRIFT_SQL = f"""
+    WITH stored AS MATERIALIZED {sql.silver_caught_up(TRANSACTIONS)},
+    wanted AS MATERIALIZED (
+        SELECT {sql.renamed(TRANSACTIONS)} FROM {sql.feed_contents(TRANSACTIONS)}),
+    wrong AS ((FROM stored EXCEPT ALL FROM wanted) UNION (FROM wanted EXCEPT ALL FROM stored))
+    SELECT *, if(idtransaction IN (SELECT idtransaction FROM wanted), 'update_preimage', 'delete')
+              AS _change_type
+    FROM stored s SEMI JOIN wrong w ON s.idtransaction IS NOT DISTINCT FROM w.idtransaction
+    UNION ALL
+    SELECT *, if(idtransaction IN (SELECT idtransaction FROM stored), 'update_postimage', 'insert')
+    FROM wanted s SEMI JOIN wrong w ON s.idtransaction IS NOT DISTINCT FROM w.idtransaction"""
+
+
+def _caught_up(extracts: Extracts, table: str) -> tuple[Table, RecordedFeed]:
+    """A silver table that took all commits after the first load at once, and its upstream."""
+    lake, bronze = extracts.new_lakehouse(), extracts.upstream(table)
+    task = silver_task(table, skip_opening=True)
     task.run(lake, bronze=bronze)
     bronze.release(*bronze.unreleased())
     task.run(lake, bronze=bronze)
     task.run(lake, bronze=bronze)
-    return task.target(lake).read()
-
-
-SILVER_CATCH_UP_SQL = (
-    f"FROM {sql.silver(CUSTOMERS, sql.feed_first_load(CUSTOMERS), '_commit_version > 0', '1')}"
-)
+    return task.target(lake), bronze

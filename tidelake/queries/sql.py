@@ -34,6 +34,11 @@ SILVER_NAMES = {
         "vlproduto": "valueproduct",
     },
 }
+SILVER_TABLE = {
+    "clientes": "customers",
+    "transacoes": "transactions",
+    "transacao_produto": "product_transaction",
+}
 ORDER_COLUMN = {
     "clientes": "dtatualizacao",
     "transacoes": "dtcriacao",
@@ -212,3 +217,8 @@ def silver(table: str, start: str, versions: str = "true", batch: str = "_commit
     counted = greatest(images, f"batch_no, {KEY[table]}", order)
     merged = last_step(merge_steps(start, counted, FIELDS[table], [KEY[table]]))
     return f"(SELECT {renamed(table)} FROM {merged})"
+
+
+def silver_caught_up(table: str) -> str:
+    """A silver table that merges everything after the feed's first load as one batch."""
+    return silver(table, feed_first_load(table), versions="_commit_version > 0", batch="1")

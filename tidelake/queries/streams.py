@@ -84,9 +84,7 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = Extracts(spark, data_dir)
     lake, view = extracts.new_lakehouse(), _view(extracts, "customers", "idcustomer")
     history, table = History(view, TRACKED), lake.silver("customer_history")
-    history.maintain(table, lake.progress_folder("customer_history"))
-    for version in view.feed.unreleased():
-        view.feed.release(version)
+    for _ in _first_load_then_the_rest(view):
         history.maintain(table, lake.progress_folder("customer_history"))
     return table.read()
 
@@ -153,7 +151,7 @@ STREAM_DROP_REDELIVERED_SQL = f"""
 
 
 def stream_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts of the inserts, updates, deletes and faulty rows of the three change streams."""
+    """Hourly counts of inserts, updates, deletes and faulty rows of the three change streams."""
     extracts = Extracts(spark, data_dir)
     lake, deliveries = extracts.as_typed_files(*SOURCE_TABLES)
     changes = union_all(
@@ -240,7 +238,7 @@ def stream_match_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def inserts(table: str, id_name: str, *columns: str) -> DataFrame:
         rows = _arriving(extracts, lake, table).where(F.col(OP) == "I")
-        return rows.select(F.col("change_seq").alias(id_name), "idtransacao", "arrived_at", *columns)
+        return rows.selectExpr(f"change_seq AS {id_name}", "idtransacao", "arrived_at", *columns)
 
     ids = "line_change_seq", "transaction_change_seq"
     lines = inserts(PRODUCT_LINES, ids[0], "idtransacaoproduto", "idproduto")

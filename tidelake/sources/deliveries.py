@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidelake.files import FileStore
 from tidelake.functions.csv_text import is_blank
+from tidelake.operators.joins import lookup
 
 BATCH = "batch_no"
 LINES_PER_FILE = 2_000_000
@@ -29,8 +30,7 @@ def write_snapshot_files(lines: DataFrame, folder: str, max_lines: int = LINES_P
     )
     pieces = """explode(CASE WHEN line_seq = top THEN sequence(0L, n_pieces - 1)
                              ELSE array(coalesce(pmod(xxhash64(line_seq), n_pieces), 0L)) END)"""
-    # There is at most one long file for every max_lines lines.
-    placed = lines.join(F.broadcast(long_files), "file_name", "left").selectExpr(
+    placed = lookup(lines, long_files, "file_name").selectExpr(
         "url_encode(file_name) AS file_name", f"{pieces} AS piece", "line_seq", "line_text"
     )
     (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidelake.files import FileStore
 from tidelake.functions.columns import quoted
 from tidelake.functions.csv_text import typed_value
 
@@ -46,6 +47,8 @@ def stream_change_files(
 
     ``folder_columns`` are further columns to take from subfolders named ``column=value``.
     """
+    # A source that has not sent a change yet has no folder, which Spark would take for an error.
+    FileStore(spark, folder).make_folder(folder)
     extra = list(folder_columns or [])
     reader = spark.readStream.option("recursiveFileLookup", not extra).format(file_format)
     if file_format != "csv":

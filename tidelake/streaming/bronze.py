@@ -1,40 +1,63 @@
 """Bronze: a source table's snapshot, kept current from its change files."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from enum import StrEnum
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidelake.functions.changes import op_precedence
-from tidelake.functions.columns import Names
+from tidelake.errors import DefinitionError
+from tidelake.functions.changes import has_known_op, op_precedence
+from tidelake.functions.columns import Names, all_present, as_names, quoted
 from tidelake.lakehouse import Lakehouse
 from tidelake.operators.latest import latest_per_key
-from tidelake.operators.merge import change_file_rules
+from tidelake.operators.merge import change_file_rules, upsert_rules
 from tidelake.sources.file_formats import Options, read_snapshot, stream_change_files
 from tidelake.streaming.runner import MicroBatch, run_stream
+from tidelake.tables.commits import Commit, Progress
 from tidelake.tables.table import Table
 
 
+class BronzeMode(StrEnum):
+    """What the change that counts for a key does to that key's stored rows."""
+
+    # D deletes, U overwrites, and I or U adds an absent key.
+    STANDARD = "standard"
+    # The same, but rows with a later ``order_by`` than the change's are left alone.
+    GUARDED = "guarded"
+    # I overwrites too. Changes without a key or a known op are ignored, and hide no others.
+    UPSERT = "upsert"
+
+
 @dataclass(frozen=True)
 class BronzeTask:
     """The ingestion of one source table.
 
     Of a key's changes in one batch, the one with the greatest ``order_by`` counts. Ties go to the
     greatest ``sequence``, an extra column that change files may have, and otherwise to a delete,
-    then an update. A ``guarded`` task also compares ``order_by`` with the stored rows, so that a
-    late change cannot undo a newer one. ``schema`` takes the place of the table's schema file.
+    then an update. ``computed`` adds columns as SQL expressions over the declared ones, and
+    ``folder_by`` stores the table in one folder per value of a column. ``schema`` takes the place
+    of the table's schema file.
     """
 
     table: str
     key: Names
     order_by: str
     sequence: str | None = None
-    guarded: bool = False
+    mode: BronzeMode = BronzeMode.STANDARD
+    computed: Mapping[str, str] = field(default_factory=dict)
+    folder_by: str | None = None
     file_format: str = "csv"
     snapshot_options: Options = field(default_factory=dict)
     change_options: Options = field(default_factory=dict)
     schema: StructType | None = None
 
+    def __post_init__(self) -> None:
+        if self.mode not in list(BronzeMode):
+            raise DefinitionError(f"the mode of {self.name} must be one of {', '.join(BronzeMode)}")
+
     @property
     def name(self) -> str:
         return f"bronze_{self.table}"
@@ -49,25 +72,46 @@ class BronzeTask:
         task keeps running and looks for files at that interval.
         """
         table = self.target(lake)
-        schema = self.schema or lake.definitions.schema(self.table)
-        if table.exists():
-            table.add_columns(schema)
-        else:
-            folder = lake.snapshot_folder(self.table)
-            table.load(
-                read_snapshot(lake.spark, folder, schema, self.file_format, self.snapshot_options)
-            )
+        if not table.exists():
+            self.load_snapshot(lake)
+        changes, declared = self._changes(lake), self._declared(lake)
+        computed = [changes.schema[name] for name in self.computed]
+        table.add_columns(StructType([*declared, *computed]))
+
+        def on_batch(batch: MicroBatch) -> None:
+            batch.require_sole_stream_of(table)
+            if batch.is_new_to(table):
+                self.merge(table, batch.rows, batch.progress)
+
+        return run_stream(changes, table, lake.progress_folder(self.name), on_batch, every)
+
+    def load_snapshot(self, lake: Lakehouse) -> Commit:
+        """Replace the table with its snapshot. The next run reads all change files again."""
+        folder, schema = lake.snapshot_folder(self.table), self._declared(lake)
+        rows = read_snapshot(lake.spark, folder, schema, self.file_format, self.snapshot_options)
+        return self.target(lake).load(self._with_computed(rows), self.folder_by)
 
+    def merge(self, table: Table, changes: DataFrame, progress: Progress | None = None) -> Commit:
+        """Reduce one batch to the change that counts for each key, and merge those."""
+        guard_by = self.order_by if self.mode == BronzeMode.GUARDED else None
+        rules = change_file_rules(self.key, guard_by)
+        if self.mode == BronzeMode.UPSERT:
+            changes = changes.where(all_present(*as_names(self.key)) & has_known_op())
+            rules = upsert_rules(self.key)
         order = [self.order_by, self.sequence or op_precedence()]
-        rules = change_file_rules(self.key, guard_by=self.order_by if self.guarded else None)
+        return table.merge(latest_per_key(changes, self.key, order), rules, progress)
 
-        def merge(batch: MicroBatch) -> None:
-            if batch.is_new_to(table):
-                table.merge(latest_per_key(batch.rows, self.key, order), rules, batch.progress)
+    def _declared(self, lake: Lakehouse) -> StructType:
+        return self.schema or lake.definitions.schema(self.table)
 
-        if self.sequence:
-            schema = StructType(list(schema)).add(self.sequence, "long")
-        changes = stream_change_files(
-            lake.spark, lake.change_folder(self.table), schema, self.file_format, self.change_options
+    def _changes(self, lake: Lakehouse) -> DataFrame:
+        folder, schema = lake.change_folder(self.table), StructType(list(self._declared(lake)))
+        if self.sequence and self.sequence.lower() not in map(str.lower, schema.names):
+            schema.add(self.sequence, "long")
+        return self._with_computed(
+            stream_change_files(lake.spark, folder, schema, self.file_format, self.change_options)
         )
-        return run_stream(changes, table, lake.progress_folder(self.name), merge, every)
+
+    def _with_computed(self, rows: DataFrame) -> DataFrame:
+        added = [f"{value} AS {quoted(name)}" for name, value in self.computed.items()]
+        return rows.selectExpr("*", *added)

@@ -34,7 +34,7 @@ class History:
     def maintain(
         self, table: Table, progress_folder: str, every: str | None = None
     ) -> StreamingQuery:
-        """Extend ``table`` by the new commits. Each commit counts, however they are batched."""
+        """Extend ``table`` by the new commits, with one commit of its own for each."""
         columns = self.view.schema
         fields = [columns[name] for name in (self.view.key, *self.tracked)]
         table.create_if_absent(StructType([*fields, *StructType.fromDDL(PERIOD)]))
@@ -45,7 +45,7 @@ class History:
             periods = self._changed_periods(union_all([steps, still_open]))
             table.merge(periods, sync_rules([self.view.key, "from_version"]), progress)
 
-        return follow_feed(self.view.feed, table, progress_folder, apply, every)
+        return follow_feed(self.view.feed, table, progress_folder, apply, every, singly=True)
 
     def _steps(self, images: DataFrame) -> DataFrame:
         """The state in which each commit leaves each key that it touches."""

@@ -39,7 +39,7 @@ class MicroBatch:
         return self.number > table.head().progress.get(self.stream_id, -1)
 
     def require_sole_stream_of(self, table: Table) -> None:
-        """Guard a table that accumulates its input against a stream that starts over."""
+        """Guard a table against a stream that starts over and would apply old input again."""
         if set(table.head().progress) - {self.stream_id}:
             raise LostProgressError(f"the checkpoint that fed {table.root} is gone; rebuild it")
 
@@ -92,9 +92,12 @@ def watch_commits(
     progress_folder: str,
     on_commits: Callable[[str, Progress], None],
     every: str | None = None,
+    singly: bool = False,
 ) -> StreamingQuery:
     """Call ``on_commits`` with the stream's id and the newest version of each feed that moved.
 
+    With ``singly``, it is called for every waiting commit in turn instead.
+
     The stream reads commit records, not data files, so it cannot see a commit that is half
     written, and its checkpoint grows with the number of commits rather than of files.
     """
@@ -106,14 +109,15 @@ def watch_commits(
     )
 
     def on_batch(batch: MicroBatch) -> None:
-        waiting_commits = sorted(batch.rows.collect())
-        on_commits(batch.stream_id, {name: version for version, name in waiting_commits})
+        waiting = sorted(batch.rows.collect())
+        for commits in [[one] for one in waiting] if singly else [waiting]:
+            on_commits(batch.stream_id, {name: version for version, name in commits})
 
     return run_stream(records, target, progress_folder, on_batch, every)
 
 
 def unapplied_images(feed: ChangeFeed, name: str, newest: int, table: Table) -> DataFrame | None:
-    """What ``table`` lacks of ``feed`` up to version ``newest``, going by its progress for ``name``.
+    """What ``table`` lacks of ``feed`` up to version ``newest``, by its progress for ``name``.
 
     That is the feed's contents if the table has never had any, and None if it is up to date.
     """
@@ -129,6 +133,7 @@ def follow_feed(
     progress_folder: str,
     apply: Callable[[DataFrame, Progress], object],
     every: str | None = None,
+    singly: bool = False,
 ) -> StreamingQuery:
     """Give ``apply`` each image of ``feed`` once, with the progress to commit to ``target``.
 
@@ -140,4 +145,4 @@ def follow_feed(
         if images is not None:
             apply(images, newest)
 
-    return watch_commits({UPSTREAM: feed}, target, progress_folder, on_commits, every)
+    return watch_commits({UPSTREAM: feed}, target, progress_folder, on_commits, every, singly)

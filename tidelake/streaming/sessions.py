@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.functions.columns import all_present
 from tidelake.functions.times import time_slot
-from tidelake.operators.joins import union_all
 from tidelake.operators.merge import sync_rules
 from tidelake.streaming.runner import MicroBatch, run_stream
 from tidelake.tables.table import Table
@@ -64,7 +63,8 @@ def session_changes(stored: DataFrame, new: DataFrame, key: str, gap: timedelta)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     after_pause = F.col("session_start") > F.max("session_end").over(earlier) + F.lit(gap)
     pieces = (
-        union_all([new.withColumn("_stored", F.lit(False)), stored.withColumn("_stored", F.lit(True))])
+        new.withColumn("_stored", F.lit(False))
+        .unionByName(stored.withColumn("_stored", F.lit(True)))
         .withColumn("_after_pause", after_pause)
         .withColumn("_session", F.count_if("_after_pause").over(in_order))
     )

@@ -1,21 +1,22 @@
 """Silver: a query over a bronze table, kept current from that table's change feed."""
 
 from dataclasses import dataclass
+from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidelake.errors import KeyCollisionError
-from tidelake.functions.changes import CHANGE_TYPE
-from tidelake.functions.columns import Names, all_present, as_names
+from tidelake.errors import DefinitionError, KeyCollisionError
+from tidelake.functions.changes import CHANGE_TYPE, INSERT
+from tidelake.functions.columns import Names, all_present, as_names, quoted
 from tidelake.lakehouse import Lakehouse
 from tidelake.operators.feed import latest_images
 from tidelake.operators.merge import feed_rules
 from tidelake.operators.projection import Projection, key_collisions
-from tidelake.session import cached
 from tidelake.sources.feeds import ChangeFeed
-from tidelake.streaming.runner import unapplied_images, watch_commits
+from tidelake.streaming.mirror import maintain_mirror
+from tidelake.streaming.runner import UPSTREAM, unapplied_images, watch_commits
 from tidelake.tables.commits import Progress
 from tidelake.tables.table import Table
 
@@ -24,6 +25,17 @@ BRONZE_KEY = "_bronze_key"
 COLLISIONS_SHOWN = 3
 
 
+class SilverMode(StrEnum):
+    """How a silver table takes in the commits that are waiting for it."""
+
+    # One merge of each key's last change. A key that was deleted and came back keeps its old row.
+    MERGE = "merge"
+    # One merge per commit, so that the result does not depend on how often the task runs.
+    MERGE_EACH = "merge_each"
+    # No merge and no use of keys: bronze's row changes are copied. See ``streaming.mirror``.
+    MIRROR = "mirror"
+
+
 @dataclass(frozen=True)
 class SilverTask:
     """The ingestion of one silver table, whose query turns ``bronze_key`` into ``key``.
@@ -37,9 +49,14 @@ class SilverTask:
     table: str
     bronze_key: Names
     key: Names
+    mode: SilverMode = SilverMode.MERGE
     skip_opening: bool = False
     query_file: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.mode not in list(SilverMode):
+            raise DefinitionError(f"the mode of {self.name} must be one of {', '.join(SilverMode)}")
+
     @property
     def name(self) -> str:
         return f"silver_{self.table}"
@@ -50,39 +67,37 @@ class SilverTask:
     def run(
         self, lake: Lakehouse, every: str | None = None, bronze: ChangeFeed | None = None
     ) -> StreamingQuery:
-        """Create the table if it is absent, then merge bronze's new commits as one batch.
+        """Create the table if it is absent, then apply bronze's new commits to it.
 
         ``bronze`` defaults to the lakehouse table that the query reads. With ``every``, the task
         keeps running and looks for commits at that interval.
         """
-        table = self.target(lake)
+        table, progress_folder = self.target(lake), lake.progress_folder(self.name)
         query = lake.definitions.query(self.query_file or self.table)
         bronze = bronze or lake.bronze(query.source)
+        if self.mode == SilverMode.MIRROR:
+            return maintain_mirror(bronze, query, table, progress_folder, every)
         if not table.exists():
             version = bronze.version
             table.load(query.run(bronze.read(version)), progress={CREATED_FROM: version})
 
         def on_commits(stream_id: str, versions: Progress) -> None:
-            progress, newest = table.head().progress, versions[query.source]
-            since = stream_id
-            if list(progress) == [CREATED_FROM]:
-                since, first = CREATED_FROM, progress[CREATED_FROM]
-                if not self.skip_opening:
-                    opening = self.project(query, bronze.opening(first))
-                    unmatched = opening.where(~all_present(*as_names(self.key)))
-                    table.merge(unmatched, feed_rules(self.key), {stream_id: first})
-            images = unapplied_images(bronze, since, newest, table)
-            if images is not None:
+            progress, newest = table.head().progress, versions[UPSTREAM]
+            just_created = list(progress) == [CREATED_FROM]
+            if just_created and not self.skip_opening:
+                first = progress[CREATED_FROM]
+                self.merge(table, self._repeated(query, bronze.opening(first)), {stream_id: first})
+            since = CREATED_FROM if just_created else stream_id
+            if (images := unapplied_images(bronze, since, newest, table)) is not None:
                 self.merge(table, self.project(query, images), {stream_id: newest})
 
-        folder = lake.progress_folder(self.name)
-        return watch_commits({query.source: bronze}, table, folder, on_commits, every)
+        singly = self.mode == SilverMode.MERGE_EACH
+        return watch_commits({UPSTREAM: bronze}, table, progress_folder, on_commits, every, singly)
 
     def project(self, query: Projection, images: DataFrame) -> DataFrame:
         """The last change of each bronze key, under silver names."""
-        first, *others = as_names(self.bronze_key)
-        origin = F.struct(first, *others) if others else F.col(first)
-        latest = latest_images(images, self.bronze_key).withColumn(BRONZE_KEY, origin)
+        latest = latest_images(images, self.bronze_key)
+        latest = latest.selectExpr("*", f"{_one_value(self.bronze_key)} AS {BRONZE_KEY}")
         return query.run(latest, carry=[CHANGE_TYPE, BRONZE_KEY])
 
     def collisions(self, changes: DataFrame) -> DataFrame:
@@ -91,7 +106,23 @@ class SilverTask:
 
     def merge(self, table: Table, changes: DataFrame, progress: Progress | None = None) -> None:
         """Merge projected changes, or refuse them all if any two share a silver key."""
-        with cached(changes):
-            if examples := self.collisions(changes).take(COLLISIONS_SHOWN):
-                raise KeyCollisionError(f"{self.name} maps several bronze keys to one: {examples}")
-            table.merge(changes, feed_rules(self.key), progress)
+        # Keys can collide only if the query alters one. Where it merely renames them, Catalyst
+        # sees that this filter is false, and the check costs no job.
+        altered = changes.where(f"xxhash64({_one_value(self.key)}) <> xxhash64({BRONZE_KEY})")
+        if not altered.isEmpty() and (found := self.collisions(changes).take(COLLISIONS_SHOWN)):
+            raise KeyCollisionError(f"{self.name} maps several bronze keys to one: {found}")
+        table.merge(changes, feed_rules(self.key), progress)
+
+    def _repeated(self, query: Projection, opening: DataFrame) -> DataFrame:
+        """The changes of an opening that can still affect a table made from the same rows."""
+        changes = self.project(query, opening)
+        if opening.where(F.col(CHANGE_TYPE) != INSERT).isEmpty():
+            return changes.where(~all_present(*as_names(self.key)))
+        return changes
+
+
+def _one_value(key: Names) -> str:
+    """A key as a single SQL value, which does not depend on what its columns are called."""
+    names = [quoted(name) for name in as_names(key)]
+    parts = ", ".join(f"{name} AS part_{place}" for place, name in enumerate(names, 1))
+    return names[0] if len(names) == 1 else f"struct({parts})"

@@ -10,8 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tidelake.functions.changes import image_weight
 from tidelake.functions.columns import Names
 from tidelake.operators.merge import additive_rules, sync_rules
+from tidelake.session import cached
 from tidelake.sources.feeds import ChangeFeed
-from tidelake.streaming.runner import UPSTREAM, MicroBatch, follow_feed, run_stream, unapplied_images
+from tidelake.streaming.runner import (
+    UPSTREAM,
+    MicroBatch,
+    follow_feed,
+    run_stream,
+    unapplied_images,
+)
 from tidelake.tables.commits import Progress
 from tidelake.tables.table import Table
 
@@ -72,7 +79,9 @@ def store_aggregate(
     table.create_if_absent(aggregate.schema)
 
     def write(batch: MicroBatch) -> None:
-        if batch.is_new_to(table):
-            table.merge(batch.rows, sync_rules(key), batch.progress)
+        # The state store advances only if the whole batch is computed, in a replay too.
+        with cached(batch.rows) as groups:
+            if groups.count() and batch.is_new_to(table):
+                table.merge(groups, sync_rules(key), batch.progress)
 
     return run_stream(aggregate, table, progress_folder, write, every, output_mode="update")

@@ -17,7 +17,7 @@ from tidelake.operators.feed import current_images
 from tidelake.operators.joins import lookup, union_all
 from tidelake.operators.latest import latest_per_key
 from tidelake.operators.merge import sync_rules
-from tidelake.operators.projection import SELECTED, Projection
+from tidelake.operators.projection import Projection
 from tidelake.session import cached
 from tidelake.sources.feeds import ChangeFeed
 from tidelake.streaming.runner import follow_feed, unapplied_images, watch_commits
@@ -52,12 +52,12 @@ class View:
         return follow_feed(self.feed, table, progress_folder, apply, every)
 
     def new_states(self, images: DataFrame) -> DataFrame:
-        """One row per changed key; ``_keep`` says whether the view now has it."""
-        current = current_images(images, self.bronze_key).withColumn("_id", F.col(self.bronze_key))
-        rows = self.query.run(current, carry=["_id", CHANGE_TYPE], keep_rejected=True)
-        keep = F.col(SELECTED) & (F.col(CHANGE_TYPE) != DELETE)
-        rows = rows.withColumns({self.key: F.col("_id"), KEEP: keep})
-        return rows.drop("_id", SELECTED, CHANGE_TYPE)
+        """One row per changed key; ``_keep`` is true if the view now has it."""
+        current = current_images(images, self.bronze_key)
+        selected = self.query.run(current, carry=[CHANGE_TYPE])
+        rejected = self.query.rejected(current).select(F.col(self.bronze_key).alias(self.key))
+        states = union_all([selected, rejected])
+        return states.withColumn(KEEP, F.col(CHANGE_TYPE) != DELETE).drop(CHANGE_TYPE)
 
     def store(self, table: Table, states: DataFrame, progress: Progress) -> None:
         table.merge(states, sync_rules(self.key, keep=f"change.{KEEP}"), progress)
@@ -84,7 +84,8 @@ class JoinedView:
         """
         parents.create_if_absent(self.parent.schema)
         attached = [parents.head().schema[name] for name in self.attached]
-        table.create_if_absent(StructType([*self.child.schema.add(self.flag, "boolean"), *attached]))
+        flagged = self.child.schema.add(self.flag, "boolean")
+        table.create_if_absent(StructType([*flagged, *attached]))
 
         def on_commits(_: str, newest: Progress) -> None:
             if (images := _missing(self.parent, "parent", newest, parents)) is not None:

@@ -1,6 +1,8 @@
 """Commit records: one small JSON file per version, naming the Parquet folders that make it up."""
 
 import json
+import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime, timedelta
@@ -11,8 +13,11 @@ from pyspark.sql.types import StructType
 from tidelake.errors import ConcurrentWriteError
 from tidelake.files import FileStore
 
+log = logging.getLogger(__name__)
+
 LOAD = "load"
 DROP = "drop"
+MIRROR = "mirror"
 
 # How far each named input has been applied to a table: a batch id or an upstream version.
 Progress = Mapping[str, int]
@@ -28,7 +33,11 @@ class Folder(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its ``base`` rows with the ``pending`` row changes applied."""
+    """One version of a table: its ``base`` rows with the ``pending`` row changes applied.
+
+    ``changes`` are the row changes of this commit alone. ``load_id`` stays the same from one load
+    to the next, and ``mirror_of`` is that of the table whose row ids a mirror shares.
+    """
 
     version: int
     operation: str
@@ -37,11 +46,25 @@ class Commit:
     oldest_version: int
     schema_json: str
     folder_by: str | None = None
+    mirror_of: str | None = None
     base: tuple[Folder, ...] = ()
     pending: tuple[Folder, ...] = ()
     changes: tuple[Folder, ...] = ()
     progress: Progress = field(default_factory=dict)
 
+    @classmethod
+    def first(cls, previous: "Commit | None", schema: StructType) -> "Commit":
+        """An empty table that starts a new history, numbered on from the one it replaces."""
+        version = previous.version + 1 if previous else 0
+        return cls(
+            version=version,
+            operation=LOAD,
+            committed_at=_time_after(previous),
+            load_id=uuid.uuid4().hex,
+            oldest_version=version,
+            schema_json=schema.toNullable().json(),
+        )
+
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema_json))
@@ -60,13 +83,13 @@ class Commit:
             self,
             version=self.version + 1,
             operation=operation,
-            committed_at=time_after(self),
+            committed_at=_time_after(self),
             changes=(),
             progress={**self.progress, **(progress or {})},
         )
 
 
-def time_after(previous: Commit | None) -> str:
+def _time_after(previous: Commit | None) -> str:
     """The time in UTC, moved past the previous commit's if the clock has not advanced."""
     now = datetime.now(UTC).replace(tzinfo=None)
     if previous:
@@ -107,6 +130,7 @@ class CommitLog:
             self.files.publish_text(self._path(commit.version), json.dumps(asdict(commit)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{error} was committed by another writer") from error
+        log.info("%s: version %d, %s", self.folder, commit.version, commit.operation)
         self._latest = commit
         return commit
 

@@ -3,13 +3,17 @@
 from dataclasses import replace
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.changes import image_weight
-from tidelake.functions.columns import Names
+from tidelake.functions.columns import Names, as_names, quoted
 from tidelake.operators.feed import label_images
+from tidelake.operators.joins import lookup, union_all
+from tidelake.operators.multiset import count_differences
+from tidelake.session import cached
 from tidelake.tables.commits import Commit
-from tidelake.tables.table import ROW_ID, Table
+from tidelake.tables.table import ROW_ID, ROW_NO, Table
 
 
 class Expiry(NamedTuple):
@@ -35,6 +39,22 @@ def restore(table: Table, version: int, key: Names) -> Commit:
     return table.commit(head.successor("restore"), label_images(moved, key, F.col("_net") < 0))
 
 
+def repair(table: Table, rows: DataFrame, key: Names) -> Commit:
+    """Make the table hold exactly ``rows``, such as a fresh export, by changing only wrong keys.
+
+    Unlike a new load this keeps the history and the stream progress, and followers get the
+    corrections as ordinary row changes.
+    """
+    head, names = table.head(), [quoted(name) for name in as_names(key)]
+    stored, wanted = table.stored_rows(head), rows.to(head.schema)
+    differences = count_differences({"_stored": stored, "_wanted": wanted}, head.schema.names)
+    both = union_all([stored, wanted])
+    with cached(differences.select(*names).distinct()) as wrong_keys:
+        with cached(lookup(both, wrong_keys, key, "left_semi", nulls_match=True)) as moves:
+            images = label_images(moves, key, entering=F.isnull(ROW_NO))
+            return table.commit(head.successor("repair"), images.hint("rebalance"))
+
+
 def expire_versions(table: Table, keep: int = 1) -> Expiry:
     """Give up all but the last ``keep`` versions and their row changes.
 
@@ -51,7 +71,7 @@ def expire_versions(table: Table, keep: int = 1) -> Expiry:
         for commit in table.history()
         for folder in commit.base + commit.pending + commit.changes
     }
-    unneeded = _unneeded_folders(table, "data", needed) + _unneeded_folders(table, "changes", needed)
+    unneeded = _unneeded(table, "data", needed) + _unneeded(table, "changes", needed)
     freed = [path for path in table.own_folders if path in unneeded]
     for path in freed:
         table.files.remove(f"{table.root}/{path}")
@@ -61,13 +81,13 @@ def expire_versions(table: Table, keep: int = 1) -> Expiry:
     )
 
 
-def _unneeded_folders(table: Table, parent: str, needed: set[str]) -> list[str]:
+def _unneeded(table: Table, parent: str, needed: set[str]) -> list[str]:
     partly_needed = {path.rpartition("/")[0] for path in needed}
     unneeded = []
     for name in table.files.subfolders(f"{table.root}/{parent}"):
         path = f"{parent}/{name}"
         if path in partly_needed:
-            unneeded += _unneeded_folders(table, path, needed)
+            unneeded += _unneeded(table, path, needed)
         elif path not in needed:
             unneeded.append(path)
     return unneeded

@@ -10,8 +10,9 @@ import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
@@ -29,7 +30,7 @@ from tidelake.functions.changes import (
 from tidelake.functions.columns import as_names, quoted, without
 from tidelake.operators.merge import MergeRules, row_changes
 from tidelake.session import cached
-from tidelake.tables.commits import DROP, LOAD, Commit, CommitLog, Folder, Progress, time_after
+from tidelake.tables.commits import DROP, LOAD, MIRROR, Commit, CommitLog, Folder, Progress
 
 # A stored row is identified by the version that wrote it and its number within that write.
 ROW_VERSION, ROW_NO = ROW_ID = ("_row_version", "_row_no")
@@ -89,6 +90,13 @@ class Table:
         head = self.head()
         return [*map(self.log.read, range(head.oldest_version, head.version)), head]
 
+    def version_at(self, moment: datetime) -> int:
+        """The version that was current at ``moment``, given in UTC without a zone."""
+        for commit in reversed(self.history()):
+            if datetime.fromisoformat(commit.committed_at) <= moment:
+                return commit.version
+        raise VersionUnavailableError(f"no version of {self.root} from {moment} can be read")
+
     def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The rows of a version, by default the current one.
 
@@ -134,23 +142,33 @@ class Table:
         return feed.unionByName(loaded, allowMissingColumns=True)
 
     def load(
-        self, rows: DataFrame, folder_by: str | None = None, progress: Progress | None = None
+        self,
+        rows: DataFrame,
+        folder_by: str | None = None,
+        progress: Progress | None = None,
+        mirror_of: str | None = None,
     ) -> Commit:
         """Create the table, or replace its rows, schema, history and stream progress.
 
         With ``folder_by``, a date or integer column, the rows are kept in one folder per value,
         and every commit rewrites the folders it touches instead of leaving its changes pending.
+        With ``mirror_of``, the rows bring the row ids that they have in that load of another table.
         """
-        commit = self._first_commit(rows.schema, folder_by, progress)
+        commit = Commit.first(self.log.latest(), rows.drop(*ROW_ID).schema)
         if folder_by:
+            [column] = rows.select(quoted(folder_by)).schema
+            if not isinstance(column.dataType, DateType | IntegralType):
+                raise DefinitionError(f"folders need a date or integer column, not {folder_by}")
+            [folder_by] = [name for name in rows.columns if name.lower() == folder_by.lower()]
             rows = rows.hint("rebalance", folder_by)
-        rows = rows.selectExpr("*", *(f"{new} AS {name}" for name, new in _new_ids(commit).items()))
-        return self.log.publish(replace(commit, base=self._write(rows, "data", commit.folder_by)))
+        commit = replace(commit, folder_by=folder_by, progress=progress or {}, mirror_of=mirror_of)
+        base = self._write(rows.withColumns(_ids_of_added_rows(commit)), "data", folder_by)
+        return self.log.publish(replace(commit, base=base))
 
     def create_if_absent(self, schema: StructType) -> None:
         """Start an empty table unless there is one."""
         if not self.exists():
-            self.log.publish(self._first_commit(schema))
+            self.log.publish(Commit.first(self.log.latest(), schema))
 
     def merge(
         self, changes: DataFrame, rules: MergeRules, progress: Progress | None = None
@@ -159,11 +177,13 @@ class Table:
         head = self.head()
         commit = head.successor("merge", progress)
         if head.n_bytes < LARGE_TABLE_BYTES:
-            return self.commit(commit, row_changes(self.stored_rows(head), changes, rules, ROW_ID))
+            images = row_changes(self.stored_rows(head), changes, rules, ROW_ID, fits_one_task=True)
+            return self.commit(commit, images)
         with cached(changes):
-            keys = changes.select(*as_names(rules.key))
+            keys = changes.select(*map(quoted, as_names(rules.key)))
             with cached(self.stored_rows(head, near=keys)) as candidates:
-                return self.commit(commit, row_changes(candidates, changes, rules, ROW_ID))
+                images = row_changes(candidates, changes, rules, ROW_ID)
+                return self.commit(commit, images.hint("rebalance"))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Commit:
         """Add rows without looking at the stored ones."""
@@ -195,14 +215,16 @@ class Table:
 
         Images that remove a row carry its row id; the others are given a new one.
         """
+        if commit.mirror_of and commit.operation != MIRROR:
+            raise DefinitionError(f"{self.root} mirrors another table; change that one instead")
         values = [
             f"CAST({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
             for field in commit.schema
         ]
-        images = images.selectExpr(*values, *ROW_ID, CHANGE_TYPE).hint("rebalance")
+        images = images.selectExpr(*values, *ROW_ID, CHANGE_TYPE)
         ids = {
-            name: F.when(adds_row(), F.expr(new)).otherwise(F.col(name))
-            for name, new in _new_ids(commit).items()
+            name: F.when(adds_row(), new).otherwise(F.col(name))
+            for name, new in _ids_of_added_rows(commit).items()
         }
         written = self._write(_stamped(images.withColumns(ids), commit), "changes")
         commit = replace(commit, changes=written, pending=commit.pending + written)
@@ -212,24 +234,6 @@ class Table:
             commit = self._folded(commit)
         return self.log.publish(commit)
 
-    def _first_commit(
-        self, schema: StructType, folder_by: str | None = None, progress: Progress | None = None
-    ) -> Commit:
-        if folder_by and not isinstance(schema[folder_by].dataType, DateType | IntegralType):
-            raise DefinitionError(f"folders need a date or integer column, not {folder_by}")
-        previous = self.log.latest()
-        version = previous.version + 1 if previous else 0
-        return Commit(
-            version=version,
-            operation=LOAD,
-            committed_at=time_after(previous),
-            load_id=uuid.uuid4().hex,
-            oldest_version=version,
-            schema_json=schema.toNullable().json(),
-            folder_by=folder_by,
-            progress=dict(progress or {}),
-        )
-
     def _folded(self, commit: Commit) -> Commit:
         """Write all rows as a new base, in no more files than they take now."""
         rows = self.stored_rows(commit)
@@ -287,9 +291,11 @@ def _with_row_id(schema: StructType) -> StructType:
     return StructType(list(schema)).add(ROW_VERSION, "long").add(ROW_NO, "long")
 
 
-def _new_ids(commit: Commit) -> dict[str, str]:
+def _ids_of_added_rows(commit: Commit) -> dict[str, Column]:
     """Row ids are drawn by the task that writes the row, so a retry cannot repeat one."""
-    return {ROW_VERSION: f"{commit.version}L", ROW_NO: "monotonically_increasing_id()"}
+    if commit.mirror_of:
+        return {name: F.col(name) for name in ROW_ID}
+    return {ROW_VERSION: F.expr(f"{commit.version}L"), ROW_NO: F.monotonically_increasing_id()}
 
 
 def _as_inserts(rows: DataFrame) -> DataFrame:
