@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tests import odd_extracts
+from tests.shop import Shop
 from tidelake import Table, build_session
 
 
@@ -10,6 +11,8 @@ from tidelake import Table, build_session
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving shows up any arithmetic that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
@@ -42,6 +45,11 @@ def table(spark, tmp_path) -> Table:
     return Table(spark, str(tmp_path / "table"))
 
 
+@pytest.fixture
+def shop(spark, tmp_path) -> Shop:
+    return Shop(spark, tmp_path)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -27,7 +27,8 @@ def split_values(line: str | Column, separator: str) -> Column:
     end = re.escape(separator)
     in_quotes, bare = f'(?<=")[^"]*(?="{end})', f'(?<!")[^{end}]*'
     value = f'"?({in_quotes}|{bare})"?{end}'
-    return F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(value))
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(value))
+    return F.when(F.contains(line, F.lit('"')), with_quotes).otherwise(F.split(line, end))
 
 
 def typed_value(text: Column, data_type: DataType) -> Column:

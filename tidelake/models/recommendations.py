@@ -34,14 +34,13 @@ def recommend(purchases: DataFrame, customer: str, product: str, n_offers: int)
         .groupBy(F.col(customer).alias("customer"), F.col(product).alias("product"))
         .count()
     )
-    blocks = max(2, math.ceil(counts.count() / PURCHASES_PER_BLOCK))
-    if counts.isEmpty():
+    n_purchases = counts.count()
+    if not n_purchases:
         return _ranked(counts.withColumn("score", F.lit(0.0)), n_offers, customer, product)
 
     # The model needs 32-bit ids. Customers whose ids hash alike share a taste, but not a history.
-    ratings = counts.select(
-        F.hash("customer").alias("user"), F.col("product").alias("item"), F.log1p("count").alias("rating")
-    )
+    ratings = counts.select(F.hash("customer"), "product", F.log1p("count"))
+    blocks = max(2, math.ceil(n_purchases / PURCHASES_PER_BLOCK))
     model = ALS(
         rank=RANK,
         maxIter=PASSES,
@@ -51,7 +50,7 @@ def recommend(purchases: DataFrame, customer: str, product: str, n_offers: int)
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=0,
-    ).fit(ratings)
+    ).fit(ratings.toDF("user", "item", "rating"))
     customers = (
         counts.groupBy("customer")
         .agg(F.collect_list("product").alias("owned"))
@@ -59,9 +58,9 @@ def recommend(purchases: DataFrame, customer: str, product: str, n_offers: int)
         .select("customer", "owned", "features")
     )
     n_shares = math.ceil(model.itemFactors.count() / PRODUCTS_PER_SHARE)
+    share = F.pmod(F.hash("id"), n_shares)
     candidates = union_all(
-        _best_of(customers, model.itemFactors.where(F.pmod(F.hash("id"), n_shares) == share), n_offers)
-        for share in range(n_shares)
+        _best_of(customers, model.itemFactors.where(share == n), n_offers) for n in range(n_shares)
     )
     return _ranked(candidates, n_offers, customer, product)
 
@@ -97,7 +96,8 @@ def _best_of(customers: DataFrame, products: DataFrame, n_offers: int) -> DataFr
 def _ranked(candidates: DataFrame, n_offers: int, customer: str, product: str) -> DataFrame:
     best_first = Window.partitionBy("customer").orderBy(F.desc("score"), "product")
     return (
-        candidates.select("customer", F.row_number().over(best_first).alias("place"), "product", "score")
+        candidates.withColumn("place", F.row_number().over(best_first))
+        .select("customer", "place", "product", "score")
         .where(F.col("place") <= n_offers)
         .toDF(customer, "place", product, "score")
     )

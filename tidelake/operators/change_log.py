@@ -13,6 +13,7 @@ from tidelake.functions.changes import OP, has_known_op
 from tidelake.functions.columns import Names, all_present, as_names, without
 from tidelake.operators.latest import latest_per_key
 from tidelake.operators.merge import apply_changes, change_file_rules
+from tidelake.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,10 @@ class ChangeLog:
         final = F.col(self.batch) == F.coalesce("_last_write", "_last_delete")
         written_anew = f"change._last_delete IS NOT NULL AND change.{OP} <> 'D'"
         rules = replace(change_file_rules(self.key), replace_when=written_anew)
-        return apply_changes(snapshot, self._with_decisive_batches().where(final), rules)
+        needed = [*without(snapshot.columns, [OP]), OP, "_last_delete"]
+        # The merge reads its changes twice.
+        changes = checkpointed(self._with_decisive_batches().where(final).select(*needed))
+        return apply_changes(snapshot, changes, rules)
 
     def outcomes(self, snapshot: DataFrame) -> DataFrame:
         """Every change with its ``outcome`` and ``n_rows_changed`` when merged batch by batch."""

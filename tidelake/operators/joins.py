@@ -27,6 +27,22 @@ def lookup(
     return rows.join(entries, F.expr(match), how).drop(*renamed.values())
 
 
+def orphans(rows: DataFrame, link: str, parents: DataFrame, former: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``link`` none of the ``parents`` has, with the ``reason`` for that.
+
+    A parent counts as deleted if it is among the ``former`` ones, and otherwise as unknown.
+    """
+    known = union_all([parents.selectExpr(link, "true AS _alive"), former.select(link)])
+    known = known.groupBy(link).agg((F.count("_alive") > 0).alias("_alive"))
+    reason = (
+        F.when(F.isnull(link), "null_reference")
+        .when(F.isnotnull("_alive"), "parent_deleted")
+        .otherwise("parent_unknown")
+    )
+    unmatched = lookup(rows, known, link).where("_alive IS NOT TRUE")
+    return unmatched.select(*rows.columns, reason.alias("reason"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

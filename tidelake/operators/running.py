@@ -30,29 +30,40 @@ def running_max(value: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame, group: str, order: Sequence[str], columns: Mapping[str, Running]
+    rows: DataFrame,
+    group: str,
+    order: Sequence[str],
+    columns: Mapping[str, Running],
+    wanted: str = "true",
 ) -> DataFrame:
     """Set ``columns`` to aggregates of each group's rows up to and including the current one.
 
     A window would put a whole group into one task. Instead the sorted rows are cut into slices of
     equal size, the window runs within slices, and a group that spans slices is then topped up with
-    what the earlier ones hold of it. Rows with a null group form one group.
+    what the earlier ones hold of it. Rows with a null group form one group. All rows count, but
+    only those that meet the condition ``wanted`` are returned.
     """
-    sliced = rows.repartitionByRange(group, *order).withColumn("_slice", F.spark_partition_id())
-    so_far = Window.partitionBy("_slice", group).orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (
+        rows.repartitionByRange(group, *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .repartitionById(n_slices, "_slice")
+    )
+    in_order = Window.partitionBy("_slice", group).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = {name: one.aggregate(one.value).over(so_far) for name, one in columns.items()}
+    within["_is_last"] = F.lead("_slice").over(in_order).isNull()
     # Slice borders are sampled; the checkpoint makes both reads below see the same ones.
-    partial = checkpointed(sliced.withColumns(within))
+    partial = checkpointed(sliced.withColumns(within).where(f"_is_last OR ({wanted})"))
 
-    carried = _carried_into_slices(partial, group, order, columns)
+    carried = _carried_into_slices(partial.where("_is_last"), group, columns)
     continues = F.expr(f"_slice = _into_slice AND {group} <=> _first_group")
     topped_up = {
         name: one.combine(F.col("_carried")[name], F.col(name)) for name, one in columns.items()
     }
     # The broadcast has one row per slice.
-    joined = partial.join(F.broadcast(carried), continues, "left")
-    return joined.withColumns(topped_up).drop("_slice", *carried.columns)
+    joined = partial.where(wanted).join(F.broadcast(carried), continues, "left")
+    return joined.withColumns(topped_up).drop("_slice", "_is_last", *carried.columns)
 
 
 def as_of_join(
@@ -78,17 +89,17 @@ def as_of_join(
     # The hash lets a slice border fall between rows of the same key and time.
     timeline = timeline.withColumn("_spread", F.hash(*timeline.columns))
     latest = {"state": running_max(F.col("state"))}
-    filled = with_running(timeline, key, ["_time", "_is_event", "_spread"], latest)
-    return filled.where("_is_event").select(*events.columns, "state")
+    filled = with_running(timeline, key, ["_time", "_is_event", "_spread"], latest, "_is_event")
+    return filled.select(*events.columns, "state")
 
 
-def _carried_into_slices(
-    partial: DataFrame, group: str, order: Sequence[str], columns: Mapping[str, Running]
-) -> DataFrame:
-    """For the first group of each slice, the aggregates of its rows in all earlier slices."""
-    edges = partial.groupBy("_slice").agg(
-        F.min(F.struct(group)).alias("_first"),
-        F.max_by(F.struct(group, *columns), F.struct(group, *order)).alias("_last"),
+def _carried_into_slices(ends: DataFrame, group: str, columns: Mapping[str, Running]) -> DataFrame:
+    """For the first group of each slice, the aggregates of its rows in all earlier slices.
+
+    ``ends`` holds the last row of each group in each slice.
+    """
+    edges = ends.groupBy("_slice").agg(
+        F.min(F.struct(group)).alias("_first"), F.max(F.struct(group, *columns)).alias("_last")
     )
     at_start = F.col("_at_start")
     both_edges = edges.withColumn("_at_start", F.explode(F.lit([True, False]))).withColumn(

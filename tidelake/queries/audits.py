@@ -5,12 +5,21 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.changes import OP
 from tidelake.operators.feed import counted_contents, latest_images
-from tidelake.operators.joins import lookup, union_all
+from tidelake.operators.joins import orphans, union_all
 from tidelake.operators.latest import latest_per_key
 from tidelake.operators.merge import apply_changes, change_file_rules, feed_rules
 from tidelake.operators.multiset import count_differences
 from tidelake.queries import sql
-from tidelake.queries.extracts import CUSTOMERS, PRODUCT_LINES, TRANSACTIONS, Extracts, key_of
+from tidelake.queries.extracts import (
+    CUSTOMERS,
+    PRODUCT_LINES,
+    SOURCE_TABLES,
+    TRANSACTIONS,
+    Extracts,
+    key_of,
+    labelled,
+)
+from tidelake.session import checkpointed, in_parallel
 from tidelake.sources.definitions import LOYALTY
 
 # The table that the rows of each table refer to, by that table's key.
@@ -134,7 +143,19 @@ BRONZE_SILVER_RECONCILE_SQL = f"""
 def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """After all merges: transactions without a customer, and lines without a transaction."""
     extracts = Extracts(spark, data_dir)
-    return union_all(_orphans(extracts, table, parent) for table, parent in PARENTS.items())
+
+    def final_ids(table: str) -> DataFrame:
+        ids = [key_of(name) for name in (table, PARENTS.get(table)) if name]
+        rows = _merged(extracts, table, *ids)
+        # Transactions are read twice, as children and as parents.
+        return checkpointed(rows) if table == TRANSACTIONS else rows
+
+    final = dict(zip(SOURCE_TABLES, in_parallel(spark, final_ids, SOURCE_TABLES)))
+    reports = []
+    for table, parent in PARENTS.items():
+        found = orphans(final[table], key_of(parent), final[parent], extracts.snapshot(parent))
+        reports.append(labelled(found.toDF("row_key", "parent_key", "reason"), table))
+    return union_all(reports)
 
 
 ORPHAN_CHECK_SQL = " UNION ALL ".join(
@@ -184,21 +205,3 @@ def _merged(extracts: Extracts, table: str, *columns: str) -> DataFrame:
     """Some columns of a bronze table after all batches, without storing the table."""
     snapshot = extracts.snapshot(table).select(*columns)
     return extracts.change_log(table).only(*columns).replay(snapshot)
-
-
-def _orphans(extracts: Extracts, table: str, parent: str) -> DataFrame:
-    key, link = key_of(table), key_of(parent)
-    final = _merged(extracts, parent, link).withColumn("_alive", F.lit(True))
-    initial = extracts.snapshot(parent).select(link, F.lit(False).alias("_alive"))
-    parents = final.union(initial).groupBy(link).agg(F.bool_or("_alive").alias("_alive"))
-    reason = (
-        F.when(F.isnull(link), "null_reference")
-        .when(F.isnotnull("_alive"), "parent_deleted")
-        .otherwise("parent_unknown")
-    )
-    return (
-        lookup(_merged(extracts, table, key, link), parents, link)
-        .where("_alive IS NOT TRUE")
-        .select(F.lit(table), key, link, reason)
-        .toDF("table_name", "row_key", "parent_key", "reason")
-    )

@@ -93,10 +93,10 @@ class Extracts:
         lines = self.snapshot_lines().where(F.col("table_name") == table)
         write_snapshot_files(lines, lake.snapshot_folder(table))
 
-    def csv_deliveries(self, lake: Lakehouse, table: str) -> Deliveries:
+    def csv_deliveries(self, lake: Lakehouse, table: str, keep_files: bool = False) -> Deliveries:
         """A table's CSV change files, ready to be delivered to ``lake``."""
         lines = self.change_lines().where(F.col("table_name") == table)
-        return Deliveries(lines, lake.change_folder(table), "csv")
+        return Deliveries.of_lines(lines, lake.change_folder(table), keep_files)
 
     def as_csv_files(self, *tables: str) -> tuple[Lakehouse, list[Deliveries]]:
         """An empty lakehouse for ``CSV_JOB``, with snapshots in place and changes yet to come."""
@@ -111,7 +111,7 @@ class Extracts:
         lake.snapshots = self.folder + "/{table}_full.parquet"
 
         def deliveries(table: str) -> Deliveries:
-            return Deliveries(self.changes(table), lake.change_folder(table))
+            return Deliveries.of_rows(self.changes(table), lake.change_folder(table))
 
         return lake, in_parallel(self.spark, deliveries, tables)
 

@@ -44,7 +44,7 @@ def change_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every line of the transactions' change files as a typed row, with its origin."""
     extracts = Extracts(spark, data_dir)
     lake = extracts.new_lakehouse()
-    files = extracts.csv_deliveries(lake, TRANSACTIONS)
+    files = extracts.csv_deliveries(lake, TRANSACTIONS, keep_files=True)
     origin = StructType().add("batch_no", "integer").add("file_name", "string")
     schema = lake.definitions.schema(TRANSACTIONS)
     changes = stream_change_files(spark, files.landing, schema, folder_columns=origin)

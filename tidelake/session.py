@@ -61,9 +61,14 @@ def shared_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Unlike ``DataFrame.checkpoint``, a Parquet table can be read by column and has a known size.
+    Estimated sizes would be multiplied from one pass of a loop to the next, until planning stalls.
+    """
+    folder = shared_folder(rows.sparkSession, "checkpoint")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -5,7 +5,7 @@ CSV deliveries are recorded one row per line, as ``file_name``, ``line_seq`` and
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.files import FileStore
@@ -46,27 +46,40 @@ def write_snapshot_files(lines: DataFrame, folder: str, max_lines: int = LINES_P
 class Deliveries:
     """Batches of change files that wait beside a landing folder until they are delivered."""
 
-    def __init__(self, rows: DataFrame, landing: str, file_format: str = "parquet"):
-        """Write ``rows``, which have a ``batch_no``: typed changes, or for CSV recorded lines."""
+    def __init__(self, spark: SparkSession, landing: str):
         self.landing = landing
-        self._waiting = f"{landing}-waiting"
-        self._files = FileStore(rows.sparkSession, landing)
-        if file_format == "csv":
-            lines = rows.select(BATCH, F.url_encode("file_name").alias("file_name"), "line_text")
-            lines.write.partitionBy(BATCH, "file_name").text(self._waiting)
-        else:
-            typed = rows.withColumn("delivery", F.col(BATCH))
-            typed.write.partitionBy("delivery").format(file_format).save(self._waiting)
+        self._files = FileStore(spark, landing)
         self._files.make_folder(landing)
-        folders = self._files.subfolders(self._waiting)
+        folders = self._files.subfolders(_waiting(landing))
         self._folders = {int(name.partition("=")[2]): name for name in folders}
         self.batches = sorted(self._folders)
 
+    @classmethod
+    def of_rows(cls, changes: DataFrame, landing: str) -> "Deliveries":
+        """Write typed changes as Parquet files, in which they keep their ``batch_no``."""
+        placed = changes.withColumn("delivery", F.col(BATCH))
+        placed.write.partitionBy("delivery").parquet(_waiting(landing))
+        return cls(changes.sparkSession, landing)
+
+    @classmethod
+    def of_lines(cls, lines: DataFrame, landing: str, keep_files: bool = False) -> "Deliveries":
+        """Write recorded lines as CSV files, in a folder for each ``batch_no``.
+
+        Change files have no header, so those of a batch are joined into a few large ones. With
+        ``keep_files``, each gets a subfolder instead, called by its URL-encoded ``file_name``.
+        """
+        placed = lines.select(BATCH, "line_text")
+        if keep_files:
+            name = F.url_encode("file_name").alias("file_name")
+            placed = lines.select(BATCH, name, "line_text").hint("rebalance", BATCH, "file_name")
+        placed.write.partitionBy(placed.columns[:-1]).text(_waiting(landing))
+        return cls(lines.sparkSession, landing)
+
     def deliver(self, *batches: int) -> list[int]:
         """Let the files of these batches land; returns the batches that still had any waiting."""
         due = [batch_no for batch_no in batches if batch_no in self._folders]
         for name in map(self._folders.pop, due):
-            self._files.move(f"{self._waiting}/{name}", f"{self.landing}/{name}")
+            self._files.move(f"{_waiting(self.landing)}/{name}", f"{self.landing}/{name}")
         return due
 
 
@@ -87,5 +100,9 @@ def deliver_in_two_halves(*sources: Deliveries) -> Iterator[Sequence[int]]:
         yield half
 
 
+def _waiting(landing: str) -> str:
+    return f"{landing}-waiting"
+
+
 def _all_batches(sources: Sequence[Deliveries]) -> list[int]:
     return sorted({batch_no for source in sources for batch_no in source.batches})

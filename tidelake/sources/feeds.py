@@ -30,6 +30,10 @@ class ChangeFeed(Protocol):
     def version(self) -> int:
         """The newest committed version."""
 
+    @property
+    def oldest_version(self) -> int:
+        """The first version that can still be read."""
+
     def read(self, version: int) -> DataFrame:
         """The rows of a version."""
 
@@ -46,6 +50,8 @@ class RecordedFeed:
     It starts at version 0, its first load. Followers see later versions once they are released.
     """
 
+    oldest_version = 0
+
     def __init__(self, images: DataFrame, fields: Sequence[str], commits_folder: str):
         self.spark = images.sparkSession
         self.commits_folder = commits_folder

@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from tidelake.files import FileStore
 from tidelake.functions.columns import quoted
@@ -15,6 +16,10 @@ Options = Mapping[str, str]
 # The layouts of the source database's CSV exports.
 SNAPSHOT_CSV = {"sep": ";", "header": "true"}
 CHANGE_CSV = {"sep": ",", "header": "false"}
+# By default Spark passes over a file that is a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
+_TIME = TimestampNTZType()
 
 
 def read_snapshot(
@@ -28,11 +33,9 @@ def read_snapshot(
 
     Missing, empty and unreadable values are null and leave the rest of their row intact.
     """
-    reader = spark.read.option("recursiveFileLookup", "true").format(file_format)
-    if file_format != "csv":
-        return reader.options(**options or {}).schema(schema).load(folder)
-    reader = reader.options(**{**SNAPSHOT_CSV, **(options or {})})
-    return _typed(reader.schema(_as_text(schema)).load(folder), schema)
+    layout = SNAPSHOT_CSV if file_format == "csv" else {}
+    reader = spark.read.options(**{"recursiveFileLookup": True, **layout, **(options or {})})
+    return _load(reader, folder, schema, file_format)
 
 
 def stream_change_files(
@@ -50,11 +53,10 @@ def stream_change_files(
     # A source that has not sent a change yet has no folder, which Spark would take for an error.
     FileStore(spark, folder).make_folder(folder)
     extra = list(folder_columns or [])
-    reader = spark.readStream.option("recursiveFileLookup", not extra).format(file_format)
-    if file_format != "csv":
-        return reader.options(**options or {}).schema(StructType([*schema, *extra])).load(folder)
-    reader = reader.options(**{**CHANGE_CSV, **(options or {})})
-    return _typed(reader.schema(StructType([*_as_text(schema), *extra])).load(folder), schema)
+    layout = CHANGE_CSV if file_format == "csv" else {}
+    reader = spark.readStream.options(recursiveFileLookup=not extra, maxFileAge=ANY_FILE_AGE)
+    reader = reader.options(**{**layout, **(options or {})})
+    return _load(reader, folder, StructType([*schema, *extra]), file_format)
 
 
 def write_change_files(changes: DataFrame, folder: str) -> None:
@@ -66,11 +68,11 @@ def write_change_files(changes: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def _as_text(schema: StructType) -> StructType:
-    return StructType([StructField(name, StringType()) for name in schema.names])
-
-
-def _typed(text: DataFrame, schema: StructType) -> DataFrame:
-    return text.withColumns(
-        {field.name: typed_value(F.col(quoted(field.name)), field.dataType) for field in schema}
-    )
+def _load(
+    reader: DataFrameReader | DataStreamReader, folder: str, schema: StructType, file_format: str
+) -> DataFrame:
+    """Read with ``schema``, but type CSV times here: Spark's reader takes any number for a year."""
+    times = [field for field in schema if file_format == "csv" and field.dataType == _TIME]
+    raw = [StructField(field.name, StringType()) if field in times else field for field in schema]
+    typed = {field.name: typed_value(F.col(quoted(field.name)), _TIME) for field in times}
+    return reader.load(folder, file_format, StructType(raw)).withColumns(typed)

@@ -79,7 +79,6 @@ class BronzeTask:
         table.add_columns(StructType([*declared, *computed]))
 
         def on_batch(batch: MicroBatch) -> None:
-            batch.require_sole_stream_of(table)
             if batch.is_new_to(table):
                 self.merge(table, batch.rows, batch.progress)
 

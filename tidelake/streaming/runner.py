@@ -39,7 +39,7 @@ class MicroBatch:
         return self.number > table.head().progress.get(self.stream_id, -1)
 
     def require_sole_stream_of(self, table: Table) -> None:
-        """Guard a table against a stream that starts over and would apply old input again."""
+        """Guard a table that accumulates its input against a stream that starts over."""
         if set(table.head().progress) - {self.stream_id}:
             raise LostProgressError(f"the checkpoint that fed {table.root} is gone; rebuild it")
 
@@ -96,7 +96,7 @@ def watch_commits(
 ) -> StreamingQuery:
     """Call ``on_commits`` with the stream's id and the newest version of each feed that moved.
 
-    With ``singly``, it is called for every waiting commit in turn instead.
+    With ``singly``, it is called in turn for every waiting commit that can still be read.
 
     The stream reads commit records, not data files, so it cannot see a commit that is half
     written, and its checkpoint grows with the number of commits rather than of files.
@@ -110,8 +110,12 @@ def watch_commits(
 
     def on_batch(batch: MicroBatch) -> None:
         waiting = sorted(batch.rows.collect())
-        for commits in [[one] for one in waiting] if singly else [waiting]:
-            on_commits(batch.stream_id, {name: version for version, name in commits})
+        if not singly:
+            on_commits(batch.stream_id, {name: version for version, name in waiting})
+            return
+        for version, name in waiting:
+            if version >= feeds[name].oldest_version:
+                on_commits(batch.stream_id, {name: version})
 
     return run_stream(records, target, progress_folder, on_batch, every)
 

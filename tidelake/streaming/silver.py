@@ -82,12 +82,14 @@ class SilverTask:
             table.load(query.run(bronze.read(version)), progress={CREATED_FROM: version})
 
         def on_commits(stream_id: str, versions: Progress) -> None:
-            progress, newest = table.head().progress, versions[UPSTREAM]
-            just_created = list(progress) == [CREATED_FROM]
-            if just_created and not self.skip_opening:
-                first = progress[CREATED_FROM]
-                self.merge(table, self._repeated(query, bronze.opening(first)), {stream_id: first})
-            since = CREATED_FROM if just_created else stream_id
+            progress, newest, since = table.head().progress, versions[UPSTREAM], stream_id
+            if list(progress) == [CREATED_FROM]:
+                since, first = CREATED_FROM, progress[CREATED_FROM]
+                if not self.skip_opening:
+                    opening = self._repeated(query, bronze.opening(first))
+                    self.merge(table, opening, {stream_id: first})
+            elif stream_id not in progress:
+                newest = bronze.version
             if (images := unapplied_images(bronze, since, newest, table)) is not None:
                 self.merge(table, self.project(query, images), {stream_id: newest})
 

@@ -3,7 +3,7 @@
 Keys are random, so nearly every file of a large table holds a changed row and rewriting files
 would cost a full copy per batch. A merge therefore writes only its row changes. They serve twice:
 followers read them as the change feed, and readers apply them to the base rows with one anti-join
-on a row id. They are folded into new base files once they have grown large or numerous.
+on a row id. They are folded into new base files once they outweigh them.
 """
 
 import math
@@ -41,7 +41,8 @@ FILE_BYTES = 64 * MIB
 LARGE_TABLE_BYTES = 32 * MIB
 # Keys are broadcast as 8-byte hashes, so this count bounds the size however long they are.
 MAX_BROADCAST_KEYS = 4_000_000
-MAX_PENDING_COMMITS = 24
+# Spark starts a job just to list more than 32 folders.
+MAX_PENDING_FOLDERS = 24
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -73,6 +74,10 @@ class Table:
     def version(self) -> int:
         return self.head().version
 
+    @property
+    def oldest_version(self) -> int:
+        return self.head().oldest_version
+
     def commit_at(self, version: int | None) -> Commit:
         head = self.head()
         if version is None or version == head.version:
@@ -128,8 +133,8 @@ class Table:
 
     def stored_changes(self, after: int | None = None, through: int | None = None) -> DataFrame:
         """Like :meth:`changes`, with row ids."""
-        last, oldest = self.commit_at(through), self.head().oldest_version
-        first = oldest if after is None else after + 1
+        last = self.commit_at(through)
+        first = self.oldest_version if after is None else after + 1
         commits = [self.commit_at(version) for version in range(first, last.version + 1)]
         feed = self._scan_changes(last.schema, [part for one in commits for part in one.changes])
         if not commits or commits[0].operation != LOAD:
@@ -156,10 +161,7 @@ class Table:
         """
         commit = Commit.first(self.log.latest(), rows.drop(*ROW_ID).schema)
         if folder_by:
-            [column] = rows.select(quoted(folder_by)).schema
-            if not isinstance(column.dataType, DateType | IntegralType):
-                raise DefinitionError(f"folders need a date or integer column, not {folder_by}")
-            [folder_by] = [name for name in rows.columns if name.lower() == folder_by.lower()]
+            folder_by = _folder_column(commit.schema, folder_by)
             rows = rows.hint("rebalance", folder_by)
         commit = replace(commit, folder_by=folder_by, progress=progress or {}, mirror_of=mirror_of)
         base = self._write(rows.withColumns(_ids_of_added_rows(commit)), "data", folder_by)
@@ -181,9 +183,10 @@ class Table:
             return self.commit(commit, images)
         with cached(changes):
             keys = changes.select(*map(quoted, as_names(rules.key)))
-            with cached(self.stored_rows(head, near=keys)) as candidates:
-                images = row_changes(candidates, changes, rules, ROW_ID)
-                return self.commit(commit, images.hint("rebalance"))
+            near = keys if rules.nulls_match else keys.dropna()
+            # What is left of each scanned file is tiny, so it is gathered before it is read twice.
+            with cached(self.stored_rows(head, near).hint("rebalance")) as candidates:
+                return self.commit(commit, row_changes(candidates, changes, rules, ROW_ID))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Commit:
         """Add rows without looking at the stored ones."""
@@ -232,6 +235,8 @@ class Table:
             commit = self._folded_by_folder(commit)
         elif _is_due_for_folding(commit):
             commit = self._folded(commit)
+        elif len(commit.pending) >= MAX_PENDING_FOLDERS:
+            commit = self._packed(commit)
         return self.log.publish(commit)
 
     def _folded(self, commit: Commit) -> Commit:
@@ -247,6 +252,19 @@ class Table:
         base = self._write(rows, "data", commit.folder_by) if commit.n_files else ()
         return replace(commit, base=base, pending=())
 
+    def _packed(self, commit: Commit) -> Commit:
+        """Join the small pending folders into one, leaving the base alone.
+
+        A folder is joined only with smaller ones that together are as large, so each image is
+        copied a logarithmic number of times.
+        """
+        by_size = sorted(commit.pending, key=lambda part: part.n_bytes)
+        sizes = [part.n_bytes for part in by_size]
+        n = max((at + 1 for at, size in enumerate(sizes) if size <= sum(sizes[:at])), default=2)
+        images = self._scan_changes(commit.schema, by_size[:n])
+        packed = self._write(images.coalesce(math.ceil(sum(sizes[:n]) / FILE_BYTES)), "changes")
+        return replace(commit, pending=(*by_size[n:], *packed))
+
     def _folded_by_folder(self, commit: Commit) -> Commit:
         """Rewrite only the folders that lose, gain or change a row."""
         column = commit.folder_by
@@ -287,6 +305,14 @@ class Table:
         return reader.parquet(*(f"{self.root}/{part.path}" for part in folders)).drop("_write")
 
 
+def _folder_column(schema: StructType, name: str) -> str:
+    for field in schema:
+        fits = isinstance(field.dataType, DateType | IntegralType)
+        if fits and field.name.lower() == name.lower():
+            return field.name
+    raise DefinitionError(f"folders need a date or integer column, not {name}")
+
+
 def _with_row_id(schema: StructType) -> StructType:
     return StructType(list(schema)).add(ROW_VERSION, "long").add(ROW_NO, "long")
 
@@ -313,8 +339,7 @@ def _stamped(images: DataFrame, commit: Commit) -> DataFrame:
 def _is_due_for_folding(commit: Commit) -> bool:
     """Fold once the changes outweigh the base, which keeps total writes linear in the input."""
     pending_bytes = sum(part.n_bytes for part in commit.pending)
-    outweighs = pending_bytes > max(commit.n_bytes - pending_bytes, 4 * FILE_BYTES)
-    return outweighs or len(commit.pending) >= MAX_PENDING_COMMITS
+    return pending_bytes > max(commit.n_bytes - pending_bytes, 4 * FILE_BYTES)
 
 
 def _with_keys_like(rows: DataFrame, keys: DataFrame) -> DataFrame:
