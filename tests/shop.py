@@ -26,6 +26,7 @@ class Shop:
             write_lines(self.definitions / f"silver/{silver}.sql", query)
             snapshot = f"{self.lake.snapshot_folder(bronze)}/all.csv"
             write_lines(snapshot, "Code;Edition", "a;1", "b;1", ";1")
+            Path(self.lake.change_folder(bronze)).mkdir(parents=True)
             chains.append(
                 {
                     "bronze": {"table": bronze, "key": "code", "order_by": "EDITION"},

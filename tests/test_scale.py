@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -120,6 +121,27 @@ def test_scans_read_only_the_columns_and_versions_they_need(spark, extracts, set
     assert "LessThanOrEqual(_commit_version" in executed_plan(feeds.table_as_of_time(spark, folder))
 
 
+@pytest.mark.parametrize("large_from", [0, table_module.LARGE_TABLE_BYTES])
+def test_tasks_that_die_in_mid_write_neither_lose_nor_repeat_rows(
+    skewed, table, monkeypatch, large_from
+):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", large_from)
+    unreliable = skewed.mapInArrow(die_on_first_attempt, skewed.schema)
+    op, rules = F.expr("IF(v > 0, 'U', 'D')"), change_file_rules("k")
+
+    table.load(unreliable)
+    table.append(unreliable)
+    table.merge(latest_per_key(unreliable.withColumn("op", op), "k", ["id"]), rules)
+
+    changes = latest_per_key(skewed.withColumn("op", op), "k", ["id"])
+    assert bag(table.read()) == bag(apply_changes(skewed.union(skewed), changes, rules))
+
+
 def test_checkpoints_are_written_to_the_shared_folder(spark):
     files = checkpointed(spark.range(3)).inputFiles()
 

@@ -13,8 +13,9 @@ from tidelake.operators.change_log import ChangeLog
 from tidelake.plans.job import Job
 from tidelake.session import in_parallel, shared_folder
 from tidelake.sources.definitions import LOYALTY
-from tidelake.sources.deliveries import Deliveries, write_snapshot_files
+from tidelake.sources.deliveries import BATCH, Deliveries, write_snapshot_files
 from tidelake.sources.feeds import RecordedFeed
+from tidelake.sources.file_formats import stream_change_files
 from tidelake.streaming.silver import SilverTask
 
 CUSTOMERS, TRANSACTIONS, PRODUCT_LINES = "clientes", "transacoes", "transacao_produto"
@@ -115,6 +116,12 @@ class Extracts:
 
         return lake, in_parallel(self.spark, deliveries, tables)
 
+    def as_stream(self, table: str, *columns: str) -> tuple[DataFrame, Deliveries]:
+        """A stream of some columns of a table's typed changes, and the deliveries that feed it."""
+        changes = self.changes(table).select(*columns, BATCH)
+        files = Deliveries.of_rows(changes, shared_folder(self.spark, "landing"))
+        return stream_change_files(self.spark, files.landing, changes.schema, "parquet"), files
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 

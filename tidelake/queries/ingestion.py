@@ -21,9 +21,10 @@ from tidelake.queries.extracts import (
 from tidelake.sources.deliveries import deliver_in_two_halves, deliver_one_by_one
 from tidelake.sources.file_formats import stream_change_files
 from tidelake.streaming.archive import archive_stream
+from tidelake.streaming.runner import drain
 from tidelake.streaming.silver import SilverMode, SilverTask
 
-POLL_INTERVAL = "100 milliseconds"
+POLL_INTERVAL = "50 milliseconds"
 
 
 def snapshot_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +146,8 @@ def continuous_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job([CSV_JOB.chain(CUSTOMERS)]).with_silver_settings(mode=SilverMode.MIRROR)
     with job.running(lake, every=POLL_INTERVAL) as (bronze, silver):
         for _ in deliver_one_by_one(*deliveries):
-            bronze.processAllAvailable()
-        silver.processAllAvailable()
+            drain(bronze)
+        drain(silver)
     return lake.silver("customers").read()
 
 

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.functions.changes import OP, has_known_op
-from tidelake.functions.columns import all_present
+from tidelake.functions.columns import all_present, without
 from tidelake.functions.times import hour_start
-from tidelake.lakehouse import Lakehouse
 from tidelake.operators.joins import union_all
 from tidelake.queries import sql
 from tidelake.queries.extracts import (
@@ -24,9 +23,9 @@ from tidelake.queries.extracts import (
     Extracts,
     key_of,
 )
+from tidelake.session import in_parallel
 from tidelake.sources.definitions import LOYALTY
-from tidelake.sources.deliveries import deliver_in_two_halves
-from tidelake.sources.file_formats import stream_change_files
+from tidelake.sources.deliveries import Deliveries, deliver_in_two_halves
 from tidelake.streaming.archive import keep_first_deliveries
 from tidelake.streaming.history import History
 from tidelake.streaming.matching import StreamMatch
@@ -135,11 +134,10 @@ STREAM_POINTS_PER_CUSTOMER_SQL = f"""
 def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer change log with each change once, however much later it is delivered again."""
     extracts = Extracts(spark, data_dir)
-    lake, deliveries = extracts.as_typed_files(CUSTOMERS)
-    changes = _arriving(extracts, lake, CUSTOMERS).drop("arrived_at")
-    identity, table = LOYALTY.schema(CUSTOMERS).names, lake.bronze("first_deliveries")
-    for _ in deliver_in_two_halves(*deliveries):
-        progress = lake.progress_folder("first_deliveries")
+    lake, identity = extracts.new_lakehouse(), LOYALTY.schema(CUSTOMERS).names
+    changes, files = extracts.as_stream(CUSTOMERS, "change_seq", *identity)
+    table, progress = lake.bronze("first_deliveries"), lake.progress_folder("first_deliveries")
+    for _ in deliver_in_two_halves(files):
         keep_first_deliveries(changes, identity, DELIVERY_ORDER, table, progress)
     return table.read()
 
@@ -153,15 +151,20 @@ STREAM_DROP_REDELIVERED_SQL = f"""
 def stream_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of inserts, updates, deletes and faulty rows of the three change streams."""
     extracts = Extracts(spark, data_dir)
-    lake, deliveries = extracts.as_typed_files(*SOURCE_TABLES)
+    lake = extracts.new_lakehouse()
+
+    def arriving(table: str) -> tuple[DataFrame, Deliveries]:
+        return extracts.as_stream(table, key_of(table), OP, "arrived_at")
+
+    streams, deliveries = zip(*in_parallel(spark, arriving, SOURCE_TABLES))
     changes = union_all(
-        _arriving(extracts, lake, table).select(
+        stream.select(
             F.lit(table).alias("table_name"),
             hour_start("arrived_at").alias("hour_start"),
             F.isnull(key_of(table)).alias("null_key"),
             OP,
         )
-        for table in SOURCE_TABLES
+        for table, stream in zip(SOURCE_TABLES, streams)
     )
     key, op = ["table_name", "hour_start"], F.col(OP)
     volume = changes.groupBy(*key).agg(
@@ -190,10 +193,9 @@ STREAM_CHANGE_VOLUME_SQL = "FROM " + sql.for_each_table(
 def stream_hourly_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points earned and spent per hour and booking system, despite late and repeated deliveries."""
     extracts = Extracts(spark, data_dir)
-    lake, deliveries = extracts.as_typed_files(TRANSACTIONS)
-    booked = _arriving(extracts, lake, TRANSACTIONS).where(
-        (F.col(OP) == "I") & all_present("idtransacao", "dtcriacao")
-    )
+    lake, fields = extracts.new_lakehouse(), without(LOYALTY.fields(TRANSACTIONS), ["idcliente"])
+    changes, files = extracts.as_stream(TRANSACTIONS, "change_seq", *fields, OP)
+    booked = changes.where((F.col(OP) == "I") & all_present("idtransacao", "dtcriacao"))
     counted, table = lake.bronze("booked_transactions"), lake.silver("hourly_points")
     points = F.col("qtdepontos").cast("bigint")
     totals = Totals(
@@ -208,7 +210,7 @@ def stream_hourly_points(spark: SparkSession, data_dir: str) -> DataFrame:
             "points_spent": F.when(points < 0, -points),
         },
     )
-    for _ in deliver_in_two_halves(*deliveries):
+    for _ in deliver_in_two_halves(files):
         keep_first_deliveries(
             booked,
             "idtransacao",
@@ -234,18 +236,19 @@ STREAM_HOURLY_POINTS_SQL = """
 def stream_match_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """New product lines with the transaction that landed within an hour of them, if one did."""
     extracts = Extracts(spark, data_dir)
-    lake, deliveries = extracts.as_typed_files(PRODUCT_LINES, TRANSACTIONS)
+    lake = extracts.new_lakehouse()
 
-    def inserts(table: str, id_name: str, *columns: str) -> DataFrame:
-        rows = _arriving(extracts, lake, table).where(F.col(OP) == "I")
-        return rows.selectExpr(f"change_seq AS {id_name}", "idtransacao", "arrived_at", *columns)
+    def inserts(table: str, id_name: str, *own_columns: str) -> tuple[DataFrame, Deliveries]:
+        columns = ["idtransacao", "arrived_at", *own_columns]
+        rows, files = extracts.as_stream(table, "change_seq", OP, *columns)
+        return rows.where(F.col(OP) == "I").selectExpr(f"change_seq AS {id_name}", *columns), files
 
     ids = "line_change_seq", "transaction_change_seq"
-    lines = inserts(PRODUCT_LINES, ids[0], "idtransacaoproduto", "idproduto")
-    transactions = inserts(TRANSACTIONS, ids[1], "idcliente")
+    lines, line_files = inserts(PRODUCT_LINES, ids[0], "idtransacaoproduto", "idproduto")
+    transactions, transaction_files = inserts(TRANSACTIONS, ids[1], "idcliente")
     match = StreamMatch(lines, transactions, *ids, "idtransacao", "arrived_at", MATCH_TOLERANCE)
     table = lake.silver("matched_lines")
-    for _ in deliver_in_two_halves(*deliveries):
+    for _ in deliver_in_two_halves(line_files, transaction_files):
         match.maintain(table, lake.bronze("arrivals"), lake.progress_folder("matched_lines"))
     return table.read().select(*ids, "idtransacaoproduto", "idtransacao", "idproduto", "idcliente")
 
@@ -262,10 +265,11 @@ STREAM_MATCH_LINES_SQL = """
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' updates grouped into sessions, which end after a pause of over 30 minutes."""
     extracts = Extracts(spark, data_dir)
-    lake, deliveries = extracts.as_typed_files(CUSTOMERS)
-    activity = _arriving(extracts, lake, CUSTOMERS).where(F.col(OP).isin("I", "U"))
+    lake = extracts.new_lakehouse()
+    changes, files = extracts.as_stream(CUSTOMERS, "idcliente", "dtatualizacao", OP)
+    activity = changes.where(F.col(OP).isin("I", "U"))
     table, progress = lake.silver("customer_sessions"), lake.progress_folder("customer_sessions")
-    for _ in deliver_in_two_halves(*deliveries):
+    for _ in deliver_in_two_halves(files):
         maintain_sessions(activity, "idcliente", "dtatualizacao", SESSION_GAP, table, progress)
     return table.read().withColumnRenamed("n_events", "n_changes")
 
@@ -285,12 +289,6 @@ STREAM_CUSTOMER_SESSIONS_SQL = """
     FROM numbered GROUP BY idcliente, session_no"""
 
 
-def _arriving(extracts: Extracts, lake: Lakehouse, table: str) -> DataFrame:
-    """The stream of a table's typed change files."""
-    schema = extracts.changes(table).schema
-    return stream_change_files(lake.spark, lake.change_folder(table), schema, "parquet")
-
-
 def _view(extracts: Extracts, query_file: str, key: str) -> View:
     query = LOYALTY.query(query_file)
     return View(extracts.upstream(query.source), query, key_of(query.source), key)

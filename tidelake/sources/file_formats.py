@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from tidelake.files import FileStore
 from tidelake.functions.columns import quoted
 from tidelake.functions.csv_text import typed_value
 
@@ -50,8 +49,6 @@ def stream_change_files(
 
     ``folder_columns`` are further columns to take from subfolders named ``column=value``.
     """
-    # A source that has not sent a change yet has no folder, which Spark would take for an error.
-    FileStore(spark, folder).make_folder(folder)
     extra = list(folder_columns or [])
     layout = CHANGE_CSV if file_format == "csv" else {}
     reader = spark.readStream.options(recursiveFileLookup=not extra, maxFileAge=ANY_FILE_AGE)

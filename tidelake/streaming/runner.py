@@ -86,6 +86,13 @@ def run_stream(
     return query
 
 
+def drain(stream: StreamingQuery) -> None:
+    """Wait until a running stream has processed everything that had arrived before this call."""
+    # The first wait can be ended by a trigger that looked for input just before it arrived.
+    stream.processAllAvailable()
+    stream.processAllAvailable()
+
+
 def watch_commits(
     feeds: Mapping[str, ChangeFeed],
     target: Table,
