@@ -1,5 +1,6 @@
 """What has to hold on a cluster: balanced joins, bounded broadcasts and safe task retries."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, executed_plan, frame
 from tidelake.errors import IncompleteErasureError
+from tidelake.operators import pruning
 from tidelake.operators.components import connected_components, links_through
 from tidelake.operators.joins import lookup
 from tidelake.operators.latest import latest_per_key
@@ -64,7 +66,7 @@ def test_keys_are_broadcast_only_up_to_a_counted_limit(
     spark, cluster, skewed, table, monkeypatch, limit, broadcast
 ):
     monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", 0)
-    monkeypatch.setattr(table_module, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", limit)
     table.load(skewed)
 
     rows = table.read(near=frame(spark, [("1",), ("2",)], "k STRING"))
@@ -74,6 +76,21 @@ def test_keys_are_broadcast_only_up_to_a_counted_limit(
     assert ("BroadcastExchange" in plan) == broadcast == ("Exchange hashpartitioning" not in plan)
 
 
+def test_a_batch_too_large_to_broadcast_reads_only_the_files_it_hits(
+    spark, skewed, table, monkeypatch
+):
+    monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", 0)
+    table.load(skewed)
+
+    rows = table.read(near=spark.range(29_900, 30_100))
+
+    # Emptied on purpose: reading any file but the last would now fail.
+    for path in sorted(Path(table.root).rglob("*.parquet"))[:-1]:
+        path.write_bytes(b"")
+    assert bag(rows) == bag(skewed.where("id >= 29900"))
+
+
 def test_running_totals_of_a_hot_group_are_carried_across_slices(cluster, skewed):
     in_slices = with_running(skewed, "k", ["id"], {"total": running_sum(F.col("v"))})
 

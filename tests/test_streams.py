@@ -32,13 +32,14 @@ def progress(tmp_path) -> str:
     return f"{tmp_path}/progress"
 
 
-@pytest.fixture(params=StopPoint, ids=lambda point: point.name.lower())
-def interrupted(request, table):
-    """Run a job so that it stops at its commit to ``table``, and then restart it."""
+@pytest.fixture
+def interrupted(table):
+    """Run a job that stops before its commit to ``table``, then after it, and then not at all."""
 
     def run(job) -> None:
-        with stopping(table, request.param):
-            job()
+        for point in StopPoint:
+            with stopping(table, point):
+                job()
         job()
 
     return run

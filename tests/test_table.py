@@ -13,6 +13,7 @@ from tidelake.errors import (
     TableNotFoundError,
     VersionUnavailableError,
 )
+from tidelake.operators import pruning
 from tidelake.operators.feed import contents_at
 from tidelake.operators.merge import change_file_rules
 from tidelake.plans.drills import StopPoint, stopping
@@ -44,13 +45,15 @@ def loaded(spark, table) -> Table:
 
 
 @pytest.mark.parametrize(
-    "limits",
-    [{}, {"LARGE_TABLE_BYTES": 0}, {"LARGE_TABLE_BYTES": 0, "MAX_BROADCAST_KEYS": 0}],
+    "large_from, max_broadcast",
+    [(10**9, 100), (1, 100), (1, 0)],
     ids=["small table", "large table", "large table and batch"],
 )
-def test_every_merge_plan_gives_the_same_versions_and_feed(loaded, monkeypatch, limits):
-    for name, value in limits.items():
-        monkeypatch.setattr(table_module, name, value)
+def test_every_merge_plan_gives_the_same_versions_and_feed(
+    loaded, monkeypatch, large_from, max_broadcast
+):
+    monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", large_from)
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", max_broadcast)
 
     merge(loaded, CHANGES)
     merge(loaded, [("a", None, "D"), ("b", 3, "I"), ("d", 3, "U"), (None, None, "D")])
@@ -218,6 +221,12 @@ def test_a_merge_rewrites_only_the_folders_it_touches(spark, table):
     assert table.compact().n_files <= second.n_files and bag(table.read()) == expected
 
 
+def test_a_folder_column_keeps_its_place_among_the_columns(spark, table):
+    table.load(frame(spark, [(2025, "a")], "year INT, k STRING"), folder_by="year")
+
+    assert bag(table.read()) == bag([(2025, "a")])
+
+
 def test_folders_need_a_date_or_integer_column(spark, table):
     with pytest.raises(DefinitionError):
         table.load(frame(spark, FIRST, ROW), folder_by="k")

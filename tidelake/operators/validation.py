@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructType
 from tidelake.functions.changes import OP
 from tidelake.functions.columns import without
 from tidelake.functions.csv_text import ascii_lower, is_blank, split_values, typed_value
+from tidelake.operators.joins import union_all
 
 Schemas = Mapping[str, StructType]
 
@@ -46,33 +47,14 @@ def header_report(lines: DataFrame, schemas: Schemas, separator: str = ";") -> D
 def judge_change_lines(lines: DataFrame, schemas: Schemas, separator: str = ",") -> DataFrame:
     """Non-blank lines with their ``values`` and, for bad ones, a ``reason`` and ``bad_column``.
 
-    A schema's first column is taken as the key.
+    A schema's first column is taken as the key. Each table is judged in a branch of its own, as
+    the code generated for all of them together is too long for the JVM to compile.
     """
-
-    def first_unreadable(schema: StructType) -> Column:
-        unreadable = [
-            F.when((_value(at) != "") & typed_value(_value(at), one.dataType).isNull(), one.name)
-            for at, one in enumerate(schema)
-            if not isinstance(one.dataType, StringType)
-        ]
-        return F.lower(F.coalesce(*unreadable, F.lit(None)))
-
-    def flaw_in_layout(schema: StructType) -> Column:
-        names = [name.lower() for name in schema.names]
-        return (
-            F.when(ascii_lower(_value(0)) == names[0], "header")
-            .when(F.size("values") != len(names), "field_count")
-            .when(_value(0) == "", "null_key")
-            .when(~_value(names.index(OP)).isin("I", "U", "D"), "bad_op")
-        )
-
-    return (
-        lines.where(~is_blank("line_text"))
-        .withColumn("values", split_values("line_text", separator))
-        .withColumn("reason", _by_table(schemas, flaw_in_layout).otherwise("unknown_table"))
-        .withColumn("bad_column", F.when(F.isnull("reason"), _by_table(schemas, first_unreadable)))
-        .withColumn("reason", F.nvl2("bad_column", F.lit("bad_value"), "reason"))
-    )
+    lines, table_name = lines.where(~is_blank("line_text")), F.col("table_name")
+    split = lines.withColumn("values", split_values("line_text", separator))
+    known = [_judged(split.where(table_name == table), schema) for table, schema in schemas.items()]
+    unknown = lines.where(~table_name.isin(*schemas)).withColumn("reason", F.lit("unknown_table"))
+    return union_all([*known, unknown])
 
 
 def accepted_rows(judged: DataFrame, table: str, schema: StructType) -> DataFrame:
@@ -83,6 +65,26 @@ def accepted_rows(judged: DataFrame, table: str, schema: StructType) -> DataFram
     )
 
 
+def _judged(lines: DataFrame, schema: StructType) -> DataFrame:
+    names = [name.lower() for name in schema.names]
+    flaw_in_layout = (
+        F.when(ascii_lower(_value(0)) == names[0], "header")
+        .when(F.size("values") != len(names), "field_count")
+        .when(_value(0) == "", "null_key")
+        .when(~_value(names.index(OP)).isin("I", "U", "D"), "bad_op")
+    )
+    unreadable = [
+        F.when((_value(at) != "") & typed_value(_value(at), field.dataType).isNull(), names[at])
+        for at, field in enumerate(schema)
+        if not isinstance(field.dataType, StringType)
+    ]
+    return (
+        lines.withColumn("reason", flaw_in_layout)
+        .withColumn("bad_column", F.when(F.isnull("reason"), F.coalesce(*unreadable, F.lit(None))))
+        .withColumn("reason", F.nvl2("bad_column", F.lit("bad_value"), "reason"))
+    )
+
+
 def _value(position: int) -> Column:
     return F.get("values", position)
 

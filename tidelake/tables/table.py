@@ -28,7 +28,9 @@ from tidelake.functions.changes import (
     removes_row,
 )
 from tidelake.functions.columns import as_names, quoted, without
+from tidelake.operators.joins import union_all
 from tidelake.operators.merge import MergeRules, row_changes
+from tidelake.operators.pruning import rows_near
 from tidelake.session import cached
 from tidelake.tables.commits import DROP, LOAD, MIRROR, Commit, CommitLog, Folder, Progress
 
@@ -38,9 +40,7 @@ ROW_VERSION, ROW_NO = ROW_ID = ("_row_version", "_row_no")
 MIB = 1 << 20
 FILE_BYTES = 64 * MIB
 # Below this size, joining a table costs less than the extra jobs that would avoid doing so.
-LARGE_TABLE_BYTES = 32 * MIB
-# Keys are broadcast as 8-byte hashes, so this count bounds the size however long they are.
-MAX_BROADCAST_KEYS = 4_000_000
+LARGE_TABLE_BYTES = 64 * MIB
 # Spark starts a job just to list more than 32 folders.
 MAX_PENDING_FOLDERS = 24
 
@@ -121,13 +121,13 @@ class Table:
 
     def stored_rows(self, commit: Commit, near: DataFrame | None = None) -> DataFrame:
         """Like :meth:`read`, with the row ids by which a later commit can remove the rows."""
-        rows, pending = self._scan_base(commit), None
+        scans = [self._scan_base(commit)] if commit.base or not commit.pending else []
         if commit.pending:
             pending = self._scan_changes(commit.schema, commit.pending)
-            rows = rows.unionByName(pending.where(adds_row()).drop(*FEED_METADATA))
-        if near is not None and commit.n_bytes >= LARGE_TABLE_BYTES:
-            rows = _with_keys_like(rows, near)
-        if pending is None:
+            scans.append(pending.where(adds_row()).drop(*FEED_METADATA))
+        narrow = near is not None and commit.n_bytes >= LARGE_TABLE_BYTES
+        rows = rows_near(scans, near) if narrow else union_all(scans)
+        if not commit.pending:
             return rows
         return rows.join(pending.where(removes_row()).select(*ROW_ID), list(ROW_ID), "left_anti")
 
@@ -302,7 +302,8 @@ class Table:
             return self.spark.range(0).where("false").select(*nulls)
         reader = self.spark.read.option("basePath", f"{self.root}/{area}")
         reader = reader.schema(StructType(list(schema)).add("_write", "string"))
-        return reader.parquet(*(f"{self.root}/{part.path}" for part in folders)).drop("_write")
+        rows = reader.parquet(*(f"{self.root}/{part.path}" for part in folders))
+        return rows.selectExpr(*map(quoted, schema.names))
 
 
 def _folder_column(schema: StructType, name: str) -> str:
@@ -340,13 +341,3 @@ def _is_due_for_folding(commit: Commit) -> bool:
     """Fold once the changes outweigh the base, which keeps total writes linear in the input."""
     pending_bytes = sum(part.n_bytes for part in commit.pending)
     return pending_bytes > max(commit.n_bytes - pending_bytes, 4 * FILE_BYTES)
-
-
-def _with_keys_like(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep the rows whose key hashes like one of ``keys``: while scanning, if those are few."""
-    names = [quoted(name) for name in keys.columns]
-    key_hash = F.xxhash64(*names)
-    hashes = keys.to(rows.select(*names).schema).select(key_hash.alias("_key_hash"))
-    if hashes.count() <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_semi")
-    return rows.join(hashes.distinct(), key_hash.eqNullSafe(F.col("_key_hash")), "left_semi")
