@@ -76,6 +76,19 @@ def test_keys_are_broadcast_only_up_to_a_counted_limit(
     assert ("BroadcastExchange" in plan) == broadcast == ("Exchange hashpartitioning" not in plan)
 
 
+@pytest.mark.parametrize("limit, broadcast", [(10_000, True), (9_999, False)])
+def test_a_full_read_broadcasts_removed_ids_only_up_to_a_counted_limit(
+    cluster, skewed, table, monkeypatch, limit, broadcast
+):
+    table.load(skewed)
+    table.merge(skewed.where("id = 0").withColumn("op", F.lit("D")), change_file_rules("k"))
+    monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", limit)
+
+    assert bag(table.read()) == bag(skewed.where("id % 3 > 0"))
+    assert ("BroadcastExchange" in executed_plan(table.read())) == broadcast
+
+
 def test_a_batch_too_large_to_broadcast_reads_only_the_files_it_hits(
     spark, skewed, table, monkeypatch
 ):

@@ -31,5 +31,4 @@ def seconds_between(earlier: str, later: str) -> Column:
 
 def time_slot(time: Column, width: timedelta) -> Column:
     """Number the consecutive, half-open periods of the given width."""
-    seconds = (time - time_literal(datetime(1970, 1, 1))).cast("decimal(20,6)")
-    return F.floor(seconds / int(width.total_seconds())).cast("bigint")
+    return F.call_function("div", time - time_literal(datetime.min), F.lit(width))

@@ -41,9 +41,10 @@ class Lakehouse:
         return {name: table for name, table in found.items() if table.exists()}
 
     def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL with the current version of every table as a temporary view."""
+        """Run Spark SQL with the current version of each table it names as a temporary view."""
         for name, table in self.tables().items():
-            table.read().createOrReplaceTempView(name)
+            if name.lower() in statement.lower():
+                table.read().createOrReplaceTempView(name)
         return self.spark.sql(statement)
 
     def snapshot_folder(self, table: str) -> str:

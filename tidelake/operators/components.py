@@ -35,7 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpointed(edges)
     renamings = []
     for step in count():
-        renamings.append(checkpointed(_renaming(edges, step)))
+        # Each order is used twice: the second time, a hub's neighbours all agree on their first.
+        renamings.append(checkpointed(_renaming(edges, seed=step // 2)))
         edges = checkpointed(_contracted(edges, renamings[-1]))
         if edges.isEmpty():
             break
@@ -53,8 +54,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(labels, groups, "label", "inner").drop("label")
 
 
-def _renaming(edges: DataFrame, step: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("id")) for end in "ab"]
+def _renaming(edges: DataFrame, seed: int) -> DataFrame:
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab"]
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("_first"))
         .groupBy("node")

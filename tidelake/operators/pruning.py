@@ -18,6 +18,11 @@ _HASH = "_key_hash"
 _FILE = "xxhash64(_metadata.file_name, _metadata.file_size)"
 
 
+def are_few(keys: DataFrame) -> bool:
+    """Count keys of a fixed width, to tell whether they may be broadcast."""
+    return keys.count() <= MAX_BROADCAST_KEYS
+
+
 def rows_near(scans: Sequence[DataFrame], keys: DataFrame) -> DataFrame:
     """The rows of the file ``scans`` whose key hashes like one of ``keys``.
 
@@ -27,7 +32,7 @@ def rows_near(scans: Sequence[DataFrame], keys: DataFrame) -> DataFrame:
     names = [quoted(name) for name in keys.columns]
     key_hash = F.xxhash64(*names)
     hashes = keys.to(scans[0].select(*names).schema).select(key_hash.alias(_HASH))
-    if hashes.count() <= MAX_BROADCAST_KEYS:
+    if are_few(hashes):
         return union_all(scans).join(F.broadcast(hashes), key_hash == F.col(_HASH), "left_semi")
     hashes = hashes.distinct()
     is_hit = _in_files_holding(scans, key_hash, hashes)

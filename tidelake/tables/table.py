@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from tidelake.functions.changes import (
 from tidelake.functions.columns import as_names, quoted, without
 from tidelake.operators.joins import union_all
 from tidelake.operators.merge import MergeRules, row_changes
-from tidelake.operators.pruning import rows_near
+from tidelake.operators.pruning import are_few, rows_near
 from tidelake.session import cached
 from tidelake.tables.commits import DROP, LOAD, MIRROR, Commit, CommitLog, Folder, Progress
 
@@ -116,27 +117,29 @@ class Table:
         return _stamped(_as_inserts(self.stored_rows(commit).drop(*ROW_ID)), commit)
 
     def changes(self, after: int | None = None, through: int | None = None) -> DataFrame:
-        """The change feed of a range of versions; by default all that is still stored."""
+        """The feed of a range of versions in the current schema; by default all that is stored."""
         return self.stored_changes(after, through).drop(*ROW_ID)
 
     def stored_rows(self, commit: Commit, near: DataFrame | None = None) -> DataFrame:
         """Like :meth:`read`, with the row ids by which a later commit can remove the rows."""
-        scans = [self._scan_base(commit)] if commit.base or not commit.pending else []
-        if commit.pending:
-            pending = self._scan_changes(commit.schema, commit.pending)
-            scans.append(pending.where(adds_row()).drop(*FEED_METADATA))
-        narrow = near is not None and commit.n_bytes >= LARGE_TABLE_BYTES
-        rows = rows_near(scans, near) if narrow else union_all(scans)
+        is_large = commit.n_bytes >= LARGE_TABLE_BYTES
+        gather = partial(rows_near, keys=near) if is_large and near is not None else union_all
         if not commit.pending:
-            return rows
-        return rows.join(pending.where(removes_row()).select(*ROW_ID), list(ROW_ID), "left_anti")
+            return gather([self._scan_base(commit)])
+        pending = self._scan_changes(commit.schema, commit.pending)
+        added = pending.where(adds_row()).drop(*FEED_METADATA)
+        removed = pending.where(removes_row()).select(*ROW_ID)
+        if is_large and near is None and are_few(removed):
+            removed = F.broadcast(removed)
+        rows = gather([self._scan_base(commit), added] if commit.base else [added])
+        return rows.join(removed, list(ROW_ID), "left_anti")
 
     def stored_changes(self, after: int | None = None, through: int | None = None) -> DataFrame:
         """Like :meth:`changes`, with row ids."""
-        last = self.commit_at(through)
-        first = self.oldest_version if after is None else after + 1
+        head, last = self.head(), self.commit_at(through)
+        first = head.oldest_version if after is None else after + 1
         commits = [self.commit_at(version) for version in range(first, last.version + 1)]
-        feed = self._scan_changes(last.schema, [part for one in commits for part in one.changes])
+        feed = self._scan_changes(head.schema, [part for one in commits for part in one.changes])
         if not commits or commits[0].operation != LOAD:
             return feed
         if after is not None:
