@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests import odd_extracts
 from tests.support import assert_matches_sql
 from tidelake import queries
 from tidelake.queries import merges
@@ -47,6 +48,24 @@ def test_query_returns_the_rows_of_its_statement(comparisons, name, data):
     comparisons[name, data].result()
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "silver_rebuild_after_drop",
+        "silver_resume_without_progress",
+        "silver_repair_drift",
+        "ingestion_run_failed_task",
+    ],
+)
+def test_recovery_with_a_single_commit_and_a_single_batch(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(odd_extracts, "VERSIONS", [0])
+    monkeypatch.setattr(odd_extracts, "BATCHES", [1])
+    odd_extracts.write(tmp_path, n_rows=100)
+    query, statement = STATED[name]
+
+    assert_matches_sql(query(spark, str(tmp_path)), str(tmp_path), statement)
+
+
 @pytest.mark.parametrize("data", DATA)
 def test_stored_feed_has_the_stated_images_and_one_rising_time_per_version(spark, extracts, data):
     feed = merges.bronze_change_feed(spark, extracts[data])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.changes import COMMIT_TIMESTAMP, COMMIT_VERSION
 from tidelake.functions.columns import all_present
+from tidelake.operators.feed import contents_at
 from tidelake.operators.joins import union_all
 from tidelake.plans.drills import StopPoint, stopping
 from tidelake.queries import sql
@@ -147,15 +148,14 @@ def silver_rebuild_after_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, bronze = extracts.new_lakehouse(), extracts.upstream(PRODUCT_LINES)
     task = silver_task(PRODUCT_LINES, mode=SilverMode.MERGE_EACH, skip_opening=True)
     earlier_task = silver_task(PRODUCT_LINES, query_file="product_quantities", skip_opening=True)
-    versions = bronze.unreleased()
 
     earlier_task.run(lake, bronze=bronze)
-    bronze.release(*(version for version in versions if version <= 3))
+    bronze.release(3)
     earlier_task.run(lake, bronze=bronze)
     task.target(lake).drop()
 
     task.run(lake, bronze=bronze)
-    bronze.release(*(version for version in versions if version > 3))
+    bronze.release(*bronze.unreleased())
     task.run(lake, bronze=bronze)
     return task.target(lake).read().where(all_present(task.key))
 
@@ -199,10 +199,11 @@ SILVER_CATCH_UP_SQL = f"FROM {sql.silver_caught_up(CUSTOMERS)}"
 
 
 def silver_repair_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row changes that make silver transactions equal bronze again after such a catch-up."""
-    table, bronze = _caught_up(Extracts(spark, data_dir), TRANSACTIONS)
-    task = silver_task(TRANSACTIONS)
-    commit = repair(table, LOYALTY.query(task.table).run(bronze.read(bronze.version)), task.key)
+    """The row changes that make silver transactions equal bronze after a one-merge catch-up."""
+    extracts, task = Extracts(spark, data_dir), silver_task(TRANSACTIONS)
+    table, bronze = _caught_up(extracts, TRANSACTIONS)
+    rows = contents_at(extracts.feed(TRANSACTIONS), LOYALTY.fields(TRANSACTIONS), bronze.version)
+    commit = repair(table, LOYALTY.query(task.table).run(rows), task.key)
     return table.changes(after=commit.version - 1).drop(COMMIT_VERSION, COMMIT_TIMESTAMP)
 
 
