@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.columns import all_present
 from tidelake.operators.joins import lookup
-from tidelake.session import checkpointed
+from tidelake.session import Scratch, checkpointed
 
 
 def links_through(rows: DataFrame, node: str, shared: str) -> DataFrame:
@@ -32,21 +32,24 @@ def links_through(rows: DataFrame, node: str, shared: str) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges ``(a, b)``, with its component's least node and its size."""
-    edges = checkpointed(edges)
-    renamings = []
-    for step in count():
-        # Each order is used twice: the second time, a hub's neighbours all agree on their first.
-        renamings.append(checkpointed(_renaming(edges, seed=step // 2)))
-        edges = checkpointed(_contracted(edges, renamings[-1]))
-        if edges.isEmpty():
-            break
+    with Scratch() as scratch:
+        edges = scratch.table(edges)
+        renamings = []
+        for step in count():
+            # Each order is used twice: the second time, a hub's neighbours agree on their first.
+            renamings.append(scratch.table(_renaming(edges, seed=step // 2)))
+            spent, edges = edges, scratch.table(_contracted(edges, renamings[-1]))
+            scratch.release(spent)
+            if edges.isEmpty():
+                break
 
-    # Composing from the last renaming to the first keeps each join as small as its step.
-    labels = renamings.pop()
-    while renamings:
-        onward = labels.select(F.col("node").alias("label"), F.col("label").alias("_final"))
-        composed = lookup(renamings.pop(), onward, "label")
-        labels = checkpointed(composed.select("node", F.coalesce("_final", "label").alias("label")))
+        # Composing from the last renaming to the first keeps each join as small as its step.
+        labels = renamings.pop()
+        while renamings:
+            onward = labels.select(F.col("node").alias("label"), F.col("label").alias("_final"))
+            composed = lookup(renamings.pop(), onward, "label")
+            labels = composed.select("node", F.coalesce("_final", "label").alias("label"))
+        labels = checkpointed(labels)
 
     groups = labels.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")

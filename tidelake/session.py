@@ -5,15 +5,18 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tidelake.files import FileStore
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_PARALLEL_JOBS = 8
 
 # Results do not depend on any of these; they only make the jobs cheaper.
@@ -66,11 +69,61 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     Unlike ``DataFrame.checkpoint``, a Parquet table can be read by column and has a known size.
     Estimated sizes would be multiplied from one pass of a loop to the next, until planning stalls.
     """
-    folder = shared_folder(rows.sparkSession, "checkpoint")
-    rows.write.parquet(folder)
+    return _stored(rows, shared_folder(rows.sparkSession, "checkpoint"))
+
+
+class Scratch:
+    """The intermediate tables of one job, which are removed when its ``with`` block ends.
+
+    What the job returns must not depend on them, so it goes through :func:`checkpointed`.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into a new folder under the shared one."""
+        folder = shared_folder(rows.sparkSession, "scratch")
+        stored = _stored(rows, folder)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`table` made, as soon as they have served."""
+        for table in tables:
+            folder = self._folders.pop(table)
+            FileStore(table.sparkSession, folder).remove(folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in a block as soon as that write is done.
+
+    It otherwise waits for a garbage collection, and a job of many steps holds them all at once.
+    """
+    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost blocks are recomputed from their lineage."""
