@@ -1,7 +1,8 @@
 """Burrows-Wheeler transforms of sets of strings, and their merge by interleave refinement.
 
-Every string ends in a mark of its own that sorts before all bytes. Row ``r`` of a transform stands
-for the ``r``-th smallest suffix of the set and holds the symbol before it.
+Every string ends in a mark that sorts before all bytes. Row ``r`` of a transform stands for the
+``r``-th smallest suffix of the set and holds the symbol before it. Equal suffixes are in the order
+of their strings.
 
 Merging transforms means finding how their rows interleave. Rows are first told apart by their
 leading symbols. Each pass then splits the intervals of rows that are still tied by the intervals
@@ -46,10 +47,11 @@ def transform(strings: pa.Array) -> Transform:
     """Sort the suffixes of one shard."""
     data, offsets = unpacked(strings)
     symbols = np.insert(data.astype(np.uint16) + 1, offsets[1:], _MARK)
-    successors = np.arange(len(symbols), dtype=np.int32) + (symbols != _MARK)
+    positions = np.arange(len(symbols), dtype=np.int32)
     depth = 1 << int(np.diff(offsets).max()).bit_length()
-    column = np.empty_like(symbols)
-    column[_prefix_intervals(symbols, successors, depth, "quicksort")] = np.roll(symbols, 1)
+    intervals = _prefix_intervals(symbols, positions + (symbols != _MARK), depth, "quicksort")
+    suffixes = np.sort((intervals.astype(np.int64) << 32) | positions) & 0xFFFFFFFF
+    column = symbols.take(suffixes - 1)
     return Transform((column - 1).astype(np.uint8), np.flatnonzero(column == _MARK))
 
 
@@ -99,8 +101,6 @@ def _prefix_intervals(
     while 2 * bits <= _KEY_BITS and (jump := next(jumps, None)) is not None:
         keys, bits = (keys << bits) | keys.take(jump), 2 * bits
     rows = np.arange(len(keys), dtype=np.int32)
-    keys = np.where(leading == _MARK, rows, keys + len(keys))
-
     intervals = np.zeros(len(keys), np.int32)
     rows = _split_intervals(intervals, rows, keys, kind)
     while len(rows) and (jump := next(jumps, None)) is not None:
