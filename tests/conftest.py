@@ -5,6 +5,8 @@ import pytest
 from tests import odd_extracts
 from tests.shop import Shop
 from tidelake import Table, build_session
+from tidelake.tables import commits
+from tidelake.tables import table as table_module
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +30,9 @@ def spark():
 @pytest.fixture(scope="session")
 def extracts(tmp_path_factory) -> dict[str, str]:
     """Folders of extracts by name: the shared ones, one full of odd rows, and one without rows."""
-    shared = os.environ["TEST_DATA_DIR"]
+    shared = os.environ.get("TEST_DATA_DIR")
+    if not shared:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
     odd_extracts.write(odd, n_rows=400)
     odd_extracts.write(empty, n_rows=0)
@@ -46,6 +50,13 @@ def table(spark, tmp_path) -> Table:
     return Table(spark, str(tmp_path / "table"))
 
 
+@pytest.fixture
+def large_tables(monkeypatch) -> None:
+    """Shrink the limits until tiny tables are filtered, read and folded like the largest."""
+    monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(commits, "MAX_BROADCAST_REMOVALS", 10)
+
+
 @pytest.fixture
 def shop(spark, tmp_path) -> Shop:
     return Shop(spark, tmp_path)

@@ -13,10 +13,10 @@ from tidelake.errors import (
     TableNotFoundError,
     VersionUnavailableError,
 )
-from tidelake.operators import pruning
 from tidelake.operators.feed import contents_at
 from tidelake.operators.merge import change_file_rules
 from tidelake.plans.drills import StopPoint, stopping
+from tidelake.tables import commits
 from tidelake.tables import table as table_module
 from tidelake.tables.maintenance import expire_versions, repair, restore
 
@@ -47,13 +47,13 @@ def loaded(spark, table) -> Table:
 @pytest.mark.parametrize(
     "large_from, max_broadcast",
     [(10**9, 100), (1, 100), (1, 0)],
-    ids=["small table", "large table", "large table and batch"],
+    ids=["small table", "large table", "large table with many removals"],
 )
 def test_every_merge_plan_gives_the_same_versions_and_feed(
     loaded, monkeypatch, large_from, max_broadcast
 ):
     monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", large_from)
-    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", max_broadcast)
+    monkeypatch.setattr(commits, "MAX_BROADCAST_REMOVALS", max_broadcast)
 
     merge(loaded, CHANGES)
     merge(loaded, [("a", None, "D"), ("b", 3, "I"), ("d", 3, "U"), (None, None, "D")])
@@ -216,8 +216,7 @@ def test_a_merge_rewrites_only_the_folders_it_touches(spark, table):
     assert bag(table.read()) == expected and bag(table.read(0)) == bag(rows)
     [untouched] = set(first.base) & set(second.base)
     assert untouched.path.endswith("month=2025-01-01") and len(second.base) == 3
-    expire_versions(table)
-    assert bag(table.read()) == expected
+    assert not expire_versions(table).reclaimable and bag(table.read()) == expected
     assert table.compact().n_files <= second.n_files and bag(table.read()) == expected
 
 

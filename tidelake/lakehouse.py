@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidelake.files import FileStore
 from tidelake.sources.definitions import LOYALTY, Definitions
+from tidelake.tables.catalog import publish_folder, show_commit
 from tidelake.tables.table import Table
 
+LAYERS = ("bronze", "silver", "gold")
+
 
 @dataclass
 class Lakehouse:
-    """Tables live in ``<root>/bronze`` and ``<root>/silver``, checkpoints in ``<root>/progress``.
+    """Tables live in ``<root>/<layer>``, and checkpoints in ``<root>/progress``.
 
     ``snapshots`` and ``changes`` say where a source table's files land; ``{root}`` and ``{table}``
     in them are filled in.
@@ -30,21 +33,35 @@ class Lakehouse:
     def silver(self, table: str) -> Table:
         return self._table(f"silver/{table}")
 
+    def gold(self, table: str) -> Table:
+        return self._table(f"gold/{table}")
+
     def tables(self) -> dict[str, Table]:
-        """The tables that exist, as ``bronze_<table>`` and ``silver_<table>``."""
+        """The tables that exist, as ``<layer>_<table>``."""
         files = FileStore(self.spark, self.root)
         found = {
             f"{layer}_{name}": self._table(f"{layer}/{name}")
-            for layer in ("bronze", "silver")
+            for layer in LAYERS
             for name in files.subfolders(f"{self.root}/{layer}")
         }
         return {name: table for name, table in found.items() if table.exists()}
 
+    def publish(self) -> None:
+        """Give the tables their names in the session's catalog, as ``<layer>.<table>``.
+
+        From then on every commit keeps them current, and new tables get theirs. No row is read, so
+        a session with a catalog of its own can call this whenever it wants the latest commits.
+        """
+        for layer in LAYERS:
+            publish_folder(self.spark, f"{self.root}/{layer}")
+        for table in self.tables().values():
+            show_commit(self.spark, table.root, table.head())
+
     def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL with the current version of each table it names as a temporary view."""
+        """Run Spark SQL that names tables as ``<layer>.<table>`` or as ``<layer>_<table>``."""
+        self.publish()
         for name, table in self.tables().items():
-            if name.lower() in statement.lower():
-                table.read().createOrReplaceTempView(name)
+            table.read().createOrReplaceTempView(name)
         return self.spark.sql(statement)
 
     def snapshot_folder(self, table: str) -> str:

@@ -1,50 +1,56 @@
-"""Narrow a large Parquet table down to the rows that a batch of keys may match.
+"""Tell, while scanning a large table, which of its rows a set of keys may match.
 
-Keys are compared as 8-byte hashes, so their number alone says how large they are. A collision
-merely lets one more row through to the join that follows.
+The keys are condensed into a split-block Bloom filter: a table of 512-bit blocks, each key setting
+one bit in every word of one block. The number of blocks is capped, so the filter can be broadcast
+however many keys there are. More keys only let more false matches through to the exact join that
+follows: about one row in a hundred at 100 million keys.
 """
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.columns import quoted
-from tidelake.operators.joins import lookup, union_all
 
-MAX_BROADCAST_KEYS = 4_000_000
+MAY_MATCH = "_may_match"
+KEYS_PER_BLOCK = 8
+MAX_BLOCKS = 2_000_000
 
-_HASH = "_key_hash"
-_FILE = "xxhash64(_metadata.file_name, _metadata.file_size)"
+_BLOCK = "_block"
+_WORDS = [f"_word_{place}" for place in range(8)]
 
 
-def are_few(keys: DataFrame) -> bool:
-    """Count keys of a fixed width, to tell whether they may be broadcast."""
-    return keys.count() <= MAX_BROADCAST_KEYS
+def flag_matches(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """Add ``_may_match``, which is false only for rows that equal none of about ``n_keys`` keys.
 
-
-def rows_near(scans: Sequence[DataFrame], keys: DataFrame) -> DataFrame:
-    """The rows of the file ``scans`` whose key hashes like one of ``keys``.
-
-    Few keys are broadcast and applied while scanning. For many, a join of hashes alone first finds
-    the files that hold any, and only the rows of those files are read in full and shuffled.
+    The columns of ``keys`` are among those of ``rows``. Nulls are equal. ``rows`` are not shuffled.
     """
     names = [quoted(name) for name in keys.columns]
     key_hash = F.xxhash64(*names)
-    hashes = keys.to(scans[0].select(*names).schema).select(key_hash.alias(_HASH))
-    if are_few(hashes):
-        return union_all(scans).join(F.broadcast(hashes), key_hash == F.col(_HASH), "left_semi")
-    hashes = hashes.distinct()
-    is_hit = _in_files_holding(scans, key_hash, hashes)
-    rows = union_all(scan.where(is_hit) for scan in scans).withColumn(_HASH, key_hash)
-    return lookup(rows, hashes, _HASH, "left_semi").drop(_HASH)
-
-
-def _in_files_holding(scans: Sequence[DataFrame], key_hash: Column, hashes: DataFrame) -> Column:
-    """A filter by which Spark skips whole files. It is no longer than Spark's own list of them."""
-    located = union_all(
-        scan.select(key_hash.alias(_HASH), F.expr(_FILE).alias("file")) for scan in scans
+    block = F.pmod(key_hash, F.lit(max(1, min(MAX_BLOCKS, math.ceil(n_keys / KEYS_PER_BLOCK)))))
+    bits = {word: _bit(F.xxhash64(key_hash), place) for place, word in enumerate(_WORDS)}
+    blocks = (
+        keys.to(rows.select(*names).schema.toNullable())
+        .groupBy(block.alias(_BLOCK))
+        .agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
     )
-    files = lookup(located, hashes, _HASH, "left_semi").select("file").distinct().collect()
-    listed = ", ".join(f"{row.file}L" for row in files)
-    return F.expr(f"{_FILE} IN ({listed})" if files else "false")
+    all_set = F.least(*(F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))
+    probed = rows.join(F.broadcast(blocks), block == F.col(_BLOCK), "left")
+    return probed.withColumn(MAY_MATCH, F.coalesce(all_set, F.lit(False))).drop(_BLOCK, *_WORDS)
+
+
+def rows_near(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that equal one of ``keys``, and a few others."""
+    return flag_matches(rows, keys, keys.count()).where(MAY_MATCH).drop(MAY_MATCH)
+
+
+def rows_except(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """An anti-join that shuffles only the rows which may match, at the price of a second scan."""
+    flagged = flag_matches(rows, keys, n_keys)
+    cleared = flagged.where(MAY_MATCH).join(keys, keys.columns, "left_anti")
+    return flagged.where(~F.col(MAY_MATCH)).unionByName(cleared).drop(MAY_MATCH)
+
+
+def _bit(bits: Column, place: int) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(bits, 6 * place) % 64)

@@ -13,8 +13,8 @@ from tidelake.functions.changes import CHANGE_TYPE
 from tidelake.operators.projection import Projection
 from tidelake.sources.feeds import ChangeFeed
 from tidelake.streaming.runner import UPSTREAM, watch_commits
-from tidelake.tables.commits import MIRROR, Commit, Progress
-from tidelake.tables.table import ROW_ID, Table
+from tidelake.tables.commits import MIRROR, ROW_ID, Commit, Progress
+from tidelake.tables.table import Table
 
 
 def maintain_mirror(

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidelake.errors import LostProgressError
 from tidelake.operators.joins import union_all
 from tidelake.sources.feeds import ChangeFeed
+from tidelake.tables.catalog import show_commit
 from tidelake.tables.commits import Progress
 from tidelake.tables.table import Table
 
@@ -40,7 +41,8 @@ class MicroBatch:
 
     def require_sole_stream_of(self, table: Table) -> None:
         """Guard a table that accumulates its input against a stream that starts over."""
-        if set(table.head().progress) - {self.stream_id}:
+        progress = table.head().progress
+        if progress and self.stream_id not in progress:
             raise LostProgressError(f"the checkpoint that fed {table.root} is gone; rebuild it")
 
 
@@ -57,6 +59,8 @@ def run_stream(
     With ``every``, such as ``"10 seconds"``, the stream is returned running instead. Each load of
     ``target`` has its own checkpoint, so a table that is loaded anew starts over.
     """
+    # An earlier run may have stopped between a commit and the catalog.
+    show_commit(target.spark, target.root, target.head())
     stream_id: Future[str] = Future()
     errors: list[Exception] = []
 

@@ -3,7 +3,7 @@
 import json
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
@@ -19,6 +19,10 @@ LOAD = "load"
 DROP = "drop"
 MIRROR = "mirror"
 
+# A stored row is identified by the version that wrote it and its number within that write.
+ROW_VERSION, ROW_NO = ROW_ID = ("_row_version", "_row_no")
+MAX_BROADCAST_REMOVALS = 4_000_000
+
 # How far each named input has been applied to a table: a batch id or an upstream version.
 Progress = Mapping[str, int]
 
@@ -37,6 +41,10 @@ class Commit:
 
     ``changes`` are the row changes of this commit alone. ``load_id`` stays the same from one load
     to the next, and ``mirror_of`` is that of the table whose row ids a mirror shares.
+
+    ``retiring`` changes are being folded into the base: it has the rows that they add, but its
+    first ``n_stale`` folders still hold rows that they remove. ``n_removals`` counts the rows that
+    readers must leave out, once the table is large.
     """
 
     version: int
@@ -50,6 +58,9 @@ class Commit:
     base: tuple[Folder, ...] = ()
     pending: tuple[Folder, ...] = ()
     changes: tuple[Folder, ...] = ()
+    retiring: tuple[Folder, ...] = ()
+    n_stale: int = 0
+    n_removals: int | None = None
     progress: Progress = field(default_factory=dict)
 
     @classmethod
@@ -69,13 +80,30 @@ class Commit:
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema_json))
 
+    @property
+    def removals(self) -> tuple[Folder, ...]:
+        """The folders of row changes that remove rows which are still stored."""
+        return self.retiring + self.pending
+
+    @property
+    def has_few_removals(self) -> bool:
+        return self.n_removals is not None and self.n_removals <= MAX_BROADCAST_REMOVALS
+
+    @property
+    def folders(self) -> tuple[Folder, ...]:
+        return self.base + self.removals
+
     @property
     def n_files(self) -> int:
-        return sum(folder.n_files for folder in self.base + self.pending)
+        return sum(folder.n_files for folder in self.folders)
 
     @property
     def n_bytes(self) -> int:
-        return sum(folder.n_bytes for folder in self.base + self.pending)
+        return bytes_in(self.folders)
+
+    def with_base(self, base: tuple[Folder, ...]) -> "Commit":
+        """This version with all its rows in ``base``."""
+        return replace(self, base=base, pending=(), retiring=(), n_stale=0, n_removals=None)
 
     def successor(self, operation: str, progress: Progress | None = None) -> "Commit":
         """The next version, so far with the same rows."""
@@ -89,6 +117,10 @@ class Commit:
         )
 
 
+def bytes_in(folders: Iterable[Folder]) -> int:
+    return sum(folder.n_bytes for folder in folders)
+
+
 def _time_after(previous: Commit | None) -> str:
     """The time in UTC, moved past the previous commit's if the clock has not advanced."""
     now = datetime.now(UTC).replace(tzinfo=None)
@@ -120,8 +152,8 @@ class CommitLog:
 
     def read(self, version: int) -> Commit:
         record = json.loads(self.files.read_text(self._path(version)))
-        for role in ("base", "pending", "changes"):
-            record[role] = tuple(Folder(*folder) for folder in record[role])
+        for role in ("base", "pending", "changes", "retiring"):
+            record[role] = tuple(Folder(*folder) for folder in record.get(role, ()))
         return Commit(**record)
 
     def publish(self, commit: Commit) -> Commit:

@@ -12,8 +12,8 @@ from tidelake.operators.feed import label_images
 from tidelake.operators.joins import lookup, union_all
 from tidelake.operators.multiset import count_differences
 from tidelake.session import cached
-from tidelake.tables.commits import Commit
-from tidelake.tables.table import ROW_ID, ROW_NO, Table
+from tidelake.tables.commits import ROW_ID, ROW_NO, Commit
+from tidelake.tables.table import Table
 
 
 class Expiry(NamedTuple):
@@ -65,14 +65,10 @@ def expire_versions(table: Table, keep: int = 1) -> Expiry:
         raise ValueError("at least the current version must be kept")
     head = table.head()
     oldest = max(head.oldest_version, head.version - keep + 1)
-    table.log.publish(replace(head.successor("expire"), oldest_version=oldest))
-    needed = {
-        folder.path
-        for commit in table.history()
-        for folder in commit.base + commit.pending + commit.changes
-    }
+    table.publish(replace(head.successor("expire"), oldest_version=oldest))
+    needed = {part.path for commit in table.history() for part in commit.folders + commit.changes}
     unneeded = _unneeded(table, "data", needed) + _unneeded(table, "changes", needed)
-    freed = [path for path in table.own_folders if path in unneeded]
+    freed = [path for path in unneeded if path.startswith(tuple(table.own_folders))]
     for path in freed:
         table.files.remove(f"{table.root}/{path}")
     return Expiry(

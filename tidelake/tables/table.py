@@ -3,7 +3,7 @@
 Keys are random, so nearly every file of a large table holds a changed row and rewriting files
 would cost a full copy per batch. A merge therefore writes only its row changes. They serve twice:
 followers read them as the change feed, and readers apply them to the base rows with one anti-join
-on a row id. They are folded into new base files once they outweigh them.
+on a row id. Once they have grown, a few successive commits fold them into the base, share by share.
 """
 
 import math
@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +29,25 @@ from tidelake.functions.changes import (
     removes_row,
 )
 from tidelake.functions.columns import as_names, quoted, without
-from tidelake.operators.joins import union_all
+from tidelake.operators.joins import lookup
 from tidelake.operators.merge import MergeRules, row_changes
-from tidelake.operators.pruning import are_few, rows_near
-from tidelake.session import cached
-from tidelake.tables.commits import DROP, LOAD, MIRROR, Commit, CommitLog, Folder, Progress
-
-# A stored row is identified by the version that wrote it and its number within that write.
-ROW_VERSION, ROW_NO = ROW_ID = ("_row_version", "_row_no")
+from tidelake.operators.pruning import rows_except, rows_near
+from tidelake.session import cached, no_rows
+from tidelake.tables import commits
+from tidelake.tables.catalog import show_commit
+from tidelake.tables.commits import (
+    DROP,
+    LOAD,
+    MIRROR,
+    ROW_ID,
+    ROW_NO,
+    ROW_VERSION,
+    Commit,
+    CommitLog,
+    Folder,
+    Progress,
+    bytes_in,
+)
 
 MIB = 1 << 20
 FILE_BYTES = 64 * MIB
@@ -44,7 +55,11 @@ FILE_BYTES = 64 * MIB
 LARGE_TABLE_BYTES = 64 * MIB
 # Spark starts a job just to list more than 32 folders.
 MAX_PENDING_FOLDERS = 24
+# The base is kept in about so many folders, and a fold rewrites them in about so many commits.
+BASE_FOLDERS = 8
+FOLD_STEPS = 4
 
+_PART = "_part"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -106,10 +121,14 @@ class Table:
     def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The rows of a version, by default the current one.
 
-        ``near`` holds the keys that the caller is about to join on. Rows with other keys may then
-        be left out, which spares a large table from being shuffled for a small batch.
+        With ``near``, which has some of the table's columns, only the rows that equal one of its
+        rows in those; nulls are equal. A large table is not shuffled for that.
         """
-        return self.stored_rows(self.commit_at(version), near).drop(*ROW_ID)
+        commit = self.commit_at(version)
+        if near is None:
+            return self.stored_rows(commit).drop(*ROW_ID)
+        rows = self._candidates(commit, near).drop(*ROW_ID)
+        return lookup(rows, near.distinct(), near.columns, "left_semi", nulls_match=True)
 
     def opening(self, version: int) -> DataFrame:
         """The rows of a version as insert images: what a new follower gets first."""
@@ -120,33 +139,23 @@ class Table:
         """The feed of a range of versions in the current schema; by default all that is stored."""
         return self.stored_changes(after, through).drop(*ROW_ID)
 
-    def stored_rows(self, commit: Commit, near: DataFrame | None = None) -> DataFrame:
+    def stored_rows(self, commit: Commit) -> DataFrame:
         """Like :meth:`read`, with the row ids by which a later commit can remove the rows."""
-        is_large = commit.n_bytes >= LARGE_TABLE_BYTES
-        gather = partial(rows_near, keys=near) if is_large and near is not None else union_all
-        if not commit.pending:
-            return gather([self._scan_base(commit)])
-        pending = self._scan_changes(commit.schema, commit.pending)
-        added = pending.where(adds_row()).drop(*FEED_METADATA)
-        removed = pending.where(removes_row()).select(*ROW_ID)
-        if is_large and near is None and are_few(removed):
-            removed = F.broadcast(removed)
-        rows = gather([self._scan_base(commit), added] if commit.base else [added])
-        return rows.join(removed, list(ROW_ID), "left_anti")
+        return self._without_removed(self._written_rows(commit), commit)
 
     def stored_changes(self, after: int | None = None, through: int | None = None) -> DataFrame:
         """Like :meth:`changes`, with row ids."""
         head, last = self.head(), self.commit_at(through)
         first = head.oldest_version if after is None else after + 1
-        commits = [self.commit_at(version) for version in range(first, last.version + 1)]
-        feed = self._scan_changes(head.schema, [part for one in commits for part in one.changes])
-        if not commits or commits[0].operation != LOAD:
+        wanted = [self.commit_at(version) for version in range(first, last.version + 1)]
+        feed = self._scan_changes(head.schema, [part for one in wanted for part in one.changes])
+        if not wanted or wanted[0].operation != LOAD:
             return feed
         if after is not None:
             raise VersionUnavailableError(
                 f"{self.root} was loaded anew after version {after}; rebuild what follows it"
             )
-        loaded = _stamped(_as_inserts(self._scan_base(commits[0])), commits[0])
+        loaded = _stamped(_as_inserts(self._scan_base(wanted[0])), wanted[0])
         return feed.unionByName(loaded, allowMissingColumns=True)
 
     def load(
@@ -167,13 +176,13 @@ class Table:
             folder_by = _folder_column(commit.schema, folder_by)
             rows = rows.hint("rebalance", folder_by)
         commit = replace(commit, folder_by=folder_by, progress=progress or {}, mirror_of=mirror_of)
-        base = self._write(rows.withColumns(_ids_of_added_rows(commit)), "data", folder_by)
-        return self.log.publish(replace(commit, base=base))
+        base = self._write_base(rows.withColumns(_ids_of_added_rows(commit)), folder_by)
+        return self.publish(commit.with_base(base))
 
     def create_if_absent(self, schema: StructType) -> None:
         """Start an empty table unless there is one."""
         if not self.exists():
-            self.log.publish(Commit.first(self.log.latest(), schema))
+            self.publish(Commit.first(self.log.latest(), schema))
 
     def merge(
         self, changes: DataFrame, rules: MergeRules, progress: Progress | None = None
@@ -188,7 +197,7 @@ class Table:
             keys = changes.select(*map(quoted, as_names(rules.key)))
             near = keys if rules.nulls_match else keys.dropna()
             # What is left of each scanned file is tiny, so it is gathered before it is read twice.
-            with cached(self.stored_rows(head, near).hint("rebalance")) as candidates:
+            with cached(self._candidates(head, near).hint("rebalance")) as candidates:
                 return self.commit(commit, row_changes(candidates, changes, rules, ROW_ID))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Commit:
@@ -206,15 +215,15 @@ class Table:
         if not without(schema.names, head.schema.names):
             return head
         widened = replace(head.successor("add_columns"), schema_json=schema.toNullable().json())
-        return self.log.publish(widened)
+        return self.publish(widened)
 
     def drop(self) -> Commit:
         """Make the table absent. Its files and the checkpoints of its streams stay in place."""
-        return self.log.publish(replace(self.head().successor(DROP), base=(), pending=()))
+        return self.publish(self.head().successor(DROP).with_base(()))
 
     def compact(self) -> Commit:
         """Rewrite the rows into few large files, as a commit that adds nothing to the feed."""
-        return self.log.publish(self._folded(self.head().successor("compact")))
+        return self.publish(self._folded(self.head().successor("compact")))
 
     def commit(self, commit: Commit, images: DataFrame) -> Commit:
         """Store the row changes of ``commit``, a successor of the head, and publish it.
@@ -235,12 +244,79 @@ class Table:
         written = self._write(_stamped(images.withColumns(ids), commit), "changes")
         commit = replace(commit, changes=written, pending=commit.pending + written)
         if commit.folder_by:
-            commit = self._folded_by_folder(commit)
-        elif _is_due_for_folding(commit):
-            commit = self._folded(commit)
-        elif len(commit.pending) >= MAX_PENDING_FOLDERS:
+            return self.publish(self._folded_by_folder(commit))
+        commit = self._counted(commit)
+        if commit.retiring or _is_due_for_folding(commit):
+            commit = self._counted(self._partly_folded(commit))
+        if len(commit.pending) >= MAX_PENDING_FOLDERS:
             commit = self._packed(commit)
-        return self.log.publish(commit)
+        return self.publish(commit)
+
+    def publish(self, commit: Commit) -> Commit:
+        """Make ``commit`` the current version, also under the table's name if it has one."""
+        self.log.publish(commit)
+        show_commit(self.spark, self.root, commit)
+        return commit
+
+    def _written_rows(self, commit: Commit) -> DataFrame:
+        """The base rows and those that pending changes add, removed ones included."""
+        if not commit.pending:
+            return self._scan_base(commit)
+        added = self._scan_changes(commit.schema, commit.pending).where(adds_row())
+        added = added.drop(*FEED_METADATA)
+        return self._scan_base(commit).unionByName(added) if commit.base else added
+
+    def _removed_ids(self, commit: Commit) -> DataFrame:
+        images = self._scan_changes(StructType(), commit.removals)
+        return images.where(removes_row()).select(*ROW_ID)
+
+    def _without_removed(self, rows: DataFrame, commit: Commit, narrowed: bool = False) -> DataFrame:
+        """Leave out the removed rows, shuffling only ``rows`` that are narrowed down already."""
+        if not commit.removals:
+            return rows
+        removed = self._removed_ids(commit)
+        if commit.has_few_removals:
+            removed = F.broadcast(removed)
+        elif commit.n_removals and not narrowed:
+            return rows_except(rows, removed, commit.n_removals)
+        return rows.join(removed, list(ROW_ID), "left_anti")
+
+    def _candidates(self, commit: Commit, keys: DataFrame) -> DataFrame:
+        """Stored rows, among them all that equal one of ``keys``, and few enough to be joined."""
+        if commit.n_bytes < LARGE_TABLE_BYTES:
+            return self.stored_rows(commit)
+        near = rows_near(self._written_rows(commit), keys)
+        return self._without_removed(near, commit, narrowed=True)
+
+    def _counted(self, commit: Commit) -> Commit:
+        """Note how many rows are removed, so that readers can plan without a job of their own."""
+        is_large = commit.n_bytes >= LARGE_TABLE_BYTES
+        return replace(commit, n_removals=self._removed_ids(commit).count() if is_large else None)
+
+    def _partly_folded(self, commit: Commit) -> Commit:
+        """Take the next step of a fold.
+
+        The first moves the added rows to the base. Each further one rewrites a share of the older
+        base folders without their removed rows. After the last, the changes are no longer needed.
+        """
+        if not commit.retiring:
+            added = self._rewritten(replace(commit, base=()), bytes_in(commit.pending), commit)
+            base, n_stale = commit.base + added, len(commit.base)
+            commit = replace(commit, pending=(), retiring=commit.pending)
+        else:
+            share = bytes_in(commit.base) / FOLD_STEPS
+            sizes = accumulate(part.n_bytes for part in commit.base[: commit.n_stale - 1])
+            due = commit.base[: 1 + sum(size < share for size in sizes)]
+            fresh = self._rewritten(replace(commit, base=due, pending=()), bytes_in(due), commit)
+            base, n_stale = commit.base[len(due) :] + fresh, commit.n_stale - len(due)
+        retiring = commit.retiring if n_stale else ()
+        return replace(commit, base=base, n_stale=n_stale, retiring=retiring)
+
+    def _rewritten(self, part: Commit, n_bytes: int, commit: Commit) -> tuple[Folder, ...]:
+        """New base folders with what ``commit`` leaves of the rows written in ``part``."""
+        rows = self._without_removed(self._written_rows(part), commit)
+        n_folders = math.ceil(BASE_FOLDERS * n_bytes / commit.n_bytes)
+        return self._write_base(rows.coalesce(math.ceil(n_bytes / FILE_BYTES)), None, n_folders)
 
     def _folded(self, commit: Commit) -> Commit:
         """Write all rows as a new base, in no more files than they take now."""
@@ -252,8 +328,7 @@ class Table:
             rows = rows.repartitionByRange(n_ranges, commit.folder_by, *ROW_ID)
         else:
             rows = rows.coalesce(max(1, min(n_files, commit.n_files)))
-        base = self._write(rows, "data", commit.folder_by) if commit.n_files else ()
-        return replace(commit, base=base, pending=())
+        return commit.with_base(self._write_base(rows, commit.folder_by) if commit.n_files else ())
 
     def _packed(self, commit: Commit) -> Commit:
         """Join the small pending folders into one, leaving the base alone.
@@ -277,7 +352,15 @@ class Table:
         stale = tuple(part for part in commit.base if part.path.rpartition("/")[2] in touched)
         rows = self.stored_rows(replace(commit, base=stale)).hint("rebalance", column)
         untouched = tuple(part for part in commit.base if part not in stale)
-        return replace(commit, base=untouched + self._write(rows, "data", column), pending=())
+        return commit.with_base(untouched + self._write_base(rows, column))
+
+    def _write_base(
+        self, rows: DataFrame, folder_by: str | None, n_folders: int = BASE_FOLDERS
+    ) -> tuple[Folder, ...]:
+        """Without a column to store them by, whole tasks are dealt to folders, at no shuffle."""
+        if folder_by:
+            return self._write(rows, "data", folder_by)
+        return self._write(rows.withColumn(_PART, F.spark_partition_id() % n_folders), "data", _PART)
 
     def _write(
         self, rows: DataFrame, area: str, folder_by: str | None = None
@@ -293,19 +376,22 @@ class Table:
         return tuple(Folder(path, *self.files.usage(f"{self.root}/{path}")) for path in paths)
 
     def _scan_base(self, commit: Commit) -> DataFrame:
-        return self._scan(_with_row_id(commit.schema), "data", commit.base)
+        return self._scan(_with_row_id(commit.schema), commit.base, bool(commit.folder_by))
 
     def _scan_changes(self, schema: StructType, folders: Sequence[Folder]) -> DataFrame:
         schema = _with_row_id(schema).add(CHANGE_TYPE, "string").add(COMMIT_VERSION, "long")
-        return self._scan(schema.add(COMMIT_TIMESTAMP, "timestamp_ntz"), "changes", folders)
+        return self._scan(schema.add(COMMIT_TIMESTAMP, "timestamp_ntz"), folders)
 
-    def _scan(self, schema: StructType, area: str, folders: Sequence[Folder]) -> DataFrame:
+    def _scan(
+        self, schema: StructType, folders: Sequence[Folder], named_by_value: bool = False
+    ) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).where("false").select(*nulls)
-        reader = self.spark.read.option("basePath", f"{self.root}/{area}")
-        reader = reader.schema(StructType(list(schema)).add("_write", "string"))
-        rows = reader.parquet(*(f"{self.root}/{part.path}" for part in folders))
+            return no_rows(self.spark, schema)
+        paths = [f"{self.root}/{part.path}" for part in folders]
+        if not named_by_value:
+            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        reader = self.spark.read.option("basePath", f"{self.root}/data")
+        rows = reader.schema(StructType(list(schema)).add("_write", "string")).parquet(*paths)
         return rows.selectExpr(*map(quoted, schema.names))
 
 
@@ -341,6 +427,11 @@ def _stamped(images: DataFrame, commit: Commit) -> DataFrame:
 
 
 def _is_due_for_folding(commit: Commit) -> bool:
-    """Fold once the changes outweigh the base, which keeps total writes linear in the input."""
-    pending_bytes = sum(part.n_bytes for part in commit.pending)
-    return pending_bytes > max(commit.n_bytes - pending_bytes, 4 * FILE_BYTES)
+    """Fold once the changes outweigh the base, or in time before removals outgrow a broadcast.
+
+    Either way they amount to a fixed share of the base, which keeps writes linear in the input.
+    """
+    pending, base = bytes_in(commit.pending), bytes_in(commit.base)
+    if (commit.n_removals or 0) > commits.MAX_BROADCAST_REMOVALS / 4:
+        return pending > base / 16
+    return pending > max(base, 4 * FILE_BYTES)
