@@ -42,6 +42,44 @@ def test_case_layout_and_comments_do_not_matter(feed, text, values):
     assert "Join" not in executed_plan(query.run_on_feed(feed.repartition(2)))
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        """SELECT 'it''s' AS a, "a/*b*/c" AS b, "a--b" AS c, r'\\' AS d, '\\'' AS e FROM items""",
+        "SELECT code AS `from item` /* a /* nested */ from item */ FROM items WHERE code <> ';'",
+        "SELECT code FROM items WHERE valid_from > 0 ORDER BY code",
+        "SELECT code FROM items ORDER BY code",
+        "WITH dated AS (SELECT * FROM items WHERE valid_from > 0) SELECT upper(code) FROM dated",
+        "SELECT twice FROM (SELECT valid_from * 2 AS twice FROM items) WHERE twice IS NULL",
+        "SELECT code, 1 / (valid_from - 1) FROM items WHERE valid_from IS DISTINCT FROM 1",
+    ],
+)
+def test_a_query_gives_what_spark_gives_for_its_text(spark, feed, text):
+    query = Projection.over_one_of(text.replace("FROM items", "FROM bronze.shop.items"), TABLES)
+    query.require_row_wise(feed)
+
+    expected = spark.sql(text.replace("FROM items", "FROM {items}"), items=feed)
+    assert bag(query.run(feed)) == bag(expected) and query.run(feed).columns == expected.columns
+    assert bag(query.run_on_feed(feed)) == bag([(*row, *METADATA) for row in expected.collect()])
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "SELECT code, count(*) OVER () FROM items",
+        "SELECT code FROM items GROUP BY code",
+        "SELECT max(code) FROM items WHERE valid_from > 0",
+        "SELECT DISTINCT code FROM items",
+        "SELECT code FROM items WHERE valid_from > 0 LIMIT 3",
+        "WITH some AS (SELECT * FROM items LIMIT 3) SELECT code FROM some",
+        "SELECT code FROM items UNION ALL SELECT 'more'",
+    ],
+)
+def test_a_query_that_looks_at_several_rows_is_refused(feed, text):
+    with pytest.raises(DefinitionError, match="row-wise"):
+        Projection.over_one_of(text, TABLES).require_row_wise(feed)
+
+
 def test_a_star_does_not_repeat_the_metadata(feed):
     query = Projection.over_one_of("SELECT * FROM items", TABLES)
 

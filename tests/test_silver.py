@@ -134,6 +134,27 @@ def test_keys_of_several_columns(shop):
     assert run(shop, **keys) == bag([("a", 1), ("a", 2), (None, 1)])
 
 
+@pytest.mark.parametrize("mode", MERGING)
+def test_a_row_that_stops_passing_the_filter_leaves_a_merged_table(shop, mode):
+    use_query(shop, "SELECT code AS id, edition FROM itens WHERE edition > 0")
+    shop.commit("c,-1,I", "d,1,I")
+    run(shop, mode)
+    shop.commit("a,-5,U", "b,-5,U", "c,2,U", "d,-5,U")
+    shop.commit("b,-5,D", "d,3,U")
+
+    assert run(shop, mode) == bag([("c", 2), ("d", 3), (None, 1)])
+
+
+@pytest.mark.parametrize("mode", SilverMode)
+def test_a_query_across_rows_is_refused_before_anything_is_written(shop, mode):
+    use_query(shop, "SELECT code AS id, count(*) OVER () AS n FROM itens")
+    shop.bronze_task.run(shop.lake)
+
+    with pytest.raises(DefinitionError, match="row-wise"):
+        run(shop, mode)
+    assert not shop.silver.files.exists(shop.silver.root)
+
+
 def test_rows_enter_and_leave_a_mirror_by_its_filter(shop):
     use_query(shop, "SELECT i.code AS id FROM itens AS i WHERE i.edition = 1")
     shop.commit("a,2,U")

@@ -1,8 +1,12 @@
-"""Run a SQL query that was written for a table on other rows, such as the table's change feed."""
+"""Run a SQL query that was written for a table on other rows, such as the table's change feed.
+
+Spark parses the query as it was written, but for the one token that names the table. The text is
+scanned only to find that token, and a filter that follows it directly.
+"""
 
 import re
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,70 +14,127 @@ from pyspark.sql import functions as F
 from tidelake.errors import DefinitionError
 from tidelake.functions.changes import FEED_METADATA, FEED_SEQ
 from tidelake.functions.columns import Names, all_present, as_names, quoted, without
+from tidelake.session import no_rows
 
-_STRING = r"'(?:\\.|[^'\\])*'"
-_COMMENT = r"--[^\n]*|(?s:/\*.*?\*/)"
-_ALIAS_AND_FILTER = r"""(?:\s+(?:AS\s+)?
-    (?!(?:WHERE|ORDER|JOIN|INNER|LEFT)\b)(?P<alias>\w+))?(?:\s+WHERE\b(?P<condition>.*))?"""
+_NAME = r"\w+|`(?:``|[^`])*`"
+_TOKEN = re.compile(
+    rf"""(?P<comment>--(?:\\\n|[^\r\n])*|/\*)
+      | [rR]'[^']*' | [rR]"[^"]*" | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*"
+      | (?:(?:{_NAME})\s*\.\s*)*(?P<name>{_NAME})
+      | \S""",
+    re.VERBOSE | re.DOTALL,
+)
+_COMMENT_BRACKET = re.compile(r"/\*|\*/")
+_FURTHER_CLAUSES = {"select", "join", "order", "sort", "cluster", "distribute", "window"}
+# The operators of an analysed plan whose result for one row depends on other rows.
+_ACROSS_ROWS = re.compile(
+    r"^[ :+|-]*(Aggregate|Window|Distinct|GlobalLimit|Offset|Sample|Union|Except|Intersect)\b",
+    re.MULTILINE,
+)
 
 
 @dataclass(frozen=True)
 class Projection:
-    """A row-wise query, ``SELECT ... FROM <source> [alias] [WHERE ...]``, cut open at its table."""
+    """A row-wise query, as the text ``before`` and ``after`` the name of its table ``source``.
+
+    If it is one SELECT from that table alone, ``alias`` is what it calls the table, and
+    ``condition`` is its filter.
+    """
 
-    select: str
+    before: str
     source: str
-    alias: str
-    condition: str
-    rest: str
+    after: str
+    alias: str | None = None
+    condition: str | None = None
 
     @classmethod
     def over_one_of(cls, text: str, tables: Collection[str]) -> "Projection":
         """Find which of the known ``tables`` the query reads; a catalog prefix is ignored."""
-        code = re.sub(f"({_STRING})|{_COMMENT}", r"\1 ", text).strip().removesuffix(";")
-        names = {name.lower(): name for name in tables}
-        table = rf"\bFROM\s+(?:`?\w+`?\.)*`?(?P<name>{'|'.join(map(re.escape, names))})\b`?"
-        found = [one for one in re.finditer(f"(?i){_STRING}|{table}", code) if one["name"]]
-        if len(found) != 1 or not code.lower().startswith("select"):
+        names, tokens = {name.lower(): name for name in tables}, list(_tokens(text))
+        while tokens and tokens[-1][0] == ";":
+            tokens.pop()
+        words = [token[0].lower() for token in tokens]
+        places = [
+            at
+            for at, token in enumerate(tokens[1:], 1)
+            if words[at - 1] in ("from", "join") and _bare_name(token) in names
+        ]
+        if len(places) != 1:
             raise DefinitionError(f"a query must select from one of {list(tables)}, once:\n{text}")
-        source, before, after = found[0]["name"], code[: found[0].start()], code[found[0].end() :]
-        tail = re.match(_ALIAS_AND_FILTER, after, re.IGNORECASE | re.DOTALL | re.VERBOSE)
-        return cls(
-            select=before,
-            source=names[source.lower()],
-            alias=tail["alias"] or source,
-            condition=tail["condition"] or "true",
-            rest=after[tail.end() :],
+        table, end = tokens[places[0]], tokens[-1].end()
+        query = cls(text[: table.start()], names[_bare_name(table)], text[table.end() : end])
+
+        filter_at = words.index("where") if "where" in words else len(words)
+        aliases = [tokens[at][0] for at in range(places[0] + 1, filter_at) if words[at] != "as"]
+        is_one_select = words[0] == "select" and not _FURTHER_CLAUSES.intersection(words[1:])
+        if not is_one_select or len(aliases) > 1:
+            return query
+        return replace(
+            query,
+            alias=aliases[0] if aliases else quoted(query.source),
+            condition=text[tokens[filter_at].end() : end] if "where" in words else None,
         )
 
+    @property
+    def may_drop_rows(self) -> bool:
+        return self.alias is None or self.condition is not None
+
     def run(self, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Evaluate the query with ``rows`` in place of its table.
 
         To get the ``carry`` columns past a query that does not select them, each row stands in for
-        the table in a lateral subquery, which Catalyst reduces to a plain projection.
+        the table in a lateral subquery. Catalyst reduces that to a plain projection if it has no
+        filter, so a ``condition`` is applied beforehand.
         """
         names = map(quoted, without(rows.columns, [*carry, *FEED_METADATA, FEED_SEQ]))
         fields = ", ".join(f"_input.{name} AS {name}" for name in names)
-        if carry:
-            carried = ", ".join(f"_input.{quoted(name)}" for name in carry)
-            per_row = self._reading(f"SELECT {fields}")
-            text = f"SELECT _output.*, {carried} FROM {{rows}} _input, LATERAL ({per_row}) _output"
-        else:
+        if not carry:
             text = self._reading(f"SELECT {fields} FROM {{rows}} _input")
-        return rows.sparkSession.sql(text, rows=rows.alias(self.alias).where(self.condition))
+            return rows.sparkSession.sql(text, rows=rows)
+        query, passing = self, "{rows}"
+        if self.condition:
+            query = replace(self, after=f" AS {self.alias}")
+            passing = f"(SELECT * FROM {{rows}} AS {self.alias} WHERE {_escaped(self.condition)})"
+        carried = ", ".join(f"_input.{quoted(name)}" for name in carry)
+        per_row = query._reading(f"SELECT {fields}")
+        text = f"SELECT _output.*, {carried} FROM {passing} _input, LATERAL ({per_row}) _output"
+        return rows.sparkSession.sql(text, rows=rows)
 
     def run_on_feed(self, feed: DataFrame) -> DataFrame:
         """Evaluate the query on every image, followed by the image's change metadata."""
         return self.run(feed, carry=FEED_METADATA)
 
-    def rejected(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` that the query's filter leaves out."""
-        return rows.alias(self.alias).where(f"({self.condition}) IS NOT TRUE")
+    def require_row_wise(self, rows: DataFrame) -> None:
+        """Refuse a query that would not give the same for a table as for its rows one by one."""
+        spark = rows.sparkSession
+        text = f"EXPLAIN EXTENDED {self._reading('SELECT * FROM {rows}')}"
+        [[plans]] = spark.sql(text, rows=no_rows(spark, rows.schema)).collect()
+        if found := _ACROSS_ROWS.search(plans.partition("== Optimized")[0]):
+            raise DefinitionError(f"the query on {self.source} is not row-wise: it has {found[1]}")
 
     def _reading(self, subquery: str) -> str:
-        """The query on ``subquery``, as a template for ``spark.sql``."""
-        select, rest = (re.sub("[{}]", r"\g<0>\g<0>", part) for part in (self.select, self.rest))
-        return f"{select} FROM ({subquery}) AS {quoted(self.alias)}{rest}"
+        """The query with ``subquery`` for its table, as a template for ``spark.sql``."""
+        table = f" (({subquery}) AS {quoted(self.source)})"
+        return _escaped(self.before) + table + _escaped(self.after)
+
+
+def _tokens(text: str) -> Iterator[re.Match]:
+    """Strings, qualified names and single signs, without the comments, which may be nested."""
+    at = 0
+    while token := _TOKEN.search(text, at):
+        at, depth = token.end(), int(token[0] == "/*")
+        while depth and (bracket := _COMMENT_BRACKET.search(text, at)):
+            at, depth = bracket.end(), depth + (1 if bracket[0] == "/*" else -1)
+        if not token["comment"]:
+            yield token
+
+
+def _bare_name(token: re.Match) -> str:
+    return (token["name"] or "").strip("`").lower()
+
+
+def _escaped(text: str) -> str:
+    return text.replace("{", "{{").replace("}", "}}")
 
 
 def key_collisions(rows: DataFrame, key: Names, bronze_key: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.errors import DefinitionError, KeyCollisionError
-from tidelake.functions.changes import CHANGE_TYPE, INSERT
+from tidelake.functions.changes import CHANGE_TYPE, DELETE, INSERT, removes_row
 from tidelake.functions.columns import Names, all_present, as_names, quoted
 from tidelake.lakehouse import Lakehouse
 from tidelake.operators.feed import latest_images
+from tidelake.operators.joins import union_all
 from tidelake.operators.merge import feed_rules
 from tidelake.operators.projection import Projection, key_collisions
 from tidelake.sources.feeds import ChangeFeed
@@ -75,6 +76,7 @@ class SilverTask:
         table, progress_folder = self.target(lake), lake.progress_folder(self.name)
         query = lake.definitions.query(self.query_file or self.table)
         bronze = bronze or lake.bronze(query.source)
+        query.require_row_wise(bronze.read(bronze.version))
         if self.mode == SilverMode.MIRROR:
             return maintain_mirror(bronze, query, table, progress_folder, every)
         if not table.exists():
@@ -97,10 +99,20 @@ class SilverTask:
         return watch_commits({UPSTREAM: bronze}, table, progress_folder, on_commits, every, singly)
 
     def project(self, query: Projection, images: DataFrame) -> DataFrame:
-        """The last change of each bronze key, under silver names."""
-        latest = latest_images(images, self.bronze_key)
-        latest = latest.selectExpr("*", f"{_one_value(self.bronze_key)} AS {BRONZE_KEY}")
-        return query.run(latest, carry=[CHANGE_TYPE, BRONZE_KEY])
+        """The last change of each bronze key, under silver names.
+
+        Where the query leaves that change out but took a row that it replaced, it is a delete.
+        """
+        bronze_key = f"{_one_value(self.bronze_key)} AS {BRONZE_KEY}"
+        latest = latest_images(images, self.bronze_key).selectExpr("*", bronze_key)
+        changes = query.run(latest, carry=[CHANGE_TYPE, BRONZE_KEY])
+        if not query.may_drop_rows:
+            return changes
+        key = as_names(self.key)
+        replaced = query.run(images.where(removes_row()).selectExpr("*", bronze_key), [BRONZE_KEY])
+        replaced = replaced.where(all_present(*key)).select(*map(quoted, key), BRONZE_KEY).distinct()
+        left_out = replaced.join(changes.select(BRONZE_KEY), BRONZE_KEY, "left_anti")
+        return union_all([changes, left_out.withColumn(CHANGE_TYPE, F.lit(DELETE))])
 
     def collisions(self, changes: DataFrame) -> DataFrame:
         """The silver keys that several of the projected ``changes`` would write to."""

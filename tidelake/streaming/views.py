@@ -1,7 +1,7 @@
 """Silver tables whose query filters or joins, with exactly one row per current key.
 
-The ordinary silver merge is only right for renames. Here every change states its key's new state,
-so the result does not depend on how commits are grouped into batches.
+Unlike in the ordinary silver merge, every change here states its key's new state, so the result
+does not depend on how commits are grouped into batches.
 """
 
 from collections.abc import Sequence
@@ -38,7 +38,9 @@ class View:
 
     @property
     def schema(self) -> StructType:
-        return self.query.run(self.feed.read(self.feed.version)).schema
+        rows = self.feed.read(self.feed.version)
+        self.query.require_row_wise(rows)
+        return self.query.run(rows).schema
 
     def maintain(
         self, table: Table, progress_folder: str, every: str | None = None
@@ -54,9 +56,10 @@ class View:
     def new_states(self, images: DataFrame) -> DataFrame:
         """One row per changed key; ``_keep`` is true if the view now has it."""
         current = current_images(images, self.bronze_key)
-        selected = self.query.run(current, carry=[CHANGE_TYPE])
-        rejected = self.query.rejected(current).select(F.col(self.bronze_key).alias(self.key))
-        states = union_all([selected, rejected])
+        states = self.query.run(current, carry=[CHANGE_TYPE])
+        if self.query.may_drop_rows:
+            keys = current.select(F.col(self.bronze_key).alias(self.key))
+            states = keys.join(states, self.key, "left")
         return states.withColumn(KEEP, F.col(CHANGE_TYPE) != DELETE).drop(CHANGE_TYPE)
 
     def store(self, table: Table, states: DataFrame, progress: Progress) -> None:
@@ -104,7 +107,7 @@ class JoinedView:
             affected.append(self.child.new_states(images).withColumn("_new", F.lit(True)))
         if (images := _missing(self.parent, "parent", newest, table)) is not None:
             changed = images.select(F.col(self.parent.bronze_key).alias(self.parent.key)).distinct()
-            stored = lookup(table.read(near=changed), changed, self.parent.key, "left_semi")
+            stored = table.read(near=changed.dropna())
             marks = {KEEP: F.lit(True), "_new": F.lit(False)}
             affected.append(stored.drop(self.flag, *self.attached).withColumns(marks))
         return affected
