@@ -8,7 +8,7 @@ import pytest
 from tests.shop import SCHEMA, SNAPSHOT
 from tests.support import bag, write_lines
 from tidelake import BronzeMode
-from tidelake.errors import DefinitionError
+from tidelake.errors import DefinitionError, LostProgressError
 from tidelake.plans.drills import PlannedStop, StopPoint, stopping
 from tidelake.tables.maintenance import restore
 
@@ -95,6 +95,20 @@ def test_a_dropped_table_reads_all_files_again_but_a_restored_one_does_not(shop)
     assert rows(shop) == bag([*SNAPSHOT, ("c", 2)])
 
 
+def test_a_lost_checkpoint_stops_the_task_unless_a_replay_is_asked_for(shop, monkeypatch):
+    shop.commit(",2,I")
+    before = bag(shop.bronze.read())
+    shop.lose_progress(monkeypatch)
+
+    with pytest.raises(LostProgressError):
+        shop.bronze_task.run(shop.lake)
+    assert bag(shop.bronze.read()) == before
+
+    replace(shop.bronze_task, replay=True).run(shop.lake)
+    shop.commit("c,3,I")
+    assert bag(shop.bronze.read()) == before + bag([(None, 2, "I"), ("c", 3, "I")])
+
+
 def test_a_file_that_lands_with_an_old_date_is_still_read(shop):
     shop.commit("c,2,I")
     os.utime(shop.send("d,2,I"), (1e9, 1e9))

@@ -37,6 +37,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def run(lake: Lakehouse, job: Job, args: argparse.Namespace) -> None:
     """Ingest what has landed since the last run, and stop."""
+    if args.replay:
+        job = job.with_bronze_settings(replay=True)
     if args.task:
         job.task(args.task).run(lake)
         return
@@ -58,6 +60,11 @@ def sql(lake: Lakehouse, _: Job, args: argparse.Namespace) -> None:
     lake.sql(args.statement).show(args.rows, truncate=False)
 
 
+def publish(lake: Lakehouse, _: Job, args: argparse.Namespace) -> None:
+    """Name the tables in the session's catalog, where later commits keep them current."""
+    lake.publish()
+
+
 def history(lake: Lakehouse, job: Job, args: argparse.Namespace) -> None:
     """List the versions of a table that can be read."""
     print("version", "committed_at", "operation", "files", "bytes", sep="\t")
@@ -103,11 +110,14 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument("table", help="bronze_<table> or silver_<table>")
         return subparser
 
-    add(run).add_argument("--task", help="run this task alone: bronze_<table> or silver_<table>")
+    once = add(run)
+    once.add_argument("--task", help="run this task alone: bronze_<table> or silver_<table>")
+    once.add_argument("--replay", action="store_true", help="reread all files if progress is lost")
     add(follow).add_argument("--every", default="1 minute", help="how often to look for files")
     query = add(sql)
-    query.add_argument("statement", help="Spark SQL over bronze_<table> and silver_<table>")
+    query.add_argument("statement", help="Spark SQL over bronze.<table> and silver.<table>")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    add(publish)
     add(history, on_table=True)
     add(restore, on_table=True).add_argument("version", type=int)
     add(compact, on_table=True)

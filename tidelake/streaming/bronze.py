@@ -40,6 +40,9 @@ class BronzeTask:
     then an update. ``computed`` adds columns as SQL expressions over the declared ones, and
     ``folder_by`` stores the table in one folder per value of a column. ``schema`` takes the place
     of the table's schema file.
+
+    A task whose checkpoint is lost refuses to go on, because merging all files again would repeat
+    rows with a null key and redo deliveries that were undone. ``replay`` allows just that.
     """
 
     table: str
@@ -53,6 +56,7 @@ class BronzeTask:
     snapshot_options: Options = field(default_factory=dict)
     change_options: Options = field(default_factory=dict)
     schema: StructType | None = None
+    replay: bool = False
 
     def __post_init__(self) -> None:
         if self.mode not in list(BronzeMode):
@@ -79,6 +83,8 @@ class BronzeTask:
         table.add_columns(StructType([*declared, *computed]))
 
         def on_batch(batch: MicroBatch) -> None:
+            if not self.replay:
+                batch.require_sole_stream_of(table)
             if batch.is_new_to(table):
                 self.merge(table, batch.rows, batch.progress)
 
