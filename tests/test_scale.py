@@ -8,9 +8,8 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import bag, executed_plan, frame
+from tests.support import bag, executed_plan, frame, shuffled_rows
 from tidelake.errors import IncompleteErasureError
-from tidelake.operators import pruning
 from tidelake.operators.components import connected_components, links_through
 from tidelake.operators.joins import lookup
 from tidelake.operators.latest import latest_per_key
@@ -18,9 +17,11 @@ from tidelake.operators.merge import apply_changes, change_file_rules, row_chang
 from tidelake.operators.multiset import expand_copies
 from tidelake.operators.running import as_of_join, running_sum, with_running
 from tidelake.plans.erasure import verify_erased
-from tidelake.queries import audits, feeds
-from tidelake.session import checkpointed, shared_root
+from tidelake.queries import audits, feeds, privacy
+from tidelake.session import Scratch, checkpointed, shared_root
+from tidelake.tables import commits
 from tidelake.tables import table as table_module
+from tidelake.tables.maintenance import expire_versions
 
 
 @pytest.fixture
@@ -61,47 +62,69 @@ def test_a_lookup_in_an_aggregate_splits_a_hot_key(cluster, skewed):
     assert "skew=true" in executed_plan(lookup(skewed, skewed.groupBy("k").count(), "k"))
 
 
-@pytest.mark.parametrize("limit, broadcast", [(2, True), (1, False)])
-def test_keys_are_broadcast_only_up_to_a_counted_limit(
-    spark, cluster, skewed, table, monkeypatch, limit, broadcast
+@pytest.fixture
+def random_keys(spark):
+    return spark.range(0, 40_000, 1, 8).selectExpr("md5(string(id)) AS k", "id", "0 AS v")
+
+
+@pytest.mark.parametrize("large_from", [0, table_module.LARGE_TABLE_BYTES])
+def test_reading_near_keys_gives_exactly_their_rows_at_any_size(
+    spark, skewed, table, monkeypatch, large_from
 ):
-    monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", 0)
-    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", large_from)
     table.load(skewed)
 
-    rows = table.read(near=frame(spark, [("1",), ("2",)], "k STRING"))
+    rows = table.read(near=frame(spark, [("1",), ("1",), ("absent",), (None,)], "k STRING"))
 
-    assert bag(rows) == bag(skewed.where("k IN ('1', '2')"))
-    plan = executed_plan(rows)
-    assert ("BroadcastExchange" in plan) == broadcast == ("Exchange hashpartitioning" not in plan)
+    assert bag(rows) == bag(skewed.where("k = '1' OR k IS NULL"))
 
 
-@pytest.mark.parametrize("limit, broadcast", [(10_000, True), (9_999, False)])
-def test_a_full_read_broadcasts_removed_ids_only_up_to_a_counted_limit(
-    cluster, skewed, table, monkeypatch, limit, broadcast
+@pytest.mark.parametrize("n_keys", [200, 2000])
+def test_the_rows_shuffled_for_a_batch_follow_the_batch_and_not_the_table(
+    cluster, large_tables, random_keys, table, n_keys
 ):
-    table.load(skewed)
-    table.merge(skewed.where("id = 0").withColumn("op", F.lit("D")), change_file_rules("k"))
-    monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", 0)
-    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", limit)
+    table.load(random_keys)
+    batch = random_keys.where(F.col("id") % (40_000 // n_keys) == 0)
+
+    rows = table.read(near=batch.select("k"))
 
-    assert bag(table.read()) == bag(skewed.where("id % 3 > 0"))
-    assert ("BroadcastExchange" in executed_plan(table.read())) == broadcast
+    assert bag(rows) == bag(batch) and n_keys < shuffled_rows(rows) < 4.2 * n_keys
 
 
-def test_a_batch_too_large_to_broadcast_reads_only_the_files_it_hits(
-    spark, skewed, table, monkeypatch
+@pytest.mark.parametrize("limit, most_shuffled", [(400, 0), (399, 2000)])
+def test_a_full_read_shuffles_nothing_or_what_too_many_removals_touch(
+    cluster, large_tables, random_keys, table, monkeypatch, limit, most_shuffled
 ):
-    monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", 0)
-    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", 0)
-    table.load(skewed)
+    monkeypatch.setattr(commits, "MAX_BROADCAST_REMOVALS", limit)
+    table.load(random_keys)
+    deletes = random_keys.where("id % 100 = 0").withColumn("op", F.lit("D"))
 
-    rows = table.read(near=spark.range(29_900, 30_100))
+    assert table.merge(deletes, change_file_rules("k")).n_removals == 400
+    assert bag(table.read()) == bag(random_keys.where("id % 100 > 0"))
+    assert shuffled_rows(table.read()) <= most_shuffled
 
-    # Emptied on purpose: reading any file but the last would now fail.
-    for path in sorted(Path(table.root).rglob("*.parquet"))[:-1]:
-        path.write_bytes(b"")
-    assert bag(rows) == bag(skewed.where("id >= 29900"))
+
+def test_folding_share_by_share_keeps_reads_free_of_shuffles_and_jobs(
+    spark, cluster, large_tables, random_keys, table, monkeypatch
+):
+    monkeypatch.setattr(commits, "MAX_BROADCAST_REMOVALS", 12_000)
+    first = previous = table.load(random_keys)
+    context = spark.sparkContext
+
+    for step in range(1, 16):
+        updates = random_keys.where(f"id % 40 = {step} OR id = 0").withColumn("v", F.lit(step))
+        commit = table.merge(updates.withColumn("op", F.lit("U")), change_file_rules("k"))
+        rewritten = commits.bytes_in(set(previous.base) - set(commit.base))
+        assert commit.has_few_removals and rewritten < 0.5 * commits.bytes_in(previous.base)
+        previous = commit
+    expire_versions(table)
+    context.setJobGroup(table.root, "planning a read")
+    rows = table.read()
+
+    assert not context.statusTracker().getJobIdsForGroup(table.root) and not shuffled_rows(rows)
+    assert not set(first.base) & set(previous.base)
+    newest = "CASE WHEN id = 0 THEN 15 WHEN id % 40 < 16 THEN id % 40 ELSE 0 END"
+    assert bag(rows) == bag(random_keys.withColumn("v", F.expr(newest)))
 
 
 def test_running_totals_of_a_hot_group_are_carried_across_slices(cluster, skewed):
@@ -178,6 +201,26 @@ def test_checkpoints_are_written_to_the_shared_folder(spark):
     assert files and all(shared_root(spark).removeprefix("file:") in path for path in files)
 
 
+def test_scratch_tables_go_when_they_are_released_or_their_job_fails(spark):
+    with pytest.raises(ZeroDivisionError), Scratch() as scratch:
+        early, late = scratch.table(spark.range(3)), scratch.table(spark.range(3))
+        files = [Path(one.inputFiles()[0].removeprefix("file:")) for one in (early, late)]
+        scratch.release(early)
+        assert [path.exists() for path in files] == [False, True]
+        raise ZeroDivisionError
+
+    assert not files[1].exists()
+
+
+def test_an_erasure_leaves_nothing_but_the_cleaned_copies(spark, extracts):
+    shared = Path(shared_root(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+
+    assert privacy.customer_erasure(spark, extracts["small"]).count()
+
+    assert [path.name.partition("-")[0] for path in set(shared.iterdir()) - before] == ["cleaned"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidelake.errors import IncompleteErasureError
 from tidelake.operators.joins import lookup, union_all
-from tidelake.session import in_parallel
+from tidelake.session import Scratch, in_parallel
 
 # For each id column, a one-column frame of the distinct ids to erase.
 ErasedIds = Mapping[str, DataFrame]
@@ -17,16 +17,19 @@ def erase(tables: Mapping[str, DataFrame], erased: ErasedIds, folder: str) -> di
     """Write each table to ``folder/<name>`` without the rows that hold an erased id.
 
     The copies are then read back and checked. Returns the removed rows of each table; the
-    originals are left for their owner to retire.
+    originals are left for their owner to retire. No list of the ids is left behind.
     """
     spark = next(iter(tables.values())).sparkSession
-    marked = {name: _marked(rows, erased) for name, rows in tables.items()}
+    with Scratch() as scratch:
+        stored = {column: scratch.table(ids) for column, ids in erased.items()}
 
-    def write_copy(name: str) -> DataFrame:
-        marked[name].where("NOT _erased").drop("_erased").write.parquet(f"{folder}/{name}")
-        return spark.read.schema(tables[name].schema).parquet(f"{folder}/{name}")
+        def write_copy(name: str) -> DataFrame:
+            cleaned = _marked(tables[name], stored).where("NOT _erased").drop("_erased")
+            cleaned.write.parquet(f"{folder}/{name}")
+            return spark.read.schema(tables[name].schema).parquet(f"{folder}/{name}")
 
-    verify_erased(dict(zip(tables, in_parallel(spark, write_copy, tables))), erased)
+        verify_erased(dict(zip(tables, in_parallel(spark, write_copy, tables))), stored)
+    marked = {name: _marked(rows, erased) for name, rows in tables.items()}
     return {name: rows.where("_erased").drop("_erased") for name, rows in marked.items()}
 
 

@@ -9,7 +9,7 @@ from tidelake.operators.latest import latest_per_key
 from tidelake.plans.erasure import erase
 from tidelake.queries import sql
 from tidelake.queries.extracts import CUSTOMERS, SOURCE_TABLES, TRANSACTIONS, Extracts, key_of
-from tidelake.session import checkpointed, shared_folder
+from tidelake.session import shared_folder
 
 
 def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def _erased_ids(extracts: Extracts) -> dict[str, DataFrame]:
     order = ["batch_no", "change_seq"]
     changes = extracts.changes(CUSTOMERS).where(has_known_op()).select("idcliente", *order, OP)
     last_changes = latest_per_key(changes, "idcliente", order)
-    customers = checkpointed(last_changes.where(F.col(OP) == "D").select("idcliente"))
+    customers = last_changes.where(F.col(OP) == "D").select("idcliente")
     mentions = union_all([extracts.snapshot(TRANSACTIONS), extracts.changes(TRANSACTIONS)])
     transactions = lookup(mentions, customers, "idcliente", "left_semi").select("idtransacao")
-    return {"idcliente": customers, "idtransacao": checkpointed(transactions.distinct())}
+    return {"idcliente": customers, "idtransacao": transactions.distinct()}
