@@ -54,7 +54,7 @@ TYPES = {
 
 
 def write(folder: Path, n_rows: int, seed: int = 0) -> None:
-    """Write all eleven extracts, with about ``n_rows`` rows for each source table."""
+    """Write all twelve extracts, with about ``n_rows`` rows for each source table."""
     draw = _Draw(seed)
 
     def save(name: str, columns: list[str], make_row: Callable[[], list], n: int = n_rows) -> None:
@@ -75,6 +75,8 @@ def write(folder: Path, n_rows: int, seed: int = 0) -> None:
     file = ["line_seq", "table_name", "file_name"]
     save("full_load_lines", [*file, "line_text"], draw.snapshot_line)
     save("cdc_lines", [*file, "batch_no", "line_text"], draw.change_line, 3 * n_rows)
+    relayed = pq.read_schema(folder / "clientes_feed.parquet").names
+    save("clientes_relay", relayed, lambda: draw.image(FIELDS["clientes"], [*CHANGE_TYPES, None]))
 
 
 class _Draw(random.Random):
@@ -88,10 +90,10 @@ class _Draw(random.Random):
         arrived_at = datetime(2025, 3, 9) + timedelta(minutes=30 * self.randrange(10))
         return [*self.values([*fields, "op"]), self.choice(BATCHES), arrived_at]
 
-    def image(self, fields: list[str]) -> list:
+    def image(self, fields: list[str], change_types: list = CHANGE_TYPES) -> list:
         # Few different rows, so that images often remove what others added.
         row = _Draw(self.randrange(200)).values([*fields, "op"])
-        return [*row, self.choice(CHANGE_TYPES), self.choice(VERSIONS), self.choice(TIMES)]
+        return [*row, self.choice(change_types), self.choice(VERSIONS), self.choice(TIMES)]
 
     def snapshot_line(self) -> list:
         table, file_name = self._file()

@@ -137,21 +137,22 @@ def integrity_by_commit(feed: DataFrame, key: Names, fields: Sequence[str]) -> D
     """Per commit, the images that cannot be right, because some were lost or delivered twice.
 
     ``n_unpaired`` counts the pre- and post-images without a counterpart of their key, and
-    ``n_removed_absent`` the images that remove a row which the table does not hold.
+    ``n_removed_absent`` the images that remove a row which the table did not hold before.
     """
     is_update = F.col(CHANGE_TYPE).isin(PREIMAGE, POSTIMAGE)
     rows = feed.groupBy(*fields, COMMIT_VERSION).agg(
         F.count("*").alias("n_images"),
         F.count_if(image_weight() == 0).alias("n_unknown_type"),
         F.sum(image_weight()).alias("_growth"),
+        F.count_if(image_weight() > 0).alias("_added"),
         F.sum(F.when(is_update, image_weight()).otherwise(0)).alias("_excess"),
     )
     # After that aggregate a distinct row occurs once per commit, however many copies it has.
     in_order = Window.partitionBy(*fields).orderBy(COMMIT_VERSION)
-    shortfall = F.greatest(-F.min("_held").over(in_order), F.lit(0))
+    shortfall = F.greatest(-F.min("_left").over(in_order), F.lit(0))
     earlier_shortfall = F.lag("_shortfall", default=0).over(in_order)
     keys = (
-        rows.withColumn("_held", F.sum("_growth").over(in_order))
+        rows.withColumn("_left", F.sum("_growth").over(in_order) - F.col("_added"))
         .withColumn("_shortfall", shortfall)
         .withColumn("n_removed_absent", F.col("_shortfall") - earlier_shortfall)
         .groupBy(*as_names(key), COMMIT_VERSION)

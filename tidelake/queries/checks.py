@@ -124,37 +124,53 @@ SNAPSHOT_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
-def feed_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per commit of the three feeds, the images that would lead a follower astray."""
-    extracts = Extracts(spark, data_dir)
+# The feeds to check, by the name under which they are reported: their source table and kind.
+CHECKED_FEEDS = {table: (table, "feed") for table in SOURCE_TABLES} | {
+    f"{CUSTOMERS}_relay": (CUSTOMERS, "relay")
+}
 
-    def report(table: str) -> DataFrame:
-        return integrity_by_commit(extracts.feed(table), key_of(table), LOYALTY.fields(table))
-
-    return union_all(labelled(report(table), table) for table in SOURCE_TABLES)
 
+def feed_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per commit of each change feed, the images that would lead a follower astray."""
+    extracts = Extracts(spark, data_dir)
 
-FEED_INTEGRITY_CHECK_SQL = "FROM " + sql.for_each_table(
-    f"""WITH images AS (
-            SELECT *, {sql.WEIGHT} AS weight,
-                   sum(weight) OVER (PARTITION BY {{fields}} ORDER BY _commit_version) AS held
-            FROM {{table}}_feed),
-        absent AS (
-            SELECT DISTINCT {{fields}}, _commit_version, greatest(0, least(0, min(held) OVER (
-                PARTITION BY {{fields}} ORDER BY _commit_version
-                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - held) AS n
-            FROM images),
+    def report(table: str, kind: str) -> DataFrame:
+        return integrity_by_commit(extracts.feed(table, kind), key_of(table), LOYALTY.fields(table))
+
+    return union_all(labelled(report(*feed), name) for name, feed in CHECKED_FEEDS.items())
+
+
+def _integrity_sql(name: str, table: str, kind: str) -> str:
+    return f"""(
+        WITH RECURSIVE images AS (SELECT *, {sql.WEIGHT} AS weight FROM {table}_{kind}),
+        steps AS (
+            SELECT dense_rank() OVER (ORDER BY {sql.fields(table)}) AS row_no, _commit_version,
+                   row_number() OVER (
+                       PARTITION BY {sql.fields(table)} ORDER BY _commit_version) AS step,
+                   count(*) FILTER (weight > 0) AS added, count(*) FILTER (weight < 0) AS removed
+            FROM images GROUP BY {sql.fields(table)}, _commit_version),
+        replay AS (
+            SELECT row_no, step, _commit_version, added AS held, removed AS absent
+            FROM steps WHERE step = 1
+            UNION ALL
+            SELECT s.row_no, s.step, s._commit_version,
+                   greatest(held - removed, 0) + added, greatest(removed - held, 0)
+            FROM replay r JOIN steps s ON s.row_no = r.row_no AND s.step = r.step + 1),
         unpaired AS (
             SELECT _commit_version, abs(sum(weight)) AS n FROM images
-            WHERE _change_type LIKE 'update%' GROUP BY _commit_version, {{key}})
-        SELECT '{{table}}' AS table_name, *,
+            WHERE _change_type LIKE 'update%' GROUP BY _commit_version, {sql.KEY[table]})
+        SELECT '{name}' AS table_name, *,
                (SELECT coalesce(sum(n), 0)::BIGINT FROM unpaired
                 WHERE _commit_version = c._commit_version) AS n_unpaired,
-               (SELECT sum(n)::BIGINT FROM absent
+               (SELECT sum(absent)::BIGINT FROM replay
                 WHERE _commit_version = c._commit_version) AS n_removed_absent
         FROM (SELECT _commit_version, count(*) AS n_images,
                      count(*) FILTER (weight = 0) AS n_unknown_type
-              FROM images GROUP BY _commit_version) c"""
+              FROM images GROUP BY _commit_version) c)"""
+
+
+FEED_INTEGRITY_CHECK_SQL = " UNION ALL ".join(
+    _integrity_sql(name, *feed) for name, feed in CHECKED_FEEDS.items()
 )
 
 

@@ -66,10 +66,13 @@ class Extracts:
         task = TYPED_JOB.chain(table).bronze
         return ChangeLog(self.changes(table), task.key, task.order_by)
 
-    def feed(self, table: str) -> DataFrame:
-        """``<table>_feed``: the change feed of a bronze table that is kept elsewhere."""
+    def feed(self, table: str, kind: str = "feed") -> DataFrame:
+        """``<table>_feed``: the change feed of a bronze table that is kept elsewhere.
+
+        The ``kind`` "relay" is one that has come through an unreliable transport.
+        """
         commit = "_change_type STRING, _commit_version BIGINT, _commit_timestamp TIMESTAMP_NTZ"
-        return self._read(f"{table}_feed", f"feed_seq BIGINT, {_declared(table)}, {commit}")
+        return self._read(f"{table}_{kind}", f"feed_seq BIGINT, {_declared(table)}, {commit}")
 
     def upstream(self, table: str) -> RecordedFeed:
         """That feed as a table to follow, standing at its first load."""

@@ -45,21 +45,7 @@ def bronze_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Commit times come from the clock, so they are the one column that SQL cannot state.
-BRONZE_CHANGE_FEED_WITHOUT_TIMES_SQL = f"""
-    WITH states AS MATERIALIZED {sql.bronze_steps(CUSTOMERS)},
-    counted AS (
-        SELECT {sql.fields(CUSTOMERS)}, op, dense_rank() OVER (ORDER BY batch_no) - 1 AS step
-        FROM {sql.winners(CUSTOMERS)})
-    SELECT {sql.fields(CUSTOMERS)}, op, 'insert' AS _change_type, step AS _commit_version
-    FROM states WHERE step = 0
-    UNION ALL
-    SELECT s.* EXCLUDE (step, steps_left), if(c.op = 'D', 'delete', 'update_preimage'), c.step + 1
-    FROM states s JOIN counted c ON s.step = c.step AND s.idcliente = c.idcliente
-    WHERE c.op IN ('U', 'D')
-    UNION ALL
-    SELECT c.* EXCLUDE (step), if(s.step IS NULL, 'insert', 'update_postimage'), c.step + 1
-    FROM counted c LEFT JOIN states s ON s.step = c.step AND s.idcliente = c.idcliente
-    WHERE c.op = 'U' OR (c.op = 'I' AND s.step IS NULL)"""
+BRONZE_CHANGE_FEED_WITHOUT_TIMES_SQL = f"FROM {sql.bronze_feed(CUSTOMERS)}"
 
 
 def merge_guarded_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,26 +63,35 @@ MERGE_GUARDED_BY_TIME_SQL = "FROM " + sql.bronze(
 
 
 def merge_last_writer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers merged so that the latest write stands, however the changes are batched."""
+    """Customers merged so that the latest write stands, however the changes are batched.
+
+    A change without a time of its own, such as a delete that carries only its key, counts as
+    written when it arrived.
+    """
     extracts = Extracts(spark, data_dir)
     log = extracts.change_log(CUSTOMERS)
-    log = replace(log, rows=log.rows.where(all_present(log.key) & has_known_op()))
-    snapshot = extracts.first_load(CUSTOMERS).withColumn(log.sequence, F.lit(None).cast("bigint"))
-    table = _merged(snapshot, log, last_writer_rules(log.key, [log.order_by, log.sequence]))
-    return table.read().where(f"{OP} IS DISTINCT FROM 'D'").drop(log.sequence)
+    usable = log.rows.where(all_present(log.key) & has_known_op())
+    timed = usable.withColumn("written_at", F.coalesce(log.order_by, "arrived_at"))
+    rank = {"written_at": F.col(log.order_by), log.sequence: F.lit(None).cast("bigint")}
+    table = _merged(
+        extracts.first_load(CUSTOMERS).withColumns(rank),
+        replace(log, rows=timed, order_by="written_at"),
+        last_writer_rules(log.key, list(rank)),
+    )
+    return table.read().where(f"{OP} IS DISTINCT FROM 'D'").drop(*rank)
 
 
 _LAST_WRITES = sql.greatest(
-    "(FROM clientes_cdc WHERE idcliente IS NOT NULL AND op IN ('I', 'U', 'D'))",
+    """(SELECT *, coalesce(dtatualizacao, arrived_at) AS written_at FROM clientes_cdc
+        WHERE idcliente IS NOT NULL AND op IN ('I', 'U', 'D'))""",
     per="idcliente",
-    order=["dtatualizacao", "change_seq"],
+    order=["written_at", "change_seq"],
 )
 MERGE_LAST_WRITER_WINS_SQL = f"""
-    FROM (SELECT unnest(CASE WHEN c.op IS NULL THEN s
-                             WHEN s.dtatualizacao IS NULL THEN c
-                             WHEN c.dtatualizacao >= s.dtatualizacao THEN c ELSE s END)
-          FROM {sql.first_load(CUSTOMERS)} s
-          FULL JOIN (SELECT {sql.fields(CUSTOMERS)}, op FROM {_LAST_WRITES}) c
+    SELECT * EXCLUDE (written_at)
+    FROM (SELECT unnest(CASE WHEN c.op IS NULL OR s.written_at > c.written_at THEN s ELSE c END)
+          FROM (SELECT *, dtatualizacao AS written_at FROM {sql.first_load(CUSTOMERS)}) s
+          FULL JOIN (SELECT {sql.fields(CUSTOMERS)}, op, written_at FROM {_LAST_WRITES}) c
           ON s.idcliente = c.idcliente)
     WHERE op IS DISTINCT FROM 'D'"""
 
@@ -191,6 +186,7 @@ def merge_with_added_column(spark: SparkSession, data_dir: str) -> DataFrame:
     task = TYPED_JOB.chain(CUSTOMERS).bronze
     fields = [field for field in lake.definitions.schema(CUSTOMERS) if field.name != "flbluesky"]
     earlier_task = replace(task, schema=StructType(fields))
+    earlier_task.load_snapshot(lake)
     for batch_no in deliver_one_by_one(*deliveries):
         (earlier_task if batch_no <= 3 else task).run(lake)
     task.run(lake)

@@ -178,6 +178,26 @@ def bronze(
     return last_step(bronze_steps(table, changes, key, **conditions))
 
 
+def bronze_feed(table: str) -> str:
+    """The images of a bronze table's first load and of each merge, without commit times."""
+    meets = f"s.step = c.step AND s.{KEY[table]} = c.{KEY[table]}"
+    return f"""(
+        WITH states AS MATERIALIZED {bronze_steps(table)},
+        counted AS (
+            SELECT {fields(table)}, op, dense_rank() OVER (ORDER BY batch_no) - 1 AS step
+            FROM {winners(table)})
+        SELECT {fields(table)}, op, 'insert' AS _change_type, step AS _commit_version
+        FROM states WHERE step = 0
+        UNION ALL
+        SELECT s.* EXCLUDE (step, steps_left), if(c.op = 'D', 'delete', 'update_preimage'),
+               c.step + 1
+        FROM states s JOIN counted c ON {meets} WHERE c.op IN ('U', 'D')
+        UNION ALL
+        SELECT c.* EXCLUDE (step), if(s.step IS NULL, 'insert', 'update_postimage'), c.step + 1
+        FROM counted c LEFT JOIN states s ON {meets}
+        WHERE c.op = 'U' OR (c.op = 'I' AND s.step IS NULL))"""
+
+
 def bronze_from_csv(table: str) -> str:
     columns = [*FIELDS[table], "op"]
     order = [ORDER_COLUMN[table], "list_position(['I', 'U', 'D'], op)", *columns]
