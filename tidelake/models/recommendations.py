@@ -1,16 +1,18 @@
-"""Offer customers the products they have not had yet, by implicit-feedback matrix factorisation."""
+"""Offer customers the products they have not had yet, by implicit-feedback matrix factorisation.
+
+Only candidates are scored: the best sellers, and the products most often bought together with a
+customer's favourites. Their number follows the purchases, not customers times products.
+"""
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelake.functions.columns import all_present
-from tidelake.operators.joins import union_all
+from tidelake.operators.joins import lookup
+from tidelake.operators.running import running_sum, with_running
 from tidelake.session import checkpointed
 
 RANK = 10
@@ -18,9 +20,10 @@ PASSES = 6
 REGULARISATION = 0.1
 CONFIDENCE = 5.0
 PURCHASES_PER_BLOCK = 500_000
-# The catalogue is broadcast in shares of about this many products, however large it is.
-PRODUCTS_PER_SHARE = 100_000
-SCORES_IN_MEMORY = 4_000_000
+# A customer's candidates: so many new best sellers, and so many neighbours of so many favourites.
+N_BEST_SELLERS = 20
+N_NEIGHBOURS = 20
+N_FAVOURITES = 10
 DECIMALS = 6
 
 
@@ -31,15 +34,16 @@ def recommend(purchases: DataFrame, customer: str, product: str, n_offers: int)
     """
     counts = checkpointed(
         purchases.where(all_present(customer, product))
-        .groupBy(F.col(customer).alias("customer"), F.col(product).alias("product"))
+        .groupBy(F.col(customer).alias("customer"), F.col(product).alias("item"))
         .count()
     )
     n_purchases = counts.count()
     if not n_purchases:
-        return _ranked(counts.withColumn("score", F.lit(0.0)), n_offers, customer, product)
+        return counts.selectExpr("customer", "1", "item", "0D").toDF(customer, "place", product, "score")
 
-    # The model needs 32-bit ids. Customers whose ids hash alike share a taste, but not a history.
-    ratings = counts.select(F.hash("customer"), "product", F.log1p("count"))
+    # The model needs 32-bit ids, so customers are numbered.
+    users = _numbered(counts.groupBy("customer").agg(F.count("*").alias("n_owned")), "user", "customer")
+    owned = checkpointed(lookup(counts, users, "customer", "inner").select("user", "item", "count"))
     blocks = max(2, math.ceil(n_purchases / PURCHASES_PER_BLOCK))
     model = ALS(
         rank=RANK,
@@ -50,54 +54,39 @@ def recommend(purchases: DataFrame, customer: str, product: str, n_offers: int)
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=0,
-    ).fit(ratings.toDF("user", "item", "rating"))
-    customers = (
-        counts.groupBy("customer")
-        .agg(F.collect_list("product").alias("owned"))
-        .join(model.userFactors, F.hash("customer") == F.col("id"))
-        .select("customer", "owned", "features")
-    )
-    n_shares = math.ceil(model.itemFactors.count() / PRODUCTS_PER_SHARE)
-    share = F.pmod(F.hash("id"), n_shares)
-    candidates = union_all(
-        _best_of(customers, model.itemFactors.where(share == n), n_offers) for n in range(n_shares)
-    )
-    return _ranked(candidates, n_offers, customer, product)
+    ).fit(owned.withColumn("rating", F.log1p("count")))
 
+    candidates = _best_sellers(owned, users, max(n_offers, N_BEST_SELLERS)).union(_neighbours(owned))
+    new = candidates.distinct().join(owned, ["user", "item"], "left_anti")
+    score = F.round(F.col("prediction").cast("double"), DECIMALS)
+    offers = _top(model.transform(new).withColumn("score", score), "user", F.col("score"), n_offers)
+    named = lookup(offers, users, "user", "inner").select("customer", "place", "item", "score")
+    return named.toDF(customer, "place", product, "score")
 
-def _best_of(customers: DataFrame, products: DataFrame, n_offers: int) -> DataFrame:
-    """Each customer's best new products within one share of the catalogue."""
-    share = sorted(products.collect())
-    catalogue = customers.sparkSession.sparkContext.broadcast(
-        (np.array([row.id for row in share]), np.array([row.features for row in share]))
-    )
-    rows_at_once = max(1, SCORES_IN_MEMORY // len(share))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, factors = catalogue.value
-        for batch in batches:
-            for start in range(0, len(batch), rows_at_once):
-                part = batch.iloc[start : start + rows_at_once]
-                scores = np.round(np.stack(part["features"]) @ factors.T, DECIMALS)
-                owners = np.repeat(np.arange(len(part)), part["owned"].map(len))
-                owned = np.concatenate(part["owned"].to_numpy())
-                here = np.isin(owned, ids)
-                scores[owners[here], np.searchsorted(ids, owned[here])] = -np.inf
-                for _ in range(n_offers):
-                    best = np.arange(len(part)), scores.argmax(axis=1)
-                    offers = part[["customer"]].assign(product=ids[best[1]], score=scores[best])
-                    yield offers[np.isfinite(offers["score"])]
-                    scores[best] = -np.inf
-
-    schema = customers.select("customer").schema.add("product", "integer").add("score", "double")
-    return customers.mapInPandas(score, schema)
-
-
-def _ranked(candidates: DataFrame, n_offers: int, customer: str, product: str) -> DataFrame:
-    best_first = Window.partitionBy("customer").orderBy(F.desc("score"), "product")
-    return (
-        candidates.withColumn("place", F.row_number().over(best_first))
-        .select("customer", "place", "product", "score")
-        .where(F.col("place") <= n_offers)
-        .toDF(customer, "place", product, "score")
-    )
+
+def _best_sellers(owned: DataFrame, users: DataFrame, n_new: int) -> DataFrame:
+    """For each user, enough of the best sellers that ``n_new`` remain besides those they own."""
+    demand = owned.groupBy("item").agg((-F.count("*")).alias("fewer_buyers"))
+    charts = _numbered(demand, "position", "fewer_buyers", "item")
+    positions = F.explode(F.sequence(F.lit(1), F.col("n_owned") + n_new)).alias("position")
+    return lookup(users.select("user", positions), charts, "position", "inner").select("user", "item")
+
+
+def _neighbours(owned: DataFrame) -> DataFrame:
+    """For each user, the items that most often are a favourite beside one of theirs."""
+    favourites = _top(owned, "user", F.col("count"), N_FAVOURITES).select("user", "item")
+    seeds = favourites.withColumnRenamed("item", "seed")
+    together = seeds.join(favourites, "user").where("seed <> item").groupBy("seed", "item").count()
+    closest = _top(together, "seed", F.col("count"), N_NEIGHBOURS)
+    return lookup(seeds, closest, "seed", "inner").select("user", "item")
+
+
+def _top(rows: DataFrame, group: str, merit: Column, n: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(group).orderBy(merit.desc(), "item"))
+    return rows.withColumn("place", place).where(F.col("place") <= n)
+
+
+def _numbered(rows: DataFrame, name: str, *order: str) -> DataFrame:
+    """Number all rows from 1 without gathering them in one task."""
+    counting = {name: running_sum(F.lit(1))}
+    return with_running(rows.withColumn("_all", F.lit(0)), "_all", order, counting).drop("_all")
