@@ -9,14 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelake.functions.columns import all_present
+from tidelake.functions.columns import all_present, quoted
 
 # Exact up to 2^14 values; beyond that the standard error is 0.8%.
 SKETCH_SIZE_LOG2 = 14
 # Ranks are off by at most one row in this many.
 QUANTILE_ACCURACY = 5_000
 # Counts are off by at most 3.5 rows in this many.
-TRACKED_KEYS = 10_000
+TRACKED_KEYS = 4_000
+# The sketches of the scan tasks are merged by so many tasks, before one merges their results.
+MERGING_TASKS = 256
 
 
 def distinct_per_step(rows: DataFrame, group: str, step: str, value: str) -> DataFrame:
@@ -60,8 +62,19 @@ def percentiles(rows: DataFrame, group: str, value: str, percents: Sequence[int]
 
 def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     """Keys with an estimated ``n_rows`` of at least ``share`` of the ``n_total`` non-null keys."""
-    top = F.expr(f"approx_top_k({key}, {int(1 / share) + 1}, {TRACKED_KEYS})")
-    summary = rows.where(all_present(key)).agg(top.alias("_top"), F.count("*").alias("n_total"))
+    partial = (
+        rows.where(all_present(key))
+        .groupBy(F.spark_partition_id() % MERGING_TASKS)
+        .agg(
+            F.expr(f"approx_top_k_accumulate({quoted(key)}, {TRACKED_KEYS})").alias("_sketch"),
+            F.count("*").alias("n_total"),
+        )
+    )
+    merged = f"approx_top_k_combine(_sketch, {TRACKED_KEYS})"
+    summary = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate({merged}, {int(1 / share) + 1})").alias("_top"),
+        F.sum("n_total").alias("n_total"),
+    )
     counted = summary.select(F.inline("_top"), "n_total").toDF(key, "n_rows", "n_total")
     return counted.where(F.col("n_rows") >= F.col("n_total") * share)
 
