@@ -67,14 +67,18 @@ class StreamMatch:
         slot = F.col("_slot")
         first, last = batch.agg(F.min(slot) - 1, F.max(slot) + 1).first()
         within_reach = arrivals.read().where(slot.between(first, last))
-        rows = union_all([batch.withColumn("_new", F.lit(True)), within_reach])
-        left = rows.where(F.isnotnull(self.left_id)).alias("l")
-        right = rows.where(F.isnotnull(self.right_id))
+        known = union_all([batch, within_reach])
+        return union_all([self._pairs(batch, known), self._pairs(within_reach, batch)])
+
+    def _pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        slot = F.col("_slot")
+        left = left.where(F.isnotnull(self.left_id)).alias("l")
+        right = right.where(F.isnotnull(self.right_id))
         right = right.withColumn("_slot", F.explode(F.sequence(slot - 1, slot + 1))).alias("r")
         distance = F.abs(F.col(f"l.{self.time}") - F.col(f"r.{self.time}"))
         return (
             left.join(right, [self.key, "_slot"])
-            .where((distance <= F.lit(self.tolerance)) & F.expr("l._new OR r._new"))
+            .where(distance <= F.lit(self.tolerance))
             .select(
                 *(f"l.{name}" for name in self.left.columns),
                 *(f"r.{name}" for name in without(self.right.columns, self.left.columns)),
