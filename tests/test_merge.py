@@ -141,7 +141,7 @@ keys, values = st.sampled_from([None, *"abcde"]), st.sampled_from([None, 1, 2, 3
 change = st.tuples(st.integers(1, 6), keys, values, st.sampled_from([*"IUDX", None]))
 
 
-@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@settings(max_examples=30, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(keys, values), max_size=8), st.lists(change, min_size=20, max_size=40))
 def test_one_merge_and_the_compacted_log_both_equal_merging_batch_by_batch(spark, rows, changes):
     numbered = [(seq, *change) for seq, change in enumerate(changes)]

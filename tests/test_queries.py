@@ -4,12 +4,14 @@ import importlib
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_extracts
 from tests.support import assert_matches_sql
 from tidelake import queries
 from tidelake.queries import merges
+from tidelake.session import in_parallel
 
 MODULES = [
     importlib.import_module(f"{queries.__name__}.{module.name}")
@@ -22,6 +24,14 @@ STATED = {
     if f"{name.upper()}_SQL" in vars(module)
 }
 DATA = ["small", "odd", "empty"]
+STORING = [name for name in STATED if name.startswith(("merge_", "stream_", "table_"))] + [
+    "bronze_restore_version",
+    "customer_history",
+    "gold_sales_report",
+    "silver_customers_ingest",
+    "silver_repair_drift",
+    "silver_sql_by_name",
+]
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +76,29 @@ def test_recovery_with_a_single_commit_and_a_single_batch(spark, tmp_path, monke
     assert_matches_sql(query(spark, str(tmp_path)), str(tmp_path), statement)
 
 
+def compare_side_by_side(spark, folder: str, names: list[str]) -> None:
+    def compare(name: str) -> None:
+        query, statement = STATED[name]
+        assert_matches_sql(query(spark, folder), folder, statement)
+
+    in_parallel(spark, compare, names)
+
+
+def test_the_plans_for_large_tables_give_the_same_rows(spark, extracts, large_tables):
+    compare_side_by_side(spark, extracts["odd"], STORING)
+
+
+@pytest.mark.parametrize("batches", [[4, 5], []], ids=["late batches only", "no changes"])
+def test_a_filled_snapshot_whose_first_batches_are_absent(spark, tmp_path, monkeypatch, batches):
+    monkeypatch.setattr(odd_extracts, "BATCHES", batches or [1])
+    odd_extracts.write(tmp_path, n_rows=100)
+    for path in [] if batches else tmp_path.glob("*_cdc.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), path)
+
+    names = ["merge_with_added_column", "table_compaction_and_retention", "bronze_restore_version"]
+    compare_side_by_side(spark, str(tmp_path), [*names, "change_feed_subscription"])
+
+
 @pytest.mark.parametrize("data", DATA)
 def test_stored_feed_has_the_stated_images_and_one_rising_time_per_version(spark, extracts, data):
     feed = merges.bronze_change_feed(spark, extracts[data])

@@ -6,6 +6,7 @@ from tidelake.session import build_session
 from tidelake.sources.definitions import LOYALTY, Definitions
 from tidelake.streaming.bronze import BronzeMode, BronzeTask
 from tidelake.streaming.silver import SilverMode, SilverTask
+from tidelake.streaming.subscription import Subscription
 from tidelake.tables.table import Table
 
 __all__ = [
@@ -17,6 +18,7 @@ __all__ = [
     "Lakehouse",
     "SilverMode",
     "SilverTask",
+    "Subscription",
     "Table",
     "build_session",
 ]

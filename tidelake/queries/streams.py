@@ -42,9 +42,9 @@ TRACKED = ["hasemail", "usestwitch", "usesyoutube", "usesbluesky", "hasinstagram
 def silver_filtered_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who can be sent an offer; they enter and leave as they are updated."""
     extracts = Extracts(spark, data_dir)
-    lake, view = extracts.new_lakehouse(), _view(extracts, "offer_recipients", "idcustomer")
+    lake, view = extracts.new_lakehouse(), silver_view(extracts, "offer_recipients", "idcustomer")
     table = lake.silver("offer_recipients")
-    for _ in _first_load_then_the_rest(view):
+    for _ in first_load_then_the_rest(view):
         view.maintain(table, lake.progress_folder("offer_recipients"))
     return table.read()
 
@@ -59,13 +59,13 @@ def silver_joined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = Extracts(spark, data_dir)
     lake = extracts.new_lakehouse()
     view = JoinedView(
-        child=_view(extracts, "product_transaction", "idproducttransaction"),
-        parent=_view(extracts, "transactions", "idtransaction"),
+        child=silver_view(extracts, "product_transaction", "idproducttransaction"),
+        parent=silver_view(extracts, "transactions", "idtransaction"),
         attached=["idcustomer", "datecreate", "systemoccurredtransaction"],
         flag="has_transaction",
     )
     table, parents = lake.silver("lines_with_transaction"), lake.silver("current_transactions")
-    for _ in _first_load_then_the_rest(view.child, view.parent):
+    for _ in first_load_then_the_rest(view.child, view.parent):
         view.maintain(table, parents, lake.progress_folder("lines_with_transaction"))
     return table.read()
 
@@ -81,9 +81,9 @@ SILVER_JOINED_TABLE_SQL = f"""
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One validity period for each state of a customer's channels and balance."""
     extracts = Extracts(spark, data_dir)
-    lake, view = extracts.new_lakehouse(), _view(extracts, "customers", "idcustomer")
+    lake, view = extracts.new_lakehouse(), silver_view(extracts, "customers", "idcustomer")
     history, table = History(view, TRACKED), lake.silver("customer_history")
-    for _ in _first_load_then_the_rest(view):
+    for _ in first_load_then_the_rest(view):
         history.maintain(table, lake.progress_folder("customer_history"))
     return table.read()
 
@@ -119,7 +119,7 @@ def stream_points_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
         measures={"n_transactions": F.lit(1), "total_points": F.col("qtdepontos")},
     )
     table = lake.silver("points_per_customer")
-    for _ in _first_load_then_the_rest(totals):
+    for _ in first_load_then_the_rest(totals):
         totals.maintain(table, lake.progress_folder("points_per_customer"))
     return table.read()
 
@@ -289,12 +289,13 @@ STREAM_CUSTOMER_SESSIONS_SQL = """
     FROM numbered GROUP BY idcliente, session_no"""
 
 
-def _view(extracts: Extracts, query_file: str, key: str) -> View:
+def silver_view(extracts: Extracts, query_file: str, key: str) -> View:
+    """A silver query over the recorded feed of the table that it reads."""
     query = LOYALTY.query(query_file)
     return View(extracts.upstream(query.source), query, key_of(query.source), key)
 
 
-def _first_load_then_the_rest(*followers: View | Totals) -> Iterator[None]:
+def first_load_then_the_rest(*followers: View | Totals) -> Iterator[None]:
     """Take one step with the followers' feeds at their first load, and one with all commits."""
     yield
     for follower in followers:

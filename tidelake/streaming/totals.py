@@ -1,6 +1,6 @@
 """Totals that are kept current by adding each batch's share, never by summing everything again."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,11 +29,13 @@ class Totals:
 
     A deleted or overwritten row is taken back by its image, and a late one corrects its group
     whenever it comes. Null measures count as zero, and a group that sums to all zeros has no row.
+    ``prepare`` may filter or expand the images first, each on its own.
     """
 
     feed: ChangeFeed
     groups: Mapping[str, Column]
     measures: Mapping[str, Column]
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def maintain(
         self, table: Table, progress_folder: str, every: str | None = None
@@ -62,6 +64,8 @@ class Totals:
         table.merge(self._increments(images), rules, progress)
 
     def _increments(self, images: DataFrame) -> DataFrame:
+        if self.prepare:
+            images = self.prepare(images)
         sums = [
             F.sum(image_weight() * F.coalesce(value, F.lit(0))).alias(name)
             for name, value in self.measures.items()
