@@ -11,7 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 # No UTF-8 text holds this byte.
 PADDING = 0xFF
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 
 
 class Chunks(NamedTuple):
@@ -55,10 +55,18 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
 def lists_of(counts: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
+def list_lengths(lists: pa.ListArray) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value for the rows of ``values`` between each two offsets."""
     offsets = offsets * (values.itemsize * math.prod(values.shape[1:]))
@@ -79,12 +87,21 @@ def unpacked(
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def slices_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices whose ``sizes``, but for the last of each, add up to under ``limit``."""
+    cuts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // limit))[1:].tolist()
+    return map(slice, [0, *cuts], [*cuts, len(sizes)])
+
+
 def portions(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices of a few megabytes, so that working memory does not follow the batch."""
-    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = np.flatnonzero(run_starts(starts // PORTION_BYTES))[1:].tolist()
-    for first, end in zip([0, *cuts], [*cuts, len(texts)], strict=True):
-        yield texts[first:end]
+    return (texts[part] for part in slices_of(pc.binary_length(texts).to_numpy(), PORTION_BYTES))
+
+
+def portions_with(texts: pa.Array, other: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The same slices of ``texts`` and of another column of the same rows."""
+    parts = slices_of(pc.binary_length(texts).to_numpy(), PORTION_BYTES)
+    return ((texts[part], other[part]) for part in parts)
 
 
 def chunked(texts: pa.Array, width: int, overlap: int = 0, at_once: int = 2048) -> Iterator[Chunks]:
@@ -110,7 +127,7 @@ def letters_only(texts: pa.Array) -> pa.Array:
 def split_at_spaces(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """All runs of characters other than ASCII white space, each with the number of its text."""
     lists = pc.ascii_split_whitespace(texts)
-    owners, _ = expanded(pc.list_value_length(lists).to_numpy())
+    owners, _ = expanded(list_lengths(lists))
     tokens = lists.flatten()
     filled = pc.binary_length(tokens).to_numpy() > 0
     return owners[filled], tokens.filter(filled)

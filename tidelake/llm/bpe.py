@@ -3,9 +3,13 @@
 Spark splits the texts into words, each distinct word is encoded once, and the ids are joined back
 to the positions at which it occurs. Word frequencies are extremely uneven, so that join has two
 halves: a bounded number of the most frequent words is broadcast, and only the occurrences of the
-others are shuffled to their ids. No frequent word ever meets in one task, and no token is shuffled.
+others are shuffled to their ids. No frequent word ever meets in one task.
+
+The joins with broadcast tables probe them with whole arrays inside the scan. One row per word or
+token would cost several times as much, and a further shuffle to put the documents together again.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from itertools import accumulate
@@ -18,19 +22,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidelake.llm.arrays import lists_of
+from tidelake.llm.arrays import list_lengths, lists_of, offsets_of, slices_of
 from tidelake.llm.corpus import document_key, whole_text
 from tidelake.operators.joins import lookup
 from tidelake.session import Scratch, checkpointed, shuffles_released
 
-BROADCAST_WORDS = 500_000
-BROADCAST_WORD_BYTES = 32
+BROADCAST_WORDS = 1_000_000
+BROADCAST_WORD_BYTES = 24
 
-# A word ends at ASCII white space, or where punctuation follows Latin letters. Such a border is
-# the same before and after normalisation; all finer splitting is left to the tokenizer.
-_WORD = r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[.,;:!?])|\S+"
-_PROBE = "It's 42,  isn't it?\n\tYes. Café: no!"
-_ROWS_AT_ONCE = 100_000
+# A word ends at ASCII white space, or where a full stop or comma follows a Latin letter. Such a
+# border is the same before and after normalisation; finer splitting is left to the tokenizer.
+_WORD = r"[^\s.,]++(?<=[a-zA-ZÀ-ÖØ-öø-ÿ])|\S++"
+_PROBE = "It's 42,  isn't it?\n\tYes. Café, no!"
+_WORDS_AT_ONCE = 1 << 20
 
 
 def encode(
@@ -43,71 +47,52 @@ def encode(
     encoded like all others. A tokenizer that keeps white space in its tokens is refused.
     """
     definition = _word_tokenizer(docs.sparkSession, tokenizer_file)
-
-    @F.arrow_udf("array<int>")
-    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(definition)
-        for words in batches:
-            ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in words.tolist()]
-            yield pa.array(ids, pa.list_(pa.int32()))
-
     texts = docs.select(document_key(), whole_text())
-    places = texts.select("doc", F.posexplode_outer(_words("text")).alias("position", "word"))
-    places = places.where(F.isnotnull("word"))
     with Scratch() as scratch, shuffles_released(docs.sparkSession):
-        words = scratch.table(places.groupBy("word").count().withColumn("ids", ids_of("word")))
+        words = scratch.table(_word_table(texts, definition))
         is_frequent = _is_frequent(words, broadcast_words)
-        frequent = F.broadcast(checkpointed(words.where(is_frequent).drop("count")))
-        rare_places = places.join(frequent, "word", "left_anti")
+        frequent = words.where(is_frequent).select("word", "ids").toArrow()
+        known, known_ids = (column.combine_chunks() for column in frequent.columns)
         rare = checkpointed(
-            lookup(rare_places, words.where(~is_frequent), "word", "inner")
+            lookup(_other_words(texts, known), words.where(~is_frequent), "word", "inner")
             .groupBy("doc")
             .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
         )
 
-    return (
-        lookup(texts, rare, "doc")
-        .select("doc.doc_id", "rare", F.posexplode_outer(_words("text")).alias("position", "word"))
-        .join(frequent, "word", "left")
-        .select("doc_id", "position", "ids", F.expr("IF(position = 0, rare, NULL) AS rare"))
-        .mapInArrow(_joined_ids, f"{_id_column(docs)}, ids array<int>")
-    )
+    def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _places_among(batch["words"], known)
+            for part in slices_of(list_lengths(found), _WORDS_AT_ONCE):
+                ids = _ids_by_position(found[part], known_ids, batch["rare"][part].flatten())
+                yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids})
+
+    rows = lookup(texts, rare, "doc").select("doc.doc_id", _words("text"), "rare")
+    return rows.mapInArrow(join_ids, f"{_column_type(rows, 'doc_id')}, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``decoded`` text of every input row, special tokens included.
 
-    Pieces are put together by the tokenizer's decoder, or with spaces if it has none. Ids that are
-    null or not in the vocabulary add no text, and null or empty ``ids`` give the empty text.
+    Each id is joined to its piece, and the pieces are put together with spaces, as a tokenizer
+    without a decoder does; others are refused. Ids that are null or not in the vocabulary add no
+    text, and null or empty ``ids`` give the empty text.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    vocabulary, decoder = tokenizer.get_vocab(), tokenizer.decoder
-    ids = sorted(set(vocabulary.values()))
-    pieces = pa.table({"id": pa.array(ids, "int32"), "piece": list(map(tokenizer.id_to_token, ids))})
-
-    def joined_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, starts in _whole_documents(batches):
-            own = _present(rows["piece"], starts)
-            if decoder:
-                texts = pa.array(map(decoder.decode, own.tolist()), own.type.value_type)
-            else:
-                texts = pc.binary_join(own, pa.scalar(" ", own.type.value_type))
-            columns = [rows["doc_id"].take(starts), _present(rows["id"], starts), texts]
-            yield pa.record_batch(columns, ["doc_id", "ids", "decoded"])
-
-    return (
-        encoded.select("doc_id", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-        .mapInArrow(joined_pieces, f"{_id_column(encoded)}, ids array<int>, decoded string")
-    )
+    if tokenizer.decoder:
+        raise ValueError(f"{Path(tokenizer_file).name} has a decoder of its own")
+    by_id = [tokenizer.id_to_token(at) for at in range(max(tokenizer.get_vocab().values()) + 1)]
+    # Ids are dense, so the table of pieces is an array that an id joins by indexing.
+    table = F.from_json(F.lit(json.dumps(by_id)), "array<string>")
+    pieces = F.transform("ids", lambda token: F.get(table, token))
+    return encoded.select("doc_id", "ids", F.concat_ws(" ", pieces).alias("decoded"))
 
 
 def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words")
 
 
-def _id_column(rows: DataFrame) -> str:
-    return rows.select("doc_id").schema.toNullable().toDDL()
+def _column_type(rows: DataFrame, name: str) -> str:
+    return rows.select(name).schema.toNullable().toDDL()
 
 
 def _word_tokenizer(spark: SparkSession, tokenizer_file: str) -> str:
@@ -122,6 +107,26 @@ def _word_tokenizer(spark: SparkSession, tokenizer_file: str) -> str:
     return tokenizer.to_str()
 
 
+def _word_table(texts: DataFrame, definition: str) -> DataFrame:
+    """Each distinct ``word`` with its ``count`` and its ``ids``."""
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = batch["words"].flatten().value_counts()
+            yield pa.record_batch(counts.flatten(), ["word", "count"])
+
+    @F.arrow_udf("array<int>")
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = Tokenizer.from_str(definition)
+        for words in batches:
+            ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in words.tolist()]
+            yield pa.array(ids, pa.list_(pa.int32()))
+
+    partial = texts.select(_words("text")).mapInArrow(count_words, "word string, count long")
+    words = partial.groupBy("word").agg(F.sum("count").alias("count"))
+    return words.withColumn("ids", ids_of("word"))
+
+
 def _is_frequent(words: DataFrame, limit: int) -> Column:
     """A condition that at most ``limit`` short words meet, the most frequent ones."""
     is_short = F.octet_length("word") <= BROADCAST_WORD_BYTES
@@ -133,49 +138,32 @@ def _is_frequent(words: DataFrame, limit: int) -> Column:
     return is_short & (grade >= min(fitting, default=math.inf))
 
 
-def _joined_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Concatenate the ids of each document's words, filling the gaps from its rare words."""
-    for rows, starts in _whole_documents(batches):
-        frequent, rare = rows["ids"], rows["rare"].flatten()
-        gaps = pc.and_(frequent.is_null(), rows["position"].is_valid())
-        picks = np.arange(len(rows))
-        picks[gaps.to_numpy(zero_copy_only=False)] = len(rows) + np.arange(len(rare))
-        by_word = pa.concat_arrays([frequent, rare.cast(frequent.type)]).take(picks)
-        counts = np.add.reduceat(pc.list_value_length(by_word).fill_null(0).to_numpy(), starts)
-        columns = [rows["doc_id"].take(starts), lists_of(counts, by_word.flatten())]
-        yield pa.record_batch(columns, ["doc_id", "ids"])
+def _other_words(texts: DataFrame, known: pa.Array) -> DataFrame:
+    """Each ``doc`` and ``position`` at which a ``word`` occurs that is not among the ``known``."""
 
+    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gaps = np.flatnonzero(_places_among(batch["words"], known).flatten().is_null())
+            firsts = offsets_of(list_lengths(batch["words"]))
+            owners = np.searchsorted(firsts, gaps, side="right") - 1
+            words = batch["words"].flatten().take(gaps)
+            columns = [batch["doc"].take(owners), gaps - firsts[owners], words]
+            yield pa.record_batch(columns, ["doc", "position", "word"])
 
-def _present(values: pa.Array, starts: np.ndarray) -> pa.ListArray:
-    """One list per document of its values that are not null."""
-    is_valid = values.is_valid().to_numpy(zero_copy_only=False)
-    return lists_of(np.add.reduceat(is_valid, starts), values.drop_null())
+    columns = f"{_column_type(texts, 'doc')}, position long, word string"
+    return texts.select("doc", _words("text")).mapInArrow(missing, columns)
 
 
-def _whole_documents(
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Cut exploded rows into batches of whole documents, each with the rows that start one.
+def _places_among(words: pa.ListArray, known: pa.Array) -> pa.ListArray:
+    return lists_of(list_lengths(words), pc.index_in(words.flatten(), known))
 
-    A broadcast join keeps its rows in order, so documents can be put together without a shuffle.
-    """
 
-    def positions(rows: pa.RecordBatch) -> np.ndarray:
-        return rows["position"].fill_null(0).to_numpy()
-
-    def completed(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
-        rows = pa.concat_batches(parts)
-        found = positions(rows)
-        if ((np.diff(found, prepend=-1) != 1) & (found != 0)).any():
-            raise RuntimeError("the rows of a document did not stay in order")
-        return rows, np.flatnonzero(found == 0)
-
-    waiting, n_waiting = [], 0
-    for batch in batches:
-        if n_waiting >= _ROWS_AT_ONCE and (starts := np.flatnonzero(positions(batch) == 0)).size:
-            yield completed([*waiting, batch[: starts[0]]])
-            waiting, n_waiting, batch = [], 0, batch[starts[0] :]
-        waiting.append(batch)
-        n_waiting += len(batch)
-    if n_waiting:
-        yield completed(waiting)
+def _ids_by_position(places: pa.ListArray, known_ids: pa.Array, rare_ids: pa.Array) -> pa.Array:
+    """Concatenate the ids of each document's words, with the rare ones filling its gaps."""
+    found = places.flatten()
+    gaps = np.flatnonzero(found.is_null())
+    picks = np.arange(len(found))
+    picks[gaps] = len(found) + np.arange(len(rare_ids))
+    by_word = pa.concat_arrays([known_ids.take(found), rare_ids.cast(known_ids.type)]).take(picks)
+    offsets = offsets_of(list_lengths(by_word))[offsets_of(list_lengths(places))]
+    return lists_of(np.diff(offsets), by_word.flatten())
