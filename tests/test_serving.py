@@ -46,7 +46,8 @@ def test_each_layer_lists_the_tables_that_exist(spark, shop, tmp_path):
     shop.job.run_or_raise(shop.lake)
     shop.lake.publish()
     shop.silver.drop()
-    assert (names_in(spark, "bronze"), names_in(spark, "silver")) == ({"itens", "lojas"}, {"stores"})
+    assert names_in(spark, "bronze") == {"itens", "lojas"}
+    assert names_in(spark, "silver") == {"stores"}
 
     Shop(spark, tmp_path / "other").lake.publish()
     assert not names_in(spark, "bronze")

@@ -37,12 +37,13 @@ def recommend(purchases: DataFrame, customer: str, product: str, n_offers: int)
         .groupBy(F.col(customer).alias("customer"), F.col(product).alias("item"))
         .count()
     )
-    n_purchases = counts.count()
+    n_purchases, names = counts.count(), (customer, "place", product, "score")
     if not n_purchases:
-        return counts.selectExpr("customer", "1", "item", "0D").toDF(customer, "place", product, "score")
+        return counts.selectExpr("customer", "1", "item", "0D").toDF(*names)
 
     # The model needs 32-bit ids, so customers are numbered.
-    users = _numbered(counts.groupBy("customer").agg(F.count("*").alias("n_owned")), "user", "customer")
+    customers = counts.groupBy("customer").agg(F.count("*").alias("n_owned"))
+    users = _numbered(customers, "user", "customer")
     owned = checkpointed(lookup(counts, users, "customer", "inner").select("user", "item", "count"))
     blocks = max(2, math.ceil(n_purchases / PURCHASES_PER_BLOCK))
     model = ALS(
@@ -56,12 +57,12 @@ def recommend(purchases: DataFrame, customer: str, product: str, n_offers: int)
         seed=0,
     ).fit(owned.withColumn("rating", F.log1p("count")))
 
-    candidates = _best_sellers(owned, users, max(n_offers, N_BEST_SELLERS)).union(_neighbours(owned))
-    new = candidates.distinct().join(owned, ["user", "item"], "left_anti")
+    popular = _best_sellers(owned, users, max(n_offers, N_BEST_SELLERS))
+    new = popular.union(_neighbours(owned)).distinct().join(owned, ["user", "item"], "left_anti")
     score = F.round(F.col("prediction").cast("double"), DECIMALS)
     offers = _top(model.transform(new).withColumn("score", score), "user", F.col("score"), n_offers)
     named = lookup(offers, users, "user", "inner").select("customer", "place", "item", "score")
-    return named.toDF(customer, "place", product, "score")
+    return named.toDF(*names)
 
 
 def _best_sellers(owned: DataFrame, users: DataFrame, n_new: int) -> DataFrame:
@@ -69,7 +70,8 @@ def _best_sellers(owned: DataFrame, users: DataFrame, n_new: int) -> DataFrame:
     demand = owned.groupBy("item").agg((-F.count("*")).alias("fewer_buyers"))
     charts = _numbered(demand, "position", "fewer_buyers", "item")
     positions = F.explode(F.sequence(F.lit(1), F.col("n_owned") + n_new)).alias("position")
-    return lookup(users.select("user", positions), charts, "position", "inner").select("user", "item")
+    wanted = users.select("user", positions)
+    return lookup(wanted, charts, "position", "inner").select("user", "item")
 
 
 def _neighbours(owned: DataFrame) -> DataFrame:

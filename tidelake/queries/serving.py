@@ -98,7 +98,7 @@ def change_feed_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sink of a subscriber who joins after two deliveries and values each changed line."""
     extracts = Extracts(spark, data_dir)
     lake, log = extracts.new_lakehouse(), extracts.change_log(PRODUCT_LINES)
-    table, rules, batches = lake.bronze(PRODUCT_LINES), change_file_rules(log.key), log.batch_numbers()
+    table, rules = lake.bronze(PRODUCT_LINES), change_file_rules(log.key)
     subscription, sink = Subscription(table, f"{lake.root}/subscription"), f"{lake.root}/sink"
     points = image_weight() * F.col("qtdeproduto") * F.col("vlproduto")
 
@@ -108,6 +108,7 @@ def change_feed_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
         writer.trigger(availableNow=True).start(sink, "parquet").awaitTermination()
         return spark.read.schema(valued.schema).parquet(sink)
 
+    batches = log.batch_numbers()
     table.load(extracts.first_load(PRODUCT_LINES))
     for batch_no in (number for number in batches if number <= 2):
         table.merge(log.winners_of(batch_no), rules)

@@ -110,8 +110,8 @@ class SilverTask:
             return changes
         key = as_names(self.key)
         replaced = query.run(images.where(removes_row()).selectExpr("*", bronze_key), [BRONZE_KEY])
-        replaced = replaced.where(all_present(*key)).select(*map(quoted, key), BRONZE_KEY).distinct()
-        left_out = replaced.join(changes.select(BRONZE_KEY), BRONZE_KEY, "left_anti")
+        replaced = replaced.where(all_present(*key)).select(*map(quoted, key), BRONZE_KEY)
+        left_out = replaced.distinct().join(changes.select(BRONZE_KEY), BRONZE_KEY, "left_anti")
         return union_all([changes, left_out.withColumn(CHANGE_TYPE, F.lit(DELETE))])
 
     def collisions(self, changes: DataFrame) -> DataFrame:

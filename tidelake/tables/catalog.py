@@ -24,7 +24,7 @@ def publish_folder(spark: SparkSession, folder: str) -> None:
     parent, _, namespace = folder.rpartition("/")
     comment = _comment(spark, namespace)
     if comment is not None and not comment.startswith(_OWNER):
-        raise DefinitionError(f"the catalog has a namespace {namespace} that serves another purpose")
+        raise DefinitionError(f"the namespace {namespace} already serves another purpose")
     for name in (namespace, _STORAGE):
         place = _literal(f"{parent}/catalog/{name}")
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(name)} LOCATION {place}")

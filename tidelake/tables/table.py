@@ -270,7 +270,9 @@ class Table:
         images = self._scan_changes(StructType(), commit.removals)
         return images.where(removes_row()).select(*ROW_ID)
 
-    def _without_removed(self, rows: DataFrame, commit: Commit, narrowed: bool = False) -> DataFrame:
+    def _without_removed(
+        self, rows: DataFrame, commit: Commit, narrowed: bool = False
+    ) -> DataFrame:
         """Leave out the removed rows, shuffling only ``rows`` that are narrowed down already."""
         if not commit.removals:
             return rows
@@ -360,7 +362,8 @@ class Table:
         """Without a column to store them by, whole tasks are dealt to folders, at no shuffle."""
         if folder_by:
             return self._write(rows, "data", folder_by)
-        return self._write(rows.withColumn(_PART, F.spark_partition_id() % n_folders), "data", _PART)
+        dealt = rows.withColumn(_PART, F.spark_partition_id() % n_folders)
+        return self._write(dealt, "data", _PART)
 
     def _write(
         self, rows: DataFrame, area: str, folder_by: str | None = None
