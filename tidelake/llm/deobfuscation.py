@@ -59,10 +59,11 @@ ORDER = 4
 N_SYMBOLS = 40
 # Longer spans are decoded in pieces of this many characters.
 LATTICE_LENGTH = 128
+# The reading of a character that was not meant at all.
+DROPPED = sys.maxunicode + 1
 
 _BORDER = 0
 _N_CONTEXTS = N_SYMBOLS ** (ORDER - 1)
-_DROPPED = sys.maxunicode + 1
 _UNITS_PER_NAT = 8
 _COST_BITS = 20
 
@@ -125,16 +126,20 @@ def restore(texts: pa.Array, model: np.ndarray, channel: Channel = Channel()) ->
     """Restore a batch of texts, decoding each of its distinct spans once."""
     counts, spans = _spans(pc.utf8_lower(texts).cast(pa.string()))
     coded = spans.dictionary_encode()
-    characters, lengths = _code_points(coded.dictionary)
+    decoded = [_decoded(part, model, channel) for part in portions(coded.dictionary)]
+    return pc.binary_join(lists_of(counts, pa.concat_arrays(decoded).take(coded.indices)), " ")
+
+
+def _decoded(spans: pa.Array, model: np.ndarray, channel: Channel) -> pa.Array:
+    characters, lengths = _code_points(spans)
     owners, pieces = expanded(-(-lengths // LATTICE_LENGTH))
     piece_lengths = np.minimum(LATTICE_LENGTH, lengths[owners] - pieces * LATTICE_LENGTH)
     path = cheapest_paths(lattice_of(characters, lengths, channel), piece_lengths, model)
 
     # Spans hold no line feed, so one can mark where each of them ends.
     path = np.insert(path, offsets_of(lengths)[1:], ord("\n"))
-    lines = path[path != _DROPPED].astype("<u4").tobytes().decode("utf-32-le")
-    decoded = pc.split_pattern(pa.array([lines]), "\n").flatten()
-    return pc.binary_join(lists_of(counts, decoded.take(coded.indices)), " ")
+    lines = path[path != DROPPED].astype("<u4").tobytes().decode("utf-32-le")
+    return pc.split_pattern(pa.array([lines]), "\n").flatten()[:-1]
 
 
 def lattice_of(characters: np.ndarray, lengths: np.ndarray, channel: Channel) -> Lattice:
@@ -157,10 +162,10 @@ def lattice_of(characters: np.ndarray, lengths: np.ndarray, channel: Channel) ->
 
     readings = [
         (np.arange(len(characters)), characters, sign_costs * ~(is_letter | is_space)),
-        (np.flatnonzero(is_stretched), _DROPPED, channel.stretched),
-        (np.flatnonzero(repeats & ~is_stretched), _DROPPED, channel.doubled),
-        (np.flatnonzero(separates & is_space), _DROPPED, channel.inserted_space),
-        (np.flatnonzero(separates & ~is_space), _DROPPED, channel.inserted_sign),
+        (np.flatnonzero(is_stretched), DROPPED, channel.stretched),
+        (np.flatnonzero(repeats & ~is_stretched), DROPPED, channel.doubled),
+        (np.flatnonzero(separates & is_space), DROPPED, channel.inserted_space),
+        (np.flatnonzero(separates & ~is_space), DROPPED, channel.inserted_sign),
     ]
     signs = np.flatnonzero(is_look_alike)
     for sign, letters in LOOK_ALIKES.items():
@@ -192,7 +197,7 @@ def cheapest_paths(lattice: Lattice, lengths: np.ndarray, model: np.ndarray) ->
         readings = lattice.offsets[positions] + choices
         owners, contexts, symbols = owners[parents], contexts[parents], lattice.symbols[readings]
 
-        emits = lattice.characters[readings] != _DROPPED
+        emits = lattice.characters[readings] != DROPPED
         grams = contexts * N_SYMBOLS + symbols
         totals = totals[parents] + lattice.costs[readings] + model[grams] * emits
         contexts = np.where(emits, grams % _N_CONTEXTS * (symbols != _BORDER), contexts)
@@ -230,9 +235,9 @@ def _code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _symbols(characters: np.ndarray) -> np.ndarray:
-    present = np.flatnonzero(np.bincount(characters)[:_DROPPED])
+    present = np.flatnonzero(np.bincount(characters)[:DROPPED])
     letters = present[np.array([chr(code).isalpha() for code in present.tolist()], bool)]
-    table = np.full(_DROPPED + 1, _BORDER, np.uint8)
+    table = np.full(DROPPED + 1, _BORDER, np.uint8)
     table[letters] = 27 + letters % (N_SYMBOLS - 27)
     table[ord("a") : ord("z") + 1] = np.arange(1, 27)
     return table[characters]
@@ -244,7 +249,7 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     characters, lengths = _code_points(words.distinct)
     symbols = np.insert(_symbols(characters), offsets_of(lengths)[1:], _BORDER).astype(np.int32)
     owners, places = expanded(lengths + 1)
-    grams = sum(np.roll(symbols, back) * (places >= back) * N_SYMBOLS**back for back in range(ORDER))
+    grams = sum(np.roll(symbols, n) * (places >= n) * N_SYMBOLS**n for n in range(ORDER))
     return grams, np.bincount(words.places)[owners]
 
 

@@ -1,10 +1,10 @@
 """Toxicity scores that see through leetspeak, spacing and repetition.
 
-Texts are first restored by :mod:`tidelake.llm.deobfuscation`. The score is a noisy-or over the
-words and word stems of the restored text: each learned trigger has its own chance of making a
-document toxic, and any one is enough. Unlike an average, this is not diluted by a long text.
+Texts are first restored by :mod:`tidelake.llm.deobfuscation`. The strength of a restored word is
+the smoothed share of toxic documents among those that hold it or one of its stems. A logistic
+regression over the few strongest words gives the score, which a long text therefore cannot dilute.
 
-Triggers are learned from a bounded sample. Scoring a corpus takes one scan and no shuffle.
+Both are learned from a bounded sample. Scoring a corpus takes one scan and no shuffle.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,9 @@ from tidelake.llm.arrays import (
     letters_only,
     lists_of,
     portions,
+    portions_with,
     run_starts,
+    sigmoid,
     string_hashes,
     words_of,
 )
@@ -31,130 +33,135 @@ from tidelake.session import Scratch
 
 # A word's features are the word itself and its first so many bytes.
 STEM_BYTES = (4, 5, 6, 7, 8)
+N_STRONGEST = 4
 
-_ITERATIONS = 30
-# The toxic documents that a trigger must explain before it counts at all.
-_DISCOUNT = 0.25
+# Every feature is taken to occur in so many more clean documents than were seen.
+_SMOOTHING = 5
+_PENALTY = 0.05
+_NEWTON_STEPS = 30
+
+
+class Lexicon(NamedTuple):
+    """The hashes of telling ``features``, with the documents and toxic ones that hold each."""
+
+    features: np.ndarray
+    n_documents: np.ndarray
+    n_toxic: np.ndarray
+
+    def strongest(self, texts: pa.Array, own_labels: np.ndarray | None = None) -> np.ndarray:
+        """Per text, the strengths of its strongest distinct words in falling order.
+
+        Texts that were counted come with their ``own_labels``, which are taken out again.
+        """
+        words = words_of(letters_only(texts))
+        hashes = string_hashes(words.distinct, STEM_BYTES).view(np.int64)
+        entries = pc.index_in(hashes.ravel(), pa.array(self.features)).fill_null(-1).to_numpy()
+        entries = entries.reshape(hashes.shape)
+        is_telling = (entries >= 0).any(axis=1)[words.places]
+        owners, places = _distinct(expanded(words.counts)[0][is_telling], words.places[is_telling])
+        entries = entries[places]
+        n_toxic, n_documents = self.n_toxic[entries], self.n_documents[entries]
+        if own_labels is not None:
+            n_toxic, n_documents = n_toxic - own_labels[owners, None], n_documents - 1
+        strengths = (n_toxic / (n_documents + _SMOOTHING) * (entries >= 0)).max(axis=1)
+
+        _, ranks = expanded(np.bincount(owners))
+        is_top = ranks < N_STRONGEST
+        found = np.zeros((len(texts), N_STRONGEST))
+        found[owners[is_top], ranks[is_top]] = strengths[np.lexsort((-strengths, owners))[is_top]]
+        return found
 
 
 class ToxicityModel(NamedTuple):
-    """The character model, the ``chances`` of the ``triggers``, and that of a text without any."""
+    """The character model, the lexicon, and the regression on the strongest words."""
 
     characters: np.ndarray
-    triggers: np.ndarray
-    chances: np.ndarray
-    base_chance: float
+    lexicon: Lexicon
+    weights: np.ndarray
+    bias: float
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_size: int = 30_000, max_triggers: int = 20_000
+    docs: DataFrame, labels: DataFrame, sample_size: int = 30_000, lexicon_size: int = 50_000
 ) -> ToxicityModel:
     """Fit a model to ``labels``, which has ``doc_id`` and a ``label`` of 0 or 1.
 
-    The character model is counted over all ``docs``. Triggers are fitted on at most
-    ``sample_size`` labelled ones, among the ``max_triggers`` features that lean most towards
-    label 1. Null labels are ignored. Without any label, every score is 0.
+    The character model is counted over all ``docs``. The rest is fitted on at most
+    ``sample_size`` labelled ones, and keeps the ``lexicon_size`` strongest features. Null labels
+    are ignored. Without any label of 1, every score is 0.
     """
     characters = learn_characters(docs)
     sample = labelled_sample(docs, labels, sample_size)
     with Scratch() as scratch:
-        sample = scratch.table(sample.withColumn("text", restored_text(characters)))
-        n_documents, toxic_share = sample.agg(F.count("*"), F.avg("label")).first()
-        if not toxic_share:
-            return ToxicityModel(characters, np.empty(0, np.int64), np.empty(0), 0.0)
-        candidates = _candidates(sample, toxic_share, max_triggers)
-        features = candidates["feature"].to_numpy()
-
-        @F.arrow_udf("array<long>")
-        def held(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                for portion in portions(texts):
-                    owners, found, _ = _occurrences(portion, features)
-                    yield lists_of(np.bincount(owners, minlength=len(portion)), found)
-
-        toxic = sample.where("label = 1").select("doc_id", held("text").alias("held")).toArrow()
-    held_by_toxic = toxic.sort_by("doc_id")["held"].combine_chunks()
-    chances, base = _fitted(held_by_toxic, candidates["n_documents"].to_numpy(), n_documents)
-    return ToxicityModel(characters, features[chances > 0], chances[chances > 0], base)
+        # Copies would vouch for each other's words, so each text counts once.
+        distinct = sample.select("label", "text").distinct()
+        sample = scratch.table(distinct.withColumn("text", restored_text(characters)))
+        lexicon = _lexicon(sample, lexicon_size)
+
+        @F.arrow_udf("array<double>")
+        def strongest(texts: pa.Array, own_labels: pa.Array) -> pa.Array:
+            parts = portions_with(texts, own_labels)
+            found = np.concatenate([lexicon.strongest(part, own.to_numpy()) for part, own in parts])
+            return lists_of(np.full(len(texts), N_STRONGEST), found.ravel())
+
+        examples = sorted(sample.select("label", strongest("text", "label")).collect())
+    if not any(label for label, _ in examples):
+        return ToxicityModel(characters, lexicon, np.zeros(N_STRONGEST), -np.inf)
+    *weights, bias = _regression(*map(np.array, zip(*examples, strict=True)))
+    return ToxicityModel(characters, lexicon, np.array(weights), bias)
 
 
 def toxicity_score(model: ToxicityModel) -> Column:
     """The probability that the column ``text`` is toxic, from all of its words.
 
-    A null or empty text gets the model's base chance. No other column is read, so equal texts
-    score alike.
+    A null or empty text scores like any text without a telling word. No other column is read, so
+    equal texts score alike.
     """
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for portion in portions(texts):
-                owners, found, _ = _occurrences(restore(portion, model.characters), model.triggers)
-                chances = model.chances[found]
-                yield pa.array(_noisy_or(owners, chances, model.base_chance, len(portion)))
+                strengths = model.lexicon.strongest(restore(portion, model.characters))
+                yield pa.array(sigmoid((strengths * model.weights).sum(axis=1) + model.bias))
 
     return score(whole_text())
 
 
-def _occurrences(
-    texts: pa.Array, features: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of a text and a place among ``features``, by default all that occur."""
-    words = words_of(letters_only(texts))
-    hashes = string_hashes(words.distinct, STEM_BYTES).view(np.int64)
-    if features is None:
-        features = pc.unique(hashes.ravel()).to_numpy()
-    places = pc.index_in(hashes.ravel(), pa.array(features)).fill_null(-1).to_numpy()
-    places = places.reshape(hashes.shape)
-    matters = (places >= 0).any(axis=1)[words.places]
-    found = places[words.places[matters]]
-    owners = expanded(words.counts)[0][matters, None]
-    pairs = np.sort(((owners << 32) | found)[found >= 0])
-    pairs = pairs[run_starts(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF, features
-
-
-def _candidates(sample: DataFrame, toxic_share: float, limit: int) -> pa.Table:
-    """The features with the clearest surplus of toxic documents, and how many hold each."""
-
+def _lexicon(sample: DataFrame, size: int) -> Lexicon:
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for label in (0, 1):
-                for portion in portions(batch["text"].filter(pc.equal(batch["label"], label))):
-                    _, found, features = _occurrences(portion)
-                    counts = np.bincount(found)
-                    yield pa.record_batch({"feature": features, "n": counts, "toxic": counts * label})
-
-    counts = (
-        sample.mapInArrow(count_features, "feature long, n long, toxic long")
-        .groupBy("feature")
-        .agg(F.sum("n").alias("n_documents"), F.sum("toxic").alias("toxic"))
-    )
-    share = F.col("toxic") / F.col("n_documents")
-    surplus = (share - toxic_share) * F.sqrt("n_documents")
-    leaning = counts.where((F.col("toxic") > 1) & (share > (1 + 2 * toxic_share) / 3))
-    return leaning.orderBy(surplus.desc(), "feature").limit(limit).toArrow()
-
-
-def _fitted(
-    held_by_toxic: pa.ListArray, holders: np.ndarray, n_documents: int
-) -> tuple[np.ndarray, float]:
-    """Expectation maximisation, in which a feature is credited with the documents it explains.
-
-    Clean documents count only through ``holders``. The discount drives features to zero that
-    merely occur beside better ones.
-    """
-    owners, _ = expanded(pc.list_value_length(held_by_toxic).to_numpy())
-    held = held_by_toxic.flatten().to_numpy()
-    chances = np.bincount(held, minlength=len(holders)) / (holders + 10) / 2
-    base = len(held_by_toxic) / n_documents / 2
-    for _ in range(_ITERATIONS):
-        explained = _noisy_or(owners, chances[held], base, len(held_by_toxic))
-        credit = np.bincount(held, chances[held] / explained[owners], len(holders))
-        chances = np.maximum(credit - _DISCOUNT, 0) / holders
-        base = max((base / explained).sum(), _DISCOUNT) / (n_documents + _DISCOUNT)
-    return chances, float(base)
-
-
-def _noisy_or(owners: np.ndarray, chances: np.ndarray, base: float, n_texts: int) -> np.ndarray:
-    return 1 - (1 - base) * np.exp(np.bincount(owners, np.log1p(-chances), n_texts))
+            for texts, labels in portions_with(batch["text"], batch["label"]):
+                words = words_of(letters_only(texts))
+                hashes = string_hashes(words.distinct, STEM_BYTES).view(np.int64)
+                features, entries = np.unique(hashes, return_inverse=True)
+                owners, places = _distinct(expanded(words.counts)[0], words.places)
+                owners, held = _distinct(owners[:, None], entries[places])
+                n_toxic = np.bincount(held, labels.to_numpy()[owners]).astype(np.int64)
+                yield pa.record_batch([features, np.bincount(held), n_toxic], Lexicon._fields)
+
+    partial = sample.mapInArrow(count_features, "features long, n_documents long, n_toxic long")
+    counts = partial.groupBy("features").sum("n_documents", "n_toxic").toDF(*Lexicon._fields)
+    strength = F.col("n_toxic") / (F.col("n_documents") + _SMOOTHING)
+    toxic_share = sample.agg(F.avg("label")).first()[0]
+    telling = counts.where((F.col("n_toxic") > 1) & (strength > toxic_share))
+    kept = telling.orderBy(strength.desc(), "features").limit(size).toArrow()
+    return Lexicon(*(column.to_numpy() for column in kept.columns))
+
+
+def _distinct(owners: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays, in order."""
+    pairs = np.sort((owners << 32) | places, axis=None)
+    pairs = pairs[run_starts(pairs)]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _regression(labels: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+    """The weights and, last, the bias of a ridge logistic regression, by Newton's method."""
+    inputs = np.column_stack([strengths, np.ones(len(labels))])
+    weights = np.zeros(inputs.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        scores = sigmoid(inputs @ weights)
+        curvature = (inputs.T * scores * (1 - scores)) @ inputs + _PENALTY * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, inputs.T @ (scores - labels) + _PENALTY * weights)
+    return weights
