@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.llm.arrays import PADDING, chunked, expanded, offsets_of, portions, unpacked
+from tidelake.llm.arrays import PADDING, chunked, expanded, offsets_of, portions, sigmoid, unpacked
 from tidelake.llm.corpus import labelled_sample, whole_text
 
 CHUNK_BYTES = 96
 FILTER_BYTES = 4
-N_FILTERS = 32
+N_FILTERS = 64
 N_HIDDEN = 32
 
 # With this overlap, every run of bytes that a filter can span lies within some chunk.
@@ -44,7 +44,8 @@ class Network(NamedTuple):
     def untrained(cls, random: np.random.Generator) -> "Network":
         """A network that scores every text 0.5."""
         parts = (
-            random.normal(0, 0.2, (FILTER_BYTES, 256, N_FILTERS)),
+            # With this mean, the greatest response in a chunk of ordinary text is about zero.
+            random.normal(-1.1, 1, (FILTER_BYTES, 256, N_FILTERS)),
             random.normal(0, N_FILTERS**-0.5, (N_FILTERS, N_HIDDEN)),
             np.zeros(N_HIDDEN),
             np.zeros(N_HIDDEN),
@@ -61,7 +62,7 @@ class Network(NamedTuple):
             lengths = np.maximum(chunks.lengths, 1.0)
             np.add.at(votes, chunks.owners, (self._hidden(pooled) @ self.vote_weights) * lengths)
             np.add.at(weights, chunks.owners, lengths)
-        return _sigmoid(votes / weights + self.vote_bias)
+        return sigmoid(votes / weights + self.vote_bias)
 
     def gradient(self, chunks: np.ndarray, owners: np.ndarray, labels: np.ndarray) -> "Network":
         """The gradient of the mean cross entropy of the documents that own the chunks."""
@@ -74,7 +75,7 @@ class Network(NamedTuple):
         shares = lengths / np.bincount(owners, lengths)[owners]
         log_odds = np.bincount(owners, (hidden @ self.vote_weights) * shares) + self.vote_bias
 
-        at_documents = (_sigmoid(log_odds) - labels) / len(labels)
+        at_documents = (sigmoid(log_odds) - labels) / len(labels)
         at_votes = at_documents[owners] * shares
         at_hidden = np.outer(at_votes, self.vote_weights) * (hidden > 0)
         at_pooled = at_hidden @ self.hidden_weights.T
@@ -119,8 +120,8 @@ def learn_quality(
 
     @F.arrow_udf("binary")
     def excerpt(texts: pa.Array) -> pa.Array:
-        spread = (_spread_chunks(texts[at : at + 1], chunks_per_document) for at in range(len(texts)))
-        return pa.array([chunks.tobytes() for chunks in spread], pa.binary())
+        each = (texts.slice(at, 1) for at in range(len(texts)))
+        return pa.array([_spread_chunks(text, chunks_per_document).tobytes() for text in each])
 
     sample = labelled_sample(docs, labels, sample_size).withColumn("text", excerpt("text"))
     examples = sample.toArrow().sort_by("doc_id")
@@ -169,7 +170,3 @@ def _fitted(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: i
             variance += (1 - _VARIANCE_DECAY) * (slope**2 - variance)
             part -= rate * mean / (np.sqrt(variance) + 1e-8)
     return network
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
