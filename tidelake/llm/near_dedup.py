@@ -111,8 +111,8 @@ def _classes(
         summary = linked.groupBy("label").agg(
             F.min("doc").alias("keeper"), F.count("*").alias("class_size")
         )
-        alone = members.where(F.isnull("node")).selectExpr("doc", "doc AS keeper", "1L AS class_size")
-        together = lookup(linked, summary, "label", "inner").select(*alone.columns)
+        together = lookup(linked, summary, "label", "inner").select("doc", "keeper", "class_size")
+        alone = members.where(F.isnull("node")).selectExpr("doc", "doc", "1L")
         return checkpointed(together.union(alone))
 
 
@@ -193,7 +193,8 @@ def _stray_seats(spread: DataFrame, scratch: Scratch) -> DataFrame:
     hosts = lookup(spread, n_visits, "hub", "inner")
     hosts = hosts.withColumn("probe_block", F.explode(_all_blocks("n_visits")))
     columns = "hub", "block", "probe_block", "node", "label"
-    return probes.selectExpr(*columns, "true AS is_probe").union(hosts.selectExpr(*columns, "false"))
+    probes = probes.selectExpr(*columns, "true AS is_probe")
+    return probes.union(hosts.selectExpr(*columns, "false AS is_probe"))
 
 
 def _all_blocks(n_blocks: str) -> Column:
@@ -218,8 +219,8 @@ def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
         roots[np.isin(roots, met)] = met.min()
         if not roots.any():
             break
-    joined = np.flatnonzero(roots != np.arange(len(roots)))
-    return pa.table({"a": labels.dictionary.take(roots[joined]), "b": labels.dictionary.take(joined)})
+    names, joined = labels.dictionary, np.flatnonzero(roots != np.arange(len(roots)))
+    return pa.table({"a": names.take(roots[joined]), "b": names.take(joined)})
 
 
 def _similarities(tile: pa.Table) -> Iterator[np.ndarray]:

@@ -19,7 +19,15 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.llm.arrays import expanded, lists_of, offsets_of, portions, run_starts, unpacked
+from tidelake.llm.arrays import (
+    expanded,
+    list_lengths,
+    lists_of,
+    offsets_of,
+    portions_with,
+    run_starts,
+    unpacked,
+)
 from tidelake.llm.corpus import whole_text
 
 # How byte-level vocabularies split a text before merging: contractions, letters, digits, other
@@ -29,7 +37,7 @@ SPLIT_PATTERN = (
 )
 
 _SECTIONS = "array<struct<name: string, start: long, end: long>>"
-_COUNTS = "doc_tokens long, n_unassigned long, counts array<struct<n_tokens: long, n_crossing: long>>"
+_COUNTS = "array<struct<n_tokens: long, n_crossing: long>>"
 _LONG_SPACE = 100_000
 
 
@@ -47,7 +55,7 @@ def line_sections() -> Column:
 
     @F.arrow_udf(_SECTIONS)
     def laid_out(lengths: pa.Array) -> pa.Array:
-        counts, sizes = pc.list_value_length(lengths).to_numpy(), lengths.flatten().to_numpy()
+        counts, sizes = list_lengths(lengths), lengths.flatten().to_numpy()
         _, places = expanded(counts)
         starts = offsets_of(sizes)[:-1]
         starts = starts - starts[np.arange(len(places)) - places]
@@ -92,19 +100,19 @@ def tokens_per_section(
     """
     vocabulary, crossing = Path(ranks_file).read_bytes(), Crossing(crossing)
 
-    @F.arrow_udf(_COUNTS)
+    @F.arrow_udf(f"doc_tokens long, n_unassigned long, counts {_COUNTS}")
     def attribute(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = SpanEncoder(vocabulary)
         for texts, spans in batches:
-            for portion in portions(texts):
-                own, spans = spans[: len(portion)], spans[len(portion) :]
+            for portion, own in portions_with(texts, spans):
                 yield _attributed(encoder, portion, own, crossing)
 
     rows = docs.select("doc_id", whole_text(), sections.cast(_SECTIONS).alias("sections"))
     rows = rows.withColumn("found", attribute("text", "sections")).select("*", "found.*")
     each = F.posexplode_outer(F.arrays_zip("sections", "counts")).alias("section_no", "section")
-    return rows.select("doc_id", each, "doc_tokens", "n_unassigned").select(
-        "doc_id", "section_no", "section.sections.*", "section.counts.*", "doc_tokens", "n_unassigned"
+    totals = "doc_tokens", "n_unassigned"
+    return rows.select("doc_id", each, *totals).select(
+        "doc_id", "section_no", "section.sections.*", "section.counts.*", *totals
     )
 
 
@@ -148,7 +156,7 @@ def _attributed(
     encoder: SpanEncoder, texts: pa.Array, sections: pa.Array, crossing: Crossing
 ) -> pa.StructArray:
     doc_tokens, token_starts, token_ends = encoder.spans(texts)
-    n_sections = pc.list_value_length(sections).fill_null(0).to_numpy()
+    n_sections = list_lengths(sections)
     owners, _ = expanded(n_sections)
     starts, ends = _section_spans(sections.flatten(), owners, pc.utf8_length(texts).to_numpy())
 
