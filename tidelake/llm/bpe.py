@@ -1,9 +1,9 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words, each distinct word is encoded once, and the ids are joined back
-to the positions at which it occurs. Word frequencies are extremely uneven, so that join has two
-halves: a bounded number of the most frequent words is broadcast, and only the occurrences of the
-others are shuffled to their ids. No frequent word ever meets in one task.
+The scan splits the texts into words, each distinct word of the corpus is encoded once, and its ids
+are joined back to the positions at which it occurs. Word frequencies are extremely uneven, so that
+join has two halves: a bounded number of the most frequent words is broadcast, and only the
+occurrences of the others are shuffled to their ids. No frequent word ever meets in one task.
 
 The joins with broadcast tables probe them with whole arrays inside the scan. One row per word or
 token would cost several times as much, and a further shuffle to put the documents together again.
@@ -18,11 +18,21 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidelake.llm.arrays import list_lengths, lists_of, offsets_of, slices_of
+from tidelake.llm.arrays import (
+    Words,
+    expanded,
+    list_lengths,
+    lists_of,
+    offsets_of,
+    slices_of,
+    words_of,
+)
 from tidelake.llm.corpus import document_key, whole_text
 from tidelake.operators.joins import lookup
 from tidelake.session import Scratch, checkpointed, shuffles_released
@@ -30,11 +40,11 @@ from tidelake.session import Scratch, checkpointed, shuffles_released
 BROADCAST_WORDS = 1_000_000
 BROADCAST_WORD_BYTES = 24
 
-# A word ends at ASCII white space, or where a full stop or comma follows a Latin letter. Such a
-# border is the same before and after normalisation; finer splitting is left to the tokenizer.
-_WORD = r"[^\s.,]++(?<=[a-zA-ZÀ-ÖØ-öø-ÿ])|\S++"
-_PROBE = "It's 42,  isn't it?\n\tYes. Café, no!"
-_WORDS_AT_ONCE = 1 << 20
+# A word ends at ASCII white space, or where punctuation follows a Latin letter. Such a border is
+# the same before and after normalisation; all finer splitting is left to the tokenizer.
+_INNER_BORDER = r"([a-zA-ZÀ-ÖØ-öø-ÿ])([!-&(-/:;?])"
+_PROBE = "It's 42,  isn't it?\n\tYes. Café (no)!"
+_BYTES_AT_ONCE = 6 << 20
 
 
 def encode(
@@ -46,27 +56,30 @@ def encode(
     spells out are recognised. Null and empty texts have no ids. Repeated rows and null ids are
     encoded like all others. A tokenizer that keeps white space in its tokens is refused.
     """
-    definition = _word_tokenizer(docs.sparkSession, tokenizer_file)
+    definition = _word_tokenizer(tokenizer_file)
     texts = docs.select(document_key(), whole_text())
     with Scratch() as scratch, shuffles_released(docs.sparkSession):
         words = scratch.table(_word_table(texts, definition))
         is_frequent = _is_frequent(words, broadcast_words)
-        frequent = words.where(is_frequent).select("word", "ids").toArrow()
-        known, known_ids = (column.combine_chunks() for column in frequent.columns)
+        frequent = _broadcast(words.where(is_frequent).select("word", "ids"))
         rare = checkpointed(
-            lookup(_other_words(texts, known), words.where(~is_frequent), "word", "inner")
+            lookup(_other_words(texts, frequent), words.where(~is_frequent), "word", "inner")
             .groupBy("doc")
             .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
         )
 
     def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _places_among(batch["words"], known)
-            for part in slices_of(list_lengths(found), _WORDS_AT_ONCE):
-                ids = _ids_by_position(found[part], known_ids, batch["rare"][part].flatten())
-                yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids})
-
-    rows = lookup(texts, rare, "doc").select("doc.doc_id", _words("text"), "rare")
+        known, known_ids = _received(frequent, "word", "ids")
+        for rows, words in _split(batches):
+            rare_ids = rows["rare"].flatten().cast(known_ids.type)
+            entries = _entries(words, known)
+            entries[entries < 0] = len(known) + np.arange(len(rare_ids))
+            by_word = pa.concat_arrays([known_ids, rare_ids]).take(entries)
+            counts = np.diff(offsets_of(list_lengths(by_word))[offsets_of(words.counts)])
+            ids = lists_of(counts, by_word.flatten())
+            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
+
+    rows = lookup(texts, rare, "doc").select("doc.doc_id", "text", "rare")
     return rows.mapInArrow(join_ids, f"{_column_type(rows, 'doc_id')}, ids array<int>")
 
 
@@ -87,21 +100,28 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return encoded.select("doc_id", "ids", F.concat_ws(" ", pieces).alias("decoded"))
 
 
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words")
+def _words(texts: pa.Array) -> Words:
+    return words_of(pc.replace_substring_regex(texts, _INNER_BORDER, r"\1 \2"))
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    for batch in batches:
+        for part in slices_of(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
+            yield batch[part], _words(batch["text"][part])
 
 
 def _column_type(rows: DataFrame, name: str) -> str:
     return rows.select(name).schema.toNullable().toDDL()
 
 
-def _word_tokenizer(spark: SparkSession, tokenizer_file: str) -> str:
+def _word_tokenizer(tokenizer_file: str) -> str:
     """The tokenizer's definition, once it is seen to encode words the same alone as in a text."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    words = spark.range(1).select(_words(F.lit(_PROBE))).first()[0]
-    whole, *parts = (tokenizer.encode(text, add_special_tokens=False) for text in [_PROBE, *words])
+    words = _words(pa.array([_PROBE]))
+    texts = [_PROBE, *words.distinct.take(words.places).tolist()]
+    whole, *parts = (tokenizer.encode(text, add_special_tokens=False) for text in texts)
     if whole.ids != [token for part in parts for token in part.ids]:
         raise ValueError(f"{Path(tokenizer_file).name} does not encode each word on its own")
     return tokenizer.to_str()
@@ -111,9 +131,8 @@ def _word_table(texts: DataFrame, definition: str) -> DataFrame:
     """Each distinct ``word`` with its ``count`` and its ``ids``."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = batch["words"].flatten().value_counts()
-            yield pa.record_batch(counts.flatten(), ["word", "count"])
+        for _, words in _split(batches):
+            yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.places)})
 
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -122,7 +141,7 @@ def _word_table(texts: DataFrame, definition: str) -> DataFrame:
             ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in words.tolist()]
             yield pa.array(ids, pa.list_(pa.int32()))
 
-    partial = texts.select(_words("text")).mapInArrow(count_words, "word string, count long")
+    partial = texts.select("text").mapInArrow(count_words, "word string, count long")
     words = partial.groupBy("word").agg(F.sum("count").alias("count"))
     return words.withColumn("ids", ids_of("word"))
 
@@ -138,32 +157,35 @@ def _is_frequent(words: DataFrame, limit: int) -> Column:
     return is_short & (grade >= min(fitting, default=math.inf))
 
 
-def _other_words(texts: DataFrame, known: pa.Array) -> DataFrame:
-    """Each ``doc`` and ``position`` at which a ``word`` occurs that is not among the ``known``."""
+def _broadcast(table: DataFrame) -> Broadcast:
+    """Send a table of bounded size to the executors, compressed."""
+    file = pa.BufferOutputStream()
+    pq.write_table(table.toArrow().sort_by(table.columns[0]), file, compression="zstd")
+    return table.sparkSession.sparkContext.broadcast(file.getvalue().to_pybytes())
 
-    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gaps = np.flatnonzero(_places_among(batch["words"], known).flatten().is_null())
-            firsts = offsets_of(list_lengths(batch["words"]))
-            owners = np.searchsorted(firsts, gaps, side="right") - 1
-            words = batch["words"].flatten().take(gaps)
-            columns = [batch["doc"].take(owners), gaps - firsts[owners], words]
-            yield pa.record_batch(columns, ["doc", "position", "word"])
 
-    columns = f"{_column_type(texts, 'doc')}, position long, word string"
-    return texts.select("doc", _words("text")).mapInArrow(missing, columns)
+def _received(table: Broadcast, *columns: str) -> list[pa.Array]:
+    rows = pq.ParquetFile(pa.BufferReader(table.value)).read(columns, use_threads=False)
+    return [column.combine_chunks() for column in rows.columns]
 
 
-def _places_among(words: pa.ListArray, known: pa.Array) -> pa.ListArray:
-    return lists_of(list_lengths(words), pc.index_in(words.flatten(), known))
+def _other_words(texts: DataFrame, frequent: Broadcast) -> DataFrame:
+    """Each ``doc`` and ``position`` at which a ``word`` occurs that is not a frequent one."""
+
+    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        [known] = _received(frequent, "word")
+        for rows, words in _split(batches):
+            gaps = _entries(words, known) < 0
+            owners, positions = (column[gaps] for column in expanded(words.counts))
+            columns = [rows["doc"].take(owners), positions, words.distinct.take(words.places[gaps])]
+            yield pa.record_batch(columns, ["doc", "position", "word"])
+
+    return texts.mapInArrow(missing, f"{_column_type(texts, 'doc')}, position long, word string")
 
 
-def _ids_by_position(places: pa.ListArray, known_ids: pa.Array, rare_ids: pa.Array) -> pa.Array:
-    """Concatenate the ids of each document's words, with the rare ones filling its gaps."""
-    found = places.flatten()
-    gaps = np.flatnonzero(found.is_null())
-    picks = np.arange(len(found))
-    picks[gaps] = len(found) + np.arange(len(rare_ids))
-    by_word = pa.concat_arrays([known_ids.take(found), rare_ids.cast(known_ids.type)]).take(picks)
-    offsets = offsets_of(list_lengths(by_word))[offsets_of(list_lengths(places))]
-    return lists_of(np.diff(offsets), by_word.flatten())
+def _entries(words: Words, known: pa.Array) -> np.ndarray:
+    """The place among ``known`` of the word at each position, or -1."""
+    found = pc.index_in(known, words.distinct)
+    entries = np.full(len(words.distinct), -1)
+    entries[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+    return entries[words.places]
