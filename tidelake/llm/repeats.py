@@ -20,17 +20,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.llm.anchors import STRETCH_BYTES, segments_of
 from tidelake.llm.arrays import (
     expanded,
+    list_lengths,
     lists_of,
     offsets_of,
     packed,
-    portions,
+    portions_with,
     run_starts,
     unpacked,
 )
@@ -41,9 +41,11 @@ from tidelake.session import Scratch, checkpointed, shuffle_partitions, shuffles
 
 WINDOW_BYTES = 200
 FIRST_ANCHOR_BYTES = 40
-# The bytes that one task merges, the shards they come in, and the most that one anchor adds.
-GROUP_BYTES = 2 << 20
+# A group is small enough to be merged within the processor's cache. A task takes several.
+GROUP_BYTES = 384 << 10
+GROUPS_PER_TASK = 16
 SHARDS_PER_GROUP = 4
+# The most that one anchor adds to its group.
 ANCHOR_LOAD_BYTES = 256 << 10
 
 _SHARD = (
@@ -77,8 +79,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     @F.arrow_udf("removed array<struct<start: long, end: long>>, kept binary")
     def cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for data, covered in batches:
-            for portion in portions(data):
-                own, covered = covered[: len(portion)], covered[len(portion) :]
+            for portion, own in portions_with(data, covered):
                 yield _without_spans(portion, own)
 
     rows = lookup(texts, spans, "doc").withColumn("rest", cut_out("data", "spans"))
@@ -144,7 +145,9 @@ def _cut(rows: DataFrame, segments: Column) -> DataFrame:
 def _repeated_spans(strings: DataFrame, window: int) -> DataFrame:
     """The spans from ``start`` to ``end`` that repeated windows cover in the string ``name``."""
     n_bytes = strings.agg(F.sum("n_bytes")).first()[0] or 0
-    n_groups = max(shuffle_partitions(strings.sparkSession), math.ceil(n_bytes / GROUP_BYTES))
+    least = shuffle_partitions(strings.sparkSession)
+    n_groups = max(least, math.ceil(n_bytes / GROUP_BYTES))
+    n_tasks = max(least, n_groups // GROUPS_PER_TASK)
     dealt = strings.select(
         F.pmod(F.xxhash64("anchor"), F.lit(n_groups)).cast("int").alias("group"),
         F.pmod(F.hash("name"), F.lit(SHARDS_PER_GROUP)).alias("shard"),
@@ -152,10 +155,10 @@ def _repeated_spans(strings: DataFrame, window: int) -> DataFrame:
         "data",
     )
     return (
-        dealt.repartition(n_groups, "group", "shard")
+        dealt.repartition(n_tasks, "group", "shard")
         .groupBy("group", "shard")
         .applyInArrow(_transformed, _SHARD)
-        .repartitionById(n_groups, "group")
+        .repartitionById(n_tasks, "group")
         .groupBy("group")
         .applyInArrow(lambda shards: _merged(shards, window), "name binary, start long, end long")
     )
@@ -194,9 +197,9 @@ def _merged(shards: pa.Table, window: int) -> pa.Table:
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
     """Unite the spans of each text into maximal ones, and keep the bytes outside them."""
     data, offsets = unpacked(texts)
-    owners, _ = expanded(pc.list_value_length(spans).fill_null(0).to_numpy())
+    owners, _ = expanded(list_lengths(spans))
     # Sorted on their own, starts and ends still pair up to the same union.
-    starts, ends = (np.sort(edge.to_numpy() + offsets[owners]) for edge in spans.flatten().flatten())
+    starts, ends = np.sort(np.stack(spans.flatten().flatten()) + offsets[owners])
     opens = run_starts(owners) | (starts > np.roll(ends, 1))
     owners, starts, ends = owners[opens], starts[opens], ends[np.roll(opens, -1)]
 
