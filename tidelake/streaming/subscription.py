@@ -1,6 +1,7 @@
 """The row changes of a table as a streaming DataFrame, for any transformation and any sink."""
 
 import uuid
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,7 @@ class Subscription:
     It opens with the table's current rows as inserts and goes on with the images of every later
     commit. The table's own files cannot be streamed, as they appear before their commit does. So
     committed images are copied to an inbox, where each range of versions appears by one rename.
+    A folder serves one subscription at a time.
     """
 
     def __init__(self, table: Table, folder: str):
@@ -24,6 +26,7 @@ class Subscription:
         self.folder = folder.rstrip("/")
         self._inbox = f"{self.folder}/inbox"
         self._files = FileStore(table.spark, folder)
+        self._refreshing = Lock()
 
     def stream(self) -> DataFrame:
         """The images committed so far, and those that :meth:`refresh` adds later.
@@ -36,18 +39,21 @@ class Subscription:
 
     def refresh(self) -> None:
         """Pass on what has been committed since the last call."""
-        passed_on = max(map(int, self._files.subfolders(self._inbox)), default=None)
-        newest = self.table.version
-        if passed_on == newest:
-            return
-        is_new = passed_on is None
-        images = self.table.opening(newest) if is_new else self.table.changes(passed_on, newest)
-        draft = f"{self.folder}/drafts/{uuid.uuid4().hex}"
-        images.write.parquet(draft)
-        self._files.make_folder(self._inbox)
-        self._files.move(draft, f"{self._inbox}/{newest:012d}")
+        with self._refreshing:
+            passed_on = max(map(int, self._files.subfolders(self._inbox)), default=None)
+            newest = self.table.version
+            if passed_on is None:
+                self._deliver(self.table.opening(newest), newest)
+            elif passed_on < newest:
+                self._deliver(self.table.changes(passed_on, newest), newest)
 
     def keep_refreshing(self, every: str) -> StreamingQuery:
         """Look for new commits at that interval, for a subscriber that never stops."""
         feeds, progress = {UPSTREAM: self.table}, f"{self.folder}/progress"
         return watch_commits(feeds, self.table, progress, lambda *_: self.refresh(), every)
+
+    def _deliver(self, images: DataFrame, version: int) -> None:
+        draft = f"{self.folder}/drafts/{uuid.uuid4().hex}"
+        images.write.parquet(draft)
+        self._files.make_folder(self._inbox)
+        self._files.move(draft, f"{self._inbox}/{version:012d}")
