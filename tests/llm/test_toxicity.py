@@ -74,6 +74,8 @@ def test_decoding_finds_the_cheapest_of_all_paths(spans):
         ("5TUP1D!!", "stupid!!"),
         ("ka l o s e r, ne", "ka loser, ne"),
         ("i.d.i.o.t", "idiot"),
+        ("(1d107) $tup!d", "(idiot) stupid"),
+        ("lloosseerr", "loser"),
         ("stuuuuupiiid", "stupid"),
         ("w 0 r t h l 3 $ $", "worthless"),
         ("w000rthlesssss", "worthless"),

@@ -10,7 +10,7 @@ probabilities in eighths of a nat.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -53,6 +53,8 @@ LOOK_ALIKES = {
 }
 # The signs that may have been put between the letters of a word.
 SEPARATORS = " *-./_~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH JOINER}"
+# The signs that commonly stand right beside a word.
+PUNCTUATION = "!\"'(),.:;?"
 
 ORDER = 4
 # The model's symbols: the border of a word, the letters a to z, and classes of all other letters.
@@ -71,12 +73,13 @@ _COST_BITS = 20
 class Channel(NamedTuple):
     """What it costs to read a character in each way, in eighths of a nat."""
 
-    sign_as_itself: int = 32
-    sign_after_sign: int = 8
-    look_alike: int = 24
+    punctuation: int = 28
+    sign_in_word: int = 52
+    repeated_sign: int = 4
+    look_alike: int = 20
     inserted_space: int = 4
     inserted_sign: int = 24
-    doubled: int = 64
+    doubled: int = 48
     stretched: int = 8
 
 
@@ -150,15 +153,17 @@ def lattice_of(characters: np.ndarray, lengths: np.ndarray, channel: Channel) ->
     is_space = characters == ord(" ")
     # A span without any letter is a number or an ornament, not a disguised word.
     in_word = (np.bincount(owners[is_letter], minlength=len(lengths)) > 0)[owners]
-    is_look_alike = in_word & np.isin(characters, list(map(ord, LOOK_ALIKES)))
-    may_be_letter = is_letter | is_look_alike
+    is_look_alike = in_word & _among(characters, LOOK_ALIKES)
+    is_punctuation = _among(characters, PUNCTUATION)
+    is_unusual = is_look_alike & ~(is_punctuation & (~is_inner | np.roll(is_punctuation, -1)))
 
-    repeats = (places > 0) & ~run_starts(characters) & may_be_letter
+    repeats = (places > 0) & ~run_starts(characters) & (is_letter | is_look_alike)
     is_stretched = repeats & (np.roll(repeats, 1) | np.roll(repeats, -1))
-    separates = is_inner & np.roll(may_be_letter, 1) & np.roll(may_be_letter, -1)
-    separates &= np.isin(characters, list(map(ord, SEPARATORS)))
-    after_sign = (places > 0) & ~np.roll(is_letter | is_space, 1)
-    sign_costs = np.where(after_sign, channel.sign_after_sign, channel.sign_as_itself)
+    separates = is_inner & _among(characters, SEPARATORS)
+    separates &= np.roll(is_letter | is_unusual, 1) & np.roll(is_letter | is_unusual, -1)
+    sign_costs = np.select(
+        [repeats, is_unusual], [channel.repeated_sign, channel.sign_in_word], channel.punctuation
+    )
 
     readings = [
         (np.arange(len(characters)), characters, sign_costs * ~(is_letter | is_space)),
@@ -222,13 +227,17 @@ def cheapest_paths(lattice: Lattice, lengths: np.ndarray, model: np.ndarray) ->
 def _spans(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Spans per text, and the spans: tokens, or runs of three or more lone characters."""
     owners, tokens = split_at_spaces(texts)
-    is_lone = pc.utf8_length(pc.ascii_trim(tokens, "\"'(),.:;!?")).to_numpy() <= 1
+    is_lone = pc.utf8_length(pc.ascii_trim(tokens, PUNCTUATION)).to_numpy() <= 1
     follows = is_lone & np.roll(is_lone, 1) & ~run_starts(owners)
     firsts = np.flatnonzero(~(follows & (np.roll(follows, 1) | np.roll(follows, -1))))
     spans = pc.binary_join(lists_of(np.diff(firsts, append=len(tokens)), tokens), " ")
     return np.bincount(owners[firsts], minlength=len(texts)), spans
 
 
+def _among(characters: np.ndarray, signs: Iterable[str]) -> np.ndarray:
+    return np.isin(characters, list(map(ord, signs)))
+
+
 def _code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     wide = unpacked(strings)[0].tobytes().decode().encode("utf-32-le")
     return np.frombuffer(wide, "<i4"), pc.utf8_length(strings).to_numpy()
