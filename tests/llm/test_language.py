@@ -13,10 +13,10 @@ from tidelake.llm.language import SuffixAutomaton, identify_languages, learn_lan
 SYLLABLES = {"aa": "ka ne mi to ru sa", "bb": "ak en im ot ur as", "cc": "да не ми то ру са"}
 
 
-def longest_matches(text: bytes, reference: bytes) -> int:
+def longest_matches(text: bytes, specimen: bytes) -> int:
     phrases = 0
     while text:
-        length = max(n for n in range(len(text) + 1) if text[:n] in reference)
+        length = max(n for n in range(len(text) + 1) if text[:n] in specimen)
         phrases, text = phrases + 1, text[max(1, length) :]
     return phrases
 
@@ -31,12 +31,12 @@ def labelled(spark, sizes: dict[str, int], first_seed: int = 0):
 
 
 @given(st.text("abé ", max_size=60), st.lists(st.text("abéz ", max_size=30), min_size=1))
-def test_the_automaton_finds_the_longest_matches(reference, texts):
+def test_the_automaton_finds_the_longest_matches(specimen, texts):
     [blocks] = chunked(pa.array(texts), 64)
 
-    found = SuffixAutomaton.of(reference.encode()).count_phrases(blocks)
+    found = SuffixAutomaton.of(specimen.encode()).count_phrases(blocks)
 
-    assert found.tolist() == [longest_matches(text.encode(), reference.encode()) for text in texts]
+    assert found.tolist() == [longest_matches(text.encode(), specimen.encode()) for text in texts]
 
 
 def test_held_out_texts_are_identified_although_one_language_dominates(spark):
@@ -56,13 +56,13 @@ def test_the_whole_text_decides_and_not_its_start(spark):
     assert identify_languages(documents(spark, [(1, text)]), automata).first().lang_pred == "bb"
 
 
-def test_references_stay_within_their_bounds(spark):
+def test_specimens_stay_within_their_bounds(spark):
     docs = labelled(spark, {"aa": 200, "bb": 200, "cc": 1})
 
     automata = learn_languages(docs, total_bytes=3072)
 
     assert set(automata) == set(SYLLABLES)
-    assert all(0 < one.reference_bytes < 1030 for one in automata.values())
+    assert all(0 < one.specimen_bytes < 1030 for one in automata.values())
     with pytest.raises(ValueError, match="2 languages at most"):
         learn_languages(docs, total_bytes=512)
 

@@ -1,11 +1,11 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-Every language has a reference text. A document is cut into phrases, each the longest match that
-the reference offers at that point, by walking the reference's suffix automaton. Text of the same
+Every language has a specimen text. A document is cut into phrases, each the longest match that
+the specimen offers at that point, by walking the specimen's suffix automaton. Text of the same
 language matches further and so needs fewer phrases. Each phrase is weighted by the bits that name
-it in a reference of that size, which makes the counts estimates of cross entropy.
+it in a specimen of that size, which makes the counts estimates of cross entropy.
 
-References are a bounded sample of the labelled text, and their automata go to every task, so
+Specimens are a bounded sample of the labelled text, and their automata go to every task, so
 identifying a corpus takes one scan and no shuffle.
 """
 
@@ -33,29 +33,29 @@ _OVERSAMPLING = 4
 
 
 class SuffixAutomaton(NamedTuple):
-    """Accepts the substrings of a reference, in at most 36 bytes per byte of it.
+    """Accepts the substrings of a specimen, in at most 36 bytes per byte of it.
 
     State ``s`` has an edge for each bit of ``masks[s]``; their targets follow one another from
     ``targets[first_edges[s]]``. State 0 is the start, and the last state has no edges.
     """
 
-    reference_bytes: int
+    specimen_bytes: int
     bit_of_byte: np.ndarray
     masks: np.ndarray
     first_edges: np.ndarray
     targets: np.ndarray
 
     @classmethod
-    def of(cls, reference: bytes) -> "SuffixAutomaton":
-        data = np.frombuffer(reference, np.uint8)
+    def of(cls, specimen: bytes) -> "SuffixAutomaton":
+        data = np.frombuffer(specimen, np.uint8)
         counts = np.bincount(data, minlength=256)
         ranks = np.argsort(np.argsort(-counts, kind="stable"))
         symbols = np.where(counts > 0, np.minimum(ranks, _RARE), _UNSEEN)
         states = [*_substring_edges(symbols[data].tolist()), {}]
-        # A byte that the reference lacks is a phrase of its own.
+        # A byte that the specimen lacks is a phrase of its own.
         states[0][_UNSEEN] = len(states) - 1
         return cls(
-            len(reference),
+            len(specimen),
             np.uint64(1) << symbols.astype(np.uint64),
             np.array([sum(1 << symbol for symbol in edges) for edges in states], np.uint64),
             offsets_of([len(edges) for edges in states]).astype(np.int32),
@@ -64,7 +64,7 @@ class SuffixAutomaton(NamedTuple):
 
     @property
     def bits_per_phrase(self) -> float:
-        return math.log2(self.reference_bytes + 1) + _LENGTH_BITS
+        return math.log2(self.specimen_bytes + 1) + _LENGTH_BITS
 
     def count_phrases(self, blocks: Chunks) -> np.ndarray:
         """The number of longest matches into which each block falls."""
@@ -87,7 +87,7 @@ def learn_languages(
 ) -> dict[str, SuffixAutomaton]:
     """An automaton for each value of ``lang``, from passages sampled evenly from its texts.
 
-    A reference has at most ``language_bytes``, and all together at most ``total_bytes``, which
+    A specimen has at most ``language_bytes``, and all together at most ``total_bytes``, which
     bounds the model. Rows with a null ``lang`` or without a letter teach nothing, and a passage
     that is repeated counts once.
     """
@@ -98,7 +98,7 @@ def learn_languages(
     totals = texts.groupBy("lang").agg(F.sum(F.length("text")).alias("n_bytes"))
     sizes = totals.limit(most_languages + 1).toArrow()
     if len(sizes) > most_languages:
-        raise ValueError(f"total_bytes holds references for {most_languages} languages at most")
+        raise ValueError(f"total_bytes holds specimens for {most_languages} languages at most")
     if not len(sizes):
         return {}
 
@@ -115,8 +115,8 @@ def learn_languages(
         .withColumn("place", F.row_number().over(drawn))
         .where(F.col("place") <= n_passages)
     )
-    references = passages.groupBy("lang").agg(F.sort_array(F.collect_list("passage")))
-    return {lang: SuffixAutomaton.of(_reference(parts)) for lang, parts in references.collect()}
+    specimens = passages.groupBy("lang").agg(F.sort_array(F.collect_list("passage")))
+    return {lang: SuffixAutomaton.of(_specimen(parts)) for lang, parts in specimens.collect()}
 
 
 def identify_languages(docs: DataFrame, automata: Mapping[str, SuffixAutomaton]) -> DataFrame:
@@ -140,14 +140,14 @@ def identify_languages(docs: DataFrame, automata: Mapping[str, SuffixAutomaton])
                     [winners, 1 / odds.sum(axis=0)], ["lang_pred", "score"]
                 )
 
-    verdict = undetermined
+    found = undetermined
     if languages:
-        verdict = F.when(_has_letter(), identify(whole_text())).otherwise(undetermined)
-    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+        found = F.when(_has_letter(), identify(whole_text())).otherwise(undetermined)
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def normalised_phrases(texts: pa.Array, automata: list[SuffixAutomaton]) -> np.ndarray:
-    """Phrases per automaton and text, in units of a phrase of the largest reference."""
+    """Phrases per automaton and text, in units of a phrase of the largest specimen."""
     phrases = np.zeros((len(automata), len(texts)))
     for blocks in chunked(letters_only(texts), BLOCK_BYTES, at_once=16384):
         for totals, automaton in zip(phrases, automata, strict=True):
@@ -160,7 +160,7 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _reference(passages: list[bytes]) -> bytes:
+def _specimen(passages: list[bytes]) -> bytes:
     text = b" ".join(passages).decode(errors="ignore")
     return letters_only(pa.array([text]))[0].as_py().encode()
 
