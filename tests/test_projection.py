@@ -49,6 +49,7 @@ def test_case_layout_and_comments_do_not_matter(feed, text, values):
         "SELECT code AS `from item` /* a /* nested */ from item */ FROM items WHERE code <> ';'",
         "SELECT code FROM items WHERE valid_from > 0 ORDER BY code",
         "SELECT code FROM items ORDER BY code",
+        "SELECT code FROM items WHERE valid_from > 0 |> EXTEND upper(code) AS loud",
         "WITH dated AS (SELECT * FROM items WHERE valid_from > 0) SELECT upper(code) FROM dated",
         "SELECT twice FROM (SELECT valid_from * 2 AS twice FROM items) WHERE twice IS NULL",
         "SELECT code, 1 / (valid_from - 1) FROM items WHERE valid_from IS DISTINCT FROM 1",

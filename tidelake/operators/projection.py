@@ -21,11 +21,11 @@ _TOKEN = re.compile(
     rf"""(?P<comment>--(?:\\\n|[^\r\n])*|/\*)
       | [rR]'[^']*' | [rR]"[^"]*" | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*"
       | (?:(?:{_NAME})\s*\.\s*)*(?P<name>{_NAME})
-      | \S""",
+      | \|> | \S""",
     re.VERBOSE | re.DOTALL,
 )
 _COMMENT_BRACKET = re.compile(r"/\*|\*/")
-_FURTHER_CLAUSES = {"select", "join", "order", "sort", "cluster", "distribute", "window"}
+_FURTHER_CLAUSES = {"select", "join", "order", "sort", "cluster", "distribute", "window", "|>"}
 # The operators of an analysed plan whose result for one row depends on other rows.
 _ACROSS_ROWS = re.compile(
     r"^[ :+|-]*(Aggregate|Window|Distinct|GlobalLimit|Offset|Sample|Union|Except|Intersect)\b",
