@@ -31,7 +31,7 @@ THRESHOLD = 0.8
 # A pair of similarity 0.8 shares none of these bands once in 20,000 times.
 N_BANDS, BAND_SAMPLES = 25, 5
 # A block of a neighbourhood has about so many vectors and shingles at most.
-BLOCK_VECTORS, BLOCK_SHINGLES = 512, 1 << 20
+BLOCK_VECTORS, BLOCK_SHINGLES = 128, 1 << 20
 
 _SHINGLES_AT_ONCE = 256
 _ROUNDING = 1e-7
