@@ -4,7 +4,8 @@ A corpus has nearly as many distinct shingles as words, so their frequencies can
 broadcast nor joined row by row at a bearable price. Instead the documents are dealt into batches
 and the shingles' hash range into as many parts. Each batch sends each part one packed list of its
 distinct shingles with their counts. A part adds them up and answers with the weights in the same
-order. A shingle costs about seven bytes, and even the most common one is sent only once per batch.
+order. Even the most common shingle is sent only once per batch. A shingle costs about seven bytes
+up to a terabyte of text; beyond that the lists grow short, and it comes to cost a whole row.
 """
 
 import math
@@ -56,9 +57,10 @@ def tfidf_vectors(docs: DataFrame, n_words: int, least_shared: float = 0.0) -> D
     n_rows, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     # A row costs a task some memory even if its text is empty.
     load = (n_bytes or 0) + 64 * n_rows
-    n_batches = max(shuffle_partitions(docs.sparkSession), math.ceil(load / BATCH_BYTES))
+    n_tasks = shuffle_partitions(docs.sparkSession)
+    n_batches = n_tasks * max(1, math.ceil(load / BATCH_BYTES / n_tasks))
     batches = texts.withColumn("batch", F.pmod(F.xxhash64("doc"), F.lit(n_batches)).cast("int"))
-    batches = batches.repartitionById(n_batches, "batch")
+    batches = batches.repartitionById(n_tasks, "batch")
 
     answers = (
         batches.groupBy("batch")
@@ -66,10 +68,10 @@ def tfidf_vectors(docs: DataFrame, n_words: int, least_shared: float = 0.0) -> D
             lambda batch: _counts_by_part(batch, n_words, n_batches),
             "part int, sender int, fingerprints binary, counts binary",
         )
-        .repartitionById(n_batches, "part")
+        .repartitionById(n_tasks, "part")
         .groupBy("part")
         .applyInArrow(lambda part: _answers(part, n_rows), "part int, sender int, idf binary")
-        .repartitionById(n_batches, "sender")
+        .repartitionById(n_tasks, "sender")
     )
     return (
         batches.groupBy("batch")
