@@ -18,7 +18,7 @@ from tidelake.operators.multiset import expand_copies
 from tidelake.operators.running import as_of_join, running_sum, with_running
 from tidelake.plans.erasure import verify_erased
 from tidelake.queries import audits, feeds, privacy
-from tidelake.session import Scratch, checkpointed, shared_root
+from tidelake.session import Scratch, checkpointed, checkpoints_released, shared_root
 from tidelake.tables import commits
 from tidelake.tables import table as table_module
 from tidelake.tables.maintenance import expire_versions
@@ -102,6 +102,7 @@ def test_a_full_read_shuffles_nothing_or_what_too_many_removals_touch(
     assert table.merge(deletes, change_file_rules("k")).n_removals == 400
     assert bag(table.read()) == bag(random_keys.where("id % 100 > 0"))
     assert shuffled_rows(table.read()) <= most_shuffled
+    assert shuffled_rows(table.read(near=deletes.select("k"))) < 2500
 
 
 def test_folding_share_by_share_keeps_reads_free_of_shuffles_and_jobs(
@@ -212,6 +213,15 @@ def test_scratch_tables_go_when_they_are_released_or_their_job_fails(spark):
     assert not files[1].exists()
 
 
+def test_checkpoints_can_be_tied_to_a_block(spark):
+    with checkpoints_released():
+        inside = checkpointed(spark.range(3))
+    outside = checkpointed(spark.range(3))
+
+    files = [Path(one.inputFiles()[0].removeprefix("file:")) for one in (inside, outside)]
+    assert [path.exists() for path in files] == [False, True]
+
+
 def test_an_erasure_leaves_nothing_but_the_cleaned_copies(spark, extracts):
     shared = Path(shared_root(spark).removeprefix("file:"))
     before = set(shared.iterdir())

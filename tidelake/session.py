@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,6 +34,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHECKPOINT_OWNER: ContextVar["Scratch | None"] = ContextVar("checkpoint_owner", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -71,6 +74,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     Unlike ``DataFrame.checkpoint``, a Parquet table can be read by column and has a known size.
     Estimated sizes would be multiplied from one pass of a loop to the next, until planning stalls.
     """
+    if scratch := _CHECKPOINT_OWNER.get():
+        return scratch.table(rows)
     return _stored(rows, shared_folder(rows.sparkSession, "checkpoint"))
 
 
@@ -103,6 +108,17 @@ class Scratch:
             FileStore(table.sparkSession, folder).remove(folder)
 
 
+@contextmanager
+def checkpoints_released() -> Iterator[None]:
+    """Remove what :func:`checkpointed` stores during a block, once that block has ended."""
+    with Scratch() as scratch:
+        earlier = _CHECKPOINT_OWNER.set(scratch)
+        try:
+            yield
+        finally:
+            _CHECKPOINT_OWNER.reset(earlier)
+
+
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -242,10 +242,9 @@ class Table:
             for name, new in _ids_of_added_rows(commit).items()
         }
         written = self._write(_stamped(images.withColumns(ids), commit), "changes")
-        commit = replace(commit, changes=written, pending=commit.pending + written)
+        commit = self._counted(replace(commit, changes=written, pending=commit.pending + written))
         if commit.folder_by:
             return self.publish(self._folded_by_folder(commit))
-        commit = self._counted(commit)
         if commit.retiring or _is_due_for_folding(commit):
             commit = self._counted(self._partly_folded(commit))
         if len(commit.pending) >= MAX_PENDING_FOLDERS:
@@ -303,7 +302,7 @@ class Table:
         """
         if not commit.retiring:
             added = self._rewritten(replace(commit, base=()), bytes_in(commit.pending), commit)
-            base, n_stale = commit.base + added, len(commit.base)
+            base, n_stale = commit.base + added, 0 if commit.n_removals == 0 else len(commit.base)
             commit = replace(commit, pending=(), retiring=commit.pending)
         else:
             share = bytes_in(commit.base) / FOLD_STEPS
