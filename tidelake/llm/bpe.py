@@ -39,6 +39,8 @@ from tidelake.session import Scratch, checkpointed, shuffles_released
 
 BROADCAST_WORDS = 1_000_000
 BROADCAST_WORD_BYTES = 24
+# Shuffling fewer occurrences than this costs less than sending their word to every executor.
+BROADCAST_FROM_COUNT = 4
 
 # A word ends at ASCII white space, or where punctuation follows a Latin letter. Such a border is
 # the same before and after normalisation; all finer splitting is left to the tokenizer.
@@ -149,18 +151,19 @@ def _word_table(texts: DataFrame, definition: str) -> DataFrame:
 def _is_frequent(words: DataFrame, limit: int) -> Column:
     """A condition that at most ``limit`` short words meet, the most frequent ones."""
     is_short = F.octet_length("word") <= BROADCAST_WORD_BYTES
+    pays_off = is_short & (F.col("count") >= BROADCAST_FROM_COUNT)
     # Eight grades per doubling keep the histogram at a few hundred rows for any corpus.
     grade = F.floor(8 * F.log2("count"))
-    histogram = sorted(words.where(is_short).groupBy(grade).count().collect(), reverse=True)
+    histogram = sorted(words.where(pays_off).groupBy(grade).count().collect(), reverse=True)
     totals = accumulate(n_words for _, n_words in histogram)
     fitting = [row[0] for row, total in zip(histogram, totals, strict=True) if total <= limit]
-    return is_short & (grade >= min(fitting, default=math.inf))
+    return pays_off & (grade >= min(fitting, default=math.inf))
 
 
 def _broadcast(table: DataFrame) -> Broadcast:
     """Send a table of bounded size to the executors, compressed."""
     file = pa.BufferOutputStream()
-    pq.write_table(table.toArrow().sort_by(table.columns[0]), file, compression="zstd")
+    pq.write_table(table.toArrow(), file, compression="zstd")
     return table.sparkSession.sparkContext.broadcast(file.getvalue().to_pybytes())
 
 
