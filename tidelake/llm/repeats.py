@@ -41,9 +41,8 @@ from tidelake.session import Scratch, checkpointed, shuffle_partitions, shuffles
 
 WINDOW_BYTES = 200
 FIRST_ANCHOR_BYTES = 40
-# A group is small enough to be merged within the processor's cache. A task takes several.
+# A group is small enough to be merged within the processor's cache.
 GROUP_BYTES = 384 << 10
-GROUPS_PER_TASK = 16
 SHARDS_PER_GROUP = 4
 # The most that one anchor adds to its group.
 ANCHOR_LOAD_BYTES = 256 << 10
@@ -119,15 +118,17 @@ def _shared_segments(
     texts: DataFrame, window: int, anchor_bytes: int, scratch: Scratch
 ) -> DataFrame:
     """The segments whose anchor occurs twice. Only these are ever copied out of their texts."""
-    outlines = texts.select("doc", segments_of("data", window, anchor_bytes).alias("segments"))
-    segments = scratch.table(outlines).select("doc", F.inline("segments"))
+    cuts = segments_of("data", window, anchor_bytes).alias("segments")
+    outlines = scratch.table(texts.select("doc", cuts))
+    segments = outlines.select("doc", F.inline("segments"))
     shared = segments.groupBy("anchor").agg(F.sum("n_anchors").alias("total")).where("total > 1")
-    wanted = (
+    wanted = scratch.table(
         lookup(segments, shared, "anchor", "left_semi")
         .groupBy("doc")
         .agg(F.collect_set(F.struct(*segments.columns[1:])).alias("segments"))
     )
-    rows = lookup(texts, scratch.table(wanted), "doc", "inner")
+    scratch.release(outlines)
+    rows = lookup(texts, wanted, "doc", "inner")
     return _cut(rows.withColumn("at", F.lit(0)), F.col("segments"))
 
 
@@ -145,9 +146,8 @@ def _cut(rows: DataFrame, segments: Column) -> DataFrame:
 def _repeated_spans(strings: DataFrame, window: int) -> DataFrame:
     """The spans from ``start`` to ``end`` that repeated windows cover in the string ``name``."""
     n_bytes = strings.agg(F.sum("n_bytes")).first()[0] or 0
-    least = shuffle_partitions(strings.sparkSession)
-    n_groups = max(least, math.ceil(n_bytes / GROUP_BYTES))
-    n_tasks = max(least, n_groups // GROUPS_PER_TASK)
+    n_tasks = shuffle_partitions(strings.sparkSession)
+    n_groups = n_tasks * max(1, math.ceil(n_bytes / GROUP_BYTES / n_tasks))
     dealt = strings.select(
         F.pmod(F.xxhash64("anchor"), F.lit(n_groups)).cast("int").alias("group"),
         F.pmod(F.hash("name"), F.lit(SHARDS_PER_GROUP)).alias("shard"),
