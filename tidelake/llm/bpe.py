@@ -33,7 +33,7 @@ from tidelake.llm.arrays import (
     slices_of,
     words_of,
 )
-from tidelake.llm.corpus import document_key, whole_text
+from tidelake.llm.corpus import document_key, use_small_batches, whole_text
 from tidelake.operators.joins import lookup
 from tidelake.session import Scratch, checkpointed, shuffles_released
 
@@ -58,6 +58,7 @@ def encode(
     spells out are recognised. Null and empty texts have no ids. Repeated rows and null ids are
     encoded like all others. A tokenizer that keeps white space in its tokens is refused.
     """
+    use_small_batches(docs.sparkSession)
     definition = _word_tokenizer(tokenizer_file)
     texts = docs.select(document_key(), whole_text())
     with Scratch() as scratch, shuffles_released(docs.sparkSession):

@@ -1,11 +1,21 @@
 """What all operators agree on about a table of documents."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FRACTION_STEPS = 1 << 53
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a few megabytes of text at a time, unless it says otherwise.
+
+    Every batch is held several times over outside the heap, where Spark cannot spill it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "6m")
+
+
 def whole_text() -> Column:
     """The column ``text``, with null as empty and malformed bytes as replacement characters."""
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")

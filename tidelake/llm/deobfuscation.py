@@ -30,7 +30,7 @@ from tidelake.llm.arrays import (
     unpacked,
     words_of,
 )
-from tidelake.llm.corpus import whole_text
+from tidelake.llm.corpus import use_small_batches, whole_text
 
 # The letters that a sign may stand for.
 LOOK_ALIKES = {
@@ -103,6 +103,7 @@ def learn_characters(docs: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"gram": seen, "count": counts[seen]})
 
+    use_small_batches(docs.sparkSession)
     partial = docs.select(whole_text()).mapInArrow(count_grams, "gram long, count long")
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(N_SYMBOLS**ORDER)

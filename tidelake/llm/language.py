@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelake.llm.arrays import Chunks, chunked, letters_only, offsets_of, portions
-from tidelake.llm.corpus import fraction, text_bytes, whole_text
+from tidelake.llm.corpus import fraction, text_bytes, use_small_batches, whole_text
 
 UNDETERMINED = "und"
 PASSAGE_BYTES = 256
@@ -126,6 +126,7 @@ def identify_languages(docs: DataFrame, automata: Mapping[str, SuffixAutomaton])
     sorts first. A text that is null or has no letter is ``und`` with score 0, as is every text
     if no language was learned.
     """
+    use_small_batches(docs.sparkSession)
     languages = sorted(automata)
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.llm.arrays import PADDING, chunked, expanded, offsets_of, portions, sigmoid, unpacked
-from tidelake.llm.corpus import labelled_sample, whole_text
+from tidelake.llm.corpus import labelled_sample, use_small_batches, whole_text
 
 CHUNK_BYTES = 96
 FILTER_BYTES = 4
@@ -123,6 +123,7 @@ def learn_quality(
         each = (texts.slice(at, 1) for at in range(len(texts)))
         return pa.array([_spread_chunks(text, chunks_per_document).tobytes() for text in each])
 
+    use_small_batches(docs.sparkSession)
     sample = labelled_sample(docs, labels, sample_size).withColumn("text", excerpt("text"))
     examples = sample.toArrow().sort_by("doc_id")
     data, offsets = unpacked(examples["text"].combine_chunks())

@@ -35,7 +35,7 @@ from tidelake.llm.arrays import (
     unpacked,
 )
 from tidelake.llm.bwt import Transform, interleave, transform
-from tidelake.llm.corpus import document_key, text_bytes
+from tidelake.llm.corpus import document_key, text_bytes, use_small_batches
 from tidelake.operators.joins import lookup, union_all
 from tidelake.session import Scratch, checkpointed, shuffle_partitions, shuffles_released
 
@@ -65,6 +65,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """
     if not 1 <= window <= STRETCH_BYTES // 2:
         raise ValueError(f"the window must have 1 to {STRETCH_BYTES // 2} bytes")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(document_key(), text_bytes().alias("data"))
     with Scratch() as scratch, shuffles_released(docs.sparkSession):
         places, strings = _strings(texts, window, scratch)

@@ -27,7 +27,7 @@ from tidelake.llm.arrays import (
     unpacked,
     words_of,
 )
-from tidelake.llm.corpus import document_key, whole_text
+from tidelake.llm.corpus import document_key, use_small_batches, whole_text
 from tidelake.session import shuffle_partitions
 
 BATCH_BYTES = 8 << 20
@@ -53,6 +53,7 @@ def tfidf_vectors(docs: DataFrame, n_words: int, least_shared: float = 0.0) -> D
     ``tf * (1 + ln((1 + rows) / (1 + rows with the shingle)))``. Both columns are null where less
     than the share ``least_shared`` of the weight is on shingles that any other row has.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(document_key(), whole_text())
     n_rows, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     # A row costs a task some memory even if its text is empty.

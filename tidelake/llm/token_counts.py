@@ -28,7 +28,7 @@ from tidelake.llm.arrays import (
     run_starts,
     unpacked,
 )
-from tidelake.llm.corpus import whole_text
+from tidelake.llm.corpus import use_small_batches, whole_text
 
 # How byte-level vocabularies split a text before merging: contractions, letters, digits, other
 # signs, and white space.
@@ -98,6 +98,7 @@ def tokens_per_section(
     without sections gives one row whose section columns are null. Each input row is counted
     on its own, also if it is repeated.
     """
+    use_small_batches(docs.sparkSession)
     vocabulary, crossing = Path(ranks_file).read_bytes(), Crossing(crossing)
 
     @F.arrow_udf(f"doc_tokens long, n_unassigned long, counts {_COUNTS}")
