@@ -23,7 +23,7 @@ from tidelake.llm.queries import (
     read_table,
     tokenizer_file,
 )
-from tidelake.session import Scratch, checkpointed, shuffles_released
+from tidelake.session import Scratch, checkpointed, checkpoints_released, shuffles_released
 
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
@@ -64,7 +64,8 @@ def run_stages(spark: SparkSession, folder: str, stages: Sequence[Stage]) -> Dat
     *early, (_, last) = stages
     with Scratch() as scratch, shuffles_released(spark):
         for number, (_, stage) in enumerate(early):
-            spent, docs = docs, scratch.table(stage(spark, docs, folder))
+            with checkpoints_released():
+                spent, docs = docs, scratch.table(stage(spark, docs, folder))
             if number:
                 scratch.release(spent)
         return checkpointed(last(spark, docs, folder))
