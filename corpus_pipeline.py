@@ -1,7 +1,13 @@
-"""From raw documents to a filtered, deduplicated, mixed and tokenized training corpus."""
+"""From raw documents to a filtered, deduplicated, mixed and tokenized training corpus.
+
+Usage: spark-submit corpus_pipeline.py <folder of tables> <new output folder>
+"""
+
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidelake import build_session
 from tidelake.llm import stages
 
 STAGES = [
@@ -16,3 +22,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``, with a Parquet table after each."""
     return stages.run_stages(spark, sf_dir, STAGES)
+
+
+if __name__ == "__main__":
+    tables, output = sys.argv[1:]
+    run(build_session(), tables).write.parquet(output)
