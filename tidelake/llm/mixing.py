@@ -25,7 +25,7 @@ from tidelake.session import Scratch, checkpointed, shuffle_partitions
 
 TOKEN = r"[^\x20\x09-\x0D]+"
 _TOKEN_WITH_SPACE = rf"{TOKEN}[\x20\x09-\x0D]*"
-_SWAP_ROUNDS = 48
+_SWAP_STEPS = 48
 
 
 @dataclass(frozen=True)
@@ -128,12 +128,13 @@ def plan_mix(
     size = F.coalesce(F.regexp_count("text", F.lit(TOKEN)), F.lit(0)).cast("long")
     with Scratch() as scratch:
         sizes = scratch.table(docs.select(document_key("source"), "source", size.alias("size")))
-        sources = checkpointed(_with_draws(_targets(sizes, weights, share, max_epochs), block_tokens))
+        targets = _targets(sizes, weights, share, max_epochs)
+        sources = checkpointed(_with_draws(targets, block_tokens))
         numbered = lookup(sizes, sources.select("source", "source_no"), "source", nulls_match=True)
         shuffled = numbered.drop("source").withColumn("draw", F.xxhash64(F.lit(seed), "doc"))
         ends = {"end": running_sum(F.col("size"))}
-        laid_out = with_running(shuffled, "source_no", ["draw", "doc"], ends)
-        layout = checkpointed(laid_out.selectExpr("doc", "source_no", "end - size AS start", "size"))
+        placed = with_running(shuffled, "source_no", ["draw", "doc"], ends)
+        layout = checkpointed(placed.selectExpr("doc", "source_no", "end - size AS start", "size"))
     counts = _shard_counts(sources, shard_blocks, seed)
     return Mix(docs, sources, layout, _slots(counts, sources, block_tokens, seed), block_tokens)
 
@@ -149,7 +150,7 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, number), size) - at, size)
         return F.when(F.xxhash64(key, number, F.greatest(at, partner)) < 0, partner).otherwise(at)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_ROUNDS)), index.cast("long"), step)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_STEPS)), index.cast("long"), step)
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
@@ -212,7 +213,9 @@ def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
 
 def _slots(counts: DataFrame, sources: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     cursors = with_running(counts, "source_no", ["shard"], {"end": running_sum(F.col("count"))})
-    draws = lookup(cursors, sources, "source_no").withColumn(
+    # Counts are far smaller than the slots they stand for, so they are spread out first.
+    by_shard = lookup(cursors, sources, "source_no")
+    draws = by_shard.repartition(shuffle_partitions(counts.sparkSession), "shard").withColumn(
         "draw", F.explode(F.sequence(F.col("end") - F.col("count"), F.col("end") - 1))
     )
     size = F.col("source_size")
