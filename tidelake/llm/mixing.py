@@ -89,8 +89,9 @@ class Mix:
         parts = self.layout.where("size > 0").withColumn("block", F.explode(spanned))
         block_start = F.col("block") * self.block_tokens
         first, last = F.greatest(start, block_start), F.least(end, block_start + F.col("length"))
+        # Spark takes the slots to be as small as their counts, and would broadcast them.
         return (
-            parts.join(self.slots, ["source_no", "block"])
+            parts.join(self.slots.hint("merge"), ["source_no", "block"])
             .withColumns({"first": (first - start).cast("int"), "n": (last - first).cast("int")})
             .where("n > 0")
         )

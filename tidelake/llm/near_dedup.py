@@ -166,7 +166,9 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("rarity", "node"))["node"].alias("hub"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    return lookup(entries, hubs, "bucket", "inner").select("hub", "node", "n_shingles").distinct()
+    # Exploded rows are far larger than Spark's estimate, by which it might broadcast them.
+    sharing = lookup(entries.hint("merge"), hubs, "bucket", "inner")
+    return sharing.select("hub", "node", "n_shingles").distinct()
 
 
 def _in_blocks(neighbours: DataFrame) -> DataFrame:
@@ -204,7 +206,7 @@ def _all_blocks(n_blocks: str) -> Column:
 def _verified(seats: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Edges ``(a, b)`` between the labels that the similar pairs within each tile connect."""
     return (
-        lookup(seats, nodes.select("node", "shingles", "weights"), "node", "inner")
+        lookup(seats.hint("merge"), nodes.select("node", "shingles", "weights"), "node", "inner")
         .groupBy("hub", "block", "probe_block")
         .applyInArrow(lambda tile: _spanning_links(tile, threshold), "a binary, b binary")
     )
