@@ -141,11 +141,18 @@ def words_of(texts: pa.Array) -> Words:
 
 
 def string_hashes(strings: pa.Array, prefixes: Sequence[int] = ()) -> np.ndarray:
-    """Per string, a 64-bit hash of the whole and then one of its first n bytes for each prefix."""
+    """Per string, a 64-bit hash of the whole and then one of its first n bytes for each prefix.
+
+    A string that is no longer than a prefix repeats the hash of the whole.
+    """
     data, offsets = unpacked(strings)
     starts, ends = offsets[:-1], offsets[1:]
     _, places = expanded(ends - starts)
     totals = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(scrambled((((places + 1) << 8) | data).view(np.uint64)), out=totals[1:])
-    partial = [totals[np.minimum(ends, starts + n)] - totals[starts] for n in prefixes]
-    return np.stack([scrambled(totals[ends] - totals[starts]), *partial], axis=1)
+    whole = scrambled(totals[ends] - totals[starts])
+    partial = [
+        np.where(starts + n < ends, totals[np.minimum(ends, starts + n)] - totals[starts], whole)
+        for n in prefixes
+    ]
+    return np.stack([whole, *partial], axis=1)

@@ -2,7 +2,8 @@
 
 Texts are first restored by :mod:`tidelake.llm.deobfuscation`. The strength of a restored word is
 the smoothed share of toxic documents among those that hold it or one of its stems. A logistic
-regression over the few strongest words gives the score, which a long text therefore cannot dilute.
+regression over the few strongest words gives the score. It also sees the length, as a long text
+holds some strong word by chance, but on a bounded scale, so padding cannot hide real insults.
 
 Both are learned from a bounded sample. Scoring a corpus takes one scan and no shuffle.
 """
@@ -37,6 +38,7 @@ N_STRONGEST = 4
 
 # Every feature is taken to occur in so many more clean documents than were seen.
 _SMOOTHING = 5
+_MIDDLING_LENGTH = 2000
 _PENALTY = 0.05
 _NEWTON_STEPS = 30
 
@@ -48,8 +50,8 @@ class Lexicon(NamedTuple):
     n_documents: np.ndarray
     n_toxic: np.ndarray
 
-    def strongest(self, texts: pa.Array, own_labels: np.ndarray | None = None) -> np.ndarray:
-        """Per text, the strengths of its strongest distinct words in falling order.
+    def evidence(self, texts: pa.Array, own_labels: np.ndarray | None = None) -> np.ndarray:
+        """Per text, the strengths of its strongest distinct words in order, and its length.
 
         Texts that were counted come with their ``own_labels``, which are taken out again.
         """
@@ -69,11 +71,12 @@ class Lexicon(NamedTuple):
         is_top = ranks < N_STRONGEST
         found = np.zeros((len(texts), N_STRONGEST))
         found[owners[is_top], ranks[is_top]] = strengths[np.lexsort((-strengths, owners))[is_top]]
-        return found
+        lengths = pc.utf8_length(texts).to_numpy()
+        return np.column_stack([found, lengths / (lengths + _MIDDLING_LENGTH)])
 
 
 class ToxicityModel(NamedTuple):
-    """The character model, the lexicon, and the regression on the strongest words."""
+    """The character model, the lexicon, and the regression on its evidence."""
 
     characters: np.ndarray
     lexicon: Lexicon
@@ -99,14 +102,14 @@ def learn_toxicity(
         lexicon = _lexicon(sample, lexicon_size)
 
         @F.arrow_udf("array<double>")
-        def strongest(texts: pa.Array, own_labels: pa.Array) -> pa.Array:
+        def evidence(texts: pa.Array, own_labels: pa.Array) -> pa.Array:
             parts = portions_with(texts, own_labels)
-            found = np.concatenate([lexicon.strongest(part, own.to_numpy()) for part, own in parts])
-            return lists_of(np.full(len(texts), N_STRONGEST), found.ravel())
+            found = np.concatenate([lexicon.evidence(part, own.to_numpy()) for part, own in parts])
+            return lists_of(np.full(len(texts), found.shape[1]), found.ravel())
 
-        examples = sorted(sample.select("label", strongest("text", "label")).collect())
+        examples = sorted(sample.select("label", evidence("text", "label")).collect())
     if not any(label for label, _ in examples):
-        return ToxicityModel(characters, lexicon, np.zeros(N_STRONGEST), -np.inf)
+        return ToxicityModel(characters, lexicon, np.zeros(N_STRONGEST + 1), -np.inf)
     *weights, bias = _regression(*map(np.array, zip(*examples, strict=True)))
     return ToxicityModel(characters, lexicon, np.array(weights), bias)
 
@@ -122,8 +125,8 @@ def toxicity_score(model: ToxicityModel) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for portion in portions(texts):
-                strengths = model.lexicon.strongest(restore(portion, model.characters))
-                yield pa.array(sigmoid((strengths * model.weights).sum(axis=1) + model.bias))
+                found = model.lexicon.evidence(restore(portion, model.characters))
+                yield pa.array(sigmoid((found * model.weights).sum(axis=1) + model.bias))
 
     return score(whole_text())
 
@@ -156,9 +159,9 @@ def _distinct(owners: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.nd
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _regression(labels: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+def _regression(labels: np.ndarray, evidence: np.ndarray) -> np.ndarray:
     """The weights and, last, the bias of a ridge logistic regression, by Newton's method."""
-    inputs = np.column_stack([strengths, np.ones(len(labels))])
+    inputs = np.column_stack([evidence, np.ones(len(labels))])
     weights = np.zeros(inputs.shape[1])
     for _ in range(_NEWTON_STEPS):
         scores = sigmoid(inputs @ weights)
