@@ -77,8 +77,11 @@ def test_a_query_gives_what_spark_gives_for_its_text(spark, feed, text):
     ],
 )
 def test_a_query_that_looks_at_several_rows_is_refused(feed, text):
+    query = Projection.over_one_of(text, TABLES)
+
+    assert not query.is_plain
     with pytest.raises(DefinitionError, match="row-wise"):
-        Projection.over_one_of(text, TABLES).require_row_wise(feed)
+        query.require_row_wise(feed)
 
 
 def test_a_star_does_not_repeat_the_metadata(feed):

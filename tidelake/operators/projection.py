@@ -79,6 +79,11 @@ class Projection:
     def may_drop_rows(self) -> bool:
         return self.alias is None or self.condition is not None
 
+    @property
+    def is_plain(self) -> bool:
+        """True for a bare list of columns, which is row-wise without Spark having to be asked."""
+        return not self.may_drop_rows and not re.search(r"(?i)\(|\bdistinct\b", self.before)
+
     def run(self, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Evaluate the query with ``rows`` in place of its table.
 

@@ -76,7 +76,8 @@ class SilverTask:
         table, progress_folder = self.target(lake), lake.progress_folder(self.name)
         query = lake.definitions.query(self.query_file or self.table)
         bronze = bronze or lake.bronze(query.source)
-        query.require_row_wise(bronze.read(bronze.version))
+        if not query.is_plain:
+            query.require_row_wise(bronze.read(bronze.version))
         if self.mode == SilverMode.MIRROR:
             return maintain_mirror(bronze, query, table, progress_folder, every)
         if not table.exists():
