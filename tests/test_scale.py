@@ -133,7 +133,42 @@ def test_running_totals_of_a_hot_group_are_carried_across_slices(cluster, skewed
 
     in_one_window = F.sum("v").over(Window.partitionBy("k").orderBy("id"))
     assert bag(in_slices) == bag(skewed.withColumn("total", in_one_window))
-    assert len(in_slices.inputFiles()) > 10
+
+
+def test_running_totals_shuffle_each_row_once_and_evenly(cluster, skewed):
+    totals = with_running(skewed, "k", ["id"], {"total": running_sum(F.col("v"))})
+
+    assert shuffled_rows(totals) < 1.05 * 30_000 and not totals.inputFiles()
+    tasks = [(row.task,) for row in totals.withColumn("task", F.spark_partition_id()).collect()]
+    assert max(bag(tasks).values()) < 3000
+
+
+@pytest.mark.parametrize(
+    "order",
+    [
+        "timestamp_micros(v)",
+        "timestamp_micros(v)::TIMESTAMP_NTZ",
+        "IF(v > 900, double('NaN'), nullif(v, 7) / 3)",
+        "struct(nullif(v % 5, 0) AS few, unhex(hex(v)) AS bytes)",
+    ],
+)
+def test_slices_follow_any_type_of_order(skewed, order):
+    rows = skewed.selectExpr("nullif(k, 'hot') AS k", "id", "v", f"{order} AS at")
+
+    in_slices = with_running(rows, "k", ["at", "id"], {"total": running_sum(F.col("v"))})
+
+    in_one_window = F.sum("v").over(Window.partitionBy("k").orderBy("at", "id"))
+    assert bag(in_slices.select("id", "total")) == bag(rows.select("id", in_one_window))
+
+
+@pytest.mark.parametrize("sampled", ["false", "id < 300", "k = '5'"])
+def test_running_totals_do_not_depend_on_the_sample(skewed, sampled):
+    total = {"total": running_sum(F.col("v"))}
+
+    in_slices = with_running(skewed, "k", ["id"], total, like=skewed.where(sampled))
+
+    in_one_window = F.sum("v").over(Window.partitionBy("k").orderBy("id"))
+    assert bag(in_slices) == bag(skewed.withColumn("total", in_one_window))
 
 
 def test_a_state_is_carried_through_slices_that_hold_only_events(cluster, skewed):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidelake.functions.columns import all_present
 from tidelake.operators.joins import lookup
 from tidelake.operators.running import running_sum, with_running
-from tidelake.session import checkpointed
+from tidelake.session import Scratch, checkpointed
 
 RANK = 10
 PASSES = 6
@@ -91,4 +91,6 @@ def _top(rows: DataFrame, group: str, merit: Column, n: int) -> DataFrame:
 def _numbered(rows: DataFrame, name: str, *order: str) -> DataFrame:
     """Number all rows from 1 without gathering them in one task."""
     counting = {name: running_sum(F.lit(1))}
-    return with_running(rows.withColumn("_all", F.lit(0)), "_all", order, counting).drop("_all")
+    with Scratch() as scratch:
+        one_group = scratch.table(rows).withColumn("_all", F.lit(0))
+        return checkpointed(with_running(one_group, "_all", order, counting).drop("_all"))

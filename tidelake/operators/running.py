@@ -5,10 +5,20 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tidelake.functions.columns import all_present, without
-from tidelake.operators.joins import union_all
-from tidelake.session import checkpointed
+from tidelake.operators.joins import lookup, union_all
+from tidelake.session import in_tasks, shuffle_partitions
+
+# Slice borders are sampled keys. A group is hot once it would fill about half a partition.
+SAMPLES_PER_PARTITION, HOT_FROM_SAMPLES = 16, 8
+MAX_BORDERS = 1 << 16
+
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 class Running(NamedTuple):
@@ -34,36 +44,31 @@ def with_running(
     group: str,
     order: Sequence[str],
     columns: Mapping[str, Running],
-    wanted: str = "true",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Set ``columns`` to aggregates of each group's rows up to and including the current one.
 
-    A window would put a whole group into one task. Instead the sorted rows are cut into slices of
-    equal size, the window runs within slices, and a group that spans slices is then topped up with
-    what the earlier ones hold of it. Rows with a null group form one group. All rows count, but
-    only those that meet the condition ``wanted`` are returned.
+    A window would put a whole group into one task. Hot groups are therefore cut into slices, the
+    window runs within slices, and each is topped up with the totals of those before it. The rows
+    are shuffled once and never stored. Rows with a null group form one group.
+
+    The borders come from a sample, on which no result depends. If ``rows`` are costly to compute,
+    ``like`` may name cheaper ones to sample, with about the same groups and order values.
     """
-    n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = (
-        rows.repartitionByRange(group, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .repartitionById(n_slices, "_slice")
+    is_hot, slice_no = _slicing((rows if like is None else like).select(group, *order))
+    sliced = in_tasks(rows).withColumn("_slice", F.when(is_hot, slice_no))
+    so_far = Window.partitionBy(group, "_slice").orderBy(*order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = sliced.withColumns(
+        {name: one.aggregate(one.value).over(so_far) for name, one in columns.items()}
     )
-    in_order = Window.partitionBy("_slice", group).orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = {name: one.aggregate(one.value).over(so_far) for name, one in columns.items()}
-    within["_is_last"] = F.lead("_slice").over(in_order).isNull()
-    # Slice borders are sampled; the checkpoint makes both reads below see the same ones.
-    partial = checkpointed(sliced.withColumns(within).where(f"_is_last OR ({wanted})"))
-
-    carried = _carried_into_slices(partial.where("_is_last"), group, columns)
-    continues = F.expr(f"_slice = _into_slice AND {group} <=> _first_group")
+    # The broadcast has one row per border and one more per hot group.
+    carried = F.broadcast(_carried_into_slices(sliced.where(is_hot), group, columns))
     topped_up = {
         name: one.combine(F.col("_carried")[name], F.col(name)) for name, one in columns.items()
     }
-    # The broadcast has one row per slice.
-    joined = partial.where(wanted).join(F.broadcast(carried), continues, "left")
-    return joined.withColumns(topped_up).drop("_slice", "_is_last", *carried.columns)
+    joined = lookup(within, carried, [group, "_slice"], nulls_match=True)
+    return joined.withColumns(topped_up).drop("_slice", "_carried")
 
 
 def as_of_join(
@@ -89,31 +94,40 @@ def as_of_join(
     # The hash lets a slice border fall between rows of the same key and time.
     timeline = timeline.withColumn("_spread", F.hash(*timeline.columns))
     latest = {"state": running_max(F.col("state"))}
-    filled = with_running(timeline, key, ["_time", "_is_event", "_spread"], latest, "_is_event")
-    return filled.select(*events.columns, "state")
+    filled = with_running(timeline, key, ["_time", "_is_event", "_spread"], latest)
+    return filled.where("_is_event").select(*events.columns, "state")
 
 
-def _carried_into_slices(ends: DataFrame, group: str, columns: Mapping[str, Running]) -> DataFrame:
-    """For the first group of each slice, the aggregates of its rows in all earlier slices.
+def _slicing(keys: DataFrame) -> tuple[Column, Column]:
+    """Whether a row's group is hot, and how many borders lie at or before its key.
 
-    ``ends`` holds the last row of each group in each slice.
+    ``keys`` has the group and then the order columns. The borders become constants of the plan, so
+    all its branches and all retried tasks cut alike.
     """
-    edges = ends.groupBy("_slice").agg(
-        F.min(F.struct(group)).alias("_first"), F.max(F.struct(group, *columns)).alias("_last")
-    )
-    at_start = F.col("_at_start")
-    both_edges = edges.withColumn("_at_start", F.explode(F.lit([True, False]))).withColumn(
-        group, F.when(at_start, F.col("_first")[group]).otherwise(F.col("_last")[group])
+    key, group = F.struct(*keys.columns), F.xxhash64(keys.columns[0])
+    n_samples = min(SAMPLES_PER_PARTITION * shuffle_partitions(keys.sparkSession), MAX_BORDERS // 2)
+    sample = keys.sample(n_samples / max(n_samples, keys.count()), seed=0).limit(MAX_BORDERS)
+    hot_groups, drawn = (
+        sample.groupBy(group.alias("group"))
+        .agg(F.collect_list(key).alias("drawn"))
+        .where(F.size("drawn") >= HOT_FROM_SAMPLES)
+        .agg(F.collect_list("group"), F.to_json(F.flatten(F.collect_list("drawn")), _EXACT_TIMES))
+        .first()
     )
-    earlier = Window.partitionBy(group).orderBy("_slice")
-    earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
-    totals = [
-        one.aggregate(F.when(~at_start, F.col("_last")[name])).over(earlier).alias(name)
-        for name, one in columns.items()
-    ]
-    return (
-        both_edges.withColumn("_carried", F.struct(*totals))
-        .where(at_start)
-        .select("_slice", group, "_carried")
-        .toDF("_into_slice", "_first_group", "_carried")
+    borders = F.sort_array(F.from_json(F.lit(drawn), ArrayType(keys.schema), _EXACT_TIMES))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(borders, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    steps = [1 << power for power in range(n_samples.bit_length(), -1, -1)]
+    return group.isin(hot_groups), F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def _carried_into_slices(hot: DataFrame, group: str, columns: Mapping[str, Running]) -> DataFrame:
+    """For each slice of a group, the aggregates of the group's rows in all earlier slices."""
+    totals = hot.groupBy(group, "_slice").agg(
+        *(one.aggregate(one.value).alias(name) for name, one in columns.items())
     )
+    earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    past = (one.aggregate(F.col(name)).over(earlier).alias(name) for name, one in columns.items())
+    return totals.select(group, "_slice", F.struct(*past).alias("_carried"))

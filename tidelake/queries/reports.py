@@ -77,14 +77,16 @@ def points_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = Extracts(spark, data_dir).snapshot(TRANSACTIONS).drop("descsistemaorigem")
     rows = rows.where(all_present("idtransacao", "idcliente", "dtcriacao"))
     entries = latest_per_key(rows, "idtransacao", ["dtcriacao", "qtdepontos", "idcliente"])
+    names = "idtransaction", "idcustomer", "datecreate", "amountpoints"
     return with_running(
-        entries.toDF("idtransaction", "idcustomer", "datecreate", "amountpoints"),
+        entries.toDF(*names),
         group="idcustomer",
         order=["datecreate", "idtransaction"],
         columns={
             "entry_no": running_sum(F.lit(1)),
             "running_points": running_sum(F.col("amountpoints")),
         },
+        like=rows.toDF(*names),
     )
 
 

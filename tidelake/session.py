@@ -144,6 +144,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).where("false").select(*nulls)
 
 
+def in_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, such that columns derived from them are computed by tasks.
+
+    The optimizer itself evaluates projections of a frame made from Python data, and does so before
+    it folds constants. It would parse a constant table anew for every lookup.
+    """
+    return rows.withColumn("_once", F.explode(F.lit([0]))).drop("_once")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
