@@ -136,7 +136,7 @@ def plan_mix(
         ends = {"end": running_sum(F.col("size"))}
         placed = with_running(shuffled, "source_no", ["draw", "doc"], ends)
         layout = checkpointed(placed.selectExpr("doc", "source_no", "end - size AS start", "size"))
-    counts = _shard_counts(sources, shard_blocks, seed)
+    counts = checkpointed(_shard_counts(sources, shard_blocks, seed))
     return Mix(docs, sources, layout, _slots(counts, sources, block_tokens, seed), block_tokens)
 
 
