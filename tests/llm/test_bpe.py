@@ -3,13 +3,15 @@
 import random
 
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from tests.llm.corpora import ODD_ROWS, documents
 from tests.support import bag, frame
 from tidelake.llm.bpe import BROADCAST_WORDS, decode, encode
 from tidelake.llm.queries import WORD_TOKENIZER, tokenizer_file
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+
 # Parts that normalisation, splitting or special tokens treat in some special way.
 PARTS = [
     *"aZéÿßİΣJ'sdt1².,-$?!<|>  \t\n\x0b\x1c\x85 ​　̸́̌क़가😀",
@@ -22,8 +24,10 @@ def file() -> str:
     return tokenizer_file(WORD_TOKENIZER)
 
 
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 @pytest.mark.parametrize("broadcast_words", [0, 200, BROADCAST_WORDS])
-def test_ids_and_decoded_texts_are_those_of_the_tokenizer(spark, file, broadcast_words):
+def test_ids_and_decoded_texts_are_those_of_the_tokenizer(spark, name, broadcast_words):
+    file = tokenizer_file(name)
     draw, tokenizer = random.Random(0), Tokenizer.from_file(file)
     rows = ODD_ROWS + [(100 + at, "".join(draw.choices(PARTS, k=40))) for at in range(400)]
 
@@ -54,9 +58,36 @@ def test_truncation_and_padding_in_the_file_are_ignored(spark, file, tmp_path):
     assert encode(documents(spark, [(1, text)]), limited).first().ids == expected
 
 
-def test_a_tokenizer_that_keeps_spaces_is_refused(spark):
+@pytest.mark.parametrize("rows", [ODD_ROWS, [(1, None), (2, "")]], ids=["odd rows", "no text"])
+def test_a_byte_level_tokenizer_gives_every_text_back(spark, rows):
+    file = tokenizer_file(BYTE_TOKENIZER)
+
+    found = decode(encode(documents(spark, rows), file), file)
+
+    assert bag(found.drop("ids")) == bag([(doc_id, text or "") for doc_id, text in rows])
+
+
+def test_broken_characters_are_replaced_as_the_tokenizer_does(spark):
+    file, draw = tokenizer_file(BYTE_TOKENIZER), random.Random(0)
+    # Single bytes in a made-up order, which are seldom valid UTF-8.
+    rows = [(at, draw.choices(range(256), k=30)) for at in range(500)]
+
+    found = decode(frame(spark, rows, "doc_id INT, ids ARRAY<INT>"), file)
+
+    texts = Tokenizer.from_file(file).decode_batch([ids for _, ids in rows])
+    assert bag(found.drop("ids")) == bag(list(enumerate(texts)))
+
+
+def test_tokenizers_that_a_table_of_words_or_pieces_cannot_follow_are_refused(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    tokenizer.decoder = decoders.Metaspace()
+    tokenizer.save(file := str(tmp_path / "prefixed.json"))
+
     with pytest.raises(ValueError, match="each word on its own"):
-        encode(documents(spark, []), tokenizer_file("byte_bpe_50k.json"))
+        encode(documents(spark, []), file)
+    with pytest.raises(ValueError, match="not byte-level"):
+        decode(frame(spark, [], "doc_id INT, ids ARRAY<INT>"), file)
 
 
 def test_an_empty_table_has_no_tokens(spark, file):

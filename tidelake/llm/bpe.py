@@ -11,7 +11,7 @@ token would cost several times as much, and a further shuffle to put the documen
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 from pathlib import Path
 
@@ -22,7 +22,7 @@ import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 
 from tidelake.llm.arrays import (
     Words,
@@ -30,12 +30,14 @@ from tidelake.llm.arrays import (
     list_lengths,
     lists_of,
     offsets_of,
+    packed,
     slices_of,
+    unpacked,
     words_of,
 )
 from tidelake.llm.corpus import document_key, use_small_batches, whole_text
 from tidelake.operators.joins import lookup
-from tidelake.session import Scratch, checkpointed, shuffles_released
+from tidelake.session import Scratch, checkpointed, in_tasks, shuffles_released
 
 BROADCAST_WORDS = 1_000_000
 BROADCAST_WORD_BYTES = 24
@@ -47,6 +49,12 @@ BROADCAST_FROM_COUNT = 4
 _INNER_BORDER = r"([a-zA-ZÀ-ÖØ-öø-ÿ])([!-&(-/:;?])"
 _PROBE = "It's 42,  isn't it?\n\tYes. Café (no)!"
 _BYTES_AT_ONCE = 6 << 20
+# The last byte of each white space character in UTF-8.
+_SPACE_ENDINGS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
+# Byte-level vocabularies spell these bytes with the characters from U+0100 on, the rest as Latin-1.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+
+Splitter = Callable[[pa.Array], Words]
 
 
 def encode(
@@ -56,24 +64,26 @@ def encode(
 
     No special tokens are added and nothing is truncated or padded; special tokens that a text
     spells out are recognised. Null and empty texts have no ids. Repeated rows and null ids are
-    encoded like all others. A tokenizer that keeps white space in its tokens is refused.
+    encoded like all others. The tokenizer may drop white space or, as byte-level ones do, keep it
+    before a word. One that encodes a word differently alone than in a text is refused.
     """
     use_small_batches(docs.sparkSession)
-    definition = _word_tokenizer(tokenizer_file)
+    definition, splitter = _word_tokenizer(tokenizer_file)
     texts = docs.select(document_key(), whole_text())
     with Scratch() as scratch, shuffles_released(docs.sparkSession):
-        words = scratch.table(_word_table(texts, definition))
+        words = scratch.table(_word_table(texts, splitter, definition))
         is_frequent = _is_frequent(words, broadcast_words)
         frequent = _broadcast(words.where(is_frequent).select("word", "ids"))
+        others = _other_words(texts, splitter, frequent)
         rare = checkpointed(
-            lookup(_other_words(texts, frequent), words.where(~is_frequent), "word", "inner")
+            lookup(others, words.where(~is_frequent), "word", "inner")
             .groupBy("doc")
             .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
         )
 
     def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, known_ids = _received(frequent, "word", "ids")
-        for rows, words in _split(batches):
+        for rows, words in _split(batches, splitter):
             rare_ids = rows["rare"].flatten().cast(known_ids.type)
             entries = _entries(words, known)
             entries[entries < 0] = len(known) + np.arange(len(rare_ids))
@@ -89,52 +99,86 @@ def encode(
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``decoded`` text of every input row, special tokens included.
 
-    Each id is joined to its piece, and the pieces are put together with spaces, as a tokenizer
-    without a decoder does; others are refused. Ids that are null or not in the vocabulary add no
-    text, and null or empty ``ids`` give the empty text.
+    Each id is joined to its piece. A byte-level tokenizer's pieces are put together as UTF-8, with
+    replacement characters for broken ones, and those of a tokenizer without a decoder with spaces.
+    Other decoders are refused. Ids that are null or not in the vocabulary add no text, and null or
+    empty ``ids`` give the empty text.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    if tokenizer.decoder:
-        raise ValueError(f"{Path(tokenizer_file).name} has a decoder of its own")
     by_id = [tokenizer.id_to_token(at) for at in range(max(tokenizer.get_vocab().values()) + 1)]
+    if tokenizer.decoder is None:
+        decoded = F.concat_ws(" ", _pieces(by_id))
+    elif isinstance(tokenizer.decoder, decoders.ByteLevel):
+        digits = F.concat_ws("", _pieces(_in_hexadecimal(by_id)))
+        decoded = F.make_valid_utf8(F.unhex(digits).cast("string"))
+    else:
+        raise ValueError(f"{Path(tokenizer_file).name} has a decoder that is not byte-level")
+    return in_tasks(encoded).select("doc_id", "ids", decoded.alias("decoded"))
+
+
+def _pieces(by_id: list[str | None]) -> Column:
     # Ids are dense, so the table of pieces is an array that an id joins by indexing.
     table = F.from_json(F.lit(json.dumps(by_id)), "array<string>")
-    pieces = F.transform("ids", lambda token: F.get(table, token))
-    return encoded.select("doc_id", "ids", F.concat_ws(" ", pieces).alias("decoded"))
+    return F.transform("ids", lambda token: F.get(table, token))
+
+
+def _in_hexadecimal(pieces: list[str | None]) -> list[str | None]:
+    """The bytes that byte-level pieces stand for. One in other characters stands for itself."""
+    byte_of = {chr(byte): byte for byte in range(256) if byte not in _INVISIBLE_BYTES}
+    byte_of |= {chr(code): byte for code, byte in enumerate(_INVISIBLE_BYTES, 0x100)}
+
+    def spelled(piece: str) -> bytes:
+        return bytes(map(byte_of.get, piece)) if byte_of.keys() >= set(piece) else piece.encode()
 
+    return [piece and spelled(piece).hex() for piece in pieces]
 
-def _words(texts: pa.Array) -> Words:
+
+def _bare_words(texts: pa.Array) -> Words:
     return words_of(pc.replace_substring_regex(texts, _INNER_BORDER, r"\1 \2"))
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+def _spaced_words(texts: pa.Array) -> Words:
+    """Words with all the white space before them, so that they add up to their texts."""
+    data, offsets = unpacked(texts)
+    opens = np.isin(data[1:], list(b" \t\r\n")) & ~np.isin(data[:-1], _SPACE_ENDINGS)
+    borders = np.union1d(offsets, np.flatnonzero(opens) + 1)
+    coded = packed(data, borders).cast(pa.string()).dictionary_encode()
+    return Words(np.diff(borders.searchsorted(offsets)), coded.indices.to_numpy(), coded.dictionary)
+
+
+def _split(
+    batches: Iterator[pa.RecordBatch], splitter: Splitter
+) -> Iterator[tuple[pa.RecordBatch, Words]]:
     for batch in batches:
         for part in slices_of(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
-            yield batch[part], _words(batch["text"][part])
+            yield batch[part], splitter(batch["text"][part])
 
 
 def _column_type(rows: DataFrame, name: str) -> str:
     return rows.select(name).schema.toNullable().toDDL()
 
 
-def _word_tokenizer(tokenizer_file: str) -> str:
-    """The tokenizer's definition, once it is seen to encode words the same alone as in a text."""
+def _word_tokenizer(tokenizer_file: str) -> tuple[str, Splitter]:
+    """The tokenizer's definition, and a splitter whose words it encodes alone as in a text."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    words = _words(pa.array([_PROBE]))
-    texts = [_PROBE, *words.distinct.take(words.places).tolist()]
-    whole, *parts = (tokenizer.encode(text, add_special_tokens=False) for text in texts)
-    if whole.ids != [token for part in parts for token in part.ids]:
-        raise ValueError(f"{Path(tokenizer_file).name} does not encode each word on its own")
-    return tokenizer.to_str()
-
-
-def _word_table(texts: DataFrame, definition: str) -> DataFrame:
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = " ".join([_PROBE, *added, _PROBE])
+    for splitter in (_bare_words, _spaced_words):
+        words = splitter(pa.array([probe]))
+        texts = [probe, *words.distinct.take(words.places).tolist()]
+        whole, *parts = (tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        if whole.ids == [token for part in parts for token in part.ids]:
+            return tokenizer.to_str(), splitter
+    raise ValueError(f"{Path(tokenizer_file).name} does not encode each word on its own")
+
+
+def _word_table(texts: DataFrame, splitter: Splitter, definition: str) -> DataFrame:
     """Each distinct ``word`` with its ``count`` and its ``ids``."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in _split(batches):
+        for _, words in _split(batches, splitter):
             yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.places)})
 
     @F.arrow_udf("array<int>")
@@ -173,12 +217,12 @@ def _received(table: Broadcast, *columns: str) -> list[pa.Array]:
     return [column.combine_chunks() for column in rows.columns]
 
 
-def _other_words(texts: DataFrame, frequent: Broadcast) -> DataFrame:
+def _other_words(texts: DataFrame, splitter: Splitter, frequent: Broadcast) -> DataFrame:
     """Each ``doc`` and ``position`` at which a ``word`` occurs that is not a frequent one."""
 
     def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         [known] = _received(frequent, "word")
-        for rows, words in _split(batches):
+        for rows, words in _split(batches, splitter):
             gaps = _entries(words, known) < 0
             owners, positions = (column[gaps] for column in expanded(words.counts))
             columns = [rows["doc"].take(owners), positions, words.distinct.take(words.places[gaps])]
