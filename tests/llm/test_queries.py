@@ -110,13 +110,15 @@ def test_every_stage_takes_odd_tables_and_leaves_no_scratch_behind(spark, tmp_pa
     frame(spark, [], "doc_id BIGINT, quality INT").write.parquet(f"{tmp_path}/labels.parquet")
     filled = [(*row, None, None, None) for row in rows]
     docs = documents(spark, filled, "lang STRING, source STRING, n_chars BIGINT")
+    shared = Path(shared_root(spark).removeprefix("file:"))
+    of_other_runs = set(shared.glob("scratch-*"))
 
     *filters, tokens = (stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES)
 
     assert all(kept.dtypes == docs.dtypes for kept in filters)
     counts = [result.count() for result in (*filters, tokens)]
     assert counts == ([14, 11, 10, 10, 14] if rows else [0] * 5)
-    assert not list(Path(shared_root(spark).removeprefix("file:")).glob("scratch-*"))
+    assert set(shared.glob("scratch-*")) == of_other_runs
 
 
 @pytest.mark.parametrize(
