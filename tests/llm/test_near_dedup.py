@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from itertools import combinations
+from statistics import median_low
 
 import numpy as np
 import pytest
@@ -24,9 +25,15 @@ def plain_vectors(texts: list[str | None]) -> list[Counter]:
     return [Counter({shingle: n * idf[shingle] for shingle, n in own.items()}) for own in counts]
 
 
+def plain_levelled(vector: Counter) -> Counter:
+    return vector & Counter(dict.fromkeys(vector, median_low(vector.values())))
+
+
 def plain_classes(texts: list[str]) -> list[tuple]:
     vectors, classes = plain_vectors(texts), list(range(len(texts)))
-    for (a, left), (b, right) in combinations(enumerate(vectors), 2):
+    forms = vectors, map(plain_levelled, vectors)
+    pairs = (pair for form in forms for pair in combinations(enumerate(form), 2))
+    for (a, left), (b, right) in pairs:
         if classes[a] != classes[b] and (left & right).total() >= 0.8 * (left | right).total():
             stays, goes = sorted([classes[a], classes[b]])
             classes = [stays if one == goes else one for one in classes]
@@ -80,6 +87,19 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, monkeypatch, blo
     assert bag(found) == bag(plain_classes(texts))
 
 
+def test_a_near_copy_is_found_however_many_copies_its_text_has(spark):
+    groups = []
+    for n_copies in (1, 20, 300):
+        text = prose(n_copies, 200)
+        groups.append([text, *(edited(text, 3, seed) for seed in range(n_copies))])
+    groups.append([edited(text, 12, 0)])
+    rows = [(1000 * n + at, text) for n, own in enumerate(groups) for at, text in enumerate(own)]
+
+    found = near_duplicates(documents(spark, rows)).groupBy("class_id").count()
+
+    assert bag(found) == bag([(0, 2), (1000, 21), (2000, 301), (3000, 1)])
+
+
 def test_odd_rows_match_only_their_own_kind(spark):
     found = near_duplicates(documents(spark, [*ODD_ROWS, (11, " A ")]))
 

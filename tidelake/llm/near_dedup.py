@@ -5,6 +5,11 @@ probability equal to their weighted Jaccard similarity. The samples are cut into
 that agree on a whole band share a bucket. Candidates are verified on their full vectors, and a
 class is a connected component of the verified links.
 
+The more copies a text has, the less IDF weighs its shingles against those of an edit, so the same
+edit would part a copy from a large group but not from a small one. Each vector is therefore sampled
+and compared in two forms, and either can link it: as it is, and levelled, with no weight above its
+median. Levelled, an edit counts no more than the text that it replaces.
+
 No bucket is capped and none is expanded into pairs. Copies are one vector from the start. Each
 bucket joins the neighbourhood of its most typical member, which is verified in tiles of bounded
 size that return only a spanning forest. Where a neighbourhood needs several tiles, the members
@@ -21,7 +26,7 @@ from pyspark.sql import functions as F
 from tidelake.functions.columns import quoted
 from tidelake.llm.arrays import lists_of, scrambled, unpacked
 from tidelake.llm.corpus import document_key
-from tidelake.llm.shingles import tfidf_vectors
+from tidelake.llm.shingles import levelled, tfidf_vectors
 from tidelake.operators.components import connected_components
 from tidelake.operators.joins import lookup
 from tidelake.session import Scratch, checkpointed, shuffles_released
@@ -46,11 +51,12 @@ def near_duplicates(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``class_id``, ``class_size`` and ``kept``.
 
-    Documents whose weighted Jaccard similarity reaches ``threshold`` are in one class, also
-    through others. The smallest ``doc_id`` names the class and is kept; a null id counts as
-    smallest. Case and white space are ignored. Texts shorter than a shingle match only texts of
-    the same words, and null, empty and blank ones match each other. Rows that repeat both id and
-    text are copies that get the same result. An empty table gives no rows.
+    Documents whose weighted Jaccard similarity reaches ``threshold``, with their TF-IDF weights
+    levelled or not, are in one class, also through others. The smallest ``doc_id`` names the class
+    and is kept; a null id counts as smallest. Case and white space are ignored. Texts shorter than
+    a shingle match only texts of the same words, and null, empty and blank ones match each other.
+    Rows that repeat both id and text are copies that get the same result. An empty table gives no
+    rows.
     """
     classes = _classes(docs, threshold, shingle_words, n_bands, band_samples)
     return classes.select(
@@ -122,14 +128,16 @@ def _sketch(n_bands: int, band_samples: int) -> Column:
         shingles, offsets = unpacked(packed_shingles, np.uint64)
         weights, _ = unpacked(packed_weights, np.float32)
         sizes = np.diff(offsets)
+        forms = weights, levelled(weights, offsets)
         samples = [
-            weighted_samples(shingles[start:end], weights[start:end], n_bands * band_samples)
+            weighted_samples(shingles[start:end], form[start:end], n_bands * band_samples)
             for start, end in zip(offsets[:-1], offsets[1:], strict=True)
+            for form in forms
         ]
         buckets = np.reshape(samples, (-1, band_samples)).sum(axis=1).view(np.int64)
         rarity = np.add.reduceat(weights, offsets[:-1], dtype=np.float64) / sizes
         return pa.StructArray.from_arrays(
-            [lists_of(np.full(len(sizes), n_bands), buckets), sizes, rarity],
+            [lists_of(np.full(len(sizes), len(forms) * n_bands), buckets), sizes, rarity],
             ["buckets", "n_shingles", "rarity"],
         )
 
@@ -160,7 +168,8 @@ def _labels(nodes: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     """Each ``node`` with the ``hub`` of every bucket that it shares with another node."""
-    entries = nodes.select("node", "n_shingles", "rarity", F.explode("buckets").alias("bucket"))
+    bucket = F.explode(F.array_distinct("buckets")).alias("bucket")
+    entries = nodes.select("node", "n_shingles", "rarity", bucket)
     hubs = (
         entries.groupBy("bucket")
         .agg(F.min(F.struct("rarity", "node"))["node"].alias("hub"), F.count("*").alias("size"))
@@ -226,16 +235,17 @@ def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _similarities(tile: pa.Table) -> Iterator[np.ndarray]:
-    """For one probe after the other, its weighted Jaccard similarity to every row of the tile."""
+    """For each probe in each form, its weighted Jaccard similarity to every row of the tile."""
     shingles, offsets = unpacked(tile["shingles"], np.uint64)
-    weights = unpacked(tile["weights"], np.float32)[0].astype(np.float64)
+    given, _ = unpacked(tile["weights"], np.float32)
     distinct, places = np.unique(shingles, return_inverse=True)
-    totals = np.add.reduceat(weights, offsets[:-1])
-    for probe in np.flatnonzero(tile["is_probe"]):
-        own = slice(offsets[probe], offsets[probe + 1])
-        dense = np.bincount(places[own], weights[own], len(distinct))
-        common = np.add.reduceat(np.minimum(dense[places], weights), offsets[:-1])
-        yield common / (totals + totals[probe] - common)
+    for weights in np.array([levelled(given, offsets), given], np.float64):
+        totals = np.add.reduceat(weights, offsets[:-1])
+        for probe in np.flatnonzero(tile["is_probe"]):
+            own = slice(offsets[probe], offsets[probe + 1])
+            dense = np.bincount(places[own], weights[own], len(distinct))
+            common = np.add.reduceat(np.minimum(dense[places], weights), offsets[:-1])
+            yield common / (totals + totals[probe] - common)
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def tfidf_vectors(docs: DataFrame, n_words: int, least_shared: float = 0.0) -> D
     A shingle is a 64-bit hash of ``n_words`` consecutive words in lower case, split at ASCII white
     space. A text with fewer words, or none, is one shingle. A weight is the 32-bit float
     ``tf * (1 + ln((1 + rows) / (1 + rows with the shingle)))``. Both columns are null where less
-    than the share ``least_shared`` of the weight is on shingles that any other row has.
+    than the share ``least_shared`` of the weight is on shingles that any other row has, whether
+    the weights are :func:`levelled` or not.
     """
     use_small_batches(docs.sparkSession)
     texts = docs.select(document_key(), whole_text())
@@ -84,6 +85,16 @@ def tfidf_vectors(docs: DataFrame, n_words: int, least_shared: float = 0.0) -> D
     )
 
 
+def levelled(weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The weights of consecutive vectors, each cut down to the lower median of its vector."""
+    sizes = np.diff(offsets)
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    # Positive floats are ordered like their bits.
+    ordered = np.sort((owners << 32) | weights.view(np.uint32))
+    medians = ordered[offsets[:-1] + (sizes - 1) // 2].astype(np.uint32).view(np.float32)
+    return np.minimum(weights, medians[owners])
+
+
 def _terms(texts: pa.ChunkedArray, n_words: int) -> Terms:
     words = words_of(pc.utf8_lower(texts.combine_chunks()))
     # Zeros after each text keep a short one's shingle from reaching into the next.
@@ -141,10 +152,13 @@ def _vectors(
     idf = unpacked(answers.sort_by("part")["idf"], np.float32)[0][terms.places]
     weights = idf * terms.frequencies.astype(np.float32)
     is_shared = idf < _idf(np.array(1.5), n_rows)
-    shared, whole = (np.bincount(terms.owners, own) for own in (weights * is_shared, weights))
-    is_wanted = shared >= least_shared * whole
+    sizes = np.bincount(terms.owners)
+    is_wanted = np.zeros(len(sizes), bool)
+    for form in (weights, levelled(weights, offsets_of(sizes))):
+        shared, whole = (np.bincount(terms.owners, own) for own in (form * is_shared, form))
+        is_wanted |= shared >= least_shared * whole
     kept = is_wanted[terms.owners]
-    offsets = offsets_of(np.bincount(terms.owners) * is_wanted)
+    offsets = offsets_of(sizes * is_wanted)
     columns = {"shingles": terms.distinct[terms.places[kept]], "weights": weights[kept]}
     for name, values in columns.items():
         columns[name] = pc.if_else(is_wanted, packed(values, offsets), None)
