@@ -128,6 +128,32 @@ def test_folding_share_by_share_keeps_reads_free_of_shuffles_and_jobs(
     assert bag(rows) == bag(random_keys.withColumn("v", F.expr(newest)))
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all that tables write during a test."""
+    plans, write = [], table_module.Table._write
+
+    def noting(table, rows, *place):
+        plans.append(executed_plan(rows))
+        return write(table, rows, *place)
+
+    monkeypatch.setattr(table_module.Table, "_write", noting)
+    return plans
+
+
+def test_folding_and_compacting_do_not_gather_their_joins_in_the_writing_tasks(
+    large_tables, random_keys, table, written_plans
+):
+    first = table.load(random_keys)
+    for step in range(2):
+        updates = random_keys.where(f"id % 8 = {step}").withColumn("op", F.lit("U"))
+        folded = table.merge(updates, change_file_rules("k"))
+
+    assert set(first.base) - set(folded.base) and table.compact().n_files == 1
+    assert not any("Join" in plan.partition("Coalesce")[2] for plan in written_plans)
+    assert bag(table.read()) == bag(random_keys)
+
+
 def test_running_totals_of_a_hot_group_are_carried_across_slices(cluster, skewed):
     in_slices = with_running(skewed, "k", ["id"], {"total": running_sum(F.col("v"))})
 

@@ -317,7 +317,7 @@ class Table:
         """New base folders with what ``commit`` leaves of the rows written in ``part``."""
         rows = self._without_removed(self._written_rows(part), commit)
         n_folders = math.ceil(BASE_FOLDERS * n_bytes / commit.n_bytes)
-        return self._write_base(rows.coalesce(math.ceil(n_bytes / FILE_BYTES)), None, n_folders)
+        return self._write_base(_in_files(rows, math.ceil(n_bytes / FILE_BYTES)), None, n_folders)
 
     def _folded(self, commit: Commit) -> Commit:
         """Write all rows as a new base, in no more files than they take now."""
@@ -328,7 +328,7 @@ class Table:
             n_ranges = max(1, min(n_files, commit.n_files - len(commit.base) + 1))
             rows = rows.repartitionByRange(n_ranges, commit.folder_by, *ROW_ID)
         else:
-            rows = rows.coalesce(max(1, min(n_files, commit.n_files)))
+            rows = _in_files(rows, max(1, min(n_files, commit.n_files)))
         return commit.with_base(self._write_base(rows, commit.folder_by) if commit.n_files else ())
 
     def _packed(self, commit: Commit) -> Commit:
@@ -416,6 +416,15 @@ def _ids_of_added_rows(commit: Commit) -> dict[str, Column]:
     return {ROW_VERSION: F.expr(f"{commit.version}L"), ROW_NO: F.monotonically_increasing_id()}
 
 
+def _in_files(rows: DataFrame, n_files: int) -> DataFrame:
+    """Deal joined rows evenly to the tasks that write them.
+
+    Coalescing would move the join into those few tasks, each of which would run it once for every
+    partition that it takes over.
+    """
+    return rows.repartition(n_files, *ROW_ID)
+
+
 def _as_inserts(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"'{INSERT}' AS {CHANGE_TYPE}")
 
