@@ -56,14 +56,22 @@ def executed_plan(rows: DataFrame) -> str:
 
 def shuffled_rows(rows: DataFrame) -> int:
     """How many rows all shuffles together move to compute ``rows``."""
+    return _plan_total(rows, "Exchange", "shuffleRecordsWritten")
 
+
+def broadcast_rows(rows: DataFrame) -> int:
+    """How many rows all broadcasts together hold to compute ``rows``."""
+    return _plan_total(rows, "BroadcastExchange", "numOutputRows")
+
+
+def _plan_total(rows: DataFrame, operator: str, metric: str) -> int:
     def below(node) -> int:
         if node.nodeName() == "AdaptiveSparkPlan":
             return below(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
-        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-        own = written.get().value() if written.isDefined() else 0
+        counted, children = node.metrics().get(metric), node.children()
+        own = counted.get().value() if node.nodeName() == operator else 0
         return own + sum(below(children.apply(at)) for at in range(children.size()))
 
     rows.collect()

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import bag, executed_plan, frame, shuffled_rows
+from tests.support import bag, broadcast_rows, executed_plan, frame, shuffled_rows
 from tidelake.errors import IncompleteErasureError
 from tidelake.operators.components import connected_components, links_through
 from tidelake.operators.joins import lookup
@@ -154,6 +154,34 @@ def test_folding_and_compacting_do_not_gather_their_joins_in_the_writing_tasks(
     assert bag(table.read()) == bag(random_keys)
 
 
+def test_a_merge_broadcasts_only_a_small_filter_of_its_own_keys(
+    random_keys, table, monkeypatch, written_plans
+):
+    monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", 0)
+    table.load(random_keys)
+    batch = random_keys.where("id % 10 = 0").withColumn("op", F.lit("U"))
+    table.merge(batch, change_file_rules("k"))
+
+    rows = table.read(near=batch.select("k").hint("merge"))
+
+    assert broadcast_rows(rows) <= 4000 / 32 and bag(rows) == bag(batch.drop("op"))
+    joins = [line for line in "\n".join(written_plans).splitlines() if "BroadcastHashJoin" in line]
+    assert joins and all("_block" in line for line in joins)
+
+
+def test_a_read_broadcasts_removed_rows_as_bits(spark, random_keys, table, monkeypatch):
+    monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", 0)
+    table.load(random_keys)
+    for chosen, op in (("id % 2 = 0", "U"), ("id % 3 = 0", "D")):
+        table.merge(random_keys.where(chosen).withColumn("op", F.lit(op)), change_file_rules("k"))
+    expire_versions(table)
+
+    rows = table_module.Table(spark, table.root).read()
+
+    assert bag(rows) == bag(random_keys.where("id % 3 > 0"))
+    assert broadcast_rows(rows) < table.head().n_removals / 30
+
+
 def test_running_totals_of_a_hot_group_are_carried_across_slices(cluster, skewed):
     in_slices = with_running(skewed, "k", ["id"], {"total": running_sum(F.col("v"))})
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tidelake.functions.columns import quoted
 
 MAY_MATCH = "_may_match"
-KEYS_PER_BLOCK = 8
+# Two bytes a key, which let about one other row in a thousand through.
+KEYS_PER_BLOCK = 32
 MAX_BLOCKS = 2_000_000
 
 _BLOCK = "_block"

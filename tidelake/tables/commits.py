@@ -22,6 +22,8 @@ MIRROR = "mirror"
 # A stored row is identified by the version that wrote it and its number within that write.
 ROW_VERSION, ROW_NO = ROW_ID = ("_row_version", "_row_no")
 MAX_BROADCAST_REMOVALS = 4_000_000
+# A mask has one bit for each of 64 consecutive rows, and is stored under the id of the first.
+MASK = "_removal_mask"
 
 # How far each named input has been applied to a table: a batch id or an upstream version.
 Progress = Mapping[str, int]
@@ -44,7 +46,7 @@ class Commit:
 
     ``retiring`` changes are being folded into the base: it has the rows that they add, but its
     first ``n_stale`` folders still hold rows that they remove. ``n_removals`` counts the rows that
-    readers must leave out, once the table is large.
+    readers must leave out, once the table is large. While they are few, ``masks`` mark them.
     """
 
     version: int
@@ -61,6 +63,7 @@ class Commit:
     retiring: tuple[Folder, ...] = ()
     n_stale: int = 0
     n_removals: int | None = None
+    masks: tuple[Folder, ...] = ()
     progress: Progress = field(default_factory=dict)
 
     @classmethod
@@ -103,7 +106,9 @@ class Commit:
 
     def with_base(self, base: tuple[Folder, ...]) -> "Commit":
         """This version with all its rows in ``base``."""
-        return replace(self, base=base, pending=(), retiring=(), n_stale=0, n_removals=None)
+        return replace(
+            self, base=base, pending=(), retiring=(), n_stale=0, n_removals=None, masks=()
+        )
 
     def successor(self, operation: str, progress: Progress | None = None) -> "Commit":
         """The next version, so far with the same rows."""
@@ -121,6 +126,13 @@ def bytes_in(folders: Iterable[Folder]) -> int:
     return sum(folder.n_bytes for folder in folders)
 
 
+def is_masked(rows: str, masks: str) -> str:
+    """The SQL condition that a mask marks a row as removed, given the aliases of both."""
+    return f"""{rows}.{ROW_VERSION} = {masks}.{ROW_VERSION}
+        AND ({rows}.{ROW_NO} & -64) = {masks}.{ROW_NO}
+        AND getbit({masks}.{MASK}, INT({rows}.{ROW_NO} & 63)) = 1"""
+
+
 def _time_after(previous: Commit | None) -> str:
     """The time in UTC, moved past the previous commit's if the clock has not advanced."""
     now = datetime.now(UTC).replace(tzinfo=None)
@@ -152,7 +164,7 @@ class CommitLog:
 
     def read(self, version: int) -> Commit:
         record = json.loads(self.files.read_text(self._path(version)))
-        for role in ("base", "pending", "changes", "retiring"):
+        for role in ("base", "pending", "changes", "retiring", "masks"):
             record[role] = tuple(Folder(*folder) for folder in record.get(role, ()))
         return Commit(**record)
 

@@ -66,7 +66,8 @@ def expire_versions(table: Table, keep: int = 1) -> Expiry:
     head = table.head()
     oldest = max(head.oldest_version, head.version - keep + 1)
     table.publish(replace(head.successor("expire"), oldest_version=oldest))
-    needed = {part.path for commit in table.history() for part in commit.folders + commit.changes}
+    kept = table.history()
+    needed = {part.path for one in kept for part in one.folders + one.changes + one.masks}
     unneeded = _unneeded(table, "data", needed) + _unneeded(table, "changes", needed)
     freed = [path for path in unneeded if path.startswith(tuple(table.own_folders))]
     for path in freed:

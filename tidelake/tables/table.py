@@ -38,6 +38,7 @@ from tidelake.tables.catalog import show_commit
 from tidelake.tables.commits import (
     DROP,
     LOAD,
+    MASK,
     MIRROR,
     ROW_ID,
     ROW_NO,
@@ -47,6 +48,7 @@ from tidelake.tables.commits import (
     Folder,
     Progress,
     bytes_in,
+    is_masked,
 )
 
 MIB = 1 << 20
@@ -198,7 +200,9 @@ class Table:
             near = keys if rules.nulls_match else keys.dropna()
             # What is left of each scanned file is tiny, so it is gathered before it is read twice.
             with cached(self._candidates(head, near).hint("rebalance")) as candidates:
-                return self.commit(commit, row_changes(candidates, changes, rules, ROW_ID))
+                # Both sides are about as large as the batch, so a broadcast would spare little.
+                images = row_changes(candidates, changes.hint("merge"), rules, ROW_ID)
+                return self.commit(commit, images)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Commit:
         """Add rows without looking at the stored ones."""
@@ -246,7 +250,9 @@ class Table:
         if commit.folder_by:
             return self.publish(self._folded_by_folder(commit))
         if commit.retiring or _is_due_for_folding(commit):
-            commit = self._counted(self._partly_folded(commit))
+            folded = self._partly_folded(commit)
+            is_counted = commit.n_removals is not None and folded.removals == commit.removals
+            commit = folded if is_counted else self._counted(folded)
         if len(commit.pending) >= MAX_PENDING_FOLDERS:
             commit = self._packed(commit)
         return self.publish(commit)
@@ -275,10 +281,15 @@ class Table:
         """Leave out the removed rows, shuffling only ``rows`` that are narrowed down already."""
         if not commit.removals:
             return rows
+        if commit.masks and not narrowed:
+            masks = self._scan(_with_row_id(StructType()).add(MASK, "long"), commit.masks)
+            marked = F.expr(is_masked("written", "masks"))
+            return rows.alias("written").join(F.broadcast(masks.alias("masks")), marked, "anti")
         removed = self._removed_ids(commit)
-        if commit.has_few_removals:
-            removed = F.broadcast(removed)
-        elif commit.n_removals and not narrowed:
+        if narrowed:
+            # Otherwise every merge would broadcast all earlier removals again.
+            removed = removed.hint("merge")
+        elif commit.n_removals:
             return rows_except(rows, removed, commit.n_removals)
         return rows.join(removed, list(ROW_ID), "left_anti")
 
@@ -290,9 +301,14 @@ class Table:
         return self._without_removed(near, commit, narrowed=True)
 
     def _counted(self, commit: Commit) -> Commit:
-        """Note how many rows are removed, so that readers can plan without a job of their own."""
-        is_large = commit.n_bytes >= LARGE_TABLE_BYTES
-        return replace(commit, n_removals=self._removed_ids(commit).count() if is_large else None)
+        """Count the removed rows and mask them if few, so that readers need no job of their own."""
+        if commit.n_bytes < LARGE_TABLE_BYTES:
+            return replace(commit, n_removals=None, masks=())
+        removed = self._removed_ids(commit)
+        commit = replace(commit, n_removals=removed.count(), masks=())
+        if commit.removals and commit.has_few_removals:
+            return replace(commit, masks=self._write(_masks(removed), "changes"))
+        return commit
 
     def _partly_folded(self, commit: Commit) -> Commit:
         """Take the next step of a fold.
@@ -416,6 +432,13 @@ def _ids_of_added_rows(commit: Commit) -> dict[str, Column]:
     return {ROW_VERSION: F.expr(f"{commit.version}L"), ROW_NO: F.monotonically_increasing_id()}
 
 
+def _masks(ids: DataFrame) -> DataFrame:
+    bits = ids.selectExpr(
+        ROW_VERSION, f"{ROW_NO} & -64 AS {ROW_NO}", f"shiftleft(1L, INT({ROW_NO} & 63)) AS {MASK}"
+    )
+    return bits.groupBy(*ROW_ID).agg(F.bit_or(MASK).alias(MASK))
+
+
 def _in_files(rows: DataFrame, n_files: int) -> DataFrame:
     """Deal joined rows evenly to the tasks that write them.
 
