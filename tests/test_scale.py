@@ -21,6 +21,7 @@ from tidelake.queries import audits, feeds, privacy
 from tidelake.session import Scratch, checkpointed, checkpoints_released, shared_root
 from tidelake.tables import commits
 from tidelake.tables import table as table_module
+from tidelake.tables.catalog import publish_folder
 from tidelake.tables.maintenance import expire_versions
 
 
@@ -182,6 +183,20 @@ def test_a_read_broadcasts_removed_rows_as_bits(spark, random_keys, table, monke
     assert broadcast_rows(rows) < table.head().n_removals / 30
 
 
+def test_a_catalog_name_broadcasts_removed_rows_as_bits(spark, random_keys, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "LARGE_TABLE_BYTES", 0)
+    publish_folder(spark, f"{tmp_path}/masked")
+    table = table_module.Table(spark, f"{tmp_path}/masked/accounts")
+    table.load(random_keys)
+    for chosen, op in (("id % 2 = 0", "U"), ("id % 3 = 0", "D")):
+        table.merge(random_keys.where(chosen).withColumn("op", F.lit(op)), change_file_rules("k"))
+
+    rows = spark.table("masked.accounts")
+
+    assert bag(rows) == bag(random_keys.where("id % 3 > 0")) and not shuffled_rows(rows)
+    assert broadcast_rows(rows) < table.head().n_removals / 30
+
+
 def test_running_totals_of_a_hot_group_are_carried_across_slices(cluster, skewed):
     in_slices = with_running(skewed, "k", ["id"], {"total": running_sum(F.col("v"))})
 

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from tidelake.errors import DefinitionError
 from tidelake.functions.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE
 from tidelake.functions.columns import quoted
-from tidelake.tables.commits import DROP, ROW_ID, Commit, Folder
+from tidelake.tables.commits import DROP, MASK, ROW_ID, Commit, Folder, is_masked
 
 _OWNER = "tidelake: "
 _STORAGE = "tidelake_files"
@@ -60,9 +60,10 @@ def _comment(spark: SparkSession, namespace: str) -> str | None:
 
 def _register_files(spark: SparkSession, root: str, commit: Commit) -> str:
     """The name of an external table that has the commit's folders among its partitions."""
-    layout = hashlib.sha256(f"{root} {commit.load_id} {commit.schema_json}".encode()).hexdigest()
-    name = f"{_STORAGE}.files_{layout[:24]}"
-    hidden = [*(f"{column} BIGINT" for column in ROW_ID), f"{CHANGE_TYPE} STRING", "_folder STRING"]
+    hidden = [f"{column} BIGINT" for column in (*ROW_ID, MASK)]
+    hidden += [f"{CHANGE_TYPE} STRING", "_folder STRING"]
+    layout = f"{root} {commit.load_id} {commit.schema_json} {hidden}"
+    name = f"{_STORAGE}.files_{hashlib.sha256(layout.encode()).hexdigest()[:24]}"
     partitioning = ["_folder", *filter(None, [commit.folder_by])]
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {name} ({commit.schema.toDDL()}, {", ".join(hidden)})
@@ -70,7 +71,7 @@ def _register_files(spark: SparkSession, root: str, commit: Commit) -> str:
             LOCATION {_literal(root)}"""
     )
     partitions = []
-    for part in commit.folders:
+    for part in commit.folders + commit.masks:
         values = zip(partitioning, [part.path, part.path.rpartition("=")[2]], strict=False)
         spec = ", ".join(f"{quoted(column)} = {_literal(value)}" for column, value in values)
         partitions.append(f"PARTITION ({spec}) LOCATION {_literal(f'{root}/{part.path}')}")
@@ -82,12 +83,15 @@ def _register_files(spark: SparkSession, root: str, commit: Commit) -> str:
 def _current_rows(files: str, commit: Commit) -> str:
     added = f"{_within(commit.pending)} AND {CHANGE_TYPE} IN ('{INSERT}', '{POSTIMAGE}')"
     removed = f"{_within(commit.removals)} AND {CHANGE_TYPE} IN ('{DELETE}', '{PREIMAGE}')"
-    hint = "/*+ BROADCAST(removed) */" if commit.has_few_removals else ""
+    hint, match = "", f"USING ({', '.join(ROW_ID)})"
+    if commit.masks:
+        removed = _within(commit.masks)
+        hint, match = "/*+ BROADCAST(removed) */", f"ON {is_masked('written', 'removed')}"
     return f"""
-        SELECT {hint} {", ".join(map(quoted, commit.schema.names))}
-        FROM (SELECT * FROM {files} WHERE {_within(commit.base)} OR ({added}))
+        SELECT {hint} {", ".join(f"written.{quoted(name)}" for name in commit.schema.names)}
+        FROM (SELECT * FROM {files} WHERE {_within(commit.base)} OR ({added})) written
         LEFT ANTI JOIN (SELECT * FROM {files} WHERE {removed}) removed
-        USING ({", ".join(ROW_ID)})"""
+        {match}"""
 
 
 def _within(folders: tuple[Folder, ...]) -> str:
