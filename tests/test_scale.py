@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, broadcast_rows, executed_plan, frame, shuffled_rows
 from tidelake.errors import IncompleteErasureError
+from tidelake.models import recommendations
 from tidelake.operators.components import connected_components, links_through
 from tidelake.operators.joins import lookup
 from tidelake.operators.latest import latest_per_key
@@ -261,6 +262,16 @@ def test_components_of_a_long_chain_and_of_a_crowd(spark):
     assert bag(groups) == bag([(0, 1001, 1001), (5000, 10_000, 10_000)])
 
 
+def test_more_candidates_for_offers_are_ranked_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 4000, raising=False)
+    purchases = spark.range(3000).selectExpr("id % 600 AS buyer", "pmod(hash(id), 50) AS article")
+
+    offers = recommendations.recommend(purchases, "buyer", "article", 5)
+
+    per_task = bag(offers.select(F.spark_partition_id()))
+    assert per_task.total() == 5 * 600 and max(per_task.values()) < 5 * 60
+
+
 def test_many_copies_of_one_row_are_made_by_several_tasks(spark):
     counted = frame(spark, [("many", 1005), ("few", 10), ("none", 0)], "k STRING, _copies BIGINT")
 

@@ -5,21 +5,24 @@ customer's favourites. Their number follows the purchases, not customers times p
 """
 
 import math
+from functools import reduce
+from operator import add
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelake.functions.columns import all_present
 from tidelake.operators.joins import lookup
 from tidelake.operators.running import running_sum, with_running
-from tidelake.session import Scratch, checkpointed
+from tidelake.session import Scratch, checkpointed, shuffle_partitions
 
 RANK = 10
 PASSES = 6
 REGULARISATION = 0.1
 CONFIDENCE = 5.0
 PURCHASES_PER_BLOCK = 500_000
+CANDIDATES_PER_TASK = 1_000_000
 # A customer's candidates: so many new best sellers, and so many neighbours of so many favourites.
 N_BEST_SELLERS = 20
 N_NEIGHBOURS = 20
@@ -57,10 +60,11 @@ def recommend(purchases: DataFrame, customer: str, product: str, n_offers: int)
         seed=0,
     ).fit(owned.withColumn("rating", F.log1p("count")))
 
-    popular = _best_sellers(owned, users, max(n_offers, N_BEST_SELLERS))
-    new = popular.union(_neighbours(owned)).distinct().join(owned, ["user", "item"], "left_anti")
-    score = F.round(F.col("prediction").cast("double"), DECIMALS)
-    offers = _top(model.transform(new).withColumn("score", score), "user", F.col("score"), n_offers)
+    n_popular = max(n_offers, N_BEST_SELLERS)
+    candidates = _best_sellers(owned, users, n_popular).union(_neighbours(owned))
+    most_rows = n_popular * users.count() + (N_NEIGHBOURS + 2) * n_purchases
+    new = _not_owned(candidates, owned, math.ceil(most_rows / CANDIDATES_PER_TASK))
+    offers = _top(_scored(new, model), "user", F.col("score"), n_offers)
     named = lookup(offers, users, "user", "inner").select("customer", "place", "item", "score")
     return named.toDF(*names)
 
@@ -83,6 +87,27 @@ def _neighbours(owned: DataFrame) -> DataFrame:
     return lookup(seeds, closest, "seed", "inner").select("user", "item")
 
 
+def _not_owned(candidates: DataFrame, owned: DataFrame, n_tasks: int) -> DataFrame:
+    """The distinct candidates that their user lacks, dealt by user to at least ``n_tasks`` tasks.
+
+    Candidates far outnumber the rows that they are made from, by which Spark would size its tasks.
+    Dealt like this, they are also scored and ranked where they are.
+    """
+    rows = candidates.withColumn("count", F.lit(0)).unionByName(owned)
+    dealt = rows.repartition(max(n_tasks, shuffle_partitions(rows.sparkSession)), "user")
+    counted = dealt.groupBy("user", "item").agg(F.max("count").alias("count"))
+    return counted.where("count = 0").drop("count")
+
+
+def _scored(pairs: DataFrame, model: ALSModel) -> DataFrame:
+    """Add the model's ``score``. Its own ``transform`` would shuffle all pairs by their item."""
+    tastes = model.userFactors.toDF("user", "taste")
+    traits = checkpointed(model.itemFactors.toDF("item", "traits"))
+    product = reduce(add, (F.col("taste")[at] * F.col("traits")[at] for at in range(model.rank)))
+    factors = lookup(pairs.join(tastes.hint("shuffle_hash"), "user"), traits, "item", "inner")
+    return factors.select(*pairs.columns, F.round(product.cast("double"), DECIMALS).alias("score"))
+
+
 def _top(rows: DataFrame, group: str, merit: Column, n: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(group).orderBy(merit.desc(), "item"))
     return rows.withColumn("place", place).where(F.col("place") <= n)
