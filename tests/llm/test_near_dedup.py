@@ -1,16 +1,19 @@
 """Weighted MinHash against the weighted Jaccard similarity of all pairs."""
 
 import math
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 from statistics import median_low
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose
-from tests.support import bag
+from tests.support import bag, shuffled_bytes
 from tidelake.llm import near_dedup
+from tidelake.llm import shingles as shingles_module
 from tidelake.llm.near_dedup import near_duplicates, weighted_samples, without_near_duplicates
 from tidelake.llm.shingles import tfidf_vectors
 
@@ -120,3 +123,30 @@ def test_exactly_one_row_of_each_class_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_texts_without_a_copy_are_kept_without_being_shuffled(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(at, " ".join(f"w{at}x{place}" for place in range(300))) for at in range(200)]
+    copies = [rows[0], (200, rows[1][1]), (201, f"{rows[2][1]} more")]
+
+    kept = without_near_duplicates(documents(spark, rows + copies))
+
+    assert bag(kept.select("doc_id", "text")) == bag(rows)
+    assert shuffled_bytes(kept) < sum(len(text) for _, text in rows) / 5
+
+
+def test_weighing_a_full_batch_takes_a_small_multiple_of_its_size():
+    words = np.random.default_rng(0).integers(100_000, 150_000, (2400, 500))
+    texts = [" ".join(map(str, row)) for row in words.tolist()]
+    batch = pa.table({"doc": range(len(texts)), "text": texts, "batch": [0] * len(texts)})
+
+    tracemalloc.start()
+    try:
+        answers = shingles_module._answers(shingles_module._counts_by_part(batch, 5, 4), len(texts))
+        vectors = shingles_module._vectors(batch, answers, 5, len(texts), 0.8)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert len(vectors) == len(texts) and peak < 10 * batch.nbytes

@@ -59,6 +59,11 @@ def shuffled_rows(rows: DataFrame) -> int:
     return _plan_total(rows, "Exchange", "shuffleRecordsWritten")
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """How many bytes, uncompressed, all shuffles together move to compute ``rows``."""
+    return _plan_total(rows, "Exchange", "dataSize")
+
+
 def broadcast_rows(rows: DataFrame) -> int:
     """How many rows all broadcasts together hold to compute ``rows``."""
     return _plan_total(rows, "BroadcastExchange", "numOutputRows")

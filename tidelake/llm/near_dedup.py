@@ -29,6 +29,7 @@ from tidelake.llm.corpus import document_key
 from tidelake.llm.shingles import levelled, tfidf_vectors
 from tidelake.operators.components import connected_components
 from tidelake.operators.joins import lookup
+from tidelake.operators.pruning import MAY_MATCH, flag_matches
 from tidelake.session import Scratch, checkpointed, shuffles_released
 
 SHINGLE_WORDS = 5
@@ -68,11 +69,17 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Exactly one row of each class of :func:`near_duplicates`, with all its columns."""
+    """Exactly one row of each class of :func:`near_duplicates`, with all its columns.
+
+    Only the rows that may have a copy are sorted and shuffled, at the price of a second scan.
+    """
     classes = _classes(docs, threshold, SHINGLE_WORDS, N_BANDS, BAND_SAMPLES)
     rows = docs.select(document_key(), F.struct(*map(quoted, docs.columns)).alias("row"))
+    copied = classes.where("class_size > 1").select("doc")
+    flagged = flag_matches(rows, copied, copied.count())
     keepers = classes.where("doc = keeper")
-    return rows.dropDuplicates(["doc"]).join(keepers, "doc", "left_semi").select("row.*")
+    chosen = flagged.where(MAY_MATCH).join(keepers, "doc", "left_semi").dropDuplicates(["doc"])
+    return flagged.where(~F.col(MAY_MATCH)).unionByName(chosen).select("row.*")
 
 
 def weighted_samples(shingles: np.ndarray, weights: np.ndarray, n_samples: int) -> np.ndarray:

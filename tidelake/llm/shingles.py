@@ -21,6 +21,7 @@ from tidelake.llm.arrays import (
     expanded,
     offsets_of,
     packed,
+    portions,
     run_starts,
     scrambled,
     string_hashes,
@@ -88,31 +89,46 @@ def tfidf_vectors(docs: DataFrame, n_words: int, least_shared: float = 0.0) -> D
 def levelled(weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The weights of consecutive vectors, each cut down to the lower median of its vector."""
     sizes = np.diff(offsets)
-    owners = np.repeat(np.arange(len(sizes)), sizes)
+    ordered = np.repeat(np.arange(len(sizes)) << 32, sizes)
     # Positive floats are ordered like their bits.
-    ordered = np.sort((owners << 32) | weights.view(np.uint32))
+    ordered |= weights.view(np.uint32)
+    ordered.sort()
     medians = ordered[offsets[:-1] + (sizes - 1) // 2].astype(np.uint32).view(np.float32)
-    return np.minimum(weights, medians[owners])
+    return np.minimum(weights, np.repeat(medians, sizes))
 
 
-def _terms(texts: pa.ChunkedArray, n_words: int) -> Terms:
-    words = words_of(pc.utf8_lower(texts.combine_chunks()))
+def _shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many shingles each text has, and all of them in the order in which they occur."""
+    words = words_of(pc.utf8_lower(texts))
     # Zeros after each text keep a short one's shingle from reaching into the next.
     firsts = offsets_of(words.counts + n_words)
     owners, places = expanded(words.counts)
     hashes = np.zeros(firsts[-1], np.uint64)
     hashes[firsts[owners] + places] = string_hashes(words.distinct)[words.places, 0]
 
-    owners, places = expanded(np.maximum(1, words.counts - n_words + 1))
+    sizes = np.maximum(1, words.counts - n_words + 1)
+    owners, places = expanded(sizes)
     starts = firsts[owners] + places
     shingles = np.zeros(len(starts), np.uint64)
     for offset in range(n_words):
         shingles = scrambled(shingles + hashes[starts + offset])
-    distinct, places = np.unique(shingles, return_inverse=True)
-    pairs = np.sort((owners << 32) | places)
-    heads = np.flatnonzero(run_starts(pairs))
-    frequencies = np.diff(heads, append=len(pairs))
-    return Terms(distinct, pairs[heads] >> 32, pairs[heads] & 0xFFFFFFFF, frequencies)
+    return sizes, shingles
+
+
+def _terms(texts: pa.ChunkedArray, n_words: int) -> Terms:
+    # Hashing takes many times the size of a text, and a worker keeps the memory that it once took.
+    hashed = (_shingles(portion, n_words) for portion in portions(texts.combine_chunks()))
+    sizes, shingles = map(np.concatenate, zip(*hashed, strict=True))
+    pairs = np.repeat(np.arange(len(sizes)) << 32, sizes)[np.argsort(shingles)]
+    shingles.sort()
+    is_new = run_starts(shingles)
+    shingles = shingles[is_new]
+    pairs |= np.cumsum(is_new, dtype=np.int32) - 1
+    pairs.sort()
+    heads = np.flatnonzero(run_starts(pairs)).astype(np.int32)
+    frequencies = np.diff(heads, append=np.int32(len(pairs)))
+    pairs = pairs[heads]
+    return Terms(shingles, (pairs >> 32).astype(np.int32), pairs.astype(np.int32), frequencies)
 
 
 def _counts_by_part(batch: pa.Table, n_words: int, n_parts: int) -> pa.Table:
@@ -136,11 +152,18 @@ def _answers(part: pa.Table, n_rows: int) -> pa.Table:
     fingerprints = np.zeros((len(counts), 8), np.uint8)
     sent, _ = unpacked(part["fingerprints"], np.uint8)
     fingerprints[:, :_FINGERPRINT_BYTES] = sent.reshape(-1, _FINGERPRINT_BYTES)
-    _, places = np.unique(fingerprints.view(np.uint64).ravel(), return_inverse=True)
+    places = _places_among_distinct(fingerprints.view(np.uint64).ravel())
     idf = _idf(np.bincount(places, counts), n_rows)[places]
     return part.select(["part", "sender"]).append_column("idf", packed(idf, offsets))
 
 
+def _places_among_distinct(values: np.ndarray) -> np.ndarray:
+    """The inverse that ``np.unique`` gives, in a fraction of its memory."""
+    order, places = np.argsort(values), np.empty(len(values), np.int32)
+    places[order] = np.cumsum(run_starts(values[order]), dtype=np.int32) - 1
+    return places
+
+
 def _idf(n_holders: np.ndarray, n_rows: int) -> np.ndarray:
     return (1 + np.log((1 + n_rows) / (1 + n_holders))).astype(np.float32)
 
