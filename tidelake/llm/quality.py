@@ -60,7 +60,9 @@ class Network(NamedTuple):
             for responses in self._responses(chunks.values):
                 np.maximum(pooled, responses, out=pooled)
             lengths = np.maximum(chunks.lengths, 1.0)
-            np.add.at(votes, chunks.owners, (self._hidden(pooled) @ self.vote_weights) * lengths)
+            # In one product of all chunks, each would be rounded according to its place.
+            cast = (self._hidden(pooled[:, None]) @ self.vote_weights)[:, 0]
+            np.add.at(votes, chunks.owners, cast * lengths)
             np.add.at(weights, chunks.owners, lengths)
         return sigmoid(votes / weights + self.vote_bias)
 
